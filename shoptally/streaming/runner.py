@@ -1,0 +1,76 @@
+"""Starting the streaming jobs, and feeding them from stored tables."""
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from shoptally.session import using_settings
+from shoptally.sources.csv_lines import LINES_PER_FILE, restore_csv_files
+from shoptally.sources.event_csv import scan_event_csv
+from shoptally.sources.storage import Folder
+
+WAVES = 3
+
+StreamJob = Callable[[DataFrame], DataStreamWriter]
+
+# These jobs may forget nothing, so their state is kept on disk and checkpointed by its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_BYTES_PER_PARTITION = 2**20
+
+
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a job's writer under whatever trigger it has been given."""
+    with using_settings(spark, _STATE_SETTINGS):
+        return writer.start()
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Resume a job from its checkpoint, process all that has arrived, and stop."""
+    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+
+
+def replay_table(rows: DataFrame, job: StreamJob, work_dir: str, waves: int = WAVES) -> None:
+    """Feed a table to a job as Parquet files that land in several waves."""
+    spark = rows.sparkSession
+    writer = rows.write.option("maxRecordsPerFile", _wave_rows(rows, waves))
+    writer.parquet(f"{work_dir}/staged")
+    _replay(spark, spark.readStream.schema(rows.schema).parquet, job, work_dir, waves)
+
+
+def replay_csv_lines(lines: DataFrame, job: StreamJob, work_dir: str, waves: int = WAVES) -> None:
+    """Feed archived CSV lines to a job as event CSV files that land in several waves."""
+    spark = lines.sparkSession
+    restore_csv_files(lines, f"{work_dir}/staged", min(_wave_rows(lines, waves), LINES_PER_FILE))
+    _replay(spark, lambda path: scan_event_csv(spark.readStream, path), job, work_dir, waves)
+
+
+def _wave_rows(rows: DataFrame, waves: int) -> int:
+    return max(1, math.ceil(rows.count() / waves))
+
+
+def _replay(
+    spark: SparkSession, read: Callable[[str], DataFrame], job: StreamJob, work_dir: str, waves: int
+) -> None:
+    """Move the staged files into a landing folder wave by wave; the job stops after each wave.
+
+    A stream keeps its first shuffle width for good and cannot coalesce it, so the session's width
+    is narrowed here if the input is too small to fill it.
+    """
+    work = Folder(spark, work_dir)
+    Folder(spark, f"{work_dir}/landing").create()
+    writer = job(read(f"{work_dir}/landing"))
+    files = work.names("staged/part-*")
+    filled = 1 + work.size("staged/part-*") // _BYTES_PER_PARTITION
+    width = min(filled, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with using_settings(spark, {"spark.sql.shuffle.partitions": width}):
+        for wave in range(waves):
+            for name in files[wave * len(files) // waves : (wave + 1) * len(files) // waves]:
+                work.publish(f"staged/{name}", f"landing/{name}")
+            catch_up(spark, writer)
