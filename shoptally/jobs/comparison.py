@@ -6,35 +6,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.jobs.rollup_job import run_rollups
 from shoptally.operators import run_reports
+from shoptally.operators.markdown import markdown_pages
 from shoptally.operators.reconcile import REVENUE_TOLERANCE
 from shoptally.operators.run_reports import LISTS
 from shoptally.session import using_settings
 from shoptally.sources.run_records import read_run_files, run_records
-from shoptally.sources.storage import store
+from shoptally.sources.storage import materialize, store
 
+_TIMING_FIELDS = ("master", "wall_clock_sec", "total_rows")
 
-def write_comparison(
-    spark: SparkSession, results_path: str, report_dir: str, tolerance: float = REVENUE_TOLERANCE
-) -> DataFrame:
-    """Replace ``comparison`` in the report folder: both sides' rollups, key by key."""
-    records = run_records(read_run_files(spark, results_path), LISTS)
-    rows = run_reports.comparison(records, tolerance)
-    return store(rows.orderBy("results_dir", "dimension", "group_key"), f"{report_dir}/comparison")
 
+class ComparisonJob:
+    """Reads the run files under ``results_path`` and replaces the tables in ``report_dir``.
+
+    Each method returns what it stored. Without records, the tables are empty.
+    """
 
-def write_timings(spark: SparkSession, results_path: str, report_dir: str) -> DataFrame:
-    """Replace ``timings`` in the report folder: the latest run of every mode."""
-    fields = ["master", "wall_clock_sec", "total_rows"]
-    rows = run_reports.timings(run_records(read_run_files(spark, results_path), fields))
-    return store(rows, f"{report_dir}/timings")
+    def __init__(
+        self,
+        spark: SparkSession,
+        results_path: str,
+        report_dir: str,
+        tolerance: float = REVENUE_TOLERANCE,
+    ) -> None:
+        self._files = read_run_files(spark, results_path)
+        self._report_dir = report_dir
+        self._tolerance = tolerance
+        self._latest: DataFrame | None = None
 
+    def write_comparison(self) -> DataFrame:
+        """``comparison``: the latest local and cluster rollups side by side, sorted by key."""
+        rows = run_reports.comparison(self._records(*LISTS), self._tolerance)
+        ordered = rows.orderBy("results_dir", "dimension", "group_key")
+        return store(ordered, f"{self._report_dir}/comparison")
 
-def write_verdicts(
-    spark: SparkSession, results_path: str, report_dir: str, tolerance: float = REVENUE_TOLERANCE
-) -> DataFrame:
-    """Replace ``verdicts`` in the report folder: the faster side, and whether the sides agree."""
-    records = run_records(read_run_files(spark, results_path), ["wall_clock_sec", *LISTS])
-    return store(run_reports.speed_verdicts(records, tolerance), f"{report_dir}/verdicts")
+    def write_timings(self) -> DataFrame:
+        """``timings``: the latest run of every mode."""
+        rows = run_reports.timings(self._records(*_TIMING_FIELDS))
+        return store(rows, f"{self._report_dir}/timings")
+
+    def write_verdicts(self) -> DataFrame:
+        """``verdicts``: the faster side, by how much, and whether the sides agree."""
+        rows = run_reports.speed_verdicts(self._records("wall_clock_sec", *LISTS), self._tolerance)
+        return store(rows, f"{self._report_dir}/verdicts")
+
+    def run(self) -> DataFrame:
+        """All three tables from one parse of the files, and their pages as text in ``markdown``."""
+        self._latest = materialize(run_reports.latest_per_mode(self._records(*_TIMING_FIELDS, *LISTS)))
+        tables = self.write_timings(), self.write_comparison(), self.write_verdicts()
+        pages = materialize(markdown_pages(*tables))
+        pages.select("markdown").write.mode("overwrite").text(f"{self._report_dir}/markdown")
+        return pages
+
+    def _records(self, *fields: str) -> DataFrame:
+        return run_records(self._files, fields) if self._latest is None else self._latest
 
 
 def compare_setups(
@@ -50,9 +75,10 @@ def compare_setups(
     input afresh for each. ``work_dir`` receives ``output/<mode>``, ``results`` and ``report``.
     Returns the stored comparison.
     """
-    results_dir, report_dir = f"{work_dir}/results", f"{work_dir}/report"
     for mode, settings in setups.items():
         with using_settings(spark, settings):
-            run_rollups(read_events(), input_path, f"{work_dir}/output/{mode}", results_dir, mode)
-    write_verdicts(spark, results_dir, report_dir)
-    return write_comparison(spark, results_dir, report_dir)
+            output_dir = f"{work_dir}/output/{mode}"
+            run_rollups(read_events(), input_path, output_dir, f"{work_dir}/results", mode)
+    job = ComparisonJob(spark, f"{work_dir}/results", f"{work_dir}/report")
+    job.write_verdicts()
+    return job.write_comparison()

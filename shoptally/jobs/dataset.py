@@ -12,6 +12,7 @@ from shoptally.sources.synthetic import DOCUMENTED_VALUES, synthetic_events
 from shoptally.sources.tables import AllowedValues
 
 GIB = 1024**3
+DEFAULT_TARGET_GIB = 50.0
 
 _PILOT_ROWS = 10_000
 _HEADROOM = 1.01
@@ -32,7 +33,7 @@ def write_events(
 def write_events_to_size(
     spark: SparkSession,
     output_path: str,
-    target_gib: float = 50.0,
+    target_gib: float = DEFAULT_TARGET_GIB,
     allowed: AllowedValues = DOCUMENTED_VALUES,
     seed: int = 0,
 ) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.skew import Lookup, busy_rows
-from shoptally.sources.storage import materialize
+from shoptally.sources.storage import materialize, stash
 
 _STEPS_PER_CHECKPOINT = 10
 
@@ -116,7 +116,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(leaders)
         half = leaders.join(links.selectExpr("a AS node", "b")).selectExpr("leader AS a", "b AS node")
         joined = leaders.join(half).where("a != leader")
-        links = materialize(
+        links = stash(
             joined.selectExpr("least(a, leader) AS a", "greatest(a, leader) AS b").distinct()
         )
         if links.isEmpty():

@@ -22,6 +22,14 @@ FILE_ORDER = ("file_name",)
 LEDGER_ORDER = ("finished_at", "run_id")
 
 
+def latest_per_mode(records: DataFrame) -> DataFrame:
+    """Of each directory and mode, the record with the greatest file name."""
+    keys = ["results_dir", "run_mode"]
+    record = F.struct(*(name for name in records.columns if name not in keys))
+    latest = records.groupBy(*keys).agg(F.max_by(record, "file_name").alias("record"))
+    return latest.select(*keys, "record.*")
+
+
 def latest_sides(runs: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per directory, ``columns`` of the two runs to compare; null for a side without runs.
 
@@ -72,17 +80,16 @@ def speed_verdicts(records: DataFrame, tolerance: float = REVENUE_TOLERANCE) ->
 
 def timings(records: DataFrame) -> DataFrame:
     """The latest run of every mode per directory, in report order and with readable numbers."""
-    latest = records.groupBy("results_dir", "run_mode").agg(
-        F.expr("max_by(struct(file_name, master, wall_clock_sec, total_rows), file_name) AS run")
-    )
+    shown = ["file_name", "master", "wall_clock_sec", "total_rows"]
+    latest = latest_per_mode(records.select("results_dir", "run_mode", *shown))
     report = Window.partitionBy("results_dir").orderBy(mode_rank(F.col("run_mode")), "run_mode")
     return latest.select(
         "results_dir",
         "run_mode",
         F.row_number().over(report).alias("place"),
-        "run.*",
-        duration_text(F.col("run.wall_clock_sec")).alias("duration_text"),
-        count_text(F.col("run.total_rows")).alias("rows_text"),
+        *shown,
+        duration_text(F.col("wall_clock_sec")).alias("duration_text"),
+        count_text(F.col("total_rows")).alias("rows_text"),
     )
 
 

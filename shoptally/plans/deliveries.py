@@ -74,16 +74,9 @@ def reconcile_product_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_correction(log, deliveries, keys, scratch_dir(spark, "reconciled"))
 
 
-_PRODUCT_ROLLUP_SQL = f"""(
-    SELECT product_id, country, true AS present, count(*) AS events,
-           count(DISTINCT user_id) AS unique_users, {shared_sql.CENTS} AS revenue
-    FROM {{0}} GROUP BY ALL)"""
-RECONCILE_PRODUCT_ROLLUPS_SQL = f"""
-    SELECT coalesce(l.product_id, r.product_id) AS product_id,
-           coalesce(l.country, r.country) AS country, {shared_sql.SIDE_BY_SIDE}
-    FROM {_PRODUCT_ROLLUP_SQL.format("event_log")} l
-    FULL JOIN {_PRODUCT_ROLLUP_SQL.format(CORRECTED_LOG)} r
-      ON l.product_id IS NOT DISTINCT FROM r.product_id AND l.country IS NOT DISTINCT FROM r.country"""
+RECONCILE_PRODUCT_ROLLUPS_SQL = shared_sql.compared_rollups(
+    "event_log", CORRECTED_LOG, ["product_id", "country"]
+)
 
 
 def delivery_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:

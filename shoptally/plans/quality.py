@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptally.jobs import loads
 from shoptally.operators import quality
-from shoptally.plans.shared_sql import COLUMNS, USER_EVENTS, timed
-from shoptally.schemas import EVENT_COLUMNS
+from shoptally.operators.reconcile import compare_rollups
+from shoptally.operators.rollup import rollup
+from shoptally.plans.shared_sql import COLUMNS, USER_EVENTS, compared_rollups, timed
+from shoptally.schemas import DIMENSIONS, EVENT_COLUMNS
 from shoptally.sources.storage import scratch_dir
 from shoptally.sources.tables import LISTED_FIELDS, read_allowed_values, read_table
 
@@ -72,6 +74,23 @@ EVENT_DEDUPLICATE_SQL = f"""
                                  event_type DESC, category DESC, country DESC) = 1"""
 
 
+def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rollup per country and category before (left) and after (right) deduplication.
+
+    It shows which totals resent and amended rows inflate, and by how much.
+    """
+    events = read_table(spark, data_dir, "event_log").where("id IS NOT NULL")
+    before, after = (
+        rollup(rows, DIMENSIONS, in_cents=True) for rows in (events, quality.deduplicate(events))
+    )
+    return compare_rollups(before, after, DIMENSIONS)
+
+
+DUPLICATE_IMPACT_SQL = compared_rollups(
+    "(SELECT * FROM event_log WHERE id IS NOT NULL)", f"({EVENT_DEDUPLICATE_SQL})", DIMENSIONS
+)
+
+
 def event_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of ids that are missing from the log."""
     return quality.id_gaps(read_table(spark, data_dir, "event_log"))

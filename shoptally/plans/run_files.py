@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.jobs import comparison
+from shoptally.jobs.comparison import ComparisonJob
 from shoptally.jobs.loads import RunArchive
 from shoptally.operators.run_reports import newest_by_epoch
 from shoptally.plans.shared_sql import compared_keys, latest_pairs
@@ -29,10 +29,13 @@ _WITH_RECORDS_SQL = f"""
     pairs AS {latest_pairs("records", "file_name DESC")}"""
 
 
+def _job(spark: SparkSession, data_dir: str) -> ComparisonJob:
+    return ComparisonJob(spark, table_path(data_dir, "run_files"), scratch_dir(spark, "report"))
+
+
 def run_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each directory's latest local and cluster rollups, key by key."""
-    results_path = table_path(data_dir, "run_files")
-    return comparison.write_comparison(spark, results_path, scratch_dir(spark, "report"))
+    return _job(spark, data_dir).write_comparison()
 
 
 RUN_COMPARISON_REPORT_SQL = f"""{_WITH_RECORDS_SQL}
@@ -42,8 +45,7 @@ RUN_COMPARISON_REPORT_SQL = f"""{_WITH_RECORDS_SQL}
 
 def run_timing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the latest run of every directory and mode, in report order."""
-    results_path = table_path(data_dir, "run_files")
-    return comparison.write_timings(spark, results_path, scratch_dir(spark, "report"))
+    return _job(spark, data_dir).write_timings()
 
 
 RUN_TIMING_REPORT_SQL = f"""{_WITH_RECORDS_SQL}
@@ -60,8 +62,7 @@ RUN_TIMING_REPORT_SQL = f"""{_WITH_RECORDS_SQL}
 
 def run_speed_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return, per directory, which mode was faster and whether both agree."""
-    results_path = table_path(data_dir, "run_files")
-    return comparison.write_verdicts(spark, results_path, scratch_dir(spark, "report"))
+    return _job(spark, data_dir).write_verdicts()
 
 
 RUN_SPEED_VERDICT_SQL = f"""{_WITH_RECORDS_SQL}
@@ -78,6 +79,11 @@ RUN_SPEED_VERDICT_SQL = f"""{_WITH_RECORDS_SQL}
     JOIN records l ON l.run_id = left_id JOIN records r ON r.run_id = right_id"""
 
 
+def run_report_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole comparison job and return each directory's report as a Markdown page."""
+    return _job(spark, data_dir).run()
+
+
 def run_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all run files into an archive, and say from its tables what became of each file."""
     files = read_table(spark, data_dir, "run_files")

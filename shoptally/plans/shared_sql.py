@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that the statements of several plans are built from."""
 
+from collections.abc import Sequence
+
 from shoptally.schemas import EVENT_COLUMNS
 
 COLUMNS = ", ".join(EVENT_COLUMNS)
@@ -47,6 +49,17 @@ SIDE_BY_SIDE = f"""
     l.unique_users AS left_unique_users, r.unique_users AS right_unique_users,
     l.revenue AS left_revenue, r.revenue AS right_revenue, {status("l", "r")} AS status"""
 
+
+def compared_rollups(left: str, right: str, keys: Sequence[str]) -> str:
+    """The rollups of two event tables side by side, with revenue exact to the cent."""
+    totals = f"""SELECT {", ".join(keys)}, true AS present, count(*) AS events,
+                        count(DISTINCT user_id) AS unique_users, {CENTS} AS revenue"""
+    return f"""
+        SELECT {", ".join(f"coalesce(l.{key}, r.{key}) AS {key}" for key in keys)}, {SIDE_BY_SIDE}
+        FROM ({totals} FROM {left} GROUP BY ALL) l FULL JOIN ({totals} FROM {right} GROUP BY ALL) r
+          ON {" AND ".join(f"l.{key} IS NOT DISTINCT FROM r.{key}" for key in keys)}"""
+
+
 NEWEST_DELIVERIES = f"""(
     SELECT {COLUMNS} FROM event_deliveries WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_no DESC, arrival_id DESC) = 1)"""

@@ -70,6 +70,15 @@ def store(rows: DataFrame, path: str, folder_by: str | None = None) -> DataFrame
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """``materialize`` through a Parquet table: compressed, columnar, and of a known size.
+
+    A checkpoint keeps the size estimate of the plan it cuts, and in a loop of joins that estimate
+    is multiplied by itself until planning takes longer than the work. A table starts afresh.
+    """
+    return store(rows, scratch_dir(rows.sparkSession, "stash"))
+
+
 def store_with_quarantine(rows: DataFrame, path: str, is_clean: Column) -> DataFrame:
     """Replace the tables ``part=clean`` and ``part=quarantine`` under a path; return both.
 
