@@ -1,15 +1,21 @@
-"""The command line: ``python -m shoptally generate | rollup | compare``."""
+"""The command line: ``python -m shoptally generate | rollup | compare | watch | query``."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from shoptally.jobs import dataset
 from shoptally.jobs.comparison import ComparisonJob
-from shoptally.jobs.rollup_job import run_csv_rollups
+from shoptally.jobs.rollup_job import RollupJob
 from shoptally.operators.reconcile import REVENUE_TOLERANCE
+from shoptally.plans.catalog import all_plans
 from shoptally.session import build_session
+from shoptally.sources.event_csv import read_event_csv, stream_event_csv
+from shoptally.sources.storage import replace_table
+from shoptally.streaming.rollups import LiveRollups
 
 _PAGES_SHOWN = 3
 
@@ -25,10 +31,14 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Roll event CSV files up by country and by category, and record the run."""
-    run = run_csv_rollups(spark, args.input, args.output, args.results, args.check_header)
+    job = RollupJob(spark, args.output, args.results, args.mode)
+    run = job.run(args.input, partial(read_event_csv, check_header=args.check_header))
     print(f"{run.total_rows:,} rows in {run.wall_clock_sec:.2f} sec, recorded in {run.record_path}")
-    for dimension, rows in run.previews.items():
-        print(f"\nby_{dimension}")
+    print("\nsettings")
+    for name, value in run.settings.items():
+        print(f"  {name}={value}")
+    for title, rows in run.previews.items():
+        print(f"\n{title}")
         for row in rows:
             print(" ", ", ".join(f"{name}={value!r}" for name, value in row.asDict().items()))
 
@@ -41,18 +51,41 @@ def compare(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"\nThe whole report is in {args.report}")
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep both rollups current while event CSV files land in a folder."""
+    job, files = LiveRollups(spark, args.output), stream_event_csv(spark, args.input)
+    if args.every is None:
+        job.catch_up(files)
+    else:
+        job.start(files, processingTime=args.every).awaitTermination()
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    result = all_plans()[args.name](spark, args.tables)
+    if args.output is None:
+        result.show(truncate=False)
+    else:
+        replace_table(result, args.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all three commands."""
+    """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="shoptally")
     commands = parser.add_subparsers(required=True)
 
-    def add_command(action, *paths: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(action.__name__, help=action.__doc__)
+    def add_command(action: Callable, *paths: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(
+            action.__name__,
+            help=action.__doc__,
+            description=action.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(action=action)
         for path in paths:
             command.add_argument(f"--{path}", required=True, metavar="PATH")
         command.add_argument("--master", help="leave out under spark-submit")
-        command.add_argument("--cores", type=int, help="size shuffles for one machine of these cores")
+        command.add_argument("--cores", type=int, help="size shuffles for one machine")
         return command
 
     command = add_command(generate, "output")
@@ -63,9 +96,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add_command(rollup, "input", "output", "results")
     command.add_argument("--check-header", action="store_true", help="fail on a wrong header")
+    command.add_argument("--mode", help="file the run under this mode, whatever the master")
 
     command = add_command(compare, "results", "report")
     command.add_argument("--tolerance", type=float, default=REVENUE_TOLERANCE)
+
+    command = add_command(watch, "input", "output")
+    command.add_argument("--every", help="such as '5 minutes'; without it, catch up once and stop")
+
+    command = add_command(query, "tables")
+    plans = all_plans()
+    command.add_argument("name", choices=plans, metavar="NAME", help="one of those listed below")
+    command.add_argument("--output", metavar="PATH", help="store as Parquet instead of showing")
+    command.epilog = "\n".join(
+        f"{name}\n    {inspect.getdoc(plan).splitlines()[0]}" for name, plan in plans.items()
+    )
     return parser
 
 

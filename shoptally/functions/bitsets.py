@@ -25,3 +25,16 @@ def collect_bits(column: str) -> Column:
 def count_members(words: str) -> Column:
     """Aggregate: the number of ids in a group that has each word once."""
     return F.expr(f"coalesce(sum(bit_count({words})), 0L)")
+
+
+def lowest_bit(word: str) -> Column:
+    """The place of the least id in a word that is not empty.
+
+    Subtracting one flips that bit and all below it; it overflows if only the top bit is set.
+    """
+    return F.expr(f"coalesce(bit_count({word} ^ try_subtract({word}, 1)) - 1, {WORD_BITS - 1})")
+
+
+def highest_bit(word: str) -> Column:
+    """The place of the greatest id in a word that is not empty."""
+    return F.length(F.bin(word)) - 1

@@ -1,6 +1,7 @@
 """Text clean-up and the number formats of the reports."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,21 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def listed_spelling(text: Column, listed: Sequence[str]) -> Column:
+    """The listed value that a text equals but for outer spaces and ASCII case; null if none does.
+
+    Of several that fit, the first in code-point order is taken. Text that is spelled right already,
+    which is nearly all, is recognised without being folded.
+    """
+    by_fold = {value.encode().lower().decode(): value for value in sorted(listed, reverse=True)}
+    if not by_fold:
+        return F.lit(None).cast("string")
+    folds, spellings = list(by_fold), list(by_fold.values())
+    lookup = F.map_from_arrays(F.lit(folds), F.lit(spellings))
+    repaired = F.try_element_at(lookup, ascii_lower(F.trim(text)))
+    return F.when(text.isin(spellings), text).otherwise(repaired)
+
+
 def count_text(number: Column) -> Column:
     """An integer with commas between thousands."""
     return F.format_number(number, 0)

@@ -9,7 +9,12 @@ HOUR = 3_600
 DAY = 86_400
 
 _TIME_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = datetime(1970, 1, 1)
+
+
+def time_literal(moment: datetime) -> Column:
+    """A zoneless constant; ``lit`` would place the moment in the machine's time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def valid_time(column: str = "event_time") -> Column:
@@ -28,17 +33,17 @@ def valid_day(column: str = "event_time") -> Column:
 
 def to_seconds(time: Column) -> Column:
     """Whole seconds from 1970 to a zoneless time."""
-    return (time - F.expr(_EPOCH)).cast("long")
+    return (time - time_literal(_EPOCH)).cast("long")
 
 
 def from_seconds(seconds: Column) -> Column:
     """The zoneless time that lies so many seconds after 1970."""
-    return F.expr(_EPOCH) + seconds * F.expr("INTERVAL 1 SECOND")
+    return time_literal(_EPOCH) + seconds * F.expr("INTERVAL 1 SECOND")
 
 
 def seconds_of(moment: datetime) -> int:
     """``to_seconds`` for a Python constant."""
-    return int((moment - datetime(1970, 1, 1)).total_seconds())
+    return int((moment - _EPOCH).total_seconds())
 
 
 def period_of(seconds: str, length: int) -> Column:

@@ -1,15 +1,16 @@
 """The comparison job: read run records and store how the local and the cluster run compare."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.jobs.rollup_job import run_rollups
+from shoptally.jobs.rollup_job import EventReader, RollupJob
 from shoptally.operators import run_reports
 from shoptally.operators.markdown import markdown_pages
 from shoptally.operators.reconcile import REVENUE_TOLERANCE
-from shoptally.operators.run_reports import LISTS
+from shoptally.schemas import ROLLUP_LISTS
 from shoptally.session import using_settings
+from shoptally.sources.event_csv import read_event_csv
 from shoptally.sources.run_records import read_run_files, run_records
 from shoptally.sources.storage import materialize, store
 
@@ -36,7 +37,7 @@ class ComparisonJob:
 
     def write_comparison(self) -> DataFrame:
         """``comparison``: the latest local and cluster rollups side by side, sorted by key."""
-        rows = run_reports.comparison(self._records(*LISTS), self._tolerance)
+        rows = run_reports.comparison(self._records(*ROLLUP_LISTS), self._tolerance)
         ordered = rows.orderBy("results_dir", "dimension", "group_key")
         return store(ordered, f"{self._report_dir}/comparison")
 
@@ -47,12 +48,14 @@ class ComparisonJob:
 
     def write_verdicts(self) -> DataFrame:
         """``verdicts``: the faster side, by how much, and whether the sides agree."""
-        rows = run_reports.speed_verdicts(self._records("wall_clock_sec", *LISTS), self._tolerance)
+        records = self._records("wall_clock_sec", *ROLLUP_LISTS)
+        rows = run_reports.speed_verdicts(records, self._tolerance)
         return store(rows, f"{self._report_dir}/verdicts")
 
     def run(self) -> DataFrame:
         """All three tables from one parse of the files, and their pages as text in ``markdown``."""
-        self._latest = materialize(run_reports.latest_per_mode(self._records(*_TIMING_FIELDS, *LISTS)))
+        records = run_records(self._files, [*_TIMING_FIELDS, *ROLLUP_LISTS])
+        self._latest = materialize(run_reports.latest_per_mode(records))
         tables = self.write_timings(), self.write_comparison(), self.write_verdicts()
         pages = materialize(markdown_pages(*tables))
         pages.select("markdown").write.mode("overwrite").text(f"{self._report_dir}/markdown")
@@ -64,21 +67,21 @@ class ComparisonJob:
 
 def compare_setups(
     spark: SparkSession,
-    read_events: Callable[[], DataFrame],
     input_path: str,
     setups: Mapping[str, Mapping[str, object]],
     work_dir: str,
+    reader: EventReader = read_event_csv,
 ) -> DataFrame:
     """Run the rollup job once per set-up, then compare the runs from their records.
 
-    ``setups`` maps a mode label to the session settings of its run, and ``read_events`` opens the
-    input afresh for each. ``work_dir`` receives ``output/<mode>``, ``results`` and ``report``.
-    Returns the stored comparison.
+    ``setups`` maps a mode label to the session settings of its run; each run reads the input
+    afresh. ``work_dir`` receives ``output/<mode>``, ``results`` and ``report``. Returns the stored
+    comparison.
     """
     for mode, settings in setups.items():
+        run = RollupJob(spark, f"{work_dir}/output/{mode}", f"{work_dir}/results", mode).run
         with using_settings(spark, settings):
-            output_dir = f"{work_dir}/output/{mode}"
-            run_rollups(read_events(), input_path, output_dir, f"{work_dir}/results", mode)
+            run(input_path, reader)
     job = ComparisonJob(spark, f"{work_dir}/results", f"{work_dir}/report")
     job.write_verdicts()
     return job.write_comparison()

@@ -7,7 +7,7 @@ from shoptally.functions.times import valid_time
 from shoptally.operators.csv_checks import judge_lines
 from shoptally.operators.quality import deduplicate, with_faults
 from shoptally.schemas import RUN_SCHEMA
-from shoptally.sources.event_csv import scan_event_csv
+from shoptally.sources.event_csv import read_event_csv
 from shoptally.sources.run_records import parse_run_files
 from shoptally.sources.storage import materialize, replace_table, store, store_with_quarantine
 from shoptally.sources.tables import AllowedValues
@@ -30,14 +30,15 @@ def convert_csv_by_month(spark: SparkSession, input_path: str, table_path: str)
     Events without a valid time go to the folder of the null month. Exports are close to time order,
     so each task writes to few months and no shuffle is needed to get large files.
     """
-    events = scan_event_csv(spark.read, input_path).withColumn("parsed_time", valid_time())
+    events = read_event_csv(spark, input_path).withColumn("parsed_time", valid_time())
     month = F.trunc(F.col("parsed_time").cast("date"), "month")
     return store(events.withColumn("event_month", month), table_path, folder_by="event_month")
 
 
 def validate_events(events: DataFrame, allowed: AllowedValues, output_dir: str) -> DataFrame:
     """Store faultless events and quarantine the others with their ``faults``; return both."""
-    return store_with_quarantine(with_faults(events, allowed), output_dir, F.col("faults") == "none")
+    checked = with_faults(events, allowed)
+    return store_with_quarantine(checked, output_dir, F.col("faults") == "none")
 
 
 def deduplicate_events(events: DataFrame, output_dir: str) -> DataFrame:
@@ -69,5 +70,5 @@ class RunArchive:
         kept_text = F.expr("if(status = 'loaded', NULL, body)")
         parsed = materialize(parse_run_files(files).withColumn("body", kept_text))
         offered = parsed.select(*self.KEYS)
-        self.ledger.merge(offered, lambda stored: parsed.where("status = 'loaded'"))
-        self.quarantine.merge(offered, lambda stored: parsed.where("status != 'loaded'"))
+        self.ledger.replace(offered, parsed.where("status = 'loaded'"))
+        self.quarantine.replace(offered, parsed.where("status != 'loaded'"))

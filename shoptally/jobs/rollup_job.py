@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from shoptally.functions.runs import mode_of
 from shoptally.operators.rollup import DIMENSION_KEYS, PREVIEW_ROWS, both_rollups, one_dimension
 from shoptally.schemas import DIMENSIONS
 from shoptally.session import effective_settings
-from shoptally.sources.event_csv import scan_event_csv
+from shoptally.sources.event_csv import read_event_csv
 from shoptally.sources.run_records import append_run_record
 from shoptally.sources.storage import materialize, read_parquet, replace_table
 
 log = logging.getLogger(__name__)
 
+EventReader = Callable[[SparkSession, str], DataFrame]
+
 _STORED_MEASURES = "events bigint, unique_users bigint, revenue double, avg_price double"
 
 
@@ -28,45 +31,43 @@ class RollupRun:
     record_path: str
     total_rows: int
     wall_clock_sec: float
+    settings: dict[str, str]
     previews: dict[str, list[Row]]
 
 
-def run_csv_rollups(
-    spark: SparkSession,
-    input_path: str,
-    output_dir: str,
-    results_dir: str,
-    check_header: bool = False,
-) -> RollupRun:
-    """Run the job on a CSV file or a folder of them."""
-    started = time.perf_counter()
-    events = scan_event_csv(spark.read, input_path, check_header)
-    return run_rollups(events, input_path, output_dir, results_dir, started=started)
+@dataclass(frozen=True)
+class RollupJob:
+    """Replaces ``by_country`` and ``by_category`` in ``output_dir``, and records each run.
 
+    ``mode`` overrides the label that the session's master would give to the records.
+    """
 
-def run_rollups(
-    events: DataFrame,
-    input_path: str,
-    output_dir: str,
-    results_dir: str,
-    mode: str | None = None,
-    started: float | None = None,
-    on_stored: Callable[[str], None] | None = None,
-) -> RollupRun:
-    """Replace ``by_country`` and ``by_category`` in ``output_dir`` and add a run record.
+    spark: SparkSession
+    output_dir: str
+    results_dir: str
+    mode: str | None = None
 
-    The input is scanned once. The row count, both folders, the record and the previews all come
-    from that one result. The record is written last, so it exists only for a run that completed,
-    and a stopped run is repaired by running it again.
+    def run(self, input_path: str, reader: EventReader = read_event_csv) -> RollupRun:
+        """Roll up the events under a path, by default a CSV file or a folder of them.
 
-    ``mode`` overrides the label that the session's master gives. ``started`` is the
-    ``time.perf_counter`` reading to time the run from. ``on_stored`` is told each dimension as soon
-    as its folder is in place.
-    """
-    started = time.perf_counter() if started is None else started
-    rollups = sorted_once(both_rollups(events))
-    store_rollups(rollups, output_dir, on_stored)
-    return record_run(rollups, input_path, results_dir, time.perf_counter() - started, mode=mode)
+        The input is scanned once. The row count, both folders, the record and the previews all
+        come from that one result. The record is written last, so it exists only for a run that
+        completed, and a stopped run is repaired by running it again.
+        """
+        started = time.perf_counter()
+        rollups = sorted_once(both_rollups(reader(self.spark, input_path)))
+        for dimension in DIMENSIONS:
+            self.store(rollups, dimension)
+        seconds = time.perf_counter() - started
+        return record_run(rollups, input_path, self.results_dir, seconds, mode=self.mode)
+
+    def store(self, rollups: DataFrame, dimension: str) -> None:
+        """Replace the Parquet folder of one dimension."""
+        store_rollup(rollups, dimension, self.output_dir)
+
+    def read(self) -> DataFrame:
+        """The two stored rollups as one table."""
+        return read_rollups(self.spark, self.output_dir)
 
 
 def sorted_once(rollups: DataFrame) -> DataFrame:
@@ -74,18 +75,13 @@ def sorted_once(rollups: DataFrame) -> DataFrame:
     return materialize(rollups.orderBy(*DIMENSION_KEYS))
 
 
-def store_rollups(
-    rollups: DataFrame, output_dir: str, on_stored: Callable[[str], None] | None = None
-) -> None:
-    """Replace the Parquet folder of each dimension."""
-    for dimension in DIMENSIONS:
-        replace_table(one_dimension(rollups, dimension), f"{output_dir}/by_{dimension}")
-        if on_stored is not None:
-            on_stored(dimension)
+def store_rollup(rollups: DataFrame, dimension: str, output_dir: str) -> None:
+    """Replace the Parquet folder ``by_<dimension>`` with that part of both rollups."""
+    replace_table(one_dimension(rollups, dimension), f"{output_dir}/by_{dimension}")
 
 
 def read_rollups(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The two stored rollups as one table, keyed by dimension and group_key."""
+    """The two rollups in a folder as one table, keyed by dimension and group_key."""
     countries, categories = (
         read_parquet(spark, f"{output_dir}/by_{name}", f"{name} string, {_STORED_MEASURES}")
         .withColumnRenamed(name, "group_key")
@@ -109,22 +105,22 @@ def record_run(
     """
     spark = rollups.sparkSession
     master = master or spark.sparkContext.master
-    tables = {name: one_dimension(rollups, name) for name in DIMENSIONS}
+    tables = {f"by_{name}": one_dimension(rollups, name) for name in DIMENSIONS}
+    total_rows = tables["by_country"].agg(F.sum("events")).first()[0] or 0
+    seconds, settings = round(seconds, 2), effective_settings(spark)
     facts = {
         "mode": mode or mode_of(master),
         "master": master,
         "input": str(input_path),
-        "wall_clock_sec": round(seconds, 2),
-        "total_rows": tables["country"].agg(F.sum("events")).first()[0] or 0,
-        "effective_config": effective_settings(spark),
+        "wall_clock_sec": seconds,
+        "total_rows": total_rows,
+        "effective_config": settings,
     }
-    lists = {f"by_{name}": _entries(table) for name, table in tables.items()}
+    previews, lists = {}, {}
+    for name, table in tables.items():
+        rows = table.toLocalIterator()
+        previews[name] = list(islice(rows, PREVIEW_ROWS))
+        lists[name] = map(Row.asDict, chain(previews[name], rows))
     path = append_run_record(spark, results_dir, facts, lists)
-    previews = {name: table.take(PREVIEW_ROWS) for name, table in tables.items()}
     log.info("recorded %s; first rows: %s", path, previews)
-    return RollupRun(path, facts["total_rows"], facts["wall_clock_sec"], previews)
-
-
-def _entries(table: DataFrame):
-    for row in table.toLocalIterator():
-        yield row.asDict()
+    return RollupRun(path, total_rows, seconds, settings, previews)

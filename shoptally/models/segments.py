@@ -1,8 +1,9 @@
 """Segments of users with similar activity."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.schemas import EVENT_TYPES
@@ -10,6 +11,8 @@ from shoptally.sources.storage import materialize
 
 ACTIVITY = dict(zip(("view_events", "click_events", "cart_events", "purchase_events"), EVENT_TYPES))
 
+Point = Sequence[float]
+
 
 def user_activity(events: DataFrame) -> DataFrame:
     """Per user, the number of events of each type."""
@@ -25,14 +28,28 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     weighted by its users. Segments are numbered from the least active to the most.
     """
     users = materialize(user_activity(events))
-    point = array_to_vector(F.array(*(F.log1p(name) for name in ACTIVITY)))
-    points = materialize(users.groupBy(*ACTIVITY).count().withColumn("features", point))
-    if len(points.take(2)) < 2:
-        return users.withColumn("segment", F.lit(1))
-    model = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.01, seed=seed).fit(points)
-    activity = [centre.sum() for centre in model.clusterCenters()]
-    order = sorted(range(len(activity)), key=activity.__getitem__)
-    segment = F.array_position(F.lit(order), F.col("prediction")).cast("int")
-    return model.transform(users.withColumn("features", point)).select(
-        *users.columns, segment.alias("segment")
-    )
+    point = F.array(*(F.log1p(name) for name in ACTIVITY))
+    points = materialize(users.groupBy(*ACTIVITY).count().select("count", point.alias("point")))
+    centres = sorted(_centres(points, segments, seed), key=lambda centre: (sum(centre), centre))
+    return users.withColumn("point", point).select(*users.columns, _nearest(centres))
+
+
+def _centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
+    """With no more points than segments there is nothing to learn: each is a centre."""
+    few = points.take(segments + 1)
+    if len(few) <= segments:
+        return [row.point for row in few] or [[0.0] * len(ACTIVITY)]
+    learner = KMeans(k=segments, featuresCol="point", weightCol="count", seed=seed)
+    model = learner.setMaxIter(100).setTol(0.01).fit(points)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _nearest(centres: Sequence[Point]) -> Column:
+    """The number, from 1, of the centre that is nearest to ``point``."""
+
+    def distance(centre: Point) -> Column:
+        squares = (f"pow(point[{axis}] - {value}D, 2)" for axis, value in enumerate(centre))
+        return F.expr(" + ".join(squares))
+
+    distances = F.array(*map(distance, centres))
+    return F.array_position(distances, F.array_min(distances)).cast("int").alias("segment")

@@ -5,13 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptally.functions.times import DAY, HOUR, from_seconds, period_of, with_second
-from shoptally.operators.skew import Routes, is_busy, look_back, route
+from shoptally.functions.times import DAY, from_seconds, period_of, with_second
+from shoptally.operators.skew import BusyKeys, LookBack, Lookup
+from shoptally.schemas import EVENT_TYPES
 
 # A visit ends after a silence of more than this many seconds.
 VISIT_GAP = 1_800
 
 _IDENTIFIED = "user_id IS NOT NULL AND product_id IS NOT NULL"
+_JOURNEY = ("category", "user_id", "product_id")
+_JOURNEY_ENDS = {
+    "first_view": "min(if(event_type = 'view', second, NULL))",
+    "last_purchase": "max(if(event_type = 'purchase', second, NULL))",
+}
 
 
 def product_events(events: DataFrame) -> DataFrame:
@@ -25,15 +31,19 @@ def sessions(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     Ordinary users need one shuffle in all. A busy user's events are first combined into cells of
     ``gap`` seconds. No visit ends inside a cell, so only the cells have to be put in order.
     """
-    known = events.where("user_id IS NOT NULL")
-    routes = route(known, is_busy(known, ["user_id"])).map(_single_event_spans)
-    ordinary = routes.ordinary.withColumn("start", _visit_start(gap))
 
-    celled = routes.busy.withColumn("cell", period_of("first", gap))
-    cells = celled.groupBy("user_id", "cell").agg(*_span_totals())
-    starts = cells.select("user_id", "cell", _visit_start(gap).alias("start"))
-    by_product = celled.groupBy("user_id", "cell", "product_id").agg(*_span_totals())
-    return _visits(ordinary).unionByName(_visits(by_product.join(starts, ["user_id", "cell"])))
+    def by_event(spans: DataFrame) -> DataFrame:
+        return _visits(spans.withColumn("start", _visit_start(gap)))
+
+    def by_cell(spans: DataFrame) -> DataFrame:
+        celled = spans.withColumn("cell", period_of("first", gap))
+        by_product = celled.groupBy("user_id", "cell", "product_id").agg(*_span_totals())
+        cells = celled.groupBy("user_id", "cell").agg(*_span_totals())
+        starts = cells.select("user_id", "cell", _visit_start(gap).alias("start"))
+        return _visits(Lookup(starts, ["user_id", "cell"]).join(by_product))
+
+    known = events.where("user_id IS NOT NULL")
+    return BusyKeys(known, ["user_id"]).route(_single_event_spans(known), by_event, by_cell)
 
 
 def _single_event_spans(events: DataFrame) -> DataFrame:
@@ -84,30 +94,13 @@ def funnel(events: DataFrame) -> DataFrame:
     maxima alone: the first click after the first view must not be later than the last cart, or,
     to reach the purchase, than the last cart before the last purchase.
     """
-    keys = ["category", "user_id", "product_id"]
-    staged = events.where("event_type IN ('view', 'click', 'add_to_cart', 'purchase')")
-    routes = route(staged, is_busy(staged.where(_IDENTIFIED), keys)).map(product_events)
-    bounds = {
-        "first_view": F.expr("min(if(event_type = 'view', second, NULL))"),
-        "last_purchase": F.expr("max(if(event_type = 'purchase', second, NULL))"),
-    }
-    ordinary = routes.ordinary.withColumns(
-        {name: bound.over(Window.partitionBy(*keys)) for name, bound in bounds.items()}
+    staged = events.where(_IDENTIFIED).where(F.col("event_type").isin(*EVENT_TYPES))
+    journeys = BusyKeys(staged, _JOURNEY).route(
+        with_second(staged),
+        ordinary=lambda rows: _viewed_journeys(_with_ends_by_window(rows)),
+        busy=lambda rows: _viewed_journeys(_with_ends_by_join(rows)),
     )
-    busy = routes.busy.withColumn("journey", F.struct(*keys))
-    busy_bounds = busy.groupBy("journey").agg(*(bound.alias(name) for name, bound in bounds.items()))
-    # One row per busy key, of which there are at most MAX_BUSY_KEYS.
-    busy = busy.join(F.broadcast(busy_bounds), "journey")
-
-    def viewed_journeys(rows: DataFrame) -> DataFrame:
-        cart = "event_type = 'add_to_cart'"
-        return rows.where("first_view IS NOT NULL").groupBy(*keys).agg(
-            F.expr("min(if(event_type = 'click' AND second >= first_view, second, NULL)) AS click"),
-            F.expr(f"max(if({cart}, second, NULL)) AS cart"),
-            F.expr(f"max(if({cart} AND second <= last_purchase, second, NULL)) AS paid_cart"),
-        )
-
-    stages = viewed_journeys(ordinary).unionByName(viewed_journeys(busy)).groupBy("category").agg(
+    stages = journeys.groupBy("category").agg(
         F.expr("count(*) AS viewed"),
         F.expr("count(click) AS clicked"),
         F.expr("count_if(click <= cart) AS carted"),
@@ -116,6 +109,28 @@ def funnel(events: DataFrame) -> DataFrame:
     return stages.withColumn("conversion_rate", F.expr("purchased / viewed"))
 
 
+def _with_ends_by_window(events: DataFrame) -> DataFrame:
+    journey = Window.partitionBy(*_JOURNEY)
+    ends = {name: F.expr(end).over(journey) for name, end in _JOURNEY_ENDS.items()}
+    return events.withColumns(ends)
+
+
+def _with_ends_by_join(busy_events: DataFrame) -> DataFrame:
+    keyed = busy_events.withColumn("journey", F.struct(*_JOURNEY))
+    ends = [F.expr(end).alias(name) for name, end in _JOURNEY_ENDS.items()]
+    # One row per busy key, of which there are at most MAX_BUSY_KEYS.
+    return keyed.join(F.broadcast(keyed.groupBy("journey").agg(*ends)), "journey")
+
+
+def _viewed_journeys(events: DataFrame) -> DataFrame:
+    cart = "event_type = 'add_to_cart'"
+    return events.where("first_view IS NOT NULL").groupBy(*_JOURNEY).agg(
+        F.expr("min(if(event_type = 'click' AND second >= first_view, second, NULL)) AS click"),
+        F.expr(f"max(if({cart}, second, NULL)) AS cart"),
+        F.expr(f"max(if({cart} AND second <= last_purchase, second, NULL)) AS paid_cart"),
+    )
+
+
 def product_moves(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """One row each time a user goes from product ``source`` straight to another, ``target``.
 
@@ -129,11 +144,10 @@ def product_moves(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
         }
 
     touches = product_events(events).select("user_id", "second", "product_id")
-    ordinary, busy = route(touches, is_busy(events.where("user_id IS NOT NULL"), ["user_id"]))
+    window = LookBack(["user_id"], ["second", "product_id"], 1, previous)
+    users = BusyKeys(events.where(_IDENTIFIED), ["user_id"])
     # A repeated touch is no move, so repeats need removing only where they could fill a task.
-    routes = Routes(ordinary, busy.distinct())
-    order = ["second", "product_id"]
-    steps = look_back(routes, ["user_id"], order, period_of("second", HOUR), 1, previous)
+    steps = users.route(touches, window.by_key, lambda busy: window.by_range(busy.distinct()))
     return steps.where(f"source != product_id AND second - left_at <= {gap}").selectExpr(
         "user_id", "second", "source", "product_id AS target"
     )

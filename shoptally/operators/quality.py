@@ -1,34 +1,26 @@
-"""How far the event log can be trusted: faults, column profile, repeats, gaps and lateness."""
-
-from functools import reduce
+"""How far the event log can be trusted: faulty values, the profile of each column, and repeats."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptally.functions.bitsets import WORD_BITS, collect_bits, word_of
-from shoptally.functions.times import DAY, HOUR, valid_time, with_second
-from shoptally.operators.skew import is_busy, route
+from shoptally.functions.times import time_literal, valid_time
+from shoptally.operators.skew import BusyKeys
 from shoptally.schemas import EVENT_COLUMNS, PRICE_RANGE, TIME_RANGE
 from shoptally.sources.tables import AllowedValues
 
 # Of the rows that share an id, the greatest by these columns is kept.
-VERSION_ORDER = ("event_time", "price", "user_id", "product_id", "event_type", "category", "country")
-
-# Each lateness band with its upper end in seconds.
-LATENESS_BANDS = {"in_order": 0, "minute": 60, "hour": HOUR, "day": DAY, "week": 7 * DAY}
-
-_ID_RANGE_BITS = 16
-_GAP_LEVEL_SHIFTS = (24, 44, 63)
+VERSION_ORDER = (
+    "event_time", "price", "user_id", "product_id", "event_type", "category", "country",
+)
 
 
 def with_faults(events: DataFrame, allowed: AllowedValues) -> DataFrame:
     """Add ``faults``: findings like ``user_id:missing,price:invalid``, or ``none``."""
-    first, last = (f"TIMESTAMP_NTZ '{end}'" for end in TIME_RANGE)
     valid = {
         **{name: F.col(name) >= 1 for name in ("id", "user_id", "product_id")},
         **{name: F.col(name).isin(values) for name, values in allowed.items()},
         "price": F.col("price").between(*PRICE_RANGE),
-        "event_time": F.expr(f"time >= {first} AND time <= {last}"),
+        "event_time": F.col("time").between(*map(time_literal, TIME_RANGE)),
     }
     findings = [
         F.when(F.col(name).isNull(), f"{name}:missing")
@@ -36,138 +28,69 @@ def with_faults(events: DataFrame, allowed: AllowedValues) -> DataFrame:
         .otherwise(f"{name}:invalid")
         for name in EVENT_COLUMNS
     ]
-    found = events.withColumn("time", valid_time()).withColumn("faults", F.concat_ws(",", *findings))
+    timed = events.withColumn("time", valid_time())
+    found = timed.withColumn("faults", F.concat_ws(",", *findings))
     return found.selectExpr(*events.columns, "if(faults = '', 'none', faults) AS faults")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, exact cardinality, the largest value's share and text length, for every column.
 
-    One scan counts all (column, value) pairs. Values keep their type, each in a slot of its own.
+    One scan counts all (column, value) pairs. Values are not turned into text for that: each type
+    has a slot, and a value fills the slot of its own type.
     """
-    slots = {kind: f"slot_{number}" for number, kind in enumerate(dict(rows.dtypes).values())}
-    slots["string"] = "text"
+    kinds = dict.fromkeys(["string", *(kind for _, kind in rows.dtypes)])
+    slots = {kind: f"slot_{number}" for number, kind in enumerate(kinds)}
 
-    def cell(index: int, name: str, own_kind: str) -> str:
+    def cell(index: int, name: str, own_kind: str) -> Column:
         values = (
-            f"cast({f'`{name}`' if kind == own_kind else 'NULL'} AS {kind}) AS {slot}"
+            (rows[name] if kind == own_kind else F.lit(None).cast(kind)).alias(slot)
             for kind, slot in slots.items()
         )
-        return f"struct({index} AS index, {', '.join(values)})"
-
-    cells = ", ".join(cell(index, *column) for index, column in enumerate(rows.dtypes))
-    counted = rows.selectExpr(f"inline(array({cells}))").groupBy("index", *slots.values()).count()
-    every_column = rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr("int(id) AS index")
-    filled = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
-    return counted.unionByName(every_column, allowMissingColumns=True).groupBy(
-        F.get(F.lit(rows.columns), "index").alias("column_name")
-    ).agg(
+        return F.struct(F.lit(index).alias("index"), *values)
+
+    cells = F.array(*(cell(index, *column) for index, column in enumerate(rows.dtypes)))
+    counted = rows.select(F.inline(cells)).groupBy("index", *slots.values()).count()
+    indexes = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    padded = counted.unionByName(indexes.selectExpr("int(id) AS index"), allowMissingColumns=True)
+    filled = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
+    column_name = F.get(F.lit(rows.columns), "index").alias("column_name")
+    return padded.withColumn("filled", filled).groupBy(column_name).agg(
         F.expr("coalesce(sum(count), 0) AS total_rows"),
-        F.expr(f"coalesce(sum(if({filled}, 0, count)), 0) AS null_rows"),
-        F.expr(f"count_if({filled}) AS distinct_values"),
-        F.expr(f"max(if({filled}, count, 0)) AS top_value_rows"),
-        F.expr("max(length(text)) AS max_length"),
+        F.expr("coalesce(sum(if(filled, 0, count)), 0) AS null_rows"),
+        F.expr("count_if(filled) AS distinct_values"),
+        F.expr("max(if(filled, count, 0)) AS top_value_rows"),
+        F.max(F.length(slots["string"])).alias("max_length"),
     )
 
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """One row per non-null id, with the number of its ``copies`` and different ``versions``.
 
-    Nearly every id occurs once, so combining before the shuffle gains nothing, and one shuffle by
-    id serves both aggregations. Only busy ids are combined first.
+    Nearly every id occurs once, so combining before the shuffle gains nothing, and one sort by id
+    settles everything. Only busy ids are combined first.
     """
-
-    def collapse(rows: DataFrame) -> DataFrame:
-        versions = rows.groupBy(*EVENT_COLUMNS).count()
-        kept = versions.groupBy("id").agg(
-            F.max(F.struct(*VERSION_ORDER)).alias("kept"),
-            F.expr("sum(count) AS copies"),
-            F.expr("count(*) AS versions"),
-        )
-        return kept.select("*", "kept.*").select(*EVENT_COLUMNS, "copies", "versions")
-
-    numbered = events.where("id IS NOT NULL")
-    routes = route(numbered, is_busy(numbered, ["id"]))
-    return collapse(routes.ordinary.repartition("id")).unionByName(collapse(routes.busy))
-
-
-def id_gaps(events: DataFrame) -> DataFrame:
-    """The maximal ranges of unused ids between the smallest id and the greatest.
-
-    Ids are packed into 64-bit words, which shows the gaps inside each word. Each word then stands
-    for the span from its least to its greatest id. Gaps between spans are found among those that
-    share their leading bits, after which they fuse into one span of the next level. However the
-    ids are spread, no step sorts more than 2^20 spans together.
-    """
-    words = events.where("id IS NOT NULL").groupBy((word_of("id") * WORD_BITS).alias("base")).agg(
-        collect_bits("id").alias("bits")
-    )
-    spans = words.selectExpr(
-        f"base + {_trailing_zeros('bits')} AS low", "base + (length(bin(bits)) - 1) AS high"
-    )
-    borders = [_borders_within_words(words)]
-    for shift in _GAP_LEVEL_SHIFTS:
-        grouped = spans.withColumn("prefix", F.shiftright("low", shift))
-        before = F.lag("high").over(Window.partitionBy("prefix").orderBy("low"))
-        borders.append(grouped.select(before.alias("before"), F.col("low").alias("after")))
-        spans = grouped.groupBy("prefix").agg(F.expr("min(low) AS low"), F.expr("max(high) AS high"))
-    across_zero = spans.selectExpr(
-        "max(if(high < 0, high, NULL)) AS before", "min(if(low >= 0, low, NULL)) AS after"
-    )
-    neighbours = reduce(DataFrame.unionByName, borders, across_zero)
-    return neighbours.where("try_add(before, 1) < after").selectExpr(
-        "before + 1 AS first_missing", "after - 1 AS last_missing", "after - 1 - before AS missing_ids"
+    numbered = events.where("id IS NOT NULL").select(*EVENT_COLUMNS)
+    return BusyKeys(numbered, ["id"]).route(numbered, _keep_by_sorting, _keep_by_combining)
+
+
+def _keep_by_sorting(events: DataFrame) -> DataFrame:
+    """An id's last row in version order knows how many rows and versions there are."""
+    in_order = Window.partitionBy("id").orderBy(*VERSION_ORDER)
+    ranked = events.withColumns(
+        {
+            "copies": F.row_number().over(in_order).cast("long"),
+            "versions": F.dense_rank().over(in_order).cast("long"),
+            "is_last": F.lead("id").over(in_order).isNull(),
+        }
     )
+    return ranked.where("is_last").drop("is_last")
 
 
-def _trailing_zeros(bits: str) -> str:
-    return f"coalesce(bit_count({bits} ^ try_subtract({bits}, 1)) - 1, {WORD_BITS - 1})"
-
-
-def _borders_within_words(words: DataFrame) -> DataFrame:
-    """Pairs of neighbouring ids that lie in one word with a hole between them."""
-    places = words.where("bits != -1").selectExpr(
-        "*", f"explode(sequence(0, {WORD_BITS - 3})) AS place"
+def _keep_by_combining(events: DataFrame) -> DataFrame:
+    ids = events.groupBy(*EVENT_COLUMNS).count().groupBy("id").agg(
+        F.max(F.struct(*VERSION_ORDER)).alias("kept"),
+        F.expr("sum(count) AS copies"),
+        F.expr("count(*) AS versions"),
     )
-    above = "shiftrightunsigned(bits, place + 1)"
-    return places.where(f"shiftright(bits, place) & 3 = 1 AND {above} != 0").selectExpr(
-        "base + place AS before", f"base + place + 1 + {_trailing_zeros(above)} AS after"
-    )
-
-
-def lateness_profile(events: DataFrame) -> DataFrame:
-    """Events and users per band of lateness.
-
-    An event is late by as much as the newest time among the same user's smaller ids exceeds its
-    own. A busy user's events are cut into id ranges, and each range is told the newest time of the
-    ranges before it.
-    """
-    known = events.where("id IS NOT NULL AND user_id IS NOT NULL")
-    routes = route(known, is_busy(known, ["user_id"])).map(with_second)
-    ordinary = routes.ordinary.select(
-        "user_id", F.lit(1).alias("count"), _behind_newest("user_id").alias("late")
-    )
-
-    ranged = routes.busy.withColumn("id_range", F.shiftright("id", _ID_RANGE_BITS))
-    keys = ["user_id", "id_range"]
-    earlier = Window.partitionBy("user_id").orderBy("id_range")
-    carried = ranged.groupBy(*keys).agg(F.max("second").alias("newest")).select(
-        *keys, F.max("newest").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("carried")
-    )
-    late = F.greatest(_behind_newest(*keys), F.expr("carried - second"))
-    busy = ranged.groupBy(*keys, "id", "second").count().join(carried, keys)
-
-    cases = " ".join(f"WHEN late <= {end} THEN '{band}'" for band, end in LATENESS_BANDS.items())
-    rows = ordinary.unionByName(busy.select("user_id", "count", late.alias("late")))
-    return rows.groupBy(F.expr(f"CASE {cases} ELSE 'longer' END").alias("band")).agg(
-        F.expr("sum(count) AS events"),
-        F.expr("count(DISTINCT user_id) AS unique_users"),
-        F.expr("max(late) AS max_late_sec"),
-    )
-
-
-def _behind_newest(*keys: str) -> Column:
-    """Rows of one id are taken oldest first, so that none of them makes another late."""
-    so_far = Window.partitionBy(*keys).orderBy("id", "second")
-    newest = F.max("second").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return newest - F.col("second")
+    return ids.select("*", "kept.*").select(*EVENT_COLUMNS, "copies", "versions")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.schemas import DIMENSIONS
+from shoptally.schemas import DIMENSIONS, ROLLUP_LISTS
 
 # Revenues closer than this agree.
 REVENUE_TOLERANCE = 0.01
@@ -19,18 +19,28 @@ def judge(pairs: DataFrame, tolerance: float = REVENUE_TOLERANCE) -> DataFrame:
     """Turn the measure structs ``left`` and ``right`` into side-by-side columns and a ``status``.
 
     A null struct is a missing side. Two sides match if their counts are equal and their revenues
-    are less than ``tolerance`` apart; null equals only null.
+    are less than ``tolerance`` apart; null equals only null. Without any side the status is null.
     """
     status = f"""CASE
+        WHEN left IS NULL AND right IS NULL THEN NULL
         WHEN right IS NULL THEN 'left_only'
         WHEN left IS NULL THEN 'right_only'
         WHEN left.events <=> right.events AND left.unique_users <=> right.unique_users
             AND (left.revenue <=> right.revenue OR abs(left.revenue - right.revenue) < {tolerance})
         THEN 'match'
         ELSE 'differs' END AS status"""
-    keys = [name for name in pairs.columns if name not in SIDES]
     beside = [f"{side}.{measure} AS {side}_{measure}" for measure in COMPARED for side in SIDES]
-    return pairs.selectExpr(*keys, *beside, status)
+    return pairs.selectExpr(*_other_columns(pairs, SIDES), *beside, status)
+
+
+def verdict(judged: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+    """The count of judged rows per status, their total, the mismatches and ``all_match``."""
+    return judged.groupBy(*ids).agg(
+        *(F.expr(f"count_if(status = '{status}') AS {status}_keys") for status in STATUSES),
+        F.expr("count(status) AS compared_keys"),
+        F.expr("count_if(status != 'match') AS mismatches"),
+        F.expr("count_if(status != 'match') = 0 AS all_match"),
+    )
 
 
 def compare_rollups(
@@ -44,56 +54,60 @@ def compare_rollups(
     return judge(pairs.select("key.*", *SIDES), tolerance)
 
 
-def entries(run: str | None = None) -> Column:
-    """The entries of both rollup lists of a run as one list, each with its dimension and place.
-
-    ``run`` names a struct column that holds the lists; without it they are columns of their own.
-    """
-    lists = []
-    for dimension in DIMENSIONS:
-        average = "entry.avg_price" if dimension == "country" else "cast(NULL AS double)"
-        source = f"{run}.by_{dimension}" if run else f"by_{dimension}"
-        lists.append(
-            f"""transform(coalesce({source}, array()), (entry, index) -> struct(
-                '{dimension}' AS dimension, index + 1 AS place, entry.{dimension} AS group_key,
-                entry.events AS events, entry.unique_users AS unique_users,
-                entry.revenue AS revenue, {average} AS avg_price))"""
-        )
-    return F.expr(f"concat({', '.join(lists)})")
-
-
-def _pair_entries(pairs: DataFrame) -> DataFrame:
-    """One row per pair of runs and key. A pair without any keys keeps a row of null dimension."""
-    ids = [name for name in pairs.columns if name not in SIDES]
-    listed = pairs.select(*ids, F.posexplode(F.array(*map(entries, SIDES))).alias("side", "list"))
-    flat = listed.select(*ids, "side", F.inline_outer("list"))
-    last = f"max_by(struct({', '.join(COMPARED)}), if(side = {{}}, place, NULL))"
-    return flat.groupBy(*ids, "dimension", "group_key").agg(
-        *(F.expr(last.format(number)).alias(side) for number, side in enumerate(SIDES))
-    )
-
-
 def compare_runs(pairs: DataFrame, tolerance: float = REVENUE_TOLERANCE) -> DataFrame:
     """One judged row per pair of runs, dimension and key.
 
     ``pairs`` holds the runs' lists in the structs ``left`` and ``right``; its other columns
     identify the pair. Of a key that a list repeats, the last entry counts.
     """
-    return judge(_pair_entries(pairs).where("dimension IS NOT NULL"), tolerance)
+    return judge(_pair_entries(pairs, keep_empty=False), tolerance)
 
 
 def tally_runs(pairs: DataFrame, tolerance: float = REVENUE_TOLERANCE) -> DataFrame:
     """One row per pair of runs with the ``verdict`` over its keys, even if it has none."""
-    ids = [name for name in pairs.columns if name not in SIDES]
-    judged = judge(_pair_entries(pairs), tolerance)
-    return verdict(judged.withColumn("status", F.expr("if(dimension IS NULL, NULL, status)")), ids)
+    judged = judge(_pair_entries(pairs, keep_empty=True), tolerance)
+    return verdict(judged, _other_columns(pairs, SIDES))
 
 
-def verdict(judged: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
-    """The count of judged rows per status, their total, the mismatches and ``all_match``."""
-    return judged.groupBy(*ids).agg(
-        *(F.expr(f"count_if(status = '{status}') AS {status}_keys") for status in STATUSES),
-        F.expr("count(status) AS compared_keys"),
-        F.expr("count_if(status != 'match') AS mismatches"),
-        F.expr("count_if(status != 'match') = 0 AS all_match"),
+def list_entries(runs: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per entry of the runs' two rollup lists, with its dimension and its place from 1.
+
+    With ``keep_empty``, a null or empty list gives one row without a place.
+    """
+    others = _other_columns(runs, ROLLUP_LISTS)
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    lists = runs.select(*others, F.inline(F.array(*map(_uniform_list, DIMENSIONS))))
+    entries = lists.select(*others, "dimension", explode("entries").alias("index", "entry"))
+    return entries.selectExpr(*others, "dimension", "index + 1 AS place", "entry.*")
+
+
+def _uniform_list(dimension: str) -> Column:
+    """A dimension's list in the layout that both share; zipping pads the averages with null."""
+    listed = F.col(f"by_{dimension}")
+    averages = listed["avg_price"] if dimension == "country" else F.array().cast("array<double>")
+    entries = F.arrays_zip(
+        listed[dimension].alias("group_key"),
+        *(listed[measure].alias(measure) for measure in COMPARED),
+        averages.alias("avg_price"),
     )
+    return F.struct(F.lit(dimension).alias("dimension"), entries.alias("entries"))
+
+
+def _pair_entries(pairs: DataFrame, keep_empty: bool) -> DataFrame:
+    """One row per pair of runs and key. Pairs that are partitioned by an id need no shuffle."""
+    ids = _other_columns(pairs, SIDES)
+    runs = pairs.unpivot(ids, list(SIDES), "side", "run")
+    lists = runs.select(*ids, "side", *(f"run.{name}" for name in ROLLUP_LISTS))
+    keys = list_entries(lists, keep_empty).groupBy(*ids, "dimension", "group_key")
+    return keys.agg(*map(_last_entry, SIDES))
+
+
+def _last_entry(side: str) -> Column:
+    """Aggregate: a side's last entry. Picking each measure on its own avoids a sort."""
+    place = f"if(side = '{side}', place, NULL)"
+    measures = ", ".join(f"max_by({name}, {place}) AS {name}" for name in COMPARED)
+    return F.expr(f"if(max({place}) IS NULL, NULL, struct({measures}))").alias(side)
+
+
+def _other_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name in rows.columns if name not in names]

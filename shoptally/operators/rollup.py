@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions import money
 from shoptally.functions.bitsets import collect_bits, count_members, word_of
-from shoptally.functions.text import ascii_lower
+from shoptally.functions.text import listed_spelling
 from shoptally.functions.times import valid_time
 from shoptally.schemas import DIMENSIONS, EVENT_COLUMNS
 from shoptally.sources.tables import AllowedValues
@@ -142,7 +142,9 @@ def all_levels(events: DataFrame) -> DataFrame:
     """
     finest = summarize(events, DIMENSIONS)
     levels = [[*DIMENSIONS], ["country"], ["category"], []]
-    grain = "elt(1 + 2 * grouping(country) + grouping(category), 'both', 'country', 'category', 'total')"
+    grain = """CASE WHEN grouping(country) = 1 AND grouping(category) = 1 THEN 'total'
+                    WHEN grouping(country) = 1 THEN 'category'
+                    WHEN grouping(category) = 1 THEN 'country' ELSE 'both' END"""
     summary = finest.groupingSets(
         [[*level, "user_word"] for level in levels], *DIMENSIONS, "user_word"
     ).agg(F.expr(f"{grain} AS grain"), *_merged_measures())
@@ -154,31 +156,21 @@ def clean_key_rollups(events: DataFrame, allowed: AllowedValues) -> DataFrame:
     """Both rollups with keys folded into their allowed spelling, and unmatched keys into null.
 
     Outer spaces and ASCII case are forgiven; ``repaired_rows`` counts the rows that needed it.
-    Spellings are folded in the summary, where there are far fewer of them than in the log.
     """
-    summary = summarize(by_dimension(events), DIMENSION_KEYS)
-    folded = summary.withColumn("folded", ascii_lower(F.trim("group_key")))
-    match = F.when(F.col("folded").isNull(), None)
-    for dimension in DIMENSIONS:
-        listed = F.lit(allowed[dimension]).cast("array<string>")
-        lowered = [value.encode().lower().decode() for value in allowed[dimension]]
-        place = F.array_position(F.lit(lowered).cast("array<string>"), F.col("folded"))
-        match = match.when(F.col("dimension") == dimension, F.get(listed, place.cast("int") - 1))
-    mapped = folded.withColumn("clean_key", match).withColumns(
+    country, category = (listed_spelling(F.col("group_key"), allowed[name]) for name in DIMENSIONS)
+    clean_key = F.when(F.col("dimension") == "country", country).otherwise(category)
+    mapped = by_dimension(events).withColumn("clean_key", clean_key).withColumns(
         {
             "group_key": F.col("clean_key"),
-            "repaired_rows": F.expr("if(clean_key != group_key, events, 0L)"),
+            "repaired_rows": F.expr("if(clean_key != group_key, 1L, 0L)"),
         }
     )
-    merged = mapped.groupBy(*DIMENSION_KEYS, "user_word").agg(
-        *_merged_measures(), *sums(["repaired_rows"])
-    )
-    return finish(merged, DIMENSION_KEYS, ["repaired_rows"]).drop("avg_price")
+    return rollup(mapped, DIMENSION_KEYS, ["repaired_rows"]).drop("avg_price")
 
 
 def user_rollup(events: DataFrame) -> DataFrame:
     """Activity and spending per user. The first shuffle spreads a busy user over its products."""
-    totals = events.withColumn("time", valid_time()).groupBy("user_id").agg(
+    return events.withColumn("time", valid_time()).groupBy("user_id").agg(
         F.expr("count(*) AS events"),
         F.expr("count(DISTINCT product_id) AS unique_products"),
         F.expr("count_if(event_type = 'purchase') AS purchases"),
@@ -187,7 +179,6 @@ def user_rollup(events: DataFrame) -> DataFrame:
         F.expr("min(time) AS first_time"),
         F.expr("max(time) AS last_time"),
     )
-    return totals
 
 
 def purchase_revenue(events: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shoptally.functions.runs import advised_partitions, mode_column, setting, whole_setting
 from shoptally.functions.text import count_text, money_text
 from shoptally.operators.quantiles import medians
-from shoptally.operators.reconcile import REVENUE_TOLERANCE, entries, tally_runs
-from shoptally.operators.run_reports import LEDGER_ORDER, LISTS
-from shoptally.operators.skew import is_busy, look_back, route
-from shoptally.schemas import DIMENSIONS, PARALLELISM_SETTING
+from shoptally.operators.reconcile import REVENUE_TOLERANCE, list_entries, tally_runs
+from shoptally.operators.run_reports import LEDGER_ORDER
+from shoptally.operators.skew import BusyKeys, LookBack
+from shoptally.schemas import DIMENSIONS, PARALLELISM_SETTING, ROLLUP_LISTS
 
 # Two sums of the same prices may also differ by this share of their size.
 RELATIVE_TOLERANCE = 1e-9
@@ -17,7 +17,7 @@ RELATIVE_TOLERANCE = 1e-9
 
 def rollup_rows(ledger: DataFrame) -> DataFrame:
     """One row per entry of every run's rollups, with its numbers also as report text."""
-    return ledger.select("run_id", F.inline(entries())).withColumns(
+    return list_entries(ledger.select("run_id", *ROLLUP_LISTS)).withColumns(
         {
             "events_text": count_text(F.col("events")),
             "users_text": count_text(F.col("unique_users")),
@@ -90,16 +90,19 @@ def result_drift(ledger: DataFrame) -> DataFrame:
     """Each run reconciled with the one before it in its directory on the same input."""
 
     def previous(series: WindowSpec) -> dict[str, Column]:
-        return {"previous_run_id": F.lag("run_id").over(series), "left": F.lag("right").over(series)}
+        return {
+            "previous_run_id": F.lag("run_id").over(series),
+            "left": F.lag("right").over(series),
+        }
 
     keys = ["results_dir", "input_path"]
     runs = ledger.where("input_path IS NOT NULL").select(
-        *keys, *LEDGER_ORDER, F.struct(*LISTS).alias("right")
+        *keys, *LEDGER_ORDER, F.struct(*ROLLUP_LISTS).alias("right")
     )
-    routes = route(runs, is_busy(runs, keys))
-    chained = look_back(routes, keys, LEDGER_ORDER, _finish_day(), 1, previous)
+    chained = _along_series(runs, LookBack(keys, LEDGER_ORDER, 1, previous))
     pairs = chained.where("previous_run_id IS NOT NULL").drop(*keys, "finished_at")
-    return tally_runs(pairs).selectExpr(
+    # Shuffling whole pairs once is cheaper than shuffling their entries for each aggregation.
+    return tally_runs(pairs.repartition("run_id")).selectExpr(
         "run_id",
         "previous_run_id",
         "match_keys AS matching_keys",
@@ -121,20 +124,19 @@ def slowdowns(ledger: DataFrame, history: int = 5, factor: float = 2.0) -> DataF
     runs = ledger.where("input_path IS NOT NULL AND wall_clock_sec > 0").select(
         *keys, *LEDGER_ORDER, "wall_clock_sec"
     )
-    routes = route(runs, is_busy(runs, keys))
-    chained = look_back(routes, keys, LEDGER_ORDER, _finish_day(), history, earlier)
-    baselines = chained.where("size(earlier) > 0").selectExpr(
+    chained = _along_series(runs, LookBack(keys, LEDGER_ORDER, history, earlier))
+    baselines = chained.withColumn("n", F.size("earlier")).where("n > 0").selectExpr(
         "run_id",
         "wall_clock_sec",
-        "size(earlier) AS baseline_runs",
-        "(earlier[int((size(earlier) - 1) / 2)] + earlier[int(size(earlier) / 2)]) / 2 AS baseline_sec",
+        "n AS baseline_runs",
+        "(earlier[int((n - 1) / 2)] + earlier[int(n / 2)]) / 2 AS baseline_sec",
     )
     ratio = F.expr("wall_clock_sec / baseline_sec")
     return baselines.withColumns({"ratio": ratio, "slow": ratio > factor})
 
 
-def _finish_day() -> Column:
-    return F.col("finished_at").cast("date")
+def _along_series(runs: DataFrame, window: LookBack) -> DataFrame:
+    return BusyKeys(runs, window.keys).route(runs, window.by_key, window.by_range)
 
 
 def timed_runs(ledger: DataFrame) -> DataFrame:

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from shoptally.functions.runs import KNOWN_MODES, mode_rank, ratio_or_zero, setting
 from shoptally.functions.text import count_text, duration_text
 from shoptally.operators.reconcile import REVENUE_TOLERANCE, compare_runs, tally_runs
-from shoptally.schemas import RECORDED_SETTINGS
+from shoptally.schemas import RECORDED_SETTINGS, ROLLUP_LISTS
 from shoptally.sources.run_records import file_epoch
 
-LISTS = ("by_country", "by_category")
-
 # What makes one run later than another: in a folder of files, and in the ledger.
 FILE_ORDER = ("file_name",)
 LEDGER_ORDER = ("finished_at", "run_id")
@@ -52,12 +50,13 @@ def has_both_sides() -> Column:
 
 def comparison(records: DataFrame, tolerance: float = REVENUE_TOLERANCE) -> DataFrame:
     """The latest local rollups beside the latest cluster rollups, per directory and key."""
-    return compare_runs(latest_sides(records, FILE_ORDER, LISTS).where(has_both_sides()), tolerance)
+    sides = latest_sides(records, FILE_ORDER, ROLLUP_LISTS)
+    return compare_runs(sides.where(has_both_sides()), tolerance)
 
 
 def speed_verdicts(records: DataFrame, tolerance: float = REVENUE_TOLERANCE) -> DataFrame:
     """Per directory: which side was faster, by how much, and whether their rollups agree."""
-    sides = latest_sides(records, FILE_ORDER, ["run_mode", "wall_clock_sec", *LISTS])
+    sides = latest_sides(records, FILE_ORDER, ["run_mode", "wall_clock_sec", *ROLLUP_LISTS])
     pairs = sides.where(has_both_sides()).selectExpr(
         "*",
         "right.run_mode AS right_mode",

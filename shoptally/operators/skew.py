@@ -6,67 +6,57 @@ plan. Both routes give the same result: which keys count as busy affects only th
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shoptally.sources.storage import materialize
 
 BUSY_ROWS_SETTING = "spark.shoptally.busyKeyRows"
+DEFAULT_BUSY_ROWS = 50_000
 BROADCAST_BYTES_SETTING = "spark.shoptally.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 MAX_BUSY_KEYS = 10_000
 _PROBES_PER_BUSY_KEY = 100
 _BYTES_PER_FIELD = 16
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def busy_rows(spark: SparkSession) -> int:
     """The number of rows from which a key counts as busy."""
-    return int(spark.conf.get(BUSY_ROWS_SETTING, "20000"))
+    return int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
 
 
-def is_busy(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for the busy keys of ``rows``, in any frame with these key columns.
+class BusyKeys:
+    """The keys of a table that have too many rows for one task.
 
     Key sizes are estimated by a thin probe of the key columns. At most the ``MAX_BUSY_KEYS``
     largest are named, so a key that is left out holds at most a ten-thousandth of the rows.
     """
-    threshold = busy_rows(rows.sparkSession)
-    fraction = min(1.0, _PROBES_PER_BUSY_KEY / threshold)
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    sizes = rows.sample(fraction, seed=0).groupBy(F.expr(fingerprint).alias("key")).count()
-    largest = sizes.where(f"count >= {threshold * fraction}").orderBy(F.desc("count"))
-    found = ", ".join(f"{row.key}L" for row in largest.take(MAX_BUSY_KEYS))
-    return F.expr(f"{fingerprint} IN ({found})" if found else "false")
-
-
-class Routes(NamedTuple):
-    """The rows of a table, parted by whether their key is busy."""
-
-    ordinary: DataFrame
-    busy: DataFrame
-
-    def map(self, step: Callable[[DataFrame], DataFrame]) -> "Routes":
-        """Apply the same step to both parts."""
-        return Routes(step(self.ordinary), step(self.busy))
-
-
-def route(rows: DataFrame, busy: Column) -> Routes:
-    """Part rows by an ``is_busy`` condition. Without busy keys, Spark drops the second route."""
-    return Routes(rows.where(~busy), rows.where(busy))
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        threshold = busy_rows(rows.sparkSession)
+        fraction = min(1.0, _PROBES_PER_BUSY_KEY / threshold)
+        fingerprint = f"xxhash64({', '.join(keys)})"
+        sizes = rows.sample(fraction, seed=0).groupBy(F.expr(fingerprint).alias("key")).count()
+        largest = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
+        found = [f"{row.key}L" for row in largest.take(MAX_BUSY_KEYS)]
+        self.count = len(found)
+        self.is_busy = F.expr(f"{fingerprint} IN ({', '.join(found)})" if found else "false")
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat rows and tell whether they are small enough to send to every executor."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    width = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *texts])
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(64 * 2**20)))
-    return rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0] <= limit
+    def route(self, rows: DataFrame, ordinary: Step, busy: Step) -> DataFrame:
+        """Put the rows of busy keys through one step and all others through another."""
+        if not self.count:
+            return ordinary(rows)
+        return ordinary(rows.where(~self.is_busy)).unionByName(busy(rows.where(self.is_busy)))
 
 
 class Lookup:
-    """A table with one or a few rows per key, prepared for joins with large, skewed tables.
+    """A flat table with one or a few rows per key, prepared for joins with large, skewed tables.
 
     It is computed once and measured. If it is small it is broadcast, and the large side is not
     shuffled at all. Otherwise only its rows for busy keys are broadcast, and the evenly spread
@@ -76,42 +66,75 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.table = materialize(table)
         self._keys = list(keys)
-        self.is_broadcast = fits_broadcast(self.table)
+        size, self._least, self._greatest = self.table.agg(
+            F.sum(_row_bytes(table)), F.min(keys[0]), F.max(keys[0])
+        ).first()
+        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        self.is_broadcast = (size or 0) <= int(limit)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table: inner, left, left_semi or left_anti."""
+        if how == "left_semi":
+            rows = self._within_key_range(rows)
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self._keys, how)
-        busy = is_busy(rows, self._keys)
-        left, right = route(rows, busy), route(self.table, busy)
-        shuffled = left.ordinary.join(right.ordinary, self._keys, how)
-        return shuffled.unionByName(left.busy.join(F.broadcast(right.busy), self._keys, how))
-
-
-def look_back(
-    routes: Routes,
-    keys: Sequence[str],
-    order: Sequence[str],
-    period: Column,
-    depth: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-) -> DataFrame:
-    """Add window ``columns`` that look at most ``depth`` rows back within each key.
-
-    A busy key is cut into periods, which must follow ``order``. Rows deep enough into a period are
-    settled there. The first ``depth`` rows of each period are settled afterwards, in a window that
-    holds only the first and last ``depth`` rows of every period.
+        keys = BusyKeys(rows, self._keys)
+        busy_partners = F.broadcast(self.table.where(keys.is_busy))
+        return keys.route(
+            rows,
+            ordinary=lambda part: part.join(self.table, self._keys, how),
+            busy=lambda part: part.join(busy_partners, self._keys, how),
+        )
+
+    def _within_key_range(self, rows: DataFrame) -> DataFrame:
+        """Let the scan skip the row groups whose ids all lie outside those of the table."""
+        leading = self._keys[0]
+        if not isinstance(self.table.schema[leading].dataType, IntegralType):
+            return rows
+        return rows.where(F.col(leading).between(self._least, self._greatest))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+
+
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut rows into even ranges of a sort order: one sorted partition each, its ``range_no``.
+
+    Spark picks the borders anew each time a plan runs, so they are fixed by a checkpoint.
     """
-    within_key = Window.partitionBy(*keys).orderBy(*order)
-    within_period = Window.partitionBy(*keys, "period").orderBy(*order)
-    placed = routes.busy.withColumn("period", period).withColumns(
-        {
-            "opens": F.row_number().over(within_period) <= depth,
-            "closes": F.lead("period", depth).over(within_period).isNull(),
-        }
-    )
-    inner = placed.withColumns(columns(within_period)).where("NOT opens")
-    seams = placed.where("opens OR closes").drop("period", "closes")
-    rest = routes.ordinary.withColumn("opens", F.lit(True)).unionByName(seams)
-    outer = rest.withColumns(columns(within_key)).where("opens").drop("opens")
-    return outer.unionByName(inner.drop("period", "opens", "closes"))
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranges.withColumn("range_no", F.spark_partition_id()))
+
+
+@dataclass(frozen=True)
+class LookBack:
+    """Window ``columns`` that look at most ``depth`` rows back within each key."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    depth: int
+    columns: Callable[[WindowSpec], dict[str, Column]]
+
+    def by_key(self, rows: DataFrame) -> DataFrame:
+        """Add the columns with one window per key."""
+        return rows.withColumns(self.columns(Window.partitionBy(*self.keys).orderBy(*self.order)))
+
+    def by_range(self, rows: DataFrame) -> DataFrame:
+        """Add the columns without gathering a key in one task. The order must have no ties.
+
+        Rows deep enough into a range are settled there. The first ``depth`` rows of each range are
+        settled in a window that holds only the first and last ``depth`` rows of every range.
+        """
+        in_range = Window.partitionBy(*self.keys, "range_no").orderBy(*self.order)
+        placed = in_ranges(rows, [*self.keys, *self.order]).withColumns(
+            {
+                "opens": F.row_number().over(in_range) <= self.depth,
+                "closes": F.lead("range_no", self.depth).over(in_range).isNull(),
+            }
+        )
+        inner = placed.withColumns(self.columns(in_range)).where("NOT opens")
+        seams = self.by_key(placed.where("opens OR closes")).where("opens")
+        return inner.unionByName(seams).drop("range_no", "opens", "closes")

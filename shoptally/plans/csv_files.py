@@ -8,7 +8,7 @@ from shoptally.operators.csv_checks import check_headers
 from shoptally.plans.shared_sql import COLUMNS, CSV_CONTENT, CSV_EVENTS, MEASURES, csv_fields, timed
 from shoptally.schemas import EVENT_COLUMNS
 from shoptally.sources.csv_lines import restore_csv_files
-from shoptally.sources.event_csv import export_events, read_export, scan_event_csv
+from shoptally.sources.event_csv import export_events, read_event_csv, read_export
 from shoptally.sources.storage import scratch_dir
 from shoptally.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived exports, restored as CSV files and read as typed events."""
     path = scratch_dir(spark, "exports")
     restore_csv_files(read_table(spark, data_dir, "event_csv_lines"), path)
-    return scan_event_csv(spark.read, path)
+    return read_event_csv(spark, path)
 
 
 CSV_TYPED_SCAN_SQL = f"SELECT {COLUMNS} FROM {CSV_EVENTS}"

@@ -6,16 +6,18 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.jobs import dataset, rollup_job
+from shoptally.jobs import dataset
 from shoptally.jobs.comparison import compare_setups
+from shoptally.jobs.rollup_job import RollupJob, record_run, sorted_once
 from shoptally.operators import rollup
-from shoptally.operators.reconcile import COMPARED, entries
+from shoptally.operators.reconcile import COMPARED, list_entries
 from shoptally.plans.shared_sql import CSV_EVENTS, both_rollups
+from shoptally.schemas import ROLLUP_LISTS
 from shoptally.sources.csv_lines import restore_csv_files
 from shoptally.sources.event_csv import read_export
 from shoptally.sources.run_records import read_run_files, run_records
 from shoptally.sources.storage import scratch_dir
-from shoptally.sources.tables import read_allowed_values, read_table, table_path
+from shoptally.sources.tables import read_allowed_values, read_event_table, read_table, table_path
 
 
 def csv_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +27,10 @@ def csv_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = scratch_dir(spark, "csv-rollups")
     restore_csv_files(read_table(spark, data_dir, "event_csv_lines"), f"{work}/input")
-    rollup_job.run_csv_rollups(spark, f"{work}/input", f"{work}/output", f"{work}/results")
-    record = run_records(read_run_files(spark, f"{work}/results"), ["total_rows"])
-    total = record.selectExpr("'total' AS dimension", "total_rows AS events")
-    stored = rollup_job.read_rollups(spark, f"{work}/output")
-    return stored.unionByName(total, allowMissingColumns=True)
+    job = RollupJob(spark, f"{work}/output", f"{work}/results")
+    run = job.run(f"{work}/input")
+    total = spark.sql(f"SELECT 'total' AS dimension, {run.total_rows}L AS events")
+    return job.read().unionByName(total, allowMissingColumns=True)
 
 
 CSV_ROLLUP_JOB_SQL = f"""
@@ -40,13 +41,12 @@ CSV_ROLLUP_JOB_SQL = f"""
 
 def run_record_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a rollup of the log under the master ``local[*]``; return the record as read back."""
-    results_dir = scratch_dir(spark, "results")
+    input_path, results_dir = table_path(data_dir, "event_log"), scratch_dir(spark, "results")
     started = time.perf_counter()
-    rollups = rollup_job.sorted_once(rollup.both_rollups(read_table(spark, data_dir, "event_log")))
-    seconds = time.perf_counter() - started
-    rollup_job.record_run(rollups, table_path(data_dir, "event_log"), results_dir, seconds, "local[*]")
+    rollups = sorted_once(rollup.both_rollups(read_event_table(spark, input_path)))
+    record_run(rollups, input_path, results_dir, time.perf_counter() - started, master="local[*]")
     record = run_records(read_run_files(spark, results_dir))
-    return record.select("run_mode", "master", "total_rows", F.inline(entries()))
+    return list_entries(record.select("run_mode", "master", "total_rows", *ROLLUP_LISTS))
 
 
 RUN_RECORD_APPEND_SQL = f"""
@@ -57,6 +57,14 @@ RUN_RECORD_APPEND_SQL = f"""
     FROM {both_rollups("event_log")}"""
 
 
+class _StoppingJob(RollupJob):
+    """The rollup job, stopped between its two writes."""
+
+    def store(self, rollups: DataFrame, dimension: str) -> None:
+        super().store(rollups, dimension)
+        raise InterruptedError(f"stopped after storing by_{dimension}")
+
+
 def rollup_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the job between its two writes, rerun it, and return what is stored.
 
@@ -64,21 +72,14 @@ def rollup_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     new rollup beside a stale one. ``run_records`` counts the records found afterwards.
     """
     work = scratch_dir(spark, "restart")
-    output_dir, results_dir = f"{work}/output", f"{work}/results"
-
-    def run(table: str, **options) -> None:
-        events, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-        rollup_job.run_rollups(events, path, output_dir, results_dir, **options)
-
-    def stop(dimension: str) -> None:
-        raise InterruptedError(f"stopped after storing by_{dimension}")
-
-    run("event_deliveries")
+    log_path = table_path(data_dir, "event_log")
+    job = RollupJob(spark, f"{work}/output", f"{work}/results")
+    job.run(table_path(data_dir, "event_deliveries"), read_event_table)
     with suppress(InterruptedError):
-        run("event_log", on_stored=stop)
-    run("event_log")
-    records = run_records(read_run_files(spark, results_dir), []).count()
-    return rollup_job.read_rollups(spark, output_dir).withColumn("run_records", F.lit(records))
+        _StoppingJob(spark, job.output_dir, job.results_dir).run(log_path, read_event_table)
+    job.run(log_path, read_event_table)
+    records = run_records(read_run_files(spark, job.results_dir), []).count()
+    return job.read().withColumn("run_records", F.lit(records))
 
 
 ROLLUP_JOB_RESTART_SQL = f"SELECT *, 2 AS run_records FROM {both_rollups('event_log')}"
@@ -97,10 +98,10 @@ def two_mode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     comparison = compare_setups(
         spark,
-        lambda: read_table(spark, data_dir, "event_log"),
         table_path(data_dir, "event_log"),
         {"local": {}, "cluster": finer},
         scratch_dir(spark, "two-modes"),
+        read_event_table,
     )
     local_measures = [f"left_{name} AS {name}" for name in COMPARED]
     return comparison.selectExpr("dimension", "group_key", *local_measures, "status")

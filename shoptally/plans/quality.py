@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.jobs import loads
-from shoptally.operators import quality
+from shoptally.operators import quality, sequence
 from shoptally.operators.reconcile import compare_rollups
 from shoptally.operators.rollup import rollup
 from shoptally.plans.shared_sql import COLUMNS, USER_EVENTS, compared_rollups, timed
@@ -93,7 +93,7 @@ DUPLICATE_IMPACT_SQL = compared_rollups(
 
 def event_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of ids that are missing from the log."""
-    return quality.id_gaps(read_table(spark, data_dir, "event_log"))
+    return sequence.id_gaps(read_table(spark, data_dir, "event_log"))
 
 
 EVENT_ID_GAPS_SQL = """
@@ -104,7 +104,7 @@ EVENT_ID_GAPS_SQL = """
 
 def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far events arrive out of order within their user's history."""
-    return quality.lateness_profile(read_table(spark, data_dir, "event_log"))
+    return sequence.lateness_profile(read_table(spark, data_dir, "event_log"))
 
 
 EVENT_LATENESS_PROFILE_SQL = f"""

@@ -7,21 +7,23 @@ from shoptally.plans.shared_sql import CSV_EVENTS, MEASURES, PRODUCT_EVENTS
 from shoptally.sources.storage import scratch_dir
 from shoptally.sources.tables import read_table
 from shoptally.streaming.events import AbandonedCarts, DistinctEvents
+from shoptally.streaming.job import StreamJob
+from shoptally.streaming.replay import replay_csv_lines, replay_table
 from shoptally.streaming.rollups import CorrectedRollup, HourlyRollup, LiveRollups
 from shoptally.streaming.run_monitor import RunMonitor
-from shoptally.streaming.runner import replay_csv_lines, replay_table
 
 
-def _replayed(job_class: type, rows: DataFrame, replay=replay_table) -> DataFrame:
-    work = scratch_dir(rows.sparkSession, "stream")
-    job = job_class(rows.sparkSession, f"{work}/job")
-    replay(rows, job.writer, work)
+def _replayed(job_class: type[StreamJob], rows: DataFrame) -> DataFrame:
+    job = job_class(rows.sparkSession, scratch_dir(rows.sparkSession, "stream"))
+    replay_table(rows, job)
     return job.read()
 
 
 def stream_csv_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rollups, kept current while the CSV exports land in a folder."""
-    return _replayed(LiveRollups, read_table(spark, data_dir, "event_csv_lines"), replay_csv_lines)
+    job = LiveRollups(spark, scratch_dir(spark, "stream"))
+    replay_csv_lines(read_table(spark, data_dir, "event_csv_lines"), job)
+    return job.read()
 
 
 STREAM_CSV_ROLLUPS_SQL = f"""

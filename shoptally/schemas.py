@@ -11,8 +11,9 @@ EVENT_SCHEMA = (
 )
 DELIVERY_SCHEMA = f"arrival_id bigint, batch_no int, received_at timestamp_ntz, {EVENT_SCHEMA}"
 
-# The two columns that the main job rolls up by.
+# The two columns that the main job rolls up by, and their lists in a run record.
 DIMENSIONS = ("country", "category")
+ROLLUP_LISTS = tuple(f"by_{dimension}" for dimension in DIMENSIONS)
 
 # The documented values and ranges of the event columns; ranges include both ends.
 EVENT_TYPES = ("view", "click", "add_to_cart", "purchase")

@@ -10,7 +10,7 @@ from shoptally.schemas import PARALLELISM_SETTING, RECORDED_SETTINGS, UNSET
 
 
 def build_session(name: str, master: str | None = None, cores: int | None = None) -> SparkSession:
-    """Start or reuse a session with adaptive execution.
+    """Start or reuse a session with adaptive execution and without the web page.
 
     ``cores`` fixes the shuffle width at the size advised for one machine. Leave it out on a large
     cluster, where the submitted width and adaptive coalescing size the shuffles by their bytes.
@@ -19,6 +19,8 @@ def build_session(name: str, master: str | None = None, cores: int | None = None
         map={
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.coalescePartitions.enabled": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.ui.enabled": "false",
         }
     )
     if master is not None:

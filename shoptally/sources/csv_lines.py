@@ -20,12 +20,13 @@ def has_content() -> Column:
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor a file's header, which is its first other line.
 
-    A first line is never data, so only the few files that open with blank lines need a lookup.
+    That is nearly always line 1, so only the few other files need an entry in the lookup.
     """
     content = lines.where(has_content())
-    headers = content.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    late_headers = Lookup(headers.where("line_no > 1"), ["file_id", "line_no"])
-    return late_headers.join(content.where("line_no > 1"), "left_anti")
+    headers = content.groupBy("file_id").agg(F.min("line_no").alias("header_line_no"))
+    displaced = Lookup(headers.where("header_line_no != 1"), ["file_id"])
+    below_header = displaced.join(content, "left").where("line_no > coalesce(header_line_no, 1)")
+    return below_header.drop("header_line_no")
 
 
 def restore_csv_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:

@@ -35,18 +35,24 @@ def parse_price(column: str) -> Column:
     return F.expr(f"CASE WHEN {decimal} THEN nanvl({number} + 0D * {number}, NULL) END")
 
 
-def scan_event_csv(
-    reader: DataFrameReader | DataStreamReader, path: str, check_header: bool = False
-) -> DataFrame:
-    """Typed events from raw CSV files, through ``spark.read`` or ``spark.readStream``.
+def read_event_csv(spark: SparkSession, path: str, check_header: bool = False) -> DataFrame:
+    """Typed events from a raw CSV file or a folder of them.
 
     Blank lines and each file's first other line are skipped. Every other line gives a row: fields
     that are empty, missing or unparsable are null, and extra ones are ignored. Records never span
     lines, so a large file is read by many tasks. With ``check_header``, a file whose header names
     other columns fails the read instead of being bound by position.
     """
-    options = {"header": True, "mode": "PERMISSIVE", "enforceSchema": not check_header, **DIALECT}
-    rows = reader.schema(RAW_SCHEMA).options(**options).csv(path)
+    return _typed_events(spark.read.option("enforceSchema", not check_header), path)
+
+
+def stream_event_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``read_event_csv`` as a stream of the files that land in a folder."""
+    return _typed_events(spark.readStream, path)
+
+
+def _typed_events(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    rows = reader.schema(RAW_SCHEMA).options(header=True, mode="PERMISSIVE", **DIALECT).csv(path)
     return rows.withColumn("price", parse_price("price"))
 
 

@@ -18,14 +18,16 @@ _END_MARK = "shoptally: end of document"
 def read_run_files(spark: SparkSession, results_path: str) -> DataFrame:
     """Raw files as ``results_dir``, ``file_name`` and ``body``.
 
-    The path is a folder, of which every non-empty file at any depth is read, or a ``.parquet``
-    archive that has these three columns already. A folder that does not exist holds no files.
+    The path is a folder, of which every non-empty ``*.json`` file at any depth is read, or a
+    ``.parquet`` archive that has these three columns already. A missing folder holds no files.
     """
     if results_path.endswith(".parquet"):
         return read_parquet(spark, results_path, TABLE_SCHEMAS["run_files"])
     if not Folder(spark, results_path).names():
         return no_rows(spark, TABLE_SCHEMAS["run_files"])
-    files = spark.read.text(results_path, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.text(
+        results_path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
+    )
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.regexp_replace(path, "^file:|/[^/]*$", "").alias("results_dir"),

@@ -12,8 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptally.session import using_settings
+
 _PIECES_PER_WRITE = 4_096
 
+# A task that writes to only a few subfolders keeps them all open instead of sorting its rows.
+_OPEN_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": 4}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -50,7 +55,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def replace_table(rows: DataFrame, path: str, folder_by: str | None = None) -> None:
     """Replace a Parquet folder entirely, with a subfolder per value of ``folder_by`` if given."""
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=folder_by)
+    with using_settings(rows.sparkSession, _OPEN_FOLDERS if folder_by else {}):
+        writer.parquet(path, mode="overwrite", partitionBy=folder_by)
 
 
 def replace_folders(rows: DataFrame, path: str, folder_by: str) -> None:

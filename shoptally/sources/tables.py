@@ -29,6 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_event_table(spark: SparkSession, path: str) -> DataFrame:
+    """The eight event columns of any Parquet table that has them."""
+    return spark.read.schema(EVENT_SCHEMA).parquet(path)
+
+
 def read_allowed_values(spark: SparkSession, data_dir: str) -> AllowedValues:
     """The code lists by field, each in code-point order.
 

@@ -36,9 +36,9 @@ class VersionedTable:
         """Publish a version that holds exactly these rows."""
         self._publish(self._newest()[0] + 1, [], rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Publish a version in which ``rows`` replace the stored rows of the same keys."""
-        self.merge(rows.select(*keys), lambda stored: rows)
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Publish a version in which ``rows`` take the place of those with one of these keys."""
+        self.merge(keys, lambda stored: rows)
 
     def merge(self, keys: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows that have one of these non-null keys by ``resolve`` of them."""

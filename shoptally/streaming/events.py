@@ -2,38 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from shoptally.functions.times import from_seconds
+from shoptally.functions.times import DAY, from_seconds
 from shoptally.operators.journeys import carts, mark_purchased, purchases
 from shoptally.schemas import EVENT_COLUMNS, EVENT_SCHEMA
-from shoptally.sources.storage import read_parquet, store
 from shoptally.sources.versioned import VersionedTable
+from shoptally.streaming.job import BatchTable, StreamJob
 
 
-class DistinctEvents:
-    """A table that receives each different event row exactly once.
+class DistinctEvents(StreamJob):
+    """A table that receives each different event row exactly once, however late a repeat comes.
 
-    There is no watermark: a repeat is recognised however late it comes and whatever its time says.
+    ``dropDuplicates`` would hold the whole log in its state and send all copies of a row to one
+    task. Here the table itself is the memory. Copies have the same time, so a batch is compared
+    only with the stored rows of the days that it touches, found in a folder per month.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
-
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        """Append the rows of each batch that have not been seen before."""
-        stream = events.dropDuplicates(list(EVENT_COLUMNS)).writeStream.format("parquet")
-        return stream.options(
-            path=f"{self._path}/events", checkpointLocation=f"{self._path}/checkpoint"
+        super().__init__(spark, path)
+        self._table = BatchTable(spark, f"{path}/events", f"{EVENT_SCHEMA}, day int, month int")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Add ``day`` as yyyyMMdd and ``month`` as yyyyMM; both are 0 without a readable date."""
+        dated = stream.withColumn("date", F.expr("try_cast(left(event_time, 10) AS date)"))
+        return dated.selectExpr(
+            *EVENT_COLUMNS,
+            "coalesce(year(date) * 10000 + month(date) * 100 + day(date), 0) AS day",
+            "int(day DIV 100) AS month",
         )
 
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the rows of a batch that no earlier batch had."""
+        touched = batch.agg(F.collect_set("month"), F.collect_set("day")).first()
+        stored = self._table.read().where(F.col("stream_batch") < batch_id)
+        for column, values in zip(("month", "day"), touched):
+            stored = stored.where(F.col(column).isin(values))
+        offered = batch.withColumn("stream_batch", F.lit(batch_id)).unionByName(stored)
+        first_seen = offered.groupBy(*batch.columns).agg(F.min("stream_batch").alias("first_batch"))
+        new = first_seen.where(F.col("first_batch") == batch_id).drop("first_batch")
+        self._table.append(new, batch_id, folder_by="month")
+
     def read(self) -> DataFrame:
-        """The rows of all committed batches."""
-        return read_parquet(self._spark, f"{self._path}/events", EVENT_SCHEMA)
+        """Each different row so far."""
+        return self._table.read().select(*EVENT_COLUMNS)
 
 
-class AbandonedCarts:
+class AbandonedCarts(StreamJob):
     """The carts for which no purchase within a day has arrived so far.
 
     Purchases are kept, because a cart can arrive after the purchase that settles it. Each batch
@@ -43,32 +57,35 @@ class AbandonedCarts:
     KEYS = ("user_id", "product_id")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
-        self._open = VersionedTable(
-            spark, f"{path}/carts", "user_id bigint, product_id bigint, second bigint, price double"
-        )
+        super().__init__(spark, path)
+        moment = "user_id bigint, product_id bigint, second bigint"
+        self._purchases = BatchTable(spark, f"{path}/purchases", moment)
+        self._open = VersionedTable(spark, f"{path}/carts", f"{moment}, price double")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Keep the cart additions and purchases that name a user and a product."""
+        return stream.where("event_type IN ('add_to_cart', 'purchase')").dropna(subset=self.KEYS)
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch's unbought carts and remove those that its purchases settle.
+
+        Stored carts have been checked against all earlier purchases. Those are therefore read only
+        for the stretch of time that the batch's own events cover.
+        """
+        self._purchases.append(purchases(batch), batch_id)
+        new_carts = carts(batch)
+        first, last = new_carts.agg(F.min("second"), F.max("second") + DAY).first()
+        relevant = (F.col("stream_batch") == batch_id) | F.col("second").between(first, last)
+        bought = self._purchases.read().where(relevant)
+
+        def still_open(stored: DataFrame) -> DataFrame:
+            known = stored.unionByName(new_carts).groupBy(*self.KEYS, "second")
+            marked = mark_purchased(known.agg(F.max("price").alias("price")), bought)
+            return marked.where("NOT purchased")
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        """Add each batch's unbought carts and remove those that its purchases settle."""
-        relevant = events.where("event_type IN ('add_to_cart', 'purchase')").dropna(subset=self.KEYS)
-        stream = relevant.writeStream.foreachBatch(self._publish)
-        return stream.option("checkpointLocation", f"{self._path}/checkpoint")
+        self._open.merge(batch.select(*self.KEYS), still_open)
 
     def read(self) -> DataFrame:
         """The abandoned carts."""
         cart_time = from_seconds(F.col("second")).alias("cart_time")
         return self._open.read().select(*self.KEYS, cart_time, "price")
-
-    def _publish(self, events: DataFrame, batch_id: int) -> None:
-        folder = f"{self._path}/purchases"
-        newest = store(purchases(events), f"{folder}/stream_batch={batch_id}")
-        mentioned = events.select(*self.KEYS)
-
-        def still_open(stored: DataFrame) -> DataFrame:
-            known = stored.unionByName(carts(events)).groupBy(*self.KEYS, "second")
-            bought = read_parquet(self._spark, folder, newest.schema)
-            marked = mark_purchased(known.agg(F.max("price").alias("price")), bought)
-            return marked.where("NOT purchased")
-
-        self._open.merge(mentioned, still_open)

@@ -1,116 +1,104 @@
-"""Rollups that are kept current by a stream.
-
-Each job owns one folder, which holds its checkpoint and its output. ``writer`` attaches the job to
-a stream, and ``read`` returns what it has published. A batch that is run again after a stop
-replaces what its first attempt wrote.
-"""
+"""Rollups that are kept current by a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from shoptally.functions.times import HOUR, from_seconds, period_of, to_seconds, valid_time
-from shoptally.jobs.rollup_job import read_rollups, sorted_once, store_rollups
+from shoptally.functions.times import HOUR, from_seconds, to_seconds, valid_time
+from shoptally.jobs.rollup_job import read_rollups, sorted_once, store_rollup
 from shoptally.operators import rollup
 from shoptally.operators.corrections import newest_versions
-from shoptally.schemas import DELIVERY_SCHEMA
-from shoptally.sources.storage import read_parquet, replace_table, store
+from shoptally.schemas import DELIVERY_SCHEMA, DIMENSIONS
 from shoptally.sources.versioned import VersionedTable
+from shoptally.streaming.job import BatchTable, StreamJob
 
 _MEASURES = "events bigint, unique_users bigint, revenue double"
 
 
-class LiveRollups:
-    """``by_country`` and ``by_category`` of all events so far, with exact distinct users.
+class LiveRollups(StreamJob):
+    """``by_country`` and ``by_category`` of all events so far, with exact distinct users."""
 
-    The stream's state is the rollup's mergeable summary: one row per key and word of user ids.
-    """
+    output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The state is the rollup's summary, which grows with the users and not with the events."""
+        return rollup.summarize(rollup.by_dimension(stream), rollup.DIMENSION_KEYS)
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        """Publish both rollups after each batch of events."""
-        summary = rollup.summarize(rollup.by_dimension(events), rollup.DIMENSION_KEYS)
-        stream = summary.writeStream.outputMode("complete").foreachBatch(self._publish)
-        return stream.option("checkpointLocation", f"{self._path}/checkpoint")
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Replace both rollups with those of the summary so far."""
+        rollups = sorted_once(rollup.finish_both(batch))
+        for dimension in DIMENSIONS:
+            store_rollup(rollups, dimension, self.path)
 
     def read(self) -> DataFrame:
         """Both rollups as one table."""
-        return read_rollups(self._spark, self._path)
+        return read_rollups(self.spark, self.path)
 
-    def _publish(self, summary: DataFrame, batch_id: int) -> None:
-        store_rollups(sorted_once(rollup.finish_both(summary)), self._path)
 
-
-class HourlyRollup:
+class HourlyRollup(StreamJob):
     """Hourly country totals of the deliveries that arrive within ``patience_hours`` of their time.
 
     Lateness is judged from each row's own ``received_at``. A watermark would make the result depend
     on the reading order, and would drop late rows where this job sets them aside.
     """
 
-    KEYS = ("hour_start", "country")
+    KEYS = ("hour", "country")
 
     def __init__(self, spark: SparkSession, path: str, patience_hours: int = 72) -> None:
-        self._spark = spark
-        self._path = path
+        super().__init__(spark, path)
         self._patience_hours = patience_hours
-        self._table = VersionedTable(
-            spark, f"{path}/hourly", f"hour_start timestamp_ntz, country string, {_MEASURES}"
-        )
+        key = "hour bigint, country string"
+        self._refused = BatchTable(spark, f"{path}/set_aside", f"{DELIVERY_SCHEMA}, reason string")
+        self._summaries = BatchTable(spark, f"{path}/summaries", f"{key}, {rollup.SUMMARY_SCHEMA}")
+        self._totals = VersionedTable(spark, f"{path}/hourly", f"{key}, {_MEASURES}")
 
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        """Update the hours that each batch of deliveries touches."""
-        stream = deliveries.writeStream.foreachBatch(self._publish)
-        return stream.option("checkpointLocation", f"{self._path}/checkpoint")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Add each delivery's ``hour`` since 1970, and the ``reason`` if it is not to count."""
+        reason = f"""CASE WHEN time IS NULL THEN 'no_valid_time'
+            WHEN received_at - time > INTERVAL {self._patience_hours} HOURS THEN 'late' END"""
+        hour = F.floor(to_seconds(F.col("time")) / HOUR)
+        timed = stream.withColumn("time", valid_time())
+        return timed.withColumns({"hour": hour, "reason": F.expr(reason)}).drop("time")
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch's summary, and recompute the hours it spans from their summaries."""
+        self._refused.append(batch.where("reason IS NOT NULL").drop("hour"), batch_id)
+        self._summaries.append(rollup.summarize(batch.where("reason IS NULL"), self.KEYS), batch_id)
+        summaries = self._summaries.read()
+        newest = summaries.where(F.col("stream_batch") == batch_id)
+        first, last = newest.agg(F.min("hour"), F.max("hour")).first()
+        spanned = summaries.where(F.col("hour").between(first, last))
+        totals = rollup.finish(rollup.merge(spanned, self.KEYS), self.KEYS)
+        self._totals.replace(spanned.select("hour"), totals)
 
     def read(self) -> DataFrame:
         """The hourly rollup."""
-        return self._table.read()
+        totals = self._totals.read().withColumn("hour", from_seconds(F.col("hour") * HOUR))
+        return totals.withColumnRenamed("hour", "hour_start")
 
     def set_aside(self) -> DataFrame:
         """The deliveries that were not counted, with the ``reason``: late or no_valid_time."""
-        schema = f"{DELIVERY_SCHEMA}, reason string"
-        return read_parquet(self._spark, f"{self._path}/set_aside", schema).drop("stream_batch")
-
-    def _publish(self, deliveries: DataFrame, batch_id: int) -> None:
-        reason = f"""CASE WHEN time IS NULL THEN 'no_valid_time'
-            WHEN received_at - time > INTERVAL {self._patience_hours} HOURS THEN 'late' END"""
-        judged = deliveries.withColumn("time", valid_time()).withColumn("reason", F.expr(reason))
-        refused = judged.where("reason IS NOT NULL").drop("time")
-        replace_table(refused, f"{self._path}/set_aside/stream_batch={batch_id}")
+        return self._refused.read().drop("stream_batch")
 
-        accepted = judged.where("reason IS NULL").withColumn("second", to_seconds(F.col("time")))
-        hourly = accepted.withColumn("hour_start", from_seconds(period_of("second", HOUR) * HOUR))
-        summaries = f"{self._path}/summaries"
-        newest = store(rollup.summarize(hourly, self.KEYS), f"{summaries}/stream_batch={batch_id}")
-        hours = newest.select("hour_start").distinct()
-        touched = read_parquet(self._spark, summaries, newest.schema).join(hours, "hour_start", "semi")
-        totals = rollup.finish(rollup.merge(touched, self.KEYS), self.KEYS)
-        self._table.merge(hours, lambda stored: totals)
 
-
-class CorrectedRollup:
+class CorrectedRollup(StreamJob):
     """The category rollup over the current version of each delivered event."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path
+        super().__init__(spark, path)
         self.current = VersionedTable(spark, f"{path}/current", DELIVERY_SCHEMA)
         self._rollup = VersionedTable(spark, f"{path}/by_category", f"category string, {_MEASURES}")
 
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        """Upsert each batch into the table of current versions and publish its rollup."""
-        stream = deliveries.where("id IS NOT NULL").writeStream.foreachBatch(self._publish)
-        return stream.option("checkpointLocation", f"{self._path}/checkpoint")
-
-    def read(self) -> DataFrame:
-        """The category rollup."""
-        return self._rollup.read()
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Keep the deliveries that have an id."""
+        return stream.where("id IS NOT NULL")
 
-    def _publish(self, deliveries: DataFrame, batch_id: int) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert a batch into the table of current versions and publish that table's rollup."""
         self.current.merge(
-            deliveries.select("id"), lambda stored: newest_versions(stored.unionByName(deliveries))
+            batch.select("id"), lambda stored: newest_versions(stored.unionByName(batch))
         )
         self._rollup.overwrite(rollup.rollup(self.current.read(), ["category"]))
+
+    def read(self) -> DataFrame:
+        """The category rollup."""
+        return self._rollup.read()

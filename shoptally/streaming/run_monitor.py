@@ -1,23 +1,22 @@
 """A stream that keeps each results directory's local-against-cluster verdict current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptally.operators.reconcile import tally_runs
-from shoptally.operators.run_reports import LEDGER_ORDER, LISTS, has_both_sides, latest_sides
+from shoptally.operators.run_reports import LEDGER_ORDER, has_both_sides, latest_sides
+from shoptally.schemas import ROLLUP_LISTS
 from shoptally.sources.storage import materialize
 from shoptally.sources.versioned import VersionedTable
+from shoptally.streaming.job import StreamJob
 
 
-class RunMonitor:
-    """One verdict per directory that has both a local and a cluster or yarn run.
+class RunMonitor(StreamJob):
+    """One verdict per directory that has both a local and a cluster or yarn run."""
 
-    The stream's state is just those two runs per directory, so an older run that arrives late
-    replaces nothing, and a directory's state does not grow with its history.
-    """
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path
+        super().__init__(spark, path)
         self._verdicts = VersionedTable(
             spark,
             f"{path}/verdicts",
@@ -25,18 +24,22 @@ class RunMonitor:
             "compared_keys bigint, mismatches bigint, all_match boolean",
         )
 
-    def writer(self, runs: DataFrame) -> DataStreamWriter:
-        """Upsert the verdict of every directory that a batch of ledger rows touches."""
-        sides = latest_sides(runs, LEDGER_ORDER, ["run_id", *LISTS])
-        stream = sides.writeStream.outputMode("update").foreachBatch(self._publish)
-        return stream.option("checkpointLocation", f"{self._path}/checkpoint")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The state is just the two latest runs per directory.
 
-    def read(self) -> DataFrame:
-        """The current verdicts."""
-        return self._verdicts.read()
+        An older run that arrives late replaces nothing, and a directory's state does not grow with
+        its history.
+        """
+        return latest_sides(stream, LEDGER_ORDER, ["run_id", *ROLLUP_LISTS])
 
-    def _publish(self, sides: DataFrame, batch_id: int) -> None:
-        pairs = sides.where(has_both_sides()).selectExpr(
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the verdict of every directory that a batch of ledger rows has touched."""
+        pairs = batch.where(has_both_sides()).selectExpr(
             "*", "left.run_id AS local_run_id", "right.run_id AS cluster_run_id"
         )
-        self._verdicts.upsert(materialize(tally_runs(pairs)), ["results_dir"])
+        verdicts = materialize(tally_runs(pairs))
+        self._verdicts.replace(verdicts.select("results_dir"), verdicts)
+
+    def read(self) -> DataFrame:
+        """The current verdicts."""
+        return self._verdicts.read()

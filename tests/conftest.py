@@ -28,6 +28,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def tiny_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -54,7 +59,15 @@ def crowded(spark):
     settings = {
         BUSY_ROWS_SETTING: 12,
         BROADCAST_BYTES_SETTING: 0,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     with using_settings(spark, settings):
         yield
+
+
+@pytest.fixture(params=["roomy", "crowded"])
+def layout(request):
+    """Run a test once with the usual thresholds and once ``crowded``."""
+    if request.param == "crowded":
+        request.getfixturevalue("crowded")

@@ -1,9 +1,7 @@
 """Builders of small inputs, and comparisons of results."""
 
-import importlib
 import inspect
 import math
-import pkgutil
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 
@@ -14,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptally import plans
 from shoptally.sources.tables import TABLE_SCHEMAS, table_path
 
 NOON = datetime(2024, 6, 1, 12)
@@ -102,13 +99,6 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def all_plans() -> dict[str, tuple[Callable, str | None]]:
-    """Every plan by name, with the SQL that stands beside it, if any."""
-    found = {}
-    for listed in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{listed.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_plan = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-            if is_plan and function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function, getattr(module, f"{name.upper()}_SQL", None)
-    return found
+def statement_of(plan: Callable) -> str | None:
+    """The SQL that stands beside a plan, if any."""
+    return getattr(inspect.getmodule(plan), f"{plan.__name__.upper()}_SQL", None)

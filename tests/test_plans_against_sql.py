@@ -2,11 +2,12 @@
 
 import pytest
 
+from shoptally.plans.catalog import all_plans
 from shoptally.session import using_settings
-from tests.support import all_plans, assert_matches_sql
+from tests.support import assert_matches_sql, statement_of
 
 PLANS = all_plans()
-WITH_SQL = sorted(name for name, (_, sql) in PLANS.items() if sql)
+WITH_SQL = sorted(name for name, plan in PLANS.items() if statement_of(plan))
 
 # The plans that take another route when keys are busy or a lookup table is large.
 ROUTED = [
@@ -18,8 +19,8 @@ ROUTED = [
 
 
 def check(spark, name, data_dir):
-    plan, sql = PLANS[name]
-    assert_matches_sql(plan(spark, data_dir), data_dir, sql)
+    plan = PLANS[name]
+    assert_matches_sql(plan(spark, data_dir), data_dir, statement_of(plan))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -45,9 +46,8 @@ def test_without_ansi_mode(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", sorted(PLANS))
 def test_on_empty_tables(spark, empty_dir, name):
-    plan, sql = PLANS[name]
-    if sql:
+    if name in WITH_SQL:
         check(spark, name, empty_dir)
     else:
         rows_without_data = {"generate_csv_to_size": 1, "daily_events_forecast": 5 * 28}
-        assert len(plan(spark, empty_dir).collect()) == rows_without_data.get(name, 0)
+        assert len(PLANS[name](spark, empty_dir).collect()) == rows_without_data.get(name, 0)
