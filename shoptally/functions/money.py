@@ -21,7 +21,8 @@ def money_parts(price: str = "price") -> dict[str, Column]:
     bulk = f"(rint({price} / {_BULK_UNIT}D) * {_BULK_UNIT}D)"
     rest = f"({price} - {bulk})"
     cents = f"try_cast({rest} * 100D + signum({rest}) * 0.5D AS bigint)"
-    return {"bulk": F.expr(bulk), "cents": F.expr(cents), "dust": F.expr(f"{rest} - {cents} / 100D")}
+    dust = f"{rest} - {cents} / 100D"
+    return {"bulk": F.expr(bulk), "cents": F.expr(cents), "dust": F.expr(dust)}
 
 
 def money_sums(price: str = "price") -> list[Column]:

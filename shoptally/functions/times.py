@@ -1,6 +1,7 @@
 """Event times. They carry no zone, so nothing here depends on the session's time zone."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,17 @@ def with_day(events: DataFrame) -> DataFrame:
     return keep_parsed(events, "event_day", valid_day())
 
 
+def on_days(events: DataFrame, days: Collection[date]) -> DataFrame:
+    """``with_day`` for one or more days. A range on the raw text lets the scan skip row groups."""
+    in_span = F.col("event_time").between(f"{min(days)}T00:00:00", f"{max(days)}T23:59:59")
+    return with_day(events.where(in_span)).where(F.col("event_day").isin(list(days)))
+
+
+def distinct_days(rows: DataFrame) -> set[date]:
+    """The values of ``event_day``; the calendar bounds their number."""
+    return {row.event_day for row in rows.select("event_day").distinct().collect()}
+
+
 def with_second(events: DataFrame) -> DataFrame:
     """The events that have a valid time, with its seconds since 1970 in ``second``."""
     return keep_parsed(events, "second", to_seconds(valid_time()))

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.schemas import EVENT_COLUMNS
@@ -43,15 +43,20 @@ def write_events_to_size(
     1% high. Only a target of a few rows can still be missed; it is then written again, longer.
     """
     target = math.ceil(target_gib * GIB)
-    pilot = synthetic_events(spark, _PILOT_ROWS, allowed, seed)
-    line = F.to_csv(F.struct(*EVENT_COLUMNS), DIALECT)
-    width = pilot.agg(F.avg(F.octet_length(line) + 1 - F.length(F.col("id").cast("string")))).first()[0]
+    width = _line_width(synthetic_events(spark, _PILOT_ROWS, allowed, seed))
     rows = rows_to_fill(target * _HEADROOM, width)
     while (written := write_events(spark, output_path, rows, allowed, seed)) < target:
         rows += math.ceil((target - written) / width)
     return written
 
 
+def _line_width(events: DataFrame) -> float:
+    """The mean bytes of a CSV line, with its line break and without the digits of its id."""
+    line = F.to_csv(F.struct(*EVENT_COLUMNS), DIALECT)
+    digits = F.length(F.col("id").cast("string"))
+    return events.agg(F.avg(F.octet_length(line) + 1 - digits)).first()[0]
+
+
 def rows_to_fill(size: float, width: float) -> int:
     """How many lines fill ``size`` bytes, each being ``width`` bytes plus the digits of its id."""
     digits = 1

@@ -6,12 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.times import with_day
+from shoptally.functions.times import distinct_days, on_days, with_day
 from shoptally.operators.corrections import VALUE_COLUMNS, Correction, compare_before_and_after
 from shoptally.operators.reconcile import verdict
 from shoptally.operators.rollup import SUMMARY_SCHEMA, rollup, running_rollups, summarize
 from shoptally.schemas import EVENT_SCHEMA
-from shoptally.sources.storage import materialize, read_parquet, replace_folders, replace_table, store
+from shoptally.sources.storage import (
+    materialize,
+    read_parquet,
+    replace_folders,
+    replace_table,
+    store,
+)
 from shoptally.sources.versioned import VersionedTable
 
 
@@ -23,6 +29,8 @@ class GrowingRollup:
     have been applied.
     """
 
+    STATE_SCHEMA = f"country string, {SUMMARY_SCHEMA}, batch_no int"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._state = f"{path}/state"
@@ -47,8 +55,9 @@ class GrowingRollup:
         pending = sorted(_batch_numbers(deliveries) - applied)
         if pending:
             self._store_summary(deliveries.where(F.col("batch_no").isin(pending)))
-            state = read_parquet(self._spark, self._state, f"country string, {SUMMARY_SCHEMA}, batch_no int")
-            self.history.overwrite(running_rollups(state, ["country"], sorted({*applied, *pending})))
+            state = read_parquet(self._spark, self._state, self.STATE_SCHEMA)
+            batches = sorted({*applied, *pending})
+            self.history.overwrite(running_rollups(state, ["country"], batches))
         return pending
 
     def _store_summary(self, events: DataFrame) -> None:
@@ -119,11 +128,12 @@ class DailyRollupTable:
         The files of all other days stay as they are.
         """
         correction = Correction(log, deliveries)
-        affected = _days(with_day(correction.changes()))
-        events = with_day(correction.corrected()).where(F.col("event_day").isin(affected))
-        fresh = materialize(self._by_day(events, rewritten=True))
+        affected = distinct_days(with_day(correction.changes()))
+        if not affected:
+            return []
+        fresh = materialize(self._by_day(on_days(correction.corrected(), affected), rewritten=True))
         replace_folders(fresh, self._path, "event_day")
-        for emptied in affected - _days(fresh):
+        for emptied in affected - distinct_days(fresh):
             replace_table(fresh.drop("event_day").limit(0), f"{self._path}/event_day={emptied}")
         return sorted(affected)
 
@@ -134,10 +144,6 @@ class DailyRollupTable:
         return spread.withColumn("rewritten", F.lit(rewritten))
 
 
-def _days(rows: DataFrame) -> set[date]:
-    return {row.event_day for row in rows.select("event_day").distinct().collect()}
-
-
 def reconcile_correction(
     log: DataFrame, deliveries: DataFrame, keys: Sequence[str], report_dir: str
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -31,18 +32,21 @@ def score_carts(events: DataFrame, cutoff: datetime) -> DataFrame:
     """
     start = seconds_of(cutoff)
     labelled = mark_purchased(carts(events, ["price", "category", "country"]), purchases(events))
-    described = materialize(labelled.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()}))
-    settled = described.where(f"second + {DAY} < {start}")
-    cells = materialize(settled.groupBy(*_FEATURES, F.expr("double(purchased)").alias("label")).count())
-
-    later = described.where(f"second >= {start}")
-    if cells.isEmpty():
-        scored = later.withColumn("score", F.lit(0.5))
-    else:
-        hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASH_BUCKETS)
-        learner = LogisticRegression(weightCol="count", regParam=0.001, maxIter=50, tol=1e-4)
-        model = learner.fit(hasher.transform(cells))
-        scored = model.transform(hasher.transform(later))
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
+    features = {name: F.expr(value) for name, value in _FEATURES.items()}
+    described = materialize(labelled.withColumns(features))
+    settled = described.where(F.col("second") + DAY < start)
+    scored = _score(described.where(F.col("second") >= start), settled)
     cart_time = from_seconds(F.col("second")).alias("cart_time")
     return scored.select("user_id", "product_id", cart_time, "purchased", "score")
+
+
+def _score(later: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add ``score`` to the later carts; it is one half if there is nothing to learn from."""
+    label = F.col("purchased").cast("double").alias("label")
+    cells = materialize(settled.groupBy(*_FEATURES, label).count())
+    if cells.isEmpty():
+        return later.withColumn("score", F.lit(0.5))
+    hasher = FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=_HASH_BUCKETS)
+    learner = LogisticRegression(weightCol="count", regParam=0.001, maxIter=50, tol=1e-4)
+    model = Pipeline(stages=[hasher, learner]).fit(cells)
+    return model.transform(later).withColumn("score", vector_to_array("probability")[1])

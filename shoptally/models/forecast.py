@@ -1,4 +1,7 @@
-"""A forecast of each country's daily events from its trend and the shop's weekly rhythm."""
+"""A forecast of each country's daily events from its trend and the shop's weekly rhythm.
+
+All windows here run over one row per country and day, so the calendar bounds them.
+"""
 
 from datetime import date
 
@@ -18,18 +21,27 @@ def forecast_days(counts: DataFrame, first: date) -> DataFrame:
     factor per weekday. A country's level is a line through its recent weekly levels. Factors and
     levels are medians, so sales days and lost loads do not bend them.
     """
-    country, week = Window.partitionBy("country"), Window.partitionBy("week")
-    days = counts.withColumn("week", F.floor(F.datediff("event_day", F.lit(first)) / 7))
-    days = days.where(f"week >= -{TREND_WEEKS}").withColumn("known", F.expr("if(week < 0, events, NULL)"))
+    week = F.floor(F.datediff("event_day", F.lit(first)) / 7)
+    recent = counts.withColumn("week", week).where(F.col("week") >= -TREND_WEEKS)
+    days = recent.withColumn("known", F.expr("if(week < 0, events, NULL)"))
+    ahead = _with_trend(_with_weekday_factor(days)).where("week >= 0")
+    return ahead.selectExpr(*counts.columns, "greatest(trend * factor, 0D) AS forecast")
+
+
+def _with_weekday_factor(days: DataFrame) -> DataFrame:
+    """Add ``factor``: how the weekday usually compares with the mean of its week."""
+    week = Window.partitionBy("week")
+    same_day = week.orderBy("event_day").rangeBetween(0, 0)
+    lift = F.try_divide(F.avg("known").over(same_day), F.avg("known").over(week))
+    usual_lift = F.median("lift").over(Window.partitionBy(F.weekday("event_day")))
+    return days.withColumn("lift", lift).withColumn("factor", F.coalesce(usual_lift, F.lit(1.0)))
 
-    day_mean = F.avg("known").over(week.orderBy("event_day").rangeBetween(0, 0))
-    days = days.withColumn("lift", F.try_divide(day_mean, F.avg("known").over(week)))
-    factor = F.median("lift").over(Window.partitionBy(F.weekday("event_day")))
-    days = days.withColumn("factor", F.coalesce(factor, F.lit(1.0)))
 
+def _with_trend(days: DataFrame) -> DataFrame:
+    """Add ``trend``: the country's expected level in that week, before the weekday's factor."""
+    country = Window.partitionBy("country")
     same_week = country.orderBy("week").rangeBetween(0, 0)
-    days = days.withColumn("level", F.percentile(F.try_divide("known", "factor"), 0.5).over(same_week))
+    level = F.percentile(F.try_divide("known", "factor"), 0.5).over(same_week)
     now = F.coalesce(F.regr_intercept("level", "week").over(country), F.avg("level").over(country))
     growth = F.coalesce(F.regr_slope("level", "week").over(country), F.lit(0.0)) * _TREND_DAMPING
-    forecast = F.greatest((now + growth * F.col("week")) * F.col("factor"), F.lit(0.0))
-    return days.withColumn("forecast", forecast).where("week >= 0").select(*counts.columns, "forecast")
+    return days.withColumn("level", level).withColumn("trend", now + growth * F.col("week"))

@@ -3,19 +3,19 @@
 from datetime import datetime
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.operators.journeys import product_events, product_moves
 from shoptally.operators.rollup import first_per_group
-from shoptally.operators.skew import Lookup
+from shoptally.operators.skew import Lookup, in_ranges
 from shoptally.sources.storage import materialize
 
 # A product's moves are shared out as if it had this many more, which discounts rare products.
 _SHRINKAGE = 5
 # Smaller shares of a product's moves are treated as chance.
 _MIN_AFFINITY = 0.02
-# The most that popularity adds to a score. It is below any affinity, so it only fills and breaks ties.
+# The most that popularity adds to a score: below any affinity, so it just fills and breaks ties.
 _POPULARITY_WEIGHT = 0.001
 _BESTSELLERS = 100
 _RANKS_PER_BLOCK = 1_024
@@ -33,8 +33,9 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame
     met = materialize(product_events(past).select("user_id", "product_id").distinct())
     related = Lookup(_affinities(product_moves(past)), ["product_id"]).join(met)
     offers = related.selectExpr("user_id", "other AS product_id", "affinity AS score")
+    offers = offers.unionByName(_popular_offers(met, count))
     # A row without a score marks a product that the user has met.
-    rows = offers.unionByName(_popular_offers(met, count)).unionByName(met, allowMissingColumns=True)
+    rows = offers.unionByName(met, allowMissingColumns=True)
     scored = rows.groupBy("user_id", "product_id").agg(
         F.expr("float(sum(score)) AS score"), F.expr("every(score IS NOT NULL) AS unmet")
     )
@@ -63,9 +64,9 @@ def _popular_offers(met: DataFrame, count: int) -> DataFrame:
     That is ``count`` more than the bestsellers they have met or, for a user who has met nearly all
     of those, ``count`` more than all the products they have met.
     """
-    shoppers = met.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-    ranking = Lookup(_numbered(shoppers.select("product_id")), ["rank"])
-    bestsellers = [row.product_id for row in ranking.table.where(f"rank < {_BESTSELLERS}").collect()]
+    ranking = Lookup(_popularity_ranks(met), ["rank"])
+    leading = ranking.table.where(F.col("rank") < _BESTSELLERS)
+    bestsellers = [row.product_id for row in leading.collect()]
     shallow = count + F.count_if(F.col("product_id").isin(bestsellers))
     depth = F.when(shallow <= _BESTSELLERS, shallow).otherwise(count + F.count("*"))
     blocks = met.groupBy("user_id").agg(depth.alias("depth")).selectExpr(
@@ -79,12 +80,12 @@ def _popular_offers(met: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _numbered(ordered: DataFrame) -> DataFrame:
-    """Add each row's position from 0 as ``rank``, without gathering the rows in one task."""
-    placed = materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS mark")
-    )
-    sizes = dict(placed.groupBy("part").count().collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
-    offsets = f"array({', '.join(f'{start}L' for start in starts)})"
-    return placed.selectExpr(*ordered.columns, f"{offsets}[part] + mark % {2**33} AS rank")
+def _popularity_ranks(met: DataFrame) -> DataFrame:
+    """Each product's ``rank`` from 0 by its users, without gathering the products in one task."""
+    order = [F.desc("count"), "product_id"]
+    ranges = in_ranges(met.groupBy("product_id").count(), order)
+    sizes = dict(ranges.groupBy("range_no").count().collect())
+    earlier_sizes = (sizes.get(range_no, 0) for range_no in range(max(sizes, default=0)))
+    start = F.get(F.lit(list(accumulate(earlier_sizes, initial=0))), "range_no")
+    place = F.row_number().over(Window.partitionBy("range_no").orderBy(*order))
+    return ranges.select("product_id", (start.cast("long") + place - 1).alias("rank"))

@@ -15,6 +15,12 @@ from shoptally.sources.storage import materialize
 _TYPICAL_ROWS = 1e8
 _LARGEST_EXPONENT = 700.0
 
+# The model's terms, over the logarithms of size, cores and shuffle partitions. Unknown ones are 0.
+_TERMS = (
+    "size", "size * size", "cores", "cores * cores", "size * cores", "partitions - cores",
+    "cores IS NULL", *(f"lower(run_mode) = '{mode}'" for mode in KNOWN_MODES),
+)
+
 
 def predict_latest_runs(ledger: DataFrame) -> DataFrame:
     """Hold out the last runs of each directory, and predict their duration from all the others.
@@ -23,9 +29,9 @@ def predict_latest_runs(ledger: DataFrame) -> DataFrame:
     power of the cores. It is fitted by the normal equations in a single pass.
     """
     runs = timed_runs(ledger)
-    last = Lookup(runs.groupBy("results_dir").agg(F.max("finished_at").alias("last")), ["results_dir"])
+    last = runs.groupBy("results_dir").agg(F.max("finished_at").alias("last"))
     described = materialize(
-        _with_features(last.join(runs)).selectExpr(
+        _with_features(Lookup(last, ["results_dir"]).join(runs)).selectExpr(
             "run_id", "wall_clock_sec", "features", "finished_at = last AS held_out"
         )
     )
@@ -49,10 +55,8 @@ def _with_features(runs: DataFrame) -> DataFrame:
             "partitions": F.log(partitions),
         }
     )
-    numbers = ["size", "size * size", "cores", "cores * cores", "size * cores", "partitions - cores"]
-    flags = ["cores IS NULL", *(f"lower(run_mode) = '{mode}'" for mode in KNOWN_MODES)]
-    terms = ", ".join(f"coalesce(double({term}), 0D)" for term in numbers + flags)
-    return facts.withColumn("features", array_to_vector(F.expr(f"array({terms})")))
+    terms = (F.expr(f"coalesce(double({term}), 0D)") for term in _TERMS)
+    return facts.withColumn("features", array_to_vector(F.array(*terms)))
 
 
 def _cores(partitions: Column) -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,8 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
     few = points.take(segments + 1)
     if len(few) <= segments:
         return [row.point for row in few] or [[0.0] * len(ACTIVITY)]
-    learner = KMeans(k=segments, featuresCol="point", weightCol="count", seed=seed)
-    model = learner.setMaxIter(100).setTol(0.01).fit(points)
+    learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.01, seed=seed)
+    model = learner.fit(points.withColumn("features", array_to_vector("point")))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

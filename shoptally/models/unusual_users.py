@@ -1,9 +1,10 @@
 """How unlike an ordinary shopper each user behaves, to find robots and shared accounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.times import HOUR, to_seconds, valid_time
+from shoptally.operators.skew import Lookup
 from shoptally.sources.storage import materialize
 
 # Each signal with its expression and the least spread that is taken as normal for it. Shares are
@@ -16,6 +17,10 @@ SIGNALS = {
     "one_action": ("main_action_events / (events + 10)", 0.1),
 }
 
+# Users who score higher than this are unusual.
+THRESHOLD = 5.0
+
+_QUARTILES = [0.25, 0.5, 0.75]
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 
@@ -42,7 +47,7 @@ def user_behaviour(events: DataFrame) -> DataFrame:
     )
 
 
-def score_users(events: DataFrame, threshold: float = 5.0) -> DataFrame:
+def score_users(events: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each user's behaviour with a ``score``, the strongest signal as ``reason``, and ``unusual``.
 
     A signal counts by how many spreads it lies above the median user. Median and spread come from
@@ -50,16 +55,32 @@ def score_users(events: DataFrame, threshold: float = 5.0) -> DataFrame:
     of these excesses, so it is 0, without a reason, for a user who is nowhere above the median.
     """
     users = materialize(user_behaviour(events))
-    quartiles = users.selectExpr(
-        *(f"percentile_approx({value}, array(0.25, 0.5, 0.75))" for value, _ in SIGNALS.values())
+    excesses = _excesses(users)
+    score = F.sqrt(sum(excess**2 for excess in excesses.values()))
+    named = (
+        F.struct(excess.alias("excess"), F.lit(name).alias("name"))
+        for name, excess in excesses.items()
+    )
+    reason = F.when(F.col("score") > 0, F.greatest(*named)["name"])
+    scored = users.withColumn("score", score)
+    return scored.withColumns({"reason": reason, "unusual": F.col("score") > threshold})
+
+
+def _excesses(users: DataFrame) -> dict[str, Column]:
+    """For each signal, by how many spreads a user lies above the median."""
+    values = {name: F.expr(value) for name, (value, _) in SIGNALS.items()}
+    quartiles = users.agg(
+        *(F.percentile_approx(value, _QUARTILES).alias(name) for name, value in values.items())
     ).first()
     excesses = {}
-    for (name, (value, least_spread)), found in zip(SIGNALS.items(), quartiles):
-        lower, median, upper = found or (0.0, 0.0, 0.0)
+    for name, (_, least_spread) in SIGNALS.items():
+        lower, median, upper = quartiles[name] or (0.0, 0.0, 0.0)
         spread = max((upper - lower) / _NORMAL_QUARTILE_RANGE, least_spread)
-        excesses[name] = f"greatest(({value} - {median}D) / {spread}D, 0D)"
-    score = f"sqrt({' + '.join(f'pow({excess}, 2)' for excess in excesses.values())})"
-    named = ", ".join(f"struct({excess} AS excess, '{name}' AS name)" for name, excess in excesses.items())
-    return users.withColumn("score", F.expr(score)).selectExpr(
-        "*", f"if(score > 0, greatest({named}).name, NULL) AS reason", f"score > {threshold}D AS unusual"
-    )
+        excesses[name] = F.greatest((values[name] - median) / spread, F.lit(0.0))
+    return excesses
+
+
+def without_unusual_users(events: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The events of ordinary shoppers, and those that name no user."""
+    unusual = score_users(events, threshold).where("unusual").select("user_id")
+    return Lookup(unusual, ["user_id"]).join(events, "left_anti").select(*events.columns)

@@ -17,12 +17,12 @@ def rolling_users(events: DataFrame, lengths: Sequence[int] = (7, 30)) -> DataFr
     """
     dated = with_day(events.where("user_id IS NOT NULL"))
     active = dated.select("country", "user_id", "event_day").distinct()
-    next_day = F.lead("event_day").over(Window.partitionBy("country", "user_id").orderBy("event_day"))
+    own_days = Window.partitionBy("country", "user_id").orderBy("event_day")
     steps = ["struct(event_day AS day, 0 AS leaves)"] + [
         f"struct(least(next_day, date_add(event_day, {length})) AS day, {length} AS leaves)"
         for length in lengths
     ]
-    stepped = active.withColumn("next_day", next_day).selectExpr(
+    stepped = active.withColumn("next_day", F.lead("event_day").over(own_days)).selectExpr(
         "country", f"inline(array({', '.join(steps)}))"
     )
     days = stepped.groupBy("country", F.col("day").alias("event_day")).agg(
@@ -34,18 +34,35 @@ def rolling_users(events: DataFrame, lengths: Sequence[int] = (7, 30)) -> DataFr
     return days.withColumns(running).where("users_1d > 0")
 
 
+def retention(events: DataFrame) -> DataFrame:
+    """Of the users first seen in each month, how many are active so many months later.
+
+    Activity is reduced to one row per user and month before the shuffle, so the calendar bounds
+    every window. Months in which a cohort is silent have no row.
+    """
+    dated = with_day(events.where("user_id IS NOT NULL"))
+    active = dated.select("user_id", F.trunc("event_day", "month").alias("month")).distinct()
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    months_later = F.expr("int(months_between(month, cohort_month)) AS months_later")
+    cells = joined.groupBy("cohort_month", months_later).agg(F.expr("count(*) AS active_users"))
+    cohort_users = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    sized = cells.withColumn("cohort_users", cohort_users)
+    return sized.withColumn("retained_share", F.expr("active_users / cohort_users"))
+
+
 def category_overlap(events: DataFrame) -> DataFrame:
     """For each two categories that share a user: the users of both, and of either alone.
 
     Users are first counted by their set of categories, which is no longer than the list of
     categories however busy the user. Pairs are then spelled out once per distinct set, not once
-    per user, so their number does not grow with the log.
+    per user, so their number does not grow with the log. A long set is shared out between tasks.
     """
     known = events.where("user_id IS NOT NULL AND category IS NOT NULL")
     users = known.groupBy("user_id").agg(F.expr("sort_array(collect_set(category)) AS categories"))
     sets = users.groupBy("categories").count()
     pairs = (
         sets.selectExpr("*", "posexplode(categories) AS (index, category_a)")
+        .repartition("category_a", "categories")
         .selectExpr("*", "explode(slice(categories, index + 1, size(categories))) AS category_b")
         .groupBy("category_a", "category_b")
         .agg(F.sum("count").alias("both_users"))

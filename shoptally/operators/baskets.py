@@ -64,13 +64,17 @@ def _neighbours(cells: DataFrame, offsets: list[int]) -> DataFrame:
 
 
 def _links(meetings: DataFrame, within: int) -> DataFrame:
+    """The user and the ordered pair of each two cells that hold additions close enough in time."""
     close = f"other_first - last <= {within} AND first - other_last <= {within}"
     return meetings.where(f"product_id != other AND {close}").selectExpr(
-        "user_id", "least(product_id, other) AS product_a", "greatest(product_id, other) AS product_b"
+        "user_id",
+        "least(product_id, other) AS product_a",
+        "greatest(product_id, other) AS product_b",
     )
 
 
 def _listed_links(cells: DataFrame, within: int) -> DataFrame:
+    """All links that ``cells`` hold; two cells of one slot meet in one order only."""
     meetings = cells.join(_neighbours(cells, [0, 1]), ["user_id", "slot"])
     return _links(meetings.where("product_id < other OR other_first > last"), within)
 

@@ -13,6 +13,9 @@ from shoptally.schemas import EVENT_COLUMNS
 
 VALUE_COLUMNS = tuple(name for name in EVENT_COLUMNS if name != "id")
 
+# A row's facts are numbered: first one per value column, then these two.
+_ROW_FACT, _ID_FACT = len(VALUE_COLUMNS), len(VALUE_COLUMNS) + 1
+
 
 def newest_versions(deliveries: DataFrame) -> DataFrame:
     """Per non-null id, the whole row with the greatest ``batch_no``, then ``arrival_id``."""
@@ -44,11 +47,12 @@ class Correction:
         return removed.unionByName(self.added.withColumn("sign", F.lit(1)))
 
     def both_sides(self) -> DataFrame:
-        """Every row once, flagged as part of the log before (``in_left``) and after (``in_right``)."""
+        """Every row once, flagged as in the log before (``in_left``) and after (``in_right``)."""
         logged = self._ids.join(self._log, "left").selectExpr(
             *EVENT_COLUMNS, "true AS in_left", "replaced IS NULL AS in_right"
         )
-        return logged.unionByName(self.added.selectExpr("*", "false AS in_left", "true AS in_right"))
+        added = self.added.selectExpr("*", "false AS in_left", "true AS in_right")
+        return logged.unionByName(added)
 
 
 def compare_before_and_after(correction: Correction, keys: Sequence[str]) -> DataFrame:
@@ -90,7 +94,8 @@ def classify_deliveries(log: DataFrame, deliveries: DataFrame) -> DataFrame:
         collect_bits("if(count IS NULL, fact, NULL)").alias("unknown"),
     )
     changed = ", ".join(
-        f"if(getbit(unknown, {fact}) = 1, '{name}', NULL)" for fact, name in enumerate(VALUE_COLUMNS)
+        f"if(getbit(unknown, {fact}) = 1, '{name}', NULL)"
+        for fact, name in enumerate(VALUE_COLUMNS)
     )
     status = f"""CASE WHEN id IS NULL THEN 'no_id' WHEN log_rows = 0 THEN 'new'
         WHEN getbit(unknown, {_ROW_FACT}) = 1 THEN 'corrected' ELSE 'resent' END"""
@@ -103,9 +108,6 @@ def classify_deliveries(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-_ROW_FACT, _ID_FACT = len(VALUE_COLUMNS), len(VALUE_COLUMNS) + 1
-
-
 def _facts(events: DataFrame, *keep: str) -> DataFrame:
     """Numbered, non-null texts for each value, for the whole row, and for the id alone."""
     unsigned_zero = events.withColumn("price", F.expr("if(price = 0, 0D, price)"))

@@ -14,7 +14,8 @@ _INTEGER_TYPES = {"id": "bigint", "user_id": "int", "product_id": "int"}
 
 
 def _header_names(header: Column) -> Column:
-    text = F.regexp_replace(ascii_lower(header), "^﻿?", ",")
+    """The names in lower case, without a byte-order mark and without enclosing quotes."""
+    text = F.regexp_replace(ascii_lower(header), r"^\ufeff?", ",")
     fields = F.regexp_extract_all(text, F.lit(_COMMA_AND_FIELD), 1)
     return F.transform(fields, lambda field: F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1"))
 
@@ -54,7 +55,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     rows = Lookup(headers, ["file_id"]).join(lines.where(has_content()))
     # With every field read as text, the only fault left for the parser to flag is their number.
     as_text = ", ".join(f"{name} string" for name in (*EVENT_COLUMNS, "miscounted"))
-    fields = F.from_csv("line_text", as_text, {**DIALECT, "columnNameOfCorruptRecord": "miscounted"})
+    options = {**DIALECT, "columnNameOfCorruptRecord": "miscounted"}
+    fields = F.from_csv("line_text", as_text, options)
     split = rows.where("line_no > header_line_no").select("*", F.inline(F.array(fields)))
 
     numbers = {name: F.col(name).try_cast(kind) for name, kind in _INTEGER_TYPES.items()}

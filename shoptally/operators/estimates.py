@@ -84,7 +84,7 @@ def heavy_keys(
     merged = lanes.groupBy("column_name").agg(
         F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     )
-    found = merged.selectExpr("column_name", "total", f"inline(approx_top_k_estimate(sketch, {most}))")
+    found = merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {most}))")
     return found.where(f"item IS NOT NULL AND count >= {0.75 * share}D * total").selectExpr(
         "column_name", "item AS key_value", "count AS approx_events"
     )

@@ -1,6 +1,8 @@
 """Where the rollups of a log and of its corrected version differ, told in a few slices."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -8,109 +10,148 @@ from pyspark.sql import functions as F
 from shoptally.functions import money
 from shoptally.functions.times import valid_day
 from shoptally.operators.corrections import Correction
-from shoptally.sources.storage import materialize
+from shoptally.operators.rollup import sums
+from shoptally.sources.storage import materialize, no_rows
 
-SLICE_COLUMNS = {"event_day": "date", "country": "string", "category": "string", "product_id": "bigint"}
+SLICE_COLUMNS = ("event_day", "country", "category", "product_id")
 EXPLANATION_SCHEMA = (
-    f"place int, sliced_by string, {', '.join(map(' '.join, SLICE_COLUMNS.items()))}, "
-    "events_change bigint, revenue_change double, explained_share double, "
+    "place int, sliced_by string, event_day date, country string, category string, "
+    "product_id bigint, events_change bigint, revenue_change double, explained_share double, "
     "cumulative_share double, log_share double"
 )
 
-_CANDIDATES_PER_PASS = 200
+# Each measure of change, with the measure of the log that it is set against.
+_CHANGES = {"events_change": "log_events", "revenue_change": "log_revenue"}
+_SLICES_PER_RANKING = 200
+
+
+@dataclass(frozen=True)
+class Slice:
+    """The cells that have given values in some of the slice columns, and their totals."""
+
+    values: dict[str, object]
+    totals: Row
+
+    @classmethod
+    def from_cube(cls, row: Row) -> "Slice":
+        """The slice of a cube's row; ``open_columns`` has a bit for each column left open."""
+        flags = format(row.open_columns, f"0{len(SLICE_COLUMNS)}b")
+        fixed = [name for name, flag in zip(SLICE_COLUMNS, flags) if flag == "0"]
+        return cls({name: row[name] for name in fixed}, row)
+
+    def contains(self, other: "Slice") -> bool:
+        """Whether all cells of another slice lie in this one."""
+        return self.values.items() <= other.values.items()
+
+    def overlaps(self, other: "Slice") -> bool:
+        """Whether a cell can lie in both slices."""
+        return all(other.values.get(name, value) == value for name, value in self.values.items())
+
+    def covers_cell(self) -> Column:
+        """The condition that selects the slice's cells."""
+        equal = (F.col(name).eqNullSafe(value) for name, value in self.values.items())
+        return reduce(lambda both, one: both & one, equal)
 
 
 def explain_mismatch(
-    log: DataFrame, deliveries: DataFrame, most: int = 10, goal: float = 0.8, min_share: float = 0.01
+    log: DataFrame,
+    deliveries: DataFrame,
+    most: int = 10,
+    goal: float = 0.8,
+    min_share: float = 0.01,
 ) -> DataFrame:
     """Up to ``most`` slices of day, country, category and product that hold the difference.
 
     The difference is measured per cell of all four columns, as its absolute change in events and in
     revenue, so that a resent row counts for nothing and opposite changes in two cells do not hide
-    each other. A slice fixes the columns named in ``sliced_by``. Slices are chosen greedily by how
-    far their share of the difference exceeds their share of the log, which keeps a slice from
-    winning by mere size, until ``goal`` is explained. Each row counts only the cells that no
-    earlier slice covers, so the shares add up.
+    each other. A slice fixes the columns named in ``sliced_by``. Slices are chosen greedily, until
+    ``goal`` is explained, by how far their share of the difference exceeds their share of the log.
+    Both shares weigh events and revenue alike, so no slice wins by its size or its prices. Each row
+    counts only the cells that no earlier slice covers, so the shares add up.
     """
-    cells = materialize(_cells(log, Correction(log, deliveries).changes(), min_share))
-    log_rows = cells.agg(F.sum("log_rows")).first()[0] or 1
+    changed = _changed_cells(Correction(log, deliveries).changes())
+    changes = _shares(changed, _CHANGES)
+    if not changes:
+        return no_rows(log.sparkSession, EXPLANATION_SCHEMA)
+    cells = _beside_log(changed.withColumn("share", _mean(changes)), log, min_share)
+    cells = cells.withColumn("log_share", _mean(_shares(cells, map(_CHANGES.get, changes))))
+
     report, explained = [], 0.0
-    for place, found in enumerate(_best_slices(cells, log_rows, min_share), 1):
-        explained += found.share
+    for place, found in enumerate(_best_slices(cells, min_share), 1):
+        totals = found.totals
+        explained += totals.share
         report.append(
-            (place, ",".join(_fixed(found)), *(found[name] for name in SLICE_COLUMNS))
-            + (found.events_change, found.revenue_change, found.share, explained, found.log_share)
+            (place, ",".join(found.values), *map(found.values.get, SLICE_COLUMNS))
+            + (totals.events_change, totals.revenue_change)
+            + (totals.share, explained, totals.log_share)
         )
         if place == most or explained >= goal:
             break
-    return log.sparkSession.createDataFrame(report, EXPLANATION_SCHEMA)
-
+    return log.sparkSession.createDataFrame(report, EXPLANATION_SCHEMA).coalesce(1)
 
-def _cells(log: DataFrame, changes: DataFrame, min_share: float) -> DataFrame:
-    """Each cell's share of the difference and its log rows.
 
-    Products with too little of the difference to be part of any slice are pooled, which leaves a
-    table whose size does not depend on the number of products.
-    """
-    changed = changes.withColumn("event_day", valid_day()).groupBy(*SLICE_COLUMNS).agg(
+def _changed_cells(changes: DataFrame) -> DataFrame:
+    """Each cell's change in events and in revenue."""
+    totals = changes.withColumn("event_day", valid_day()).groupBy(*SLICE_COLUMNS).agg(
         F.expr("sum(sign) AS events_change"), *money.money_sums("(sign * price)")
     )
     revenue = F.coalesce(money.total(), F.lit(0.0)).alias("revenue_change")
-    changed = materialize(changed.select(*SLICE_COLUMNS, "events_change", revenue))
-    measures = ("events_change", "revenue_change")
-    totals = changed.selectExpr(*(f"sum(abs({name}))" for name in measures)).first()
-    parts = [f"abs({name}) / {total}D" for name, total in zip(measures, totals) if total]
-    share = f"({' + '.join(parts)}) / {len(parts)}" if parts else "0D"
-    changed = changed.withColumn("share", F.expr(share))
+    return materialize(totals.select(*SLICE_COLUMNS, "events_change", revenue))
+
+
+def _beside_log(changed: DataFrame, log: DataFrame, min_share: float) -> DataFrame:
+    """The changed cells together with those of the log.
 
+    Products with too little of the difference to be part of any slice are ``pooled``, which leaves
+    a table whose size does not depend on the number of products.
+    """
+    products = changed.where("product_id IS NOT NULL").groupBy("product_id").agg(*sums(["share"]))
     # At most 1 / min_share products can each hold that share.
-    products = changed.groupBy("product_id").agg(F.sum("share").alias("share"))
     notable = [row.product_id for row in products.where(F.col("share") >= min_share).collect()]
-    logged = log.select(valid_day().alias("event_day"), "country", "category", "product_id")
-    rows = changed.unionByName(logged.withColumn("log_rows", F.lit(1)), allowMissingColumns=True)
-    named = F.col("product_id").isNull() | F.col("product_id").isin([p for p in notable if p is not None])
-    pooled = rows.withColumns({"pooled": ~named, "product_id": F.when(named, F.col("product_id"))})
-    return pooled.groupBy(*SLICE_COLUMNS, "pooled").agg(
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*measures, "share", "log_rows"))
+    named = F.col("product_id").isNull() | F.col("product_id").isin(notable)
+    logged = log.withColumn("event_day", valid_day()).selectExpr(
+        *SLICE_COLUMNS, "1L AS log_events", "abs(price) AS log_revenue"
+    )
+    rows = changed.unionByName(logged, allowMissingColumns=True).withColumns(
+        {"pooled": ~named, "product_id": F.when(named, F.col("product_id"))}
     )
+    measures = [*_CHANGES, "share", *_CHANGES.values()]
+    totals = rows.groupBy(*SLICE_COLUMNS, "pooled").agg(*sums(measures))
+    return materialize(totals.fillna(0, measures))
+
+
+def _shares(cells: DataFrame, measures: Iterable[str]) -> dict[str, Column]:
+    """A cell's share of each measure's absolute total, for the measures that are not all zero."""
+    totals = cells.agg(*(F.sum(F.abs(name)).alias(name) for name in measures)).first()
+    return {name: F.abs(name) / total for name, total in totals.asDict().items() if total}
+
+
+def _mean(shares: dict[str, Column]) -> Column:
+    return sum(shares.values(), F.lit(0.0)) / max(len(shares), 1)
 
 
-def _best_slices(cells: DataFrame, log_rows: int, min_share: float) -> Iterator[Row]:
+def _best_slices(cells: DataFrame, min_share: float) -> Iterator[Slice]:
     """Slices in greedy order. One ranking serves until a slice overlaps one already taken."""
-    while True:
-        slices = cells.cube(*SLICE_COLUMNS).agg(
-            F.grouping_id().alias("open_columns"),
-            F.expr("any(pooled) AND grouping(product_id) = 0 AS unnamed"),
-            *(F.expr(f"sum({name}) AS {name}") for name in ("events_change", "revenue_change", "share")),
-            F.expr(f"sum(log_rows) / {log_rows} AS log_share"),
-        )
-        telling = slices.where(f"NOT unnamed AND share >= {min_share}D AND share > log_share + 1E-9")
-        ranking = telling.orderBy(F.expr("round(log_share - share, 9)"), "open_columns", *SLICE_COLUMNS)
+    while ranking := _rank_slices(cells, min_share):
         taken = []
-        for found in ranking.take(_CANDIDATES_PER_PASS):
-            fixed = _fixed(found)
-            if any(other.items() <= fixed.items() for other in taken):
+        for found in ranking:
+            if any(earlier.contains(found) for earlier in taken):
                 continue
-            if any(_overlap(fixed, other) for other in taken):
+            if any(earlier.overlaps(found) for earlier in taken):
                 break
-            taken.append(fixed)
-            cells = cells.where(~_covers(fixed))
+            taken.append(found)
+            cells = cells.where(~found.covers_cell())
             yield found
-        if not taken:
-            return
-
-
-def _fixed(found: Row) -> dict[str, object]:
-    flags = format(found.open_columns, f"0{len(SLICE_COLUMNS)}b")
-    return {name: found[name] for name, flag in zip(SLICE_COLUMNS, flags) if flag == "0"}
 
 
-def _overlap(one: dict[str, object], other: dict[str, object]) -> bool:
-    return all(one[name] == other[name] for name in one.keys() & other.keys())
-
-
-def _covers(fixed: dict[str, object]) -> Column:
-    covered = F.lit(True)
-    for name, value in fixed.items():
-        covered &= F.col(name).eqNullSafe(value)
-    return covered
+def _rank_slices(cells: DataFrame, min_share: float) -> list[Slice]:
+    """The best slices, and of equally good ones the narrowest, first."""
+    slices = cells.cube(*SLICE_COLUMNS).agg(
+        F.grouping_id().alias("open_columns"),
+        F.expr("any(pooled) AND grouping(product_id) = 0 AS unnamed"),
+        *sums([*_CHANGES, "share", "log_share"]),
+    )
+    excess = F.round(F.col("share") - F.col("log_share"), 9)
+    telling = slices.where(~F.col("unnamed") & (F.col("share") >= min_share) & (excess > 0))
+    ranking = telling.orderBy(excess.desc(), "open_columns", *SLICE_COLUMNS)
+    return [Slice.from_cube(row) for row in ranking.take(_SLICES_PER_RANKING)]

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.skew import Lookup, busy_rows
@@ -89,8 +89,8 @@ def linked_groups(moves: DataFrame, min_users: int = 3) -> DataFrame:
 
     A group is named after its smallest product.
     """
-    pairs = moves.selectExpr("user_id", "least(source, target) AS a", "greatest(source, target) AS b")
-    links = pairs.distinct().groupBy("a", "b").count().where(f"count >= {min_users}")
+    pairs = moves.select("user_id", *_ordered_ends("source", "target"))
+    links = pairs.distinct().groupBy("a", "b").count().where(F.col("count") >= min_users)
     members = materialize(connected_components(links.select("a", "b")))
     groups = members.groupBy("component").agg(
         F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
@@ -109,16 +109,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links)
     passes = []
     for salt in count():
-        arcs = links.selectExpr("a", "b", "explode(array(a, b)) AS node")
-        order = f"least(xxhash64({salt}, a), xxhash64({salt}, b))"
-        leader = f"min_by(if(xxhash64({salt}, a) = {order}, a, b), {order}) AS leader"
-        leaders = Lookup(arcs.groupBy("node").agg(F.expr(leader)), ["node"])
-        passes.append(leaders)
-        half = leaders.join(links.selectExpr("a AS node", "b")).selectExpr("leader AS a", "b AS node")
-        joined = leaders.join(half).where("a != leader")
-        links = stash(
-            joined.selectExpr("least(a, leader) AS a", "greatest(a, leader) AS b").distinct()
-        )
+        passes.append(_leaders(links, salt))
+        links = stash(_contract(links, passes[-1]))
         if links.isEmpty():
             break
 
@@ -128,3 +120,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not leaders.is_broadcast:
             labels = materialize(labels)
     return labels.selectExpr("member AS node", "node AS component")
+
+
+def _leaders(links: DataFrame, salt: int) -> Lookup:
+    """For each node, the ``leader`` with the least hash among itself and its neighbours."""
+    hash_a, hash_b = (F.xxhash64(F.lit(salt), end) for end in "ab")
+    lower_end = F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b"))
+    leader = F.min_by(lower_end, F.least(hash_a, hash_b)).alias("leader")
+    arcs = links.withColumn("node", F.explode(F.array("a", "b")))
+    return Lookup(arcs.groupBy("node").agg(leader), ["node"])
+
+
+def _contract(links: DataFrame, leaders: Lookup) -> DataFrame:
+    """The distinct links that remain between different leaders."""
+    one_end = leaders.join(links.selectExpr("a AS node", "b"))
+    both_ends = leaders.join(one_end.selectExpr("leader AS a", "b AS node"))
+    return both_ends.where("a != leader").select(*_ordered_ends("a", "leader")).distinct()
+
+
+def _ordered_ends(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")

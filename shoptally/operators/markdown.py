@@ -11,7 +11,7 @@ from shoptally.schemas import DIMENSIONS
 
 _NO_VALUE = "n/a"
 _TIMING_TITLES = ("mode", "master", "wall clock", "rows", "file")
-_SIDE_TITLES = ("local", "cluster")
+_KEY_TITLES = (*(f"{name} {side}" for name in COMPARED for side in ("local", "cluster")), "status")
 
 
 def markdown_pages(timings: DataFrame, comparison: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -19,11 +19,12 @@ def markdown_pages(timings: DataFrame, comparison: DataFrame, verdicts: DataFram
 
     A page shows only a directory's latest runs, so its length does not grow with their number.
     """
+    mode, master, file_name = map(_escaped, ("run_mode", "master", "file_name"))
     timing_rows = timings.select(
         "results_dir",
         F.lit("timings").alias("section"),
         "place",
-        _table_row(["run_mode", "master", "duration_text", "rows_text", "file_name"]),
+        _table_row([mode, master, "duration_text", "rows_text", file_name]),
     )
     numbers = [
         (money_text if measure == "revenue" else count_text)(F.col(f"{side}_{measure}"))
@@ -34,15 +35,14 @@ def markdown_pages(timings: DataFrame, comparison: DataFrame, verdicts: DataFram
         "results_dir",
         F.col("dimension").alias("section"),
         "group_key",
-        _table_row(["group_key", *numbers, "status"]),
+        _table_row([_escaped("group_key"), *numbers, "status"]),
     )
     conclusions = verdicts.select("results_dir", F.lit("verdict").alias("section"), _conclusion())
     lines = timing_rows.unionByName(key_rows, True).unionByName(conclusions, True)
 
-    measure_titles = [f"{measure} {side}" for measure in COMPARED for side in _SIDE_TITLES]
     openings = {
         "timings": _table_head("Latest runs", _TIMING_TITLES),
-        **{name: _table_head(f"By {name}", [name, *measure_titles, "status"]) for name in DIMENSIONS},
+        **{name: _table_head(f"By {name}", [name, *_KEY_TITLES]) for name in DIMENSIONS},
         "verdict": "## Verdict\n\n",
     }
     pages = lines.groupBy("results_dir").agg(
@@ -55,7 +55,8 @@ def markdown_pages(timings: DataFrame, comparison: DataFrame, verdicts: DataFram
 def _section(name: str, opening: str) -> Column:
     """Aggregate: a section's lines in order below its opening; null if it has none."""
     lines = f"collect_list(if(section = '{name}', struct(place, group_key, line), NULL))"
-    return F.concat(F.lit(opening), F.expr(rf"nullif(array_join(sort_array({lines}).line, '\n'), '')"))
+    body = F.array_join(F.sort_array(F.expr(lines))["line"], "\n")
+    return F.when(body != "", F.concat(F.lit(opening), body))
 
 
 def _table_head(title: str, columns: Sequence[str]) -> str:
@@ -63,8 +64,12 @@ def _table_head(title: str, columns: Sequence[str]) -> str:
 
 
 def _table_row(cells: Sequence[Column | str]) -> Column:
-    escaped = (F.regexp_replace(F.translate(cell, "\r\n", "  "), r"[\\|]", r"\\$0") for cell in cells)
-    return F.format_string("| %s |", F.concat_ws(" | ", *map(_shown, escaped))).alias("line")
+    return F.concat(F.lit("| "), F.concat_ws(" | ", *map(_shown, cells)), F.lit(" |")).alias("line")
+
+
+def _escaped(column: str) -> Column:
+    """Text from a record, made unable to end a cell or a row."""
+    return F.regexp_replace(F.translate(column, "\r\n", "  "), r"[\\|]", r"\\$0")
 
 
 def _conclusion() -> Column:
@@ -80,5 +85,5 @@ def _conclusion() -> Column:
     return F.concat_ws("\n", *items).alias("line")
 
 
-def _shown(text: Column) -> Column:
+def _shown(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(_NO_VALUE))

@@ -31,9 +31,9 @@ def values_at_ranks(
     wanted = bands.where(f"n = 0 OR {holds_rank}").select(cell, "n", "below")
     candidates = banded.select(cell, "value", "copies").join(wanted, "cell")
     reached = F.col("below") + F.sum("copies").over(Window.partitionBy("cell").orderBy("value"))
-    return candidates.select("cell.*", "n", "value", reached.alias("reached")).groupBy(*keys, "n").agg(
-        *(F.expr(f"min(if(reached >= {rank}, value, NULL)) AS {name}") for name, rank in ranks.items())
-    )
+    placed = candidates.select("cell.*", "n", "value", reached.alias("reached"))
+    found = (f"min(if(reached >= {rank}, value, NULL)) AS {name}" for name, rank in ranks.items())
+    return placed.groupBy(*keys, "n").agg(*map(F.expr, found))
 
 
 def _band(value: Column) -> Column:

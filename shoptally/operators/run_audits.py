@@ -8,8 +8,9 @@ from shoptally.functions.text import count_text, money_text
 from shoptally.operators.quantiles import medians
 from shoptally.operators.reconcile import REVENUE_TOLERANCE, list_entries, tally_runs
 from shoptally.operators.run_reports import LEDGER_ORDER
-from shoptally.operators.skew import BusyKeys, LookBack
+from shoptally.operators.skew import BusyKeys, LookBack, Lookup
 from shoptally.schemas import DIMENSIONS, PARALLELISM_SETTING, ROLLUP_LISTS
+from shoptally.sources.storage import materialize
 
 # Two sums of the same prices may also differ by this share of their size.
 RELATIVE_TOLERANCE = 1e-9
@@ -86,6 +87,22 @@ def record_audit(ledger: DataFrame) -> DataFrame:
     return checks.withColumn("sound", F.expr("rows_ok AND revenue_ok AND users_ok AND keys_ok"))
 
 
+def double_entries(ledger: DataFrame) -> DataFrame:
+    """The runs that equal another in everything but ``run_id``, with the least of those ids.
+
+    Records are compared by a SHA-256 digest, so their lists and settings are never shuffled.
+    """
+    record = F.struct(*(name for name in ledger.columns if name != "run_id"))
+    ordered = ledger.withColumn("effective_config", F.sort_array(F.map_entries("effective_config")))
+    digest = F.sha2(F.to_json(record, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
+    runs = materialize(ordered.select("run_id", "results_dir", digest.alias("digest")))
+    records = runs.groupBy("digest").agg(
+        F.expr("min(run_id) AS first_run_id"), F.expr("count(*) AS entries")
+    )
+    repeated = Lookup(records.where("entries > 1"), ["digest"])
+    return repeated.join(runs).where("run_id != first_run_id").drop("digest")
+
+
 def result_drift(ledger: DataFrame) -> DataFrame:
     """Each run reconciled with the one before it in its directory on the same input."""
 

@@ -147,3 +147,24 @@ def setting_differences(ledger: DataFrame) -> DataFrame:
         setting(name, "right.effective_config").alias("cluster_value"),
     )
     return values.withColumn("differs", F.expr("local_value != cluster_value"))
+
+
+def speedup_by_size(ledger: DataFrame) -> DataFrame:
+    """How the cluster fares against one machine, per power of ten of the rows read.
+
+    Each directory contributes its two compared runs, if both were timed and read equally many rows.
+    ``typical_ratio`` is the geometric mean of local time over cluster time, in which being twice as
+    fast and being twice as slow cancel out.
+    """
+    sides = latest_sides(ledger, LEDGER_ORDER, ["wall_clock_sec", "total_rows"])
+    pairs = sides.where("left.total_rows = right.total_rows AND left.total_rows > 0").selectExpr(
+        "bigint(rpad('1', length(left.total_rows), '0')) AS rows_from",
+        "left.wall_clock_sec AS local_sec",
+        "right.wall_clock_sec AS cluster_sec",
+    )
+    return pairs.where("local_sec > 0 AND cluster_sec > 0").groupBy("rows_from").agg(
+        F.expr("count(*) AS comparisons"),
+        F.expr("count_if(cluster_sec < local_sec) AS cluster_wins"),
+        F.expr("exp(avg(ln(local_sec) - ln(cluster_sec))) AS typical_ratio"),
+        F.expr("(1 - sum(cluster_sec) / sum(local_sec)) * 100 AS saved_percent"),
+    )

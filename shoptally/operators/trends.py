@@ -19,7 +19,8 @@ def daily_rollup(events: DataFrame) -> DataFrame:
     and 0 if the earlier one is less than half a cent from zero.
     """
     days = rollup(events.withColumn("event_day", valid_day()), ["event_day", "country"])
-    week_before = Window.partitionBy("country").orderBy(F.unix_date("event_day")).rangeBetween(-7, -7)
+    calendar = Window.partitionBy("country").orderBy(F.unix_date("event_day"))
+    week_before = calendar.rangeBetween(-7, -7)
     return days.withColumn("earlier", F.max("revenue").over(week_before)).selectExpr(
         *days.columns,
         """CASE WHEN event_day IS NULL OR revenue IS NULL THEN NULL
@@ -29,7 +30,7 @@ def daily_rollup(events: DataFrame) -> DataFrame:
 
 
 def daily_counts(events: DataFrame, countries: Sequence[str], first: date, last: date) -> DataFrame:
-    """The ``events`` of each given country on every day from ``first`` to ``last``, zeros included."""
+    """Each given country's ``events`` on every day from ``first`` to ``last``, zeros included."""
     dated = with_day(events.where(F.col("country").isin(list(countries))))
     seen = dated.where(F.col("event_day").between(first, last)).selectExpr(
         "country", "event_day", "1L AS events"
@@ -43,7 +44,9 @@ def daily_counts(events: DataFrame, countries: Sequence[str], first: date, last:
     return days.agg(F.sum("events").alias("events"))
 
 
-def volume_alerts(events: DataFrame, countries: Sequence[str], first: date, last: date) -> DataFrame:
+def volume_alerts(
+    events: DataFrame, countries: Sequence[str], first: date, last: date
+) -> DataFrame:
     """Each country's daily count against the median of the same weekday in the last four weeks.
 
     ``alert`` is ``high`` above twice that baseline, ``low`` below half of it, else ``normal``.

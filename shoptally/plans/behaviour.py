@@ -54,7 +54,8 @@ def products_carted_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCTS_CARTED_TOGETHER_SQL = f"""
     WITH added AS (
-        SELECT user_id, product_id, t, count(DISTINCT user_id) OVER (PARTITION BY product_id) AS users
+        SELECT user_id, product_id, t,
+               count(DISTINCT user_id) OVER (PARTITION BY product_id) AS users
         FROM {PRODUCT_EVENTS} WHERE event_type = 'add_to_cart')
     SELECT a.product_id AS product_a, b.product_id AS product_b,
            count(DISTINCT a.user_id) AS pair_users, a.users AS users_a, b.users AS users_b

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.jobs.maintenance import DailyRollupTable, EventStore, GrowingRollup, reconcile_correction
+from shoptally.jobs.maintenance import (
+    DailyRollupTable,
+    EventStore,
+    GrowingRollup,
+    reconcile_correction,
+)
 from shoptally.operators.corrections import classify_deliveries
 from shoptally.operators.explain import explain_mismatch
 from shoptally.plans import shared_sql
@@ -46,7 +51,8 @@ def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_UPSERT_SQL = f"""
     SELECT *, 'kept' AS origin FROM event_log ANTI JOIN event_deliveries USING (id)
     UNION ALL
-    SELECT *, if(id IN (SELECT id FROM event_log), 'updated', 'inserted') FROM {NEWEST_DELIVERIES}"""
+    SELECT *, if(id IN (SELECT id FROM event_log), 'updated', 'inserted')
+    FROM {NEWEST_DELIVERIES}"""
 
 
 def daily_rollup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

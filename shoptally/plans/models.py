@@ -9,7 +9,8 @@ from shoptally.models.forecast import forecast_days
 from shoptally.models.recommendations import recommend
 from shoptally.models.run_time import predict_latest_runs
 from shoptally.models.segments import segment_users
-from shoptally.models.unusual_users import score_users
+from shoptally.models.unusual_users import score_users, without_unusual_users
+from shoptally.operators.rollup import both_rollups
 from shoptally.operators.trends import daily_counts
 from shoptally.schemas import TIME_RANGE
 from shoptally.sources.tables import read_allowed_values, read_table
@@ -51,3 +52,8 @@ def run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users scored by how unlike ordinary shoppers they behave."""
     return score_users(read_table(spark, data_dir, "event_log"))
+
+
+def rollup_ordinary_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both rollups without the robots and shared accounts that the unusual-user scores flag."""
+    return both_rollups(without_unusual_users(read_table(spark, data_dir, "event_log")))

@@ -7,6 +7,7 @@ from shoptally.jobs import loads
 from shoptally.operators import quality, sequence
 from shoptally.operators.reconcile import compare_rollups
 from shoptally.operators.rollup import rollup
+from shoptally.operators.uniformity import uniformity
 from shoptally.plans.shared_sql import COLUMNS, USER_EVENTS, compared_rollups, timed
 from shoptally.schemas import DIMENSIONS, EVENT_COLUMNS
 from shoptally.sources.storage import scratch_dir
@@ -117,3 +118,36 @@ EVENT_LATENESS_PROFILE_SQL = f"""
           WINDOW smaller_ids AS (PARTITION BY user_id ORDER BY id
                                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
     GROUP BY band"""
+
+
+def event_uniformity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the log is from the even spread of the synthetic benchmark input."""
+    events = read_table(spark, data_dir, "event_log")
+    return uniformity(events, read_allowed_values(spark, data_dir))
+
+
+EVENT_UNIFORMITY_CHECK_SQL = f"""
+    WITH labelled AS (
+        SELECT event_type, category, country,
+               if(user_id > 0, (user_id - 1) // 100000 + 1, NULL) || '/10' AS user_id,
+               if(product_id > 0, (product_id - 1) // 10000 + 1, NULL) || '/10' AS product_id,
+               if(price BETWEEN 0.01 AND 1000, (round(price * 100)::BIGINT - 1) // 10000 + 1, NULL)
+                   || '/10' AS price,
+               if(t >= '2024-01-01', (epoch(t)::BIGINT - 1704067200) * 10 // 31536001 + 1, NULL)
+                   || '/10' AS event_time
+        FROM {timed("event_log")}),
+    buckets AS (
+        SELECT field_name AS column_name, allowed_value AS bucket FROM allowed_values
+        WHERE field_name IN {LISTED_FIELDS}
+        UNION SELECT unnest(['user_id', 'product_id', 'price', 'event_time']), range || '/10'
+        FROM range(1, 11)),
+    counts AS (
+        SELECT column_name, bucket, count(seen) AS events
+        FROM buckets LEFT JOIN (
+            SELECT *, true AS seen
+            FROM (UNPIVOT labelled ON COLUMNS(*) INTO NAME column_name VALUE bucket))
+        USING (column_name, bucket) GROUP BY ALL)
+    SELECT *, avg(events) OVER own AS expected_events,
+           (events - expected_events)
+               / nullif(sqrt(expected_events * (1 - 1 / count(*) OVER own)), 0) AS deviations
+    FROM counts WINDOW own AS (PARTITION BY column_name)"""

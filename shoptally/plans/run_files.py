@@ -52,7 +52,8 @@ RUN_TIMING_REPORT_SQL = f"""{_WITH_RECORDS_SQL}
     SELECT results_dir, run_mode,
            row_number() OVER (
                PARTITION BY results_dir
-               ORDER BY list_position(['local', 'cluster', 'yarn'], run_mode), run_mode)::INT AS place,
+               ORDER BY list_position(['local', 'cluster', 'yarn'], run_mode), run_mode
+           )::INT AS place,
            file_name, master, wall_clock_sec, total_rows,
            printf('%.2f sec (≈ %.1f min)', wall_clock_sec, wall_clock_sec / 60) AS duration_text,
            format('{{:,}}', total_rows) AS rows_text
@@ -71,7 +72,8 @@ RUN_SPEED_VERDICT_SQL = f"""{_WITH_RECORDS_SQL}
            if(cluster_sec = 0, 0 * local_sec, local_sec / cluster_sec) AS ratio,
            if(local_sec = 0, 0 * cluster_sec, (local_sec - cluster_sec) / local_sec * 100)
                AS saved_percent,
-           CASE cluster_sec < local_sec WHEN true THEN 'cluster' WHEN false THEN 'local' END AS faster,
+           CASE cluster_sec < local_sec WHEN true THEN 'cluster' WHEN false THEN 'local' END
+               AS faster,
            mismatches, mismatches = 0 AS all_match
     FROM (SELECT results_dir, left_id, right_id, count(*) FILTER (status <> 'match') AS mismatches
           FROM pairs LEFT JOIN {compared_keys("records", "pairs")} USING (left_id, right_id)

@@ -143,3 +143,35 @@ RUN_SLOWDOWN_ALERTS_SQL = """
     WINDOW earlier AS (PARTITION BY results_dir, input_path, run_mode ORDER BY finished_at, run_id
                        ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
     QUALIFY baseline_runs > 0"""
+
+
+def run_speedup_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From what input size the cluster pays off, over the compared runs of all directories."""
+    return run_reports.speedup_by_size(read_table(spark, data_dir, "run_ledger"))
+
+
+RUN_SPEEDUP_BY_SIZE_SQL = f"""
+    SELECT (10 ** (length(l.total_rows::VARCHAR) - 1))::BIGINT AS rows_from,
+           count(*) AS comparisons,
+           count(*) FILTER (r.wall_clock_sec < l.wall_clock_sec) AS cluster_wins,
+           geomean(l.wall_clock_sec / r.wall_clock_sec) AS typical_ratio,
+           sum(l.wall_clock_sec - r.wall_clock_sec) / sum(l.wall_clock_sec) * 100 AS saved_percent
+    FROM {LEDGER_PAIRS}
+    JOIN run_ledger l ON l.run_id = left_id JOIN run_ledger r ON r.run_id = right_id
+    WHERE l.total_rows = r.total_rows AND l.total_rows > 0
+      AND l.wall_clock_sec > 0 AND r.wall_clock_sec > 0
+    GROUP BY rows_from"""
+
+
+def run_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that were entered again under another id, and so count twice in the statistics."""
+    return run_audits.double_entries(read_table(spark, data_dir, "run_ledger"))
+
+
+RUN_DOUBLE_ENTRIES_SQL = """
+    SELECT run_id, results_dir, min(run_id) OVER same AS first_run_id, count(*) OVER same AS entries
+    FROM run_ledger
+    WINDOW same AS (
+        PARTITION BY results_dir, finished_at, run_mode, master, input_path, wall_clock_sec,
+                     total_rows, list_sort(map_entries(effective_config)), by_country, by_category)
+    QUALIFY run_id <> first_run_id"""

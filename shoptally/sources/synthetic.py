@@ -9,8 +9,13 @@ from shoptally.functions.times import from_seconds, seconds_of
 from shoptally.schemas import CATEGORIES, COUNTRIES, EVENT_TYPES, PRICE_RANGE, TIME_RANGE
 from shoptally.sources.tables import AllowedValues
 
-USERS = 1_000_000
-PRODUCTS = 100_000
+# The whole numbers that each column is drawn from, ends included: ids, cents and seconds.
+DRAWN_RANGES = {
+    "user_id": (1, 1_000_000),
+    "product_id": (1, 100_000),
+    "price": tuple(round(100 * end) for end in PRICE_RANGE),
+    "event_time": tuple(seconds_of(end) for end in TIME_RANGE),
+}
 DOCUMENTED_VALUES: AllowedValues = {
     "event_type": list(EVENT_TYPES),
     "category": list(CATEGORIES),
@@ -51,17 +56,16 @@ def synthetic_events(
             raise ValueError(f"no allowed values for {column}")
         return F.get(F.lit(values), uniform(column, 0, len(values) - 1).cast("int")).alias(column)
 
-    cents = uniform("price", *(round(100 * end) for end in PRICE_RANGE))
-    second = uniform("event_time", *(seconds_of(end) for end in TIME_RANGE))
+    drawn = {column: uniform(column, *ends) for column, ends in DRAWN_RANGES.items()}
     return spark.range(first_id, first_id + rows, numPartitions=part_count(rows)).select(
         "id",
-        uniform("user_id", 1, USERS).alias("user_id"),
+        drawn["user_id"].alias("user_id"),
         choice("event_type"),
-        uniform("product_id", 1, PRODUCTS).alias("product_id"),
+        drawn["product_id"].alias("product_id"),
         choice("category"),
-        (cents / 100).alias("price"),
+        (drawn["price"] / 100).alias("price"),
         choice("country"),
-        _time_text(second).alias("event_time"),
+        _time_text(drawn["event_time"]).alias("event_time"),
     )
 
 

@@ -1,9 +1,11 @@
 """Streams over single events: removing repeats and tracking carts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.times import DAY, from_seconds
+from shoptally.functions.times import DAY, distinct_days, from_seconds, valid_day
 from shoptally.operators.journeys import carts, mark_purchased, purchases
 from shoptally.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from shoptally.sources.versioned import VersionedTable
@@ -18,29 +20,31 @@ class DistinctEvents(StreamJob):
     only with the stored rows of the days that it touches, found in a folder per month.
     """
 
+    # The day under which rows without a valid time are filed.
+    UNDATED = date(1970, 1, 1)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._table = BatchTable(spark, f"{path}/events", f"{EVENT_SCHEMA}, day int, month int")
+        schema = f"{EVENT_SCHEMA}, event_day date, event_month date"
+        self._table = BatchTable(spark, f"{path}/events", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Add ``day`` as yyyyMMdd and ``month`` as yyyyMM; both are 0 without a readable date."""
-        dated = stream.withColumn("date", F.expr("try_cast(left(event_time, 10) AS date)"))
-        return dated.selectExpr(
-            *EVENT_COLUMNS,
-            "coalesce(year(date) * 10000 + month(date) * 100 + day(date), 0) AS day",
-            "int(day DIV 100) AS month",
-        )
+        """Add the day and the month under which each row is filed."""
+        dated = stream.withColumn("event_day", F.coalesce(valid_day(), F.lit(self.UNDATED)))
+        return dated.withColumn("event_month", F.trunc("event_day", "month"))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Append the rows of a batch that no earlier batch had."""
-        touched = batch.agg(F.collect_set("month"), F.collect_set("day")).first()
-        stored = self._table.read().where(F.col("stream_batch") < batch_id)
-        for column, values in zip(("month", "day"), touched):
-            stored = stored.where(F.col(column).isin(values))
+        days = distinct_days(batch)
+        stored = self._table.read().where(
+            (F.col("stream_batch") < batch_id)
+            & F.col("event_month").isin({day.replace(day=1) for day in days})
+            & F.col("event_day").isin(days)
+        )
         offered = batch.withColumn("stream_batch", F.lit(batch_id)).unionByName(stored)
         first_seen = offered.groupBy(*batch.columns).agg(F.min("stream_batch").alias("first_batch"))
         new = first_seen.where(F.col("first_batch") == batch_id).drop("first_batch")
-        self._table.append(new, batch_id, folder_by="month")
+        self._table.append(new, batch_id, folder_by="event_month")
 
     def read(self) -> DataFrame:
         """Each different row so far."""
@@ -70,7 +74,7 @@ class AbandonedCarts(StreamJob):
         """Add a batch's unbought carts and remove those that its purchases settle.
 
         Stored carts have been checked against all earlier purchases. Those are therefore read only
-        for the stretch of time that the batch's own events cover.
+        for the stretch of time that the batch's own carts cover.
         """
         self._purchases.append(purchases(batch), batch_id)
         new_carts = carts(batch)

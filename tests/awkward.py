@@ -75,7 +75,8 @@ def _deliveries(rng: random.Random, log: list[dict]) -> list[dict]:
     rows, concerned = [], log[:150]
     for arrival_id in rng.sample(range(10_000), 400):
         known, fresh = rng.choice(concerned), _event(rng)
-        changed = {name: fresh[name] for name in rng.sample(sorted(fresh), rng.choice([0, 0, 1, 2, 8]))}
+        columns = rng.sample(sorted(fresh), rng.choice([0, 0, 1, 2, 8]))
+        changed = {name: fresh[name] for name in columns}
         delay = timedelta(hours=rng.choice([-1, 72]), seconds=rng.choice(STEPS))
         arrival = {"arrival_id": arrival_id, "batch_no": rng.choice([-1, 0, 2, 10])}
         rows.append(arrival | {"received_at": rng.choice(STARTS) + delay} | known | changed)
@@ -85,12 +86,16 @@ def _deliveries(rng: random.Random, log: list[dict]) -> list[dict]:
 def _csv_lines(rng: random.Random) -> list[dict]:
     names = HEADER.split(",")
     headers = [
-        HEADER, HEADER, HEADER.upper(), "﻿" + HEADER, ",".join(f'"{name}"' for name in names),
+        HEADER, HEADER, HEADER.upper(), "\ufeff" + HEADER,
+        ",".join(f'"{name}"' for name in names),
         ",".join(reversed(names)), HEADER + ",", HEADER.replace(",", ", "), ",".join(names[:3]),
         '"id,user_id",x', "1,2,view,3,books,4.5,RU,2024-01-01T00:00:00",
     ]
-    integers = ["", '""', "+5", "-5", "007", " 5", "5.0", "1e2", "x", "2147483648", "9" * 20, '"12"']
-    prices = ["", "1e2", "-.5", "5.", "1E-2", '"1,5"', "12f", "3d", "0x1p3", "NaN", "Infinity", "1e999"]
+    integers = ["", '""', "+5", "-5", "007", " 5", "5.0", "1e2", "x", '"12"']
+    integers += ["2147483648", "9" * 20]
+    prices = ["", "1e2", "-.5", "5.", "1E-2", '"1,5"', "12f", "3d", "0x1p3"]
+    prices += ["NaN", "Infinity", "1e999"]
+    stray_lines = ["", "   ", " \t", HEADER, "# upload stopped", ",,,,,,,"]
     texts = ["", '""', " RU", '"a, b"', "a\\", '"a\\"', "книги", "None", "#1", "null"]
 
     def line() -> str:
@@ -100,14 +105,14 @@ def _csv_lines(rng: random.Random) -> list[dict]:
         price = _sometimes(rng, 0.2, prices, str(rng.randrange(9999) / 100))
         fields = [*integer[:2], "view", integer[2], category, price, country, time, "", "extra"]
         usual = ",".join(fields[: _sometimes(rng, 0.15, [1, 4, 7, 9, 10], 8)])
-        return _sometimes(rng, 0.08, ["", "   ", " \t", HEADER, "# upload stopped", ",,,,,,,"], usual)
+        return _sometimes(rng, 0.08, stray_lines, usual)
 
     files = [[HEADER], ["", "  "], ["", " ", HEADER, line(), "", line()], [HEADER] + [line()] * 300]
     files += [[header, *(line() for _ in range(120))] for header in headers]
     rows = [
         {"file_id": file_id, "line_no": line_no, "line_text": text}
         for file_id, lines in enumerate(files)
-        for line_no, text in enumerate(lines, 1)
+        for line_no, text in enumerate(lines, {4: 0, 5: 40}.get(file_id, 1))
     ]
     rng.shuffle(rows)
     return rows
@@ -128,16 +133,19 @@ def _record(rng: random.Random) -> dict:
         ]
         return _sometimes(rng, 0.15, [None], listed)
 
-    masters = ["local[*]", "local", "spark://host:7077", "yarn", "yarn ", "LOCAL", "<default>", None]
+    masters = ["local[*]", "local", "spark://host:7077", "yarn"]
+    masters += ["yarn ", "LOCAL", "<default>", None]
+    durations = [None, 0.0, 15.0, 0.125]
     values = ["2", "8", "16", "008", "1234567890", "8\n", "4g", "<default>", None]
     config = {name: rng.choice(values) for name in RECORDED_SETTINGS if rng.random() < 0.9}
+    config["spark.master"] = rng.choice(masters)
     return {
         "mode": rng.choice(["local"] * 4 + ["cluster", "cluster", "yarn", "Cluster", "other", "é"]),
         "master": rng.choice(masters),
         "input": rng.choice(["a.csv"] * 4 + ["A.csv", None]),
-        "wall_clock_sec": _sometimes(rng, 0.3, [None, 0.0, 15.0, 0.125], rng.randrange(9**6) / 100),
+        "wall_clock_sec": _sometimes(rng, 0.3, durations, rng.randrange(9**6) / 100),
         "total_rows": rng.choice([None, 0, 2000, 3000, 5_000_000_000]),
-        "effective_config": _sometimes(rng, 0.1, [None], config | {"spark.master": rng.choice(masters)}),
+        "effective_config": _sometimes(rng, 0.1, [None], config),
         "by_country": entries("country"),
         "by_category": entries("category"),
     }
@@ -157,16 +165,22 @@ def _run_files(rng: random.Random) -> list[dict]:
             f"[{body}]", body + body, f"{body},{body}", body + "]", body + " x", f"\n{body}\n",
             "{'mode': 'local'}",
         ]
-        stem = f"{rng.choice(['local', 'cluster'])}_{rng.randrange(10 ** rng.choice([2, 3, 10, 19]))}"
+        epoch = rng.randrange(10 ** rng.choice([2, 3, 10, 19]))
+        stem = f"{rng.choice(['local', 'cluster'])}_{epoch}"
         ending = _sometimes(rng, 0.15, [".JSON", ".json.bak", " copy.json", ".json\n"], ".json")
         files[_directory(rng), stem + ending] = _sometimes(rng, 0.2, damaged, body)
-    return [{"results_dir": d, "file_name": name, "body": body} for (d, name), body in files.items()]
+    return [
+        {"results_dir": directory, "file_name": name, "body": body}
+        for (directory, name), body in files.items()
+    ]
 
 
 def _ledger(rng: random.Random) -> list[dict]:
-    return [
-        {"run_id": run_id, "results_dir": _directory(rng)}
+    runs = [
+        {"results_dir": _directory(rng)}
         | {"finished_at": rng.choice(STARTS[:3]) + timedelta(seconds=rng.choice(STEPS))}
         | {RUN_COLUMNS[name]: value for name, value in _record(rng).items()}
-        for run_id in rng.sample(range(10_000), 500)
+        for _ in range(480)
     ]
+    runs += rng.choices(runs[:15], k=20)
+    return [run | {"run_id": run_id} for run, run_id in zip(runs, rng.sample(range(10_000), 500))]

@@ -12,9 +12,15 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     """A session in a zone with daylight saving time, which no result may depend on."""
     settings = {
+        "spark.checkpoint.dir": str(shared_dir),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",

@@ -2,16 +2,20 @@
 
 import inspect
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoptally.sources.storage import Folder
 from shoptally.sources.tables import TABLE_SCHEMAS, table_path
 
 NOON = datetime(2024, 6, 1, 12)
@@ -30,7 +34,8 @@ def event(**values) -> dict:
 
 def delivery(arrival_id: int, batch_no: int = 1, received_at: datetime = NOON, **values) -> dict:
     """A delivered ``event``."""
-    return {"arrival_id": arrival_id, "batch_no": batch_no, "received_at": received_at} | event(**values)
+    arrival = {"arrival_id": arrival_id, "batch_no": batch_no, "received_at": received_at}
+    return arrival | event(**values)
 
 
 def _arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
@@ -94,6 +99,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(result, expected.fetchall())
 
 
+@contextmanager
+def stop_publishing() -> Iterator[None]:
+    """Expect the block to stop after writing its data, just before that would become visible."""
+    with patch.object(Folder, "publish", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of a DataFrame's physical plan."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -15,10 +15,10 @@ from shoptally.models.segments import ACTIVITY, segment_users
 from shoptally.models.unusual_users import score_users
 from shoptally.plans import models
 from shoptally.plans.models import LAST_QUARTER
-from shoptally.plans.shared_sql import PRODUCT_EVENTS, timed
+from shoptally.plans.shared_sql import PRODUCT_EVENTS, both_rollups, timed
 from shoptally.schemas import PARALLELISM_SETTING
 from shoptally.sources.tables import read_table
-from tests.support import NOON, assert_rows, at, duck, event, frame, tuples
+from tests.support import NOON, assert_matches_sql, assert_rows, at, duck, event, frame, tuples
 
 MET_SQL = f"(SELECT DISTINCT user_id, product_id FROM {PRODUCT_EVENTS} WHERE t < '{LAST_QUARTER}')"
 
@@ -213,3 +213,10 @@ class TestUnusualUsers:
         users = models.unusual_user_scores(spark, small_dir).toPandas().set_index("user_id")
         assert users.score.idxmax() == 1 and users.unusual[1]
         assert users.unusual.mean() < 0.03
+
+    def test_the_rollups_of_ordinary_users_lack_exactly_the_flagged(self, spark, small_dir):
+        flagged = models.unusual_user_scores(spark, small_dir).where("unusual").collect()
+        ids = [row.user_id for row in flagged]
+        others = f"(FROM event_log WHERE user_id IS NULL OR user_id NOT IN {ids})"
+        result = models.rollup_ordinary_users(spark, small_dir)
+        assert_matches_sql(result, small_dir, f"FROM {both_rollups(others)}")

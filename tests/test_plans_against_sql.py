@@ -14,7 +14,8 @@ ROUTED = [
     "conversion_funnel", "csv_strict_load", "csv_typed_scan", "daily_rollup_backfill",
     "delivery_row_diff", "event_deduplicate", "event_lateness_profile", "event_upsert",
     "product_groups", "products_carted_together", "reconcile_product_rollups", "run_result_drift",
-    "run_slowdown_alerts", "stream_abandoned_carts", "stream_corrected_rollup", "user_sessions",
+    "run_double_entries", "run_slowdown_alerts", "stream_abandoned_carts",
+    "stream_corrected_rollup", "user_sessions",
 ]
 
 
