@@ -17,9 +17,30 @@ def word_of(column: str) -> Column:
     return F.expr(f"shiftright(cast({column} AS bigint), {WORD_SHIFT})")
 
 
+def _place(column: str) -> str:
+    return f"cast({column} & {WORD_BITS - 1} AS int)"
+
+
 def collect_bits(column: str) -> Column:
     """Aggregate: the word with the bits of a group's ids set."""
-    return F.expr(f"bit_or(shiftleft(1L, cast({column} & {WORD_BITS - 1} AS int)))")
+    return F.expr(f"bit_or(shiftleft(1L, {_place(column)}))")
+
+
+def repeated_bits(column: str) -> Column:
+    """Aggregate: a word that has at least the bits of the ids that occur more than once.
+
+    Parity tells the ids that occur twice from those that occur once. If these do not account for
+    all rows, some id occurs more often, and all of the word's ids are named.
+    """
+    present = collect_bits(column)
+    even = present.bitwiseXOR(F.expr(f"bit_xor(shiftleft(1L, {_place(column)}))"))
+    at_most_twice = F.count(column) == F.bit_count(present) + F.bit_count(even)
+    return F.when(at_most_twice, even).otherwise(present)
+
+
+def has_member(word: str, column: str) -> Column:
+    """Whether the word of an id has that id's bit set; a null word is empty."""
+    return F.expr(f"getbit({word}, {_place(column)}) <=> 1")
 
 
 def count_members(words: str) -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.times import valid_time
 from shoptally.operators.csv_checks import judge_lines
-from shoptally.operators.quality import deduplicate, with_faults
+from shoptally.operators.quality import with_faults
+from shoptally.operators.repeats import deduplicate
 from shoptally.schemas import RUN_SCHEMA
 from shoptally.sources.event_csv import read_event_csv
 from shoptally.sources.run_records import parse_run_files

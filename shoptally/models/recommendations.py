@@ -13,8 +13,9 @@ from shoptally.sources.storage import materialize
 
 # A product's moves are shared out as if it had this many more, which discounts rare products.
 _SHRINKAGE = 5
-# Smaller shares of a product's moves are treated as chance.
+# Smaller shares of a product's moves, and moves that fewer users make, are treated as chance.
 _MIN_AFFINITY = 0.02
+_MIN_USERS = 2
 # The most that popularity adds to a score: below any affinity, so it just fills and breaks ties.
 _POPULARITY_WEIGHT = 0.001
 _BESTSELLERS = 100
@@ -52,7 +53,7 @@ def _affinities(moves: DataFrame) -> DataFrame:
     )
     pairs = materialize(both_ways.distinct().groupBy("product_id", "other").count())
     totals = Lookup(pairs.groupBy("product_id").agg(F.sum("count").alias("total")), ["product_id"])
-    shares = totals.join(pairs).selectExpr(
+    shares = totals.join(pairs.where(F.col("count") >= _MIN_USERS)).selectExpr(
         "product_id", "other", f"count / (total + {_SHRINKAGE}) AS affinity"
     )
     return shares.where(F.col("affinity") >= _MIN_AFFINITY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptally.operators.skew import Lookup, busy_rows
 from shoptally.sources.storage import materialize, stash
 
-_STEPS_PER_CHECKPOINT = 10
+_STEPS_PER_CHECKPOINT = 7
 
 
 def journey_rank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -20,28 +20,19 @@ def journey_rank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     between products are all within that share of their limit. That is the test for stopping.
     """
     edges = materialize(moves.groupBy("source", "target").count())
-    ends = edges.selectExpr(
-        """inline(array(struct(source AS product_id, 0L AS moves_in, count AS moves_out),
-                        struct(target AS product_id, count AS moves_in, 0L AS moves_out)))"""
-    )
-    products = Lookup(
-        ends.groupBy("product_id").agg(
-            F.expr("sum(moves_in) AS moves_in"),
-            F.expr("sum(moves_out) AS moves_out"),
-            F.expr(f"1 + count_if(moves_out > 0) DIV {busy_rows(moves.sparkSession)} AS lanes"),
-        ),
-        ["product_id"],
-    )
-    most_lanes, mean_moves = products.table.agg(F.max("lanes"), F.avg("moves_in")).first()
+    products = Lookup(_degrees(edges), ["product_id"])
     degrees = products.table.drop("lanes")
-    if most_lanes is None:
+    mean_moves = degrees.agg(F.avg("moves_in")).first()[0]
+    if mean_moves is None:
         return degrees.withColumn("score", F.lit(0.0))
 
-    walk = _Walk(edges, products, damping, split=most_lanes > 1)
+    links = _weighted_links(edges, products, damping)
     jump = 1 - damping
     ranks = products.table.withColumn("rank", F.col("moves_in") * (damping / mean_moves) + jump)
     while True:
-        ranks = walk.advance(ranks, jump, _STEPS_PER_CHECKPOINT)
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            ranks = _step(links, ranks, jump, products.is_broadcast)
+        ranks = stash(ranks.withColumn("implied_jump", F.expr("previous - rank") + jump))
         least, greatest, jump, total = ranks.selectExpr(
             "min(implied_jump)", "max(implied_jump)", "avg(implied_jump)", "sum(previous)"
         ).first()
@@ -50,38 +41,54 @@ def journey_rank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.0
             return degrees.join(scores, "product_id")
 
 
-class _Walk:
-    """The links of the move graph, laid out for many steps.
+def _degrees(edges: DataFrame) -> DataFrame:
+    """Per product, its moves in and out, and in how many ``lanes`` its links fit into tasks."""
+    ends = edges.selectExpr(
+        """inline(array(struct(source AS product_id, 0L AS moves_in, count AS moves_out),
+                        struct(target AS product_id, count AS moves_in, 0L AS moves_out)))"""
+    )
+    return ends.groupBy("product_id").agg(
+        F.expr("sum(moves_in) AS moves_in"),
+        F.expr("sum(moves_out) AS moves_out"),
+        F.expr(f"1 + count_if(moves_out > 0) DIV {busy_rows(edges.sparkSession)} AS lanes"),
+    )
+
+
+def _weighted_links(edges: DataFrame, products: Lookup, damping: float) -> DataFrame:
+    """Each link with the ``share`` of its product's rank that it passes to its ``target``.
 
-    The links of a product with very many of them are dealt into lanes, and its rank is sent to each
-    lane. Every product also has a weightless link to itself, which carries its previous rank.
+    Every product also has a weightless link to itself, which carries its own values through a
+    step. Links are stored in order of their target, so inflows are summed before they are shuffled.
     """
+    links = products.join(edges.withColumnRenamed("source", "product_id")).selectExpr(
+        "product_id",
+        "pmod(xxhash64(target), lanes) AS lane",
+        "target",
+        f"{damping}D * count / moves_out AS share",
+    )
+    loops = products.table.selectExpr(
+        "product_id", "0L AS lane", "product_id AS target", "0D AS share"
+    )
+    return stash(links.unionByName(loops).orderBy("target", "product_id"))
 
-    def __init__(self, edges: DataFrame, products: Lookup, damping: float, split: bool) -> None:
-        self._keys = ["product_id", "lane"] if split else ["product_id"]
-        links = products.join(edges.withColumnRenamed("source", "product_id")).selectExpr(
-            "product_id",
-            "pmod(xxhash64(target), lanes) AS lane",
-            "target",
-            f"{damping}D * count / moves_out AS share",
-        )
-        loops = products.table.selectExpr(
-            "product_id", "0L AS lane", "product_id AS target", "0D AS share"
-        )
-        self._links = materialize(links.unionByName(loops))
-
-    def advance(self, ranks: DataFrame, jump: float, steps: int) -> DataFrame:
-        """Take several steps in one query, which shuffles the links once for all of them."""
-        for _ in range(steps):
-            if "lane" in self._keys:
-                ranks = ranks.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-            flows = self._links.join(ranks.hint("shuffle_hash"), self._keys)
-            ranks = flows.groupBy("target").agg(
-                F.expr(f"{jump}D + sum(share * rank) AS rank"),
-                F.expr("max(if(target = product_id, rank, NULL)) AS previous"),
-                F.expr("max(if(target = product_id, lanes, NULL)) AS lanes"),
-            ).withColumnRenamed("target", "product_id")
-        return materialize(ranks.withColumn("implied_jump", F.expr(f"previous - rank + {jump}D")))
+
+def _step(links: DataFrame, ranks: DataFrame, jump: float, broadcast: bool) -> DataFrame:
+    """The next ranks, with the ``previous`` ones beside them.
+
+    Ranks have one row per product, so they can be broadcast if the products can. Otherwise each is
+    sent to the lanes of its links, which are shuffled once for all the steps of a query.
+    """
+    if broadcast:
+        flows = links.join(F.broadcast(ranks), "product_id")
+    else:
+        laned = ranks.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+        flows = links.join(laned.hint("shuffle_hash"), ["product_id", "lane"])
+    inflows = flows.groupBy("target").agg(
+        F.expr(f"{jump}D + sum(share * rank) AS rank"),
+        F.expr("max(if(target = product_id, rank, NULL)) AS previous"),
+        F.expr("max(if(target = product_id, lanes, NULL)) AS lanes"),
+    )
+    return inflows.withColumnRenamed("target", "product_id")
 
 
 def linked_groups(moves: DataFrame, min_users: int = 3) -> DataFrame:

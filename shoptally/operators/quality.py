@@ -1,18 +1,12 @@
-"""How far the event log can be trusted: faulty values, the profile of each column, and repeats."""
+"""How far the event log can be trusted: faulty values, and the profile of each column."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.times import time_literal, valid_time
-from shoptally.operators.skew import BusyKeys
 from shoptally.schemas import EVENT_COLUMNS, PRICE_RANGE, TIME_RANGE
 from shoptally.sources.tables import AllowedValues
 
-# Of the rows that share an id, the greatest by these columns is kept.
-VERSION_ORDER = (
-    "event_time", "price", "user_id", "product_id", "event_type", "category", "country",
-)
-
 
 def with_faults(events: DataFrame, allowed: AllowedValues) -> DataFrame:
     """Add ``faults``: findings like ``user_id:missing,price:invalid``, or ``none``."""
@@ -62,35 +56,3 @@ def column_profile(rows: DataFrame) -> DataFrame:
         F.expr("max(if(filled, count, 0)) AS top_value_rows"),
         F.max(F.length(slots["string"])).alias("max_length"),
     )
-
-
-def deduplicate(events: DataFrame) -> DataFrame:
-    """One row per non-null id, with the number of its ``copies`` and different ``versions``.
-
-    Nearly every id occurs once, so combining before the shuffle gains nothing, and one sort by id
-    settles everything. Only busy ids are combined first.
-    """
-    numbered = events.where("id IS NOT NULL").select(*EVENT_COLUMNS)
-    return BusyKeys(numbered, ["id"]).route(numbered, _keep_by_sorting, _keep_by_combining)
-
-
-def _keep_by_sorting(events: DataFrame) -> DataFrame:
-    """An id's last row in version order knows how many rows and versions there are."""
-    in_order = Window.partitionBy("id").orderBy(*VERSION_ORDER)
-    ranked = events.withColumns(
-        {
-            "copies": F.row_number().over(in_order).cast("long"),
-            "versions": F.dense_rank().over(in_order).cast("long"),
-            "is_last": F.lead("id").over(in_order).isNull(),
-        }
-    )
-    return ranked.where("is_last").drop("is_last")
-
-
-def _keep_by_combining(events: DataFrame) -> DataFrame:
-    ids = events.groupBy(*EVENT_COLUMNS).count().groupBy("id").agg(
-        F.max(F.struct(*VERSION_ORDER)).alias("kept"),
-        F.expr("sum(count) AS copies"),
-        F.expr("count(*) AS versions"),
-    )
-    return ids.select("*", "kept.*").select(*EVENT_COLUMNS, "copies", "versions")

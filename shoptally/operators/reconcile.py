@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.schemas import DIMENSIONS, ROLLUP_LISTS
+from shoptally.schemas import DIMENSIONS
 
 # Revenues closer than this agree.
 REVENUE_TOLERANCE = 0.01
@@ -60,53 +60,59 @@ def compare_runs(pairs: DataFrame, tolerance: float = REVENUE_TOLERANCE) -> Data
     ``pairs`` holds the runs' lists in the structs ``left`` and ``right``; its other columns
     identify the pair. Of a key that a list repeats, the last entry counts.
     """
-    return judge(_pair_entries(pairs, keep_empty=False), tolerance)
+    return judge(_pair_entries(pairs), tolerance).where("status IS NOT NULL")
 
 
 def tally_runs(pairs: DataFrame, tolerance: float = REVENUE_TOLERANCE) -> DataFrame:
     """One row per pair of runs with the ``verdict`` over its keys, even if it has none."""
-    judged = judge(_pair_entries(pairs, keep_empty=True), tolerance)
-    return verdict(judged, _other_columns(pairs, SIDES))
+    return verdict(judge(_pair_entries(pairs), tolerance), _other_columns(pairs, SIDES))
 
 
-def list_entries(runs: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per entry of the runs' two rollup lists, with its dimension and its place from 1.
+def _pair_entries(pairs: DataFrame) -> DataFrame:
+    """The ``left`` and ``right`` entry of each key, by a merge within the row and no shuffle.
 
-    With ``keep_empty``, a null or empty list gives one row without a place.
+    Besides one row per key there are rows without any side, at least one for every pair.
     """
-    others = _other_columns(runs, ROLLUP_LISTS)
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    lists = runs.select(*others, F.inline(F.array(*map(_uniform_list, DIMENSIONS))))
-    entries = lists.select(*others, "dimension", explode("entries").alias("index", "entry"))
-    return entries.selectExpr(*others, "dimension", "index + 1 AS place", "entry.*")
-
-
-def _uniform_list(dimension: str) -> Column:
-    """A dimension's list in the layout that both share; zipping pads the averages with null."""
-    listed = F.col(f"by_{dimension}")
-    averages = listed["avg_price"] if dimension == "country" else F.array().cast("array<double>")
-    entries = F.arrays_zip(
-        listed[dimension].alias("group_key"),
-        *(listed[measure].alias(measure) for measure in COMPARED),
-        averages.alias("avg_price"),
+    ids = _other_columns(pairs, SIDES)
+    lists = pairs.select(*ids, F.inline(F.array(*map(_merged_lists, DIMENSIONS))))
+    with_neighbours = F.arrays_zip(
+        F.array_prepend("merged", None).alias("before"),
+        F.col("merged").alias("entry"),
+        F.slice("merged", 2, F.size("merged")).alias("after"),
+    )
+    entries = lists.select(*ids, "dimension", F.inline(with_neighbours))
+    of_same_key = {
+        name: F.expr(f"if({name}.group_key <=> entry.group_key, {name}, NULL)")
+        for name in ("before", "after")
+    }
+    last_left = "entry.turn < 0 AND (after IS NULL OR after.turn > 0)"
+    lone_right = "entry.turn > 0 AND before IS NULL"
+    return entries.withColumns(of_same_key).selectExpr(
+        *ids,
+        "dimension",
+        "entry.group_key",
+        f"CASE WHEN {last_left} THEN entry END AS left",
+        f"CASE WHEN {last_left} THEN after WHEN {lone_right} THEN entry END AS right",
     )
-    return F.struct(F.lit(dimension).alias("dimension"), entries.alias("entries"))
 
 
-def _pair_entries(pairs: DataFrame, keep_empty: bool) -> DataFrame:
-    """One row per pair of runs and key. Pairs that are partitioned by an id need no shuffle."""
-    ids = _other_columns(pairs, SIDES)
-    runs = pairs.unpivot(ids, list(SIDES), "side", "run")
-    lists = runs.select(*ids, "side", *(f"run.{name}" for name in ROLLUP_LISTS))
-    keys = list_entries(lists, keep_empty).groupBy(*ids, "dimension", "group_key")
-    return keys.agg(*map(_last_entry, SIDES))
+def _merged_lists(dimension: str) -> Column:
+    """Both sides' entries of one dimension, sorted by key and ``turn``.
 
-
-def _last_entry(side: str) -> Column:
-    """Aggregate: a side's last entry. Picking each measure on its own avoids a sort."""
-    place = f"if(side = '{side}', place, NULL)"
-    measures = ", ".join(f"max_by({name}, {place}) AS {name}" for name in COMPARED)
-    return F.expr(f"if(max({place}) IS NULL, NULL, struct({measures}))").alias(side)
+    Left entries take their turns up to -1 and right entries down to 1. That puts a key's last left
+    entry directly before its last right entry.
+    """
+    sides = []
+    for side, sign in zip(SIDES, (-1, 1)):
+        listed = F.col(f"{side}.by_{dimension}")
+        entries = F.arrays_zip(
+            listed[dimension].alias("group_key"),
+            F.sequence(sign * F.size(listed), F.lit(sign)).alias("turn"),
+            *(listed[measure].alias(measure) for measure in COMPARED),
+        )
+        sides.append(F.when(F.size(listed) > 0, entries).otherwise(F.array()))
+    merged = F.sort_array(F.concat(*sides))
+    return F.struct(F.lit(dimension).alias("dimension"), merged.alias("merged"))
 
 
 def _other_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.runs import advised_partitions, mode_column, setting, whole_setting
 from shoptally.functions.text import count_text, money_text
 from shoptally.operators.quantiles import medians
-from shoptally.operators.reconcile import REVENUE_TOLERANCE, list_entries, tally_runs
+from shoptally.operators.reconcile import COMPARED, REVENUE_TOLERANCE, tally_runs
 from shoptally.operators.run_reports import LEDGER_ORDER
 from shoptally.operators.skew import BusyKeys, LookBack, Lookup
 from shoptally.schemas import DIMENSIONS, PARALLELISM_SETTING, ROLLUP_LISTS
@@ -16,6 +16,26 @@ from shoptally.sources.storage import materialize
 RELATIVE_TOLERANCE = 1e-9
 
 
+def list_entries(runs: DataFrame) -> DataFrame:
+    """One row per entry of the runs' two rollup lists, with its dimension and its place from 1."""
+    others = [name for name in runs.columns if name not in ROLLUP_LISTS]
+    lists = runs.select(*others, F.inline(F.array(*map(_uniform_list, DIMENSIONS))))
+    entries = lists.select(*others, "dimension", F.posexplode("entries").alias("index", "entry"))
+    return entries.selectExpr(*others, "dimension", "index + 1 AS place", "entry.*")
+
+
+def _uniform_list(dimension: str) -> Column:
+    """A dimension's list in the layout that both share; zipping pads the averages with null."""
+    listed = F.col(f"by_{dimension}")
+    averages = listed["avg_price"] if dimension == "country" else F.array().cast("array<double>")
+    entries = F.arrays_zip(
+        listed[dimension].alias("group_key"),
+        *(listed[measure].alias(measure) for measure in COMPARED),
+        averages.alias("avg_price"),
+    )
+    return F.struct(F.lit(dimension).alias("dimension"), entries.alias("entries"))
+
+
 def rollup_rows(ledger: DataFrame) -> DataFrame:
     """One row per entry of every run's rollups, with its numbers also as report text."""
     return list_entries(ledger.select("run_id", *ROLLUP_LISTS)).withColumns(
@@ -118,8 +138,7 @@ def result_drift(ledger: DataFrame) -> DataFrame:
     )
     chained = _along_series(runs, LookBack(keys, LEDGER_ORDER, 1, previous))
     pairs = chained.where("previous_run_id IS NOT NULL").drop(*keys, "finished_at")
-    # Shuffling whole pairs once is cheaper than shuffling their entries for each aggregation.
-    return tally_runs(pairs.repartition("run_id")).selectExpr(
+    return tally_runs(pairs).selectExpr(
         "run_id",
         "previous_run_id",
         "match_keys AS matching_keys",

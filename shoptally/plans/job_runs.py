@@ -10,7 +10,8 @@ from shoptally.jobs import dataset
 from shoptally.jobs.comparison import compare_setups
 from shoptally.jobs.rollup_job import RollupJob, record_run, sorted_once
 from shoptally.operators import rollup
-from shoptally.operators.reconcile import COMPARED, list_entries
+from shoptally.operators.reconcile import COMPARED
+from shoptally.operators.run_audits import list_entries
 from shoptally.plans.shared_sql import CSV_EVENTS, both_rollups
 from shoptally.schemas import ROLLUP_LISTS
 from shoptally.sources.csv_lines import restore_csv_files

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptally.jobs import loads
 from shoptally.operators import quality, sequence
 from shoptally.operators.reconcile import compare_rollups
+from shoptally.operators.repeats import deduplicate
 from shoptally.operators.rollup import rollup
 from shoptally.operators.uniformity import uniformity
 from shoptally.plans.shared_sql import COLUMNS, USER_EVENTS, compared_rollups, timed
@@ -82,7 +83,7 @@ def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = read_table(spark, data_dir, "event_log").where("id IS NOT NULL")
     before, after = (
-        rollup(rows, DIMENSIONS, in_cents=True) for rows in (events, quality.deduplicate(events))
+        rollup(rows, DIMENSIONS, in_cents=True) for rows in (events, deduplicate(events))
     )
     return compare_rollups(before, after, DIMENSIONS)
 

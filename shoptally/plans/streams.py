@@ -1,4 +1,4 @@
-"""The streaming jobs, fed from stored tables in waves and restarted after each wave."""
+"""The streaming jobs, each fed a stored table in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +13,11 @@ from shoptally.streaming.rollups import CorrectedRollup, HourlyRollup, LiveRollu
 from shoptally.streaming.run_monitor import RunMonitor
 
 
-def _replayed(job_class: type[StreamJob], rows: DataFrame) -> DataFrame:
-    job = job_class(rows.sparkSession, scratch_dir(rows.sparkSession, "stream"))
-    replay_table(rows, job)
+def _replayed(
+    job_class: type[StreamJob], spark: SparkSession, data_dir: str, table: str
+) -> DataFrame:
+    job = job_class(spark, scratch_dir(spark, "stream"))
+    replay_table(data_dir, table, job)
     return job.read()
 
 
@@ -32,7 +34,7 @@ STREAM_CSV_ROLLUPS_SQL = f"""
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly country totals of the deliveries that arrive within 72 hours."""
-    return _replayed(HourlyRollup, read_table(spark, data_dir, "event_deliveries"))
+    return _replayed(HourlyRollup, spark, data_dir, "event_deliveries")
 
 
 STREAM_HOURLY_ROLLUP_SQL = f"""
@@ -43,7 +45,7 @@ STREAM_HOURLY_ROLLUP_SQL = f"""
 
 def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as ingested by a stream that passes each different row on once."""
-    return _replayed(DistinctEvents, read_table(spark, data_dir, "event_log"))
+    return _replayed(DistinctEvents, spark, data_dir, "event_log")
 
 
 STREAM_DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM event_log"
@@ -51,7 +53,7 @@ STREAM_DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM event_log"
 
 def stream_corrected_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category rollup over the current version of each delivered event."""
-    return _replayed(CorrectedRollup, read_table(spark, data_dir, "event_deliveries"))
+    return _replayed(CorrectedRollup, spark, data_dir, "event_deliveries")
 
 
 STREAM_CORRECTED_ROLLUP_SQL = f"""
@@ -60,7 +62,7 @@ STREAM_CORRECTED_ROLLUP_SQL = f"""
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carts that have not been bought within a day once the whole log has arrived."""
-    return _replayed(AbandonedCarts, read_table(spark, data_dir, "event_log"))
+    return _replayed(AbandonedCarts, spark, data_dir, "event_log")
 
 
 STREAM_ABANDONED_CARTS_SQL = f"""
@@ -76,7 +78,7 @@ STREAM_ABANDONED_CARTS_SQL = f"""
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each directory's local-against-cluster verdict once the whole ledger has arrived."""
-    return _replayed(RunMonitor, read_table(spark, data_dir, "run_ledger"))
+    return _replayed(RunMonitor, spark, data_dir, "run_ledger")
 
 
 STREAM_RUN_MONITOR_SQL = f"""

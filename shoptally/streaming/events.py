@@ -1,12 +1,11 @@
 """Streams over single events: removing repeats and tracking carts."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.times import DAY, distinct_days, from_seconds, valid_day
+from shoptally.functions.times import DAY, from_seconds
 from shoptally.operators.journeys import carts, mark_purchased, purchases
+from shoptally.operators.repeats import split_off_singles
 from shoptally.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from shoptally.sources.versioned import VersionedTable
 from shoptally.streaming.job import BatchTable, StreamJob
@@ -16,35 +15,30 @@ class DistinctEvents(StreamJob):
     """A table that receives each different event row exactly once, however late a repeat comes.
 
     ``dropDuplicates`` would hold the whole log in its state and send all copies of a row to one
-    task. Here the table itself is the memory. Copies have the same time, so a batch is compared
-    only with the stored rows of the days that it touches, found in a folder per month.
+    task. Here the table itself is the memory. A batch is compared with the stored rows in its range
+    of ids, and only rows whose id is repeated or missing are shuffled.
     """
 
-    # The day under which rows without a valid time are filed.
-    UNDATED = date(1970, 1, 1)
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        schema = f"{EVENT_SCHEMA}, event_day date, event_month date"
-        self._table = BatchTable(spark, f"{path}/events", schema)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Add the day and the month under which each row is filed."""
-        dated = stream.withColumn("event_day", F.coalesce(valid_day(), F.lit(self.UNDATED)))
-        return dated.withColumn("event_month", F.trunc("event_day", "month"))
+        self._table = BatchTable(spark, f"{path}/events", f"{EVENT_SCHEMA}, numbered boolean")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the rows of a batch that no earlier batch had."""
-        days = distinct_days(batch)
-        stored = self._table.read().where(
-            (F.col("stream_batch") < batch_id)
-            & F.col("event_month").isin({day.replace(day=1) for day in days})
-            & F.col("event_day").isin(days)
+        """Append the rows of a batch that no earlier batch had.
+
+        Rows without id go to files of their own, so that looking for them skips all other files.
+        """
+        least, greatest = batch.agg(F.min("id"), F.max("id")).first()
+        stored = self._table.read().where(F.col("stream_batch") < batch_id)
+        nearby = stored.where(F.col("id").between(least, greatest) | F.col("id").isNull())
+        offered = batch.selectExpr(*EVENT_COLUMNS, "false AS stored")
+        singles, others = split_off_singles(
+            offered.unionByName(nearby.selectExpr(*EVENT_COLUMNS, "true AS stored"))
         )
-        offered = batch.withColumn("stream_batch", F.lit(batch_id)).unionByName(stored)
-        first_seen = offered.groupBy(*batch.columns).agg(F.min("stream_batch").alias("first_batch"))
-        new = first_seen.where(F.col("first_batch") == batch_id).drop("first_batch")
-        self._table.append(new, batch_id, folder_by="event_month")
+        versions = others.groupBy(*EVENT_COLUMNS).agg(F.bool_or("stored").alias("stored"))
+        new = singles.unionByName(versions).where("NOT stored")
+        filed = new.selectExpr(*EVENT_COLUMNS, "id IS NOT NULL AS numbered")
+        self._table.append(filed, batch_id, folder_by="numbered")
 
     def read(self) -> DataFrame:
         """Each different row so far."""

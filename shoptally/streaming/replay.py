@@ -2,54 +2,74 @@
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.session import using_settings
 from shoptally.sources.csv_lines import LINES_PER_FILE, restore_csv_files
 from shoptally.sources.event_csv import stream_event_csv
 from shoptally.sources.storage import Folder, scratch_dir
+from shoptally.sources.tables import read_table, table_path
 from shoptally.streaming.job import StreamJob
 
 WAVES = 3
 
 _BYTES_PER_PARTITION = 2**20
+_ROWS_WORTH_A_FILE = 20_000
 
 
-def replay_table(rows: DataFrame, job: StreamJob, waves: int = WAVES) -> None:
-    """Feed a table to a new job as Parquet files that land in several waves."""
-    work = Folder(job.spark, scratch_dir(job.spark, "replay"))
-    rows.write.option("maxRecordsPerFile", _wave_rows(rows, waves)).parquet(f"{work.path}/staged")
-    _land_in_waves(work, job.spark.readStream.schema(rows.schema).parquet, job, waves)
+def replay_table(data_dir: str, name: str, job: StreamJob, waves: int = WAVES) -> None:
+    """Feed a table to a new job in several batches.
+
+    A table with enough files is streamed where it lies. Since a batch is made of whole files, any
+    other is first cut into smaller ones.
+    """
+    rows = read_table(job.spark, data_dir, name)
+    reader = job.spark.readStream.schema(rows.schema)
+    files = len(rows.inputFiles())
+    if files >= waves * job.spark.sparkContext.defaultParallelism:
+        in_batches = reader.option("maxFilesPerTrigger", math.ceil(files / waves))
+        job.catch_up(in_batches.parquet(table_path(data_dir, name)))
+    else:
+        work = Folder(job.spark, scratch_dir(job.spark, "replay"))
+        writer = rows.write.option("maxRecordsPerFile", _rows_per_file(rows, waves))
+        writer.parquet(f"{work.path}/staged")
+        _land_in_waves(work, reader.parquet, job, waves)
 
 
 def replay_csv_lines(lines: DataFrame, job: StreamJob, waves: int = WAVES) -> None:
     """Feed archived CSV lines to a new job as event CSV files that land in several waves."""
     work = Folder(job.spark, scratch_dir(job.spark, "replay"))
-    restore_csv_files(lines, f"{work.path}/staged", min(_wave_rows(lines, waves), LINES_PER_FILE))
+    lines_per_file = min(_rows_per_file(lines, waves), LINES_PER_FILE)
+    restore_csv_files(lines, f"{work.path}/staged", lines_per_file)
     _land_in_waves(work, lambda path: stream_event_csv(job.spark, path), job, waves)
 
 
-def _wave_rows(rows: DataFrame, waves: int) -> int:
-    return max(1, math.ceil(rows.count() / waves))
+def _rows_per_file(rows: DataFrame, waves: int) -> int:
+    """A length that gives every wave a file and, if there are rows enough, one for every core."""
+    wave = max(1, math.ceil(rows.count() / waves))
+    per_core = math.ceil(wave / rows.sparkSession.sparkContext.defaultParallelism)
+    return min(wave, max(per_core, _ROWS_WORTH_A_FILE))
 
 
 def _land_in_waves(
     work: Folder, open_stream: Callable[[str], DataFrame], job: StreamJob, waves: int
 ) -> None:
-    """Move the staged files into a landing folder wave by wave; the job stops after each wave.
-
-    A stream keeps its first shuffle width for good and cannot coalesce it, so the session's width
-    is narrowed here if the input is too small to fill it.
-    """
+    """Move the staged files into a landing folder wave by wave; the job stops after each wave."""
     landing = Folder(job.spark, f"{work.path}/landing")
     landing.create()
     stream = open_stream(landing.path)
     files = work.names("staged/part-*")
-    filled = 1 + work.size("staged/part-*") // _BYTES_PER_PARTITION
-    width = min(filled, int(job.spark.conf.get("spark.sql.shuffle.partitions")))
-    with using_settings(job.spark, {"spark.sql.shuffle.partitions": width}):
+    with _shuffle_width_for(job.spark, work.size("staged/part-*")):
         for wave in range(waves):
             for name in files[wave * len(files) // waves : (wave + 1) * len(files) // waves]:
                 work.publish(f"staged/{name}", f"landing/{name}")
             job.catch_up(stream)
+
+
+def _shuffle_width_for(spark: SparkSession, input_bytes: int) -> AbstractContextManager:
+    """A stream's state cannot be coalesced, so narrow a width that the input would not fill."""
+    setting = "spark.sql.shuffle.partitions"
+    filled = 1 + input_bytes // _BYTES_PER_PARTITION
+    return using_settings(spark, {setting: min(filled, int(spark.conf.get(setting)))})

@@ -15,7 +15,7 @@ ROUTED = [
     "delivery_row_diff", "event_deduplicate", "event_lateness_profile", "event_upsert",
     "product_groups", "products_carted_together", "reconcile_product_rollups", "run_result_drift",
     "run_double_entries", "run_slowdown_alerts", "stream_abandoned_carts",
-    "stream_corrected_rollup", "user_sessions",
+    "stream_corrected_rollup", "stream_distinct_events", "user_sessions",
 ]
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shoptally.operators.repeats import split_off_singles
 from shoptally.operators.rollup import both_rollups
 from shoptally.operators.skew import BROADCAST_BYTES_SETTING, BusyKeys, LookBack, Lookup, in_ranges
 from shoptally.plans import rollups
@@ -12,7 +13,7 @@ from shoptally.plans.catalog import all_plans
 from shoptally.session import using_settings
 from shoptally.sources.event_csv import HEADER, read_event_csv
 from shoptally.sources.tables import read_table
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, event, frame, physical_plan
 
 LAZY_PLANS = [
     *(name for name, plan in all_plans().items() if plan.__module__ == rollups.__name__),
@@ -85,3 +86,13 @@ def test_a_search_for_ids_pushes_their_range_into_the_scan(spark, small_dir):
     log = read_table(spark, small_dir, "event_log")
     plan = physical_plan(Lookup(spark.range(70, 91), ["id"]).join(log, "left_semi"))
     assert "GreaterThanOrEqual(id,70), LessThanOrEqual(id,90)" in plan
+
+
+def test_single_ids_are_split_off_without_a_shuffle_and_no_repeat_is_missed(spark):
+    repeats = [-1, 5, 63, 70, 70, 130, 130, 130]
+    ids = [*range(-64, 256), *repeats, None]
+    singles, others = split_off_singles(frame(spark, [event(id=number) for number in ids]))
+    certain = [number for number in [*range(-64, 64), *range(192, 256)] if number not in repeats]
+    assert_rows(singles.select("id"), [(number,) for number in certain])
+    assert others.count() == len(ids) - len(certain)
+    assert "hashpartitioning" not in physical_plan(singles)

@@ -10,8 +10,9 @@ from shoptally.functions.times import DAY
 from shoptally.plans import streams
 from shoptally.plans.shared_sql import both_rollups
 from shoptally.session import using_settings
-from shoptally.sources.tables import read_table
+from shoptally.sources.tables import read_table, table_path
 from shoptally.streaming.events import AbandonedCarts, DistinctEvents
+from shoptally.streaming.replay import WAVES, replay_table
 from shoptally.streaming.rollups import CorrectedRollup, HourlyRollup, LiveRollups
 from shoptally.streaming.run_monitor import RunMonitor
 from tests.support import NOON, assert_matches_sql, assert_rows, at, delivery, event, frame
@@ -92,3 +93,16 @@ def test_a_replaced_version_leaves_no_trace_even_if_it_is_read_last(spark, tmp_p
     for batch_no, sent, shown in [(2, "books", "books"), (3, "toys", "toys"), (1, "auto", "toys")]:
         feed(job, frame(spark, [delivery(batch_no, batch_no, category=sent)], "event_deliveries"))
         assert_rows(job.read(), [(shown, 1, 1, 1.5)])
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, shared_dir):
+    files = WAVES * spark.sparkContext.defaultParallelism
+    events = frame(spark, [event(id=number % 70) for number in range(10 * files)])
+    events.repartition(files).write.parquet(table_path(tmp_path, "event_log"))
+    copies_before = set(shared_dir.glob("replay-*"))
+    job = DistinctEvents(spark, f"{tmp_path}/job")
+    replay_table(str(tmp_path), "event_log", job)
+
+    assert_rows(job.read(), events.distinct())
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == WAVES
+    assert set(shared_dir.glob("replay-*")) == copies_before
