@@ -27,7 +27,7 @@ def write_events(
 ) -> int:
     """Replace a folder with CSV files of the events 1 to ``rows``. Returns their size in bytes."""
     export_events(synthetic_events(spark, rows, allowed, seed), output_path)
-    return Folder(spark, output_path).size("part-*")
+    return Folder(spark, output_path).size()
 
 
 def write_events_to_size(

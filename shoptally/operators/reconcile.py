@@ -60,7 +60,7 @@ def compare_runs(pairs: DataFrame, tolerance: float = REVENUE_TOLERANCE) -> Data
     ``pairs`` holds the runs' lists in the structs ``left`` and ``right``; its other columns
     identify the pair. Of a key that a list repeats, the last entry counts.
     """
-    return judge(_pair_entries(pairs), tolerance).where("status IS NOT NULL")
+    return judge(_pair_entries(pairs).where("left IS NOT NULL OR right IS NOT NULL"), tolerance)
 
 
 def tally_runs(pairs: DataFrame, tolerance: float = REVENUE_TOLERANCE) -> DataFrame:

@@ -41,7 +41,9 @@ class BusyKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         threshold = busy_rows(rows.sparkSession)
         fraction = min(1.0, _PROBES_PER_BUSY_KEY / threshold)
-        fingerprint = f"xxhash64({', '.join(keys)})"
+        # The casts let the condition also hold in a table whose keys are of another width.
+        typed_keys = (f"try_cast({key} AS {dict(rows.dtypes)[key]})" for key in keys)
+        fingerprint = f"xxhash64({', '.join(typed_keys)})"
         sizes = rows.sample(fraction, seed=0).groupBy(F.expr(fingerprint).alias("key")).count()
         largest = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
         found = [f"{row.key}L" for row in largest.take(MAX_BUSY_KEYS)]

@@ -89,11 +89,12 @@ ROLLUP_JOB_RESTART_SQL = f"SELECT *, 2 AS run_records FROM {both_rollups('event_
 def two_mode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job under two divisions of the work, and judge each key from the two records.
 
-    The run labelled ``cluster`` cuts its input into more splits and shuffles to another width.
+    The run labelled ``cluster`` cuts both its input and its shuffles into more and smaller parts.
     """
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     finer = {
         "spark.sql.shuffle.partitions": width + width // 2 + 1,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.files.maxPartitionBytes": "96m",
         "spark.sql.files.minPartitionNum": 2 * spark.sparkContext.defaultParallelism,
     }

@@ -62,11 +62,10 @@ def export_events(events: DataFrame, path: str) -> None:
     events.select(*EVENT_COLUMNS).write.options(**options).csv(path, mode="overwrite")
 
 
-def read_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``export_events`` wrote, with 64-bit ids and every header checked.
 
-    Pass ``line_breaks=False`` if no value holds one; files can then be split between tasks.
+    Values may hold line breaks, so each file is read by one task, just as one task wrote it.
     """
     options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "lineSep": "\n"}
-    reader = spark.read.schema(EVENT_SCHEMA).options(multiLine=line_breaks, **options, **DIALECT)
-    return reader.csv(path)
+    return spark.read.schema(EVENT_SCHEMA).options(multiLine=True, **options, **DIALECT).csv(path)

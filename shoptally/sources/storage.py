@@ -119,14 +119,12 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that fit a glob."""
-        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
+        entries = self._files.globStatus(self._child(pattern)) or ()
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, pattern: str = "*") -> int:
-        """The total length in bytes of the files that fit a glob."""
-        return sum(entry.getLen() for entry in self._matches(pattern))
-
-    def _matches(self, pattern: str) -> Iterable:
-        return self._files.globStatus(self._child(pattern)) or ()
+    def size(self) -> int:
+        """The total length of the folder's files in bytes."""
+        return self._files.getContentSummary(self._root).getLength()
 
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""

@@ -57,11 +57,11 @@ def _land_in_waves(
     work: Folder, open_stream: Callable[[str], DataFrame], job: StreamJob, waves: int
 ) -> None:
     """Move the staged files into a landing folder wave by wave; the job stops after each wave."""
-    landing = Folder(job.spark, f"{work.path}/landing")
+    staged, landing = (Folder(job.spark, f"{work.path}/{name}") for name in ("staged", "landing"))
     landing.create()
     stream = open_stream(landing.path)
-    files = work.names("staged/part-*")
-    with _shuffle_width_for(job.spark, work.size("staged/part-*")):
+    files = staged.names("part-*")
+    with _shuffle_width_for(job.spark, staged.size()):
         for wave in range(waves):
             for name in files[wave * len(files) // waves : (wave + 1) * len(files) // waves]:
                 work.publish(f"staged/{name}", f"landing/{name}")

@@ -82,6 +82,13 @@ def test_a_lookup_is_broadcast_only_if_its_measured_bytes_fit(spark, length, is_
     assert joined.count() == 50
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_joins_like_a_plain_table(spark, crowded, how):
+    rows = spark.range(300).selectExpr("id", "int(nullif(if(id < 200, id % 4, id), 3)) AS key")
+    table = spark.range(1, 250).selectExpr("id AS key", "-id AS value")
+    assert_rows(Lookup(table, ["key"]).join(rows, how), rows.join(table, "key", how))
+
+
 def test_a_search_for_ids_pushes_their_range_into_the_scan(spark, small_dir):
     log = read_table(spark, small_dir, "event_log")
     plan = physical_plan(Lookup(spark.range(70, 91), ["id"]).join(log, "left_semi"))
