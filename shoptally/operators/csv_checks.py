@@ -63,8 +63,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     numbers["price"] = parse_price("price")
     bad_number = F.lit(False)
     for name, number in numbers.items():
-        padded = F.expr(f"{name} < '+' OR substr({name}, -1) NOT BETWEEN '.' AND '9'")
-        bad_number |= F.col(name).isNotNull() & (number.isNull() | padded)
+        bad_number |= F.col(name).isNotNull() & (number.isNull() | _is_padded(name))
     outcome = (
         F.when(~F.col("fits"), "bad_header")
         .when(F.col("miscounted").isNotNull(), "field_count")
@@ -73,3 +72,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
     typed = [numbers.get(name, F.col(name)).alias(name) for name in EVENT_COLUMNS]
     return split.select("file_id", "line_no", "line_text", outcome.alias("outcome"), *typed)
+
+
+def _is_padded(field: str) -> Column:
+    """Whether a number begins or ends with the white space that a cast would forgive."""
+    return F.expr(f"left({field}, 1) <= ' ' OR substr({field}, -1) <= ' '")

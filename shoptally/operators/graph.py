@@ -18,6 +18,7 @@ def journey_rank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     moves would be spread evenly, like the jump, so it only scales the result and is left out. For
     the same reason, ranks whose own ``rank - damping * inflow`` varies by less than ``tolerance``
     between products are all within that share of their limit. That is the test for stopping.
+    Any jump gives the same scores, so each block of steps takes the one the ranks are nearest to.
     """
     edges = materialize(moves.groupBy("source", "target").count())
     products = Lookup(_degrees(edges), ["product_id"])

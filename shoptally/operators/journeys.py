@@ -47,6 +47,7 @@ def sessions(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 
 
 def _single_event_spans(events: DataFrame) -> DataFrame:
+    """Each event as a span: totals from a ``first`` to a ``last`` second that can be combined."""
     return with_second(events).selectExpr(
         "user_id",
         "product_id",
