@@ -1,4 +1,9 @@
-"""Products that shoppers put in the cart at about the same time."""
+"""Products that shoppers put in the cart at about the same time.
+
+Additions are combined into cells: one per user, time slot and product, with its first and last
+second. A slot is as long as two linked additions may lie apart, so a cell needs to meet only those
+of its own and the neighbouring slots, never a user's whole history.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,47 +14,75 @@ from shoptally.operators.skew import Lookup, busy_rows
 from shoptally.sources.storage import materialize
 
 _PAIR = ("product_a", "product_b")
+_SLOT = ("user_id", "slot")
 
 
 def carted_together(events: DataFrame, within: int = 600, min_users: int = 2) -> DataFrame:
     """Product pairs that at least ``min_users`` users added at most ``within`` seconds apart.
 
-    Additions are combined per user, product and time slot, and meet only those of the same or the
-    next slot, never a user's whole history. A shared account can still add so much in ten minutes
-    that its pairs outnumber everyone else's. But every reported pair has a user outside any
-    ``min_users - 1`` users, so the densest ones list no pairs: they are only asked about the pairs
-    that the others have found. The counts stay exact.
+    A product with fewer users than that is in no such pair and is left out first. A shared account
+    can still add so much in ten minutes that its pairs outnumber everyone else's. But every
+    reported pair has a user outside any ``min_users - 1`` users, so the densest ones list no pairs:
+    they are only asked about the pairs that the others have found. The counts stay exact.
     """
     added = product_events(events.where("event_type = 'add_to_cart'"))
-    cells = materialize(
+    all_cells = materialize(
         added.groupBy("user_id", period_of("second", within + 1).alias("slot"), "product_id").agg(
             F.expr("min(second) AS first"), F.expr("max(second) AS last")
         )
     )
-    dense_users = _densest_users(cells, min_users - 1)
-    is_dense = F.col("user_id").isin(dense_users)
-    pairs = _count_users(_listed_links(cells.where(~is_dense), within))
-    if dense_users:
+    products = all_cells.groupBy("product_id").agg(F.count_distinct("user_id").alias("users"))
+    shared = Lookup(products.where(F.col("users") >= min_users), ["product_id"])
+    cells = shared.join(all_cells, "left_semi")
+
+    dense_users = _densest_users(cells, min_users)
+    asked_users, others_are_dense = dense_users[: min_users - 1], len(dense_users) == min_users
+    is_asked = F.col("user_id").isin(asked_users)
+    pairs = _count_users(_listed_links(cells.where(~is_asked), within, others_are_dense))
+    if asked_users:
         pairs = materialize(pairs)
-        confirmed = _count_users(_confirmed_links(pairs, cells.where(is_dense), within))
+        confirmed = _count_users(_confirmed_links(pairs, cells.where(is_asked), within))
         pairs = pairs.unionByName(confirmed).groupBy(*_PAIR).agg(
             F.sum("pair_users").alias("pair_users")
         )
-
-    shoppers = cells.groupBy("product_id").agg(F.count_distinct("user_id").alias("users"))
-    return _with_both_ends(pairs.where(f"pair_users >= {min_users}"), shoppers, "users")
+    return _with_both_ends(pairs.where(F.col("pair_users") >= min_users), shared, "users")
 
 
 def _densest_users(cells: DataFrame, count: int) -> list[int]:
-    """Up to ``count`` users with the most pairs in their slots, if that is many."""
-    slots = cells.groupBy("user_id", "slot").count()
+    """Up to ``count`` users with the most pairs in their slots, if that is many; densest first."""
+    slots = cells.groupBy(*_SLOT).count()
     users = slots.groupBy("user_id").agg(F.expr("sum(count * (count - 1)) AS pairs"))
     dense = users.where(F.col("pairs") >= busy_rows(cells.sparkSession))
     return [row.user_id for row in dense.orderBy(F.desc("pairs"), "user_id").take(count)]
 
 
-def _count_users(links: DataFrame) -> DataFrame:
-    return links.groupBy(*_PAIR).agg(F.count_distinct("user_id").alias("pair_users"))
+def _listed_links(cells: DataFrame, within: int, crowded: bool) -> DataFrame:
+    """All links that ``cells`` hold; two cells of one slot meet in one order only."""
+    neighbours = _neighbours(cells, [0, 1])
+    meetings = _join_in_lanes(cells, neighbours) if crowded else cells.join(neighbours, [*_SLOT])
+    return _links(meetings.where("product_id < other OR other_first > last"), within)
+
+
+def _join_in_lanes(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Join by slot, dealing the cells of a crowded slot into lanes that each see all neighbours."""
+    lane_cells = busy_rows(cells.sparkSession) ** 0.5
+    lanes = F.ceil(F.count("*") / lane_cells).alias("lanes")
+    crowded = Lookup(cells.groupBy(*_SLOT).agg(lanes).where("lanes > 1"), _SLOT)
+    dealt, copied = (crowded.join(rows, "left").fillna(1, "lanes") for rows in (cells, neighbours))
+    dealt = dealt.withColumn("lane", F.expr("pmod(xxhash64(product_id), lanes)"))
+    copied = copied.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    return dealt.join(copied, [*_SLOT, "lanes", "lane"])
+
+
+def _confirmed_links(pairs: DataFrame, cells: DataFrame, within: int) -> DataFrame:
+    """The links that ``cells`` hold among known pairs, sought from the rarer product of each."""
+    sizes = Lookup(cells.groupBy("product_id").count(), ["product_id"])
+    probes = _with_both_ends(pairs, sizes, "count").selectExpr(
+        "if(count_a <= count_b, product_a, product_b) AS product_id",
+        "if(count_a <= count_b, product_b, product_a) AS other",
+    )
+    placed = probes.join(cells, "product_id")
+    return _links(placed.join(_neighbours(cells, [-1, 0, 1]), [*_SLOT, "other"]), within)
 
 
 def _neighbours(cells: DataFrame, offsets: list[int]) -> DataFrame:
@@ -73,27 +106,13 @@ def _links(meetings: DataFrame, within: int) -> DataFrame:
     )
 
 
-def _listed_links(cells: DataFrame, within: int) -> DataFrame:
-    """All links that ``cells`` hold; two cells of one slot meet in one order only."""
-    meetings = cells.join(_neighbours(cells, [0, 1]), ["user_id", "slot"])
-    return _links(meetings.where("product_id < other OR other_first > last"), within)
-
-
-def _confirmed_links(pairs: DataFrame, cells: DataFrame, within: int) -> DataFrame:
-    """The links that ``cells`` hold among known pairs, sought from the rarer product of each."""
-    sized = _with_both_ends(pairs, cells.groupBy("product_id").count(), "count")
-    probes = sized.selectExpr(
-        "if(count_a <= count_b, product_a, product_b) AS product_id",
-        "if(count_a <= count_b, product_b, product_a) AS other",
-    )
-    placed = probes.join(cells, "product_id")
-    return _links(placed.join(_neighbours(cells, [-1, 0, 1]), ["user_id", "slot", "other"]), within)
+def _count_users(links: DataFrame) -> DataFrame:
+    return links.groupBy(*_PAIR).agg(F.count_distinct("user_id").alias("pair_users"))
 
 
-def _with_both_ends(pairs: DataFrame, products: DataFrame, column: str) -> DataFrame:
+def _with_both_ends(pairs: DataFrame, products: Lookup, column: str) -> DataFrame:
     """The pairs of two listed products, with a product column as ``<column>_a`` and ``_b``."""
-    lookup = Lookup(products, ["product_id"])
     for end in "ab":
-        found = lookup.join(pairs.withColumn("product_id", F.col(f"product_{end}")))
+        found = products.join(pairs.withColumn("product_id", F.col(f"product_{end}")))
         pairs = found.selectExpr(*pairs.columns, f"{column} AS {column}_{end}")
     return pairs

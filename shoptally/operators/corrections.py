@@ -13,9 +13,6 @@ from shoptally.schemas import EVENT_COLUMNS
 
 VALUE_COLUMNS = tuple(name for name in EVENT_COLUMNS if name != "id")
 
-# A row's facts are numbered: first one per value column, then these two.
-_ROW_FACT, _ID_FACT = len(VALUE_COLUMNS), len(VALUE_COLUMNS) + 1
-
 
 def newest_versions(deliveries: DataFrame) -> DataFrame:
     """Per non-null id, the whole row with the greatest ``batch_no``, then ``arrival_id``."""
@@ -77,40 +74,3 @@ def compare_before_and_after(correction: Correction, keys: Sequence[str]) -> Dat
         side_totals.append(F.when(events > 0, measures).alias(side))
     words = correction.both_sides().groupBy(*keys, word_of("user_id")).agg(*word_sums)
     return judge(words.groupBy(*keys).agg(*side_totals))
-
-
-def classify_deliveries(log: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each delivered row as ``no_id``, ``new``, ``resent`` or ``corrected``, against the log.
-
-    Pairing the rows of an id would be quadratic for an id that is frequent on both sides. Both are
-    instead broken into facts, one per column value and one for the whole row. A delivered fact
-    then meets at most one counted fact of the log.
-    """
-    delivered_ids = Lookup(deliveries.where("id IS NOT NULL").select("id").distinct(), ["id"])
-    logged = _facts(delivered_ids.join(log, "left_semi")).groupBy("id", "fact", "value").count()
-    found = Lookup(logged, ["id", "fact", "value"]).join(_facts(deliveries, "arrival_id"), "left")
-    rows = found.groupBy("arrival_id", "id").agg(
-        F.expr(f"coalesce(max(if(fact = {_ID_FACT}, count, NULL)), 0) AS log_rows"),
-        collect_bits("if(count IS NULL, fact, NULL)").alias("unknown"),
-    )
-    changed = ", ".join(
-        f"if(getbit(unknown, {fact}) = 1, '{name}', NULL)"
-        for fact, name in enumerate(VALUE_COLUMNS)
-    )
-    status = f"""CASE WHEN id IS NULL THEN 'no_id' WHEN log_rows = 0 THEN 'new'
-        WHEN getbit(unknown, {_ROW_FACT}) = 1 THEN 'corrected' ELSE 'resent' END"""
-    return rows.withColumn("status", F.expr(status)).selectExpr(
-        "arrival_id",
-        "id",
-        "log_rows",
-        "status",
-        f"if(status = 'corrected', concat_ws(',', {changed}), NULL) AS changed_columns",
-    )
-
-
-def _facts(events: DataFrame, *keep: str) -> DataFrame:
-    """Numbered, non-null texts for each value, for the whole row, and for the id alone."""
-    unsigned_zero = events.withColumn("price", F.expr("if(price = 0, 0D, price)"))
-    values = [f"coalesce(concat('=', {name}), '')" for name in VALUE_COLUMNS]
-    facts = ", ".join([*values, f"to_json(struct({', '.join(VALUE_COLUMNS)}))", "''"])
-    return unsigned_zero.selectExpr(*keep, "id", f"posexplode(array({facts})) AS (fact, value)")

@@ -72,7 +72,8 @@ class Lookup:
             F.sum(_row_bytes(table)), F.min(keys[0]), F.max(keys[0])
         ).first()
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.is_broadcast = (size or 0) <= int(limit)
+        self.is_empty = size is None
+        self.is_broadcast = self.is_empty or size <= int(limit)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table: inner, left, left_semi or left_anti."""

@@ -8,8 +8,8 @@ from shoptally.jobs.maintenance import (
     GrowingRollup,
     reconcile_correction,
 )
-from shoptally.operators.corrections import classify_deliveries
 from shoptally.operators.explain import explain_mismatch
+from shoptally.operators.row_diff import classify_deliveries
 from shoptally.plans import shared_sql
 from shoptally.plans.shared_sql import CORRECTED_LOG, MEASURES, NEWEST_DELIVERIES, timed
 from shoptally.schemas import EVENT_COLUMNS
