@@ -17,11 +17,14 @@ from shoptally.sources.storage import materialize
 BUSY_ROWS_SETTING = "spark.shoptally.busyKeyRows"
 DEFAULT_BUSY_ROWS = 50_000
 BROADCAST_BYTES_SETTING = "spark.shoptally.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 MAX_BUSY_KEYS = 10_000
 _PROBES_PER_BUSY_KEY = 100
-_BYTES_PER_FIELD = 16
+
+# What a row takes up in a broadcast hash table, apart from its text.
+_BYTES_PER_ROW = 48
+_BYTES_PER_FIELD = 8
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -99,7 +102,7 @@ class Lookup:
 
 def _row_bytes(rows: DataFrame) -> Column:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))
     return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
 
 
