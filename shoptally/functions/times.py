@@ -18,6 +18,11 @@ def time_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
+def day_literal(day: date) -> Column:
+    """A date constant; ``lit`` fails on or shifts some days before the Gregorian reform."""
+    return F.expr(f"DATE '{day}'")
+
+
 def valid_time(column: str = "event_time") -> Column:
     """The time in a text written exactly as yyyy-MM-ddTHH:mm:ss; null for any other text.
 
@@ -69,7 +74,7 @@ def with_day(events: DataFrame) -> DataFrame:
 def on_days(events: DataFrame, days: Collection[date]) -> DataFrame:
     """``with_day`` for one or more days. A range on the raw text lets the scan skip row groups."""
     in_span = F.col("event_time").between(f"{min(days)}T00:00:00", f"{max(days)}T23:59:59")
-    return with_day(events.where(in_span)).where(F.col("event_day").isin(list(days)))
+    return with_day(events.where(in_span)).where(F.col("event_day").isin(*map(day_literal, days)))
 
 
 def distinct_days(rows: DataFrame) -> set[date]:

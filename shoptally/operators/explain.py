@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoptally.functions import money
-from shoptally.functions.times import valid_day
+from shoptally.functions.times import day_literal, valid_day
 from shoptally.operators.corrections import Correction
 from shoptally.operators.rollup import sums
 from shoptally.sources.storage import materialize, no_rows
@@ -49,8 +49,11 @@ class Slice:
 
     def covers_cell(self) -> Column:
         """The condition that selects the slice's cells."""
-        equal = (F.col(name).eqNullSafe(value) for name, value in self.values.items())
-        return reduce(lambda both, one: both & one, equal)
+        covered = F.lit(True)
+        for name, value in self.values.items():
+            constant = day_literal(value) if isinstance(value, date) else F.lit(value)
+            covered &= F.col(name).eqNullSafe(constant)
+        return covered
 
 
 def explain_mismatch(

@@ -47,6 +47,11 @@ def test_a_doubled_day_is_not_blamed_on_the_dearest_category(spark):
     assert {row.sliced_by for row in slices(spark, doubled).collect()} == {"event_day"}
 
 
+def test_events_sent_with_an_unset_clock_form_one_slice(spark):
+    unset = [row | {"id": -1 - row["id"], "event_time": "0001-01-01T00:00:00"} for row in LOG]
+    assert_rows(slices(spark, unset), [("event_day", date.min, None, None, None)])
+
+
 def test_resent_rows_leave_nothing_to_explain(spark):
     assert slices(spark, LOG).isEmpty()
 

@@ -86,6 +86,15 @@ def test_a_backfill_touches_only_the_days_an_event_leaves_or_enters(spark, tmp_p
     assert files(2) == untouched
 
 
+def test_a_backfill_reaches_both_ends_of_the_calendar(spark, tmp_path):
+    days = [date.min, date(1582, 10, 10), date.max]
+    sent = [delivery(n, id=n, event_time=f"{day}T23:59:59") for n, day in enumerate(days)]
+    log, daily = frame(spark, []), DailyRollupTable(spark, str(tmp_path))
+    daily.build(log)
+    assert daily.backfill(log, frame(spark, sent, "event_deliveries")) == days
+    assert_rows(daily.read(), [(day, "DE", 1, 1, 1.5, True) for day in days])
+
+
 def test_the_stored_verdict_is_computed_and_replaced(spark, tmp_path):
     def all_match(price):
         sent = frame(spark, [delivery(1, price=price)], "event_deliveries")
