@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shoptally.functions.times import distinct_days, on_days, with_day
 from shoptally.operators.corrections import VALUE_COLUMNS, Correction, compare_before_and_after
 from shoptally.operators.reconcile import verdict
-from shoptally.operators.rollup import SUMMARY_SCHEMA, rollup, running_rollups, summarize
+from shoptally.operators.rollup import rollup
+from shoptally.operators.summary import SUMMARY_SCHEMA, running_rollups, summarize
 from shoptally.schemas import EVENT_SCHEMA
 from shoptally.sources.storage import (
     materialize,
@@ -125,6 +126,7 @@ class DailyRollupTable:
     def backfill(self, log: DataFrame, deliveries: DataFrame) -> list[date]:
         """Recompute the days that deliveries add events to or take events from; return them.
 
+        ``log`` is the events as they stood before these deliveries, earlier corrections included.
         The files of all other days stay as they are.
         """
         correction = Correction(log, deliveries)

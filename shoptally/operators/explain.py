@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptally.functions import money
 from shoptally.functions.times import day_literal, valid_day
 from shoptally.operators.corrections import Correction
-from shoptally.operators.rollup import sums
+from shoptally.operators.summary import sums
 from shoptally.sources.storage import materialize, no_rows
 
 SLICE_COLUMNS = ("event_day", "country", "category", "product_id")

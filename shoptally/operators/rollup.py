@@ -1,10 +1,4 @@
-"""The rollup: events, exact distinct users, revenue and average price per key.
-
-It runs in two steps. ``summarize`` reduces events to one row per key and word of 64 user ids, so
-even a key with most of the rows is spread over all tasks, and a busy user shrinks to one row
-before the shuffle. ``finish`` adds the words up. Summaries can be stored and merged without loss,
-which is what the incremental and streaming rollups do.
-"""
+"""The rollups: events, exact distinct users, revenue and average price per key."""
 
 from collections.abc import Sequence
 
@@ -12,61 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions import money
-from shoptally.functions.bitsets import collect_bits, count_members, word_of
 from shoptally.functions.text import listed_spelling
 from shoptally.functions.times import valid_time
+from shoptally.operators.skew import Lookup
+from shoptally.operators.summary import finish, merged_measures, summarize
 from shoptally.schemas import DIMENSIONS, EVENT_COLUMNS
 from shoptally.sources.tables import AllowedValues
 
 PREVIEW_ROWS = 20
-SUMMARY_SCHEMA = (
-    "user_word bigint, user_bits bigint, events bigint, priced bigint, "
-    "bulk double, cents bigint, dust double"
-)
 DIMENSION_KEYS = ("dimension", "group_key")
-_ADDITIVE = ("events", "priced", *money.MONEY_PARTS)
-
-
-def summarize(events: DataFrame, keys: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
-    """A mergeable summary of events per key. ``counters`` name further columns to sum."""
-    return events.groupBy(*keys, word_of("user_id").alias("user_word")).agg(
-        collect_bits("user_id").alias("user_bits"),
-        F.expr("count(*) AS events"),
-        F.expr("count(price) AS priced"),
-        *money.money_sums(),
-        *sums(counters),
-    )
-
-
-def sums(columns: Sequence[str] = _ADDITIVE) -> list[Column]:
-    """Aggregates that sum columns under their own names; by default a summary's additive ones."""
-    return [F.expr(f"sum({name}) AS {name}") for name in columns]
-
-
-def merge(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One summary from several, over the same keys or over some of them."""
-    return summaries.groupBy(*keys, "user_word").agg(*_merged_measures())
-
-
-def _merged_measures() -> list[Column]:
-    return [F.expr("bit_or(user_bits) AS user_bits"), *sums()]
-
-
-def finish(
-    summary: DataFrame, keys: Sequence[str], counters: Sequence[str] = (), in_cents: bool = False
-) -> DataFrame:
-    """The rollup that a summary stands for; ``in_cents`` gives revenue as an exact decimal."""
-    totals = summary.groupBy(*keys).agg(
-        count_members("user_bits").alias("unique_users"), *sums(), *sums(counters)
-    )
-    return totals.select(*keys, *measures(in_cents), *counters)
-
-
-def measures(in_cents: bool = False) -> list[Column | str]:
-    """The four measures, from a row that holds ``unique_users`` and a summary's sums."""
-    revenue = money.total_in_cents() if in_cents else money.total()
-    average = F.try_divide(money.total(), "priced")
-    return ["events", "unique_users", revenue.alias("revenue"), average.alias("avg_price")]
 
 
 def rollup(
@@ -76,25 +24,6 @@ def rollup(
     return finish(summarize(events, keys, counters), keys, counters, in_cents)
 
 
-def running_rollups(summaries: DataFrame, keys: Sequence[str], batches: Sequence[int]) -> DataFrame:
-    """The rollup after each of ``batches``, from summaries per ``batch_no`` and key.
-
-    The null batch number stands for the first load. A user is credited to the first batch that has
-    them, which makes the batches additive; only their small totals are then accumulated.
-    """
-    in_scope = summaries.where(F.col("batch_no").isNull() | F.col("batch_no").isin(list(batches)))
-    word = Window.partitionBy(*keys, "user_word").orderBy("batch_no")
-    seen = F.bit_or("user_bits").over(word.rowsBetween(Window.unboundedPreceding, -1))
-    gains = in_scope.withColumn("seen", seen).groupBy(F.col("batch_no").alias("since"), *keys).agg(
-        count_members("user_bits & ~coalesce(seen, 0L)").alias("unique_users"), *sums()
-    )
-    spread = gains.withColumn("batch_no", F.explode(F.lit(list(batches))))
-    totals = spread.where("since IS NULL OR since <= batch_no").groupBy("batch_no", *keys).agg(
-        *sums(["unique_users"]), *sums()
-    )
-    return totals.select("batch_no", *keys, *measures())
-
-
 def by_dimension(events: DataFrame) -> DataFrame:
     """Each event twice, under its country and under its category, for one scan to feed both."""
     return events.unpivot(["user_id", "price"], list(DIMENSIONS), *DIMENSION_KEYS)
@@ -147,7 +76,7 @@ def all_levels(events: DataFrame) -> DataFrame:
                     WHEN grouping(category) = 1 THEN 'country' ELSE 'both' END"""
     summary = finest.groupingSets(
         [[*level, "user_word"] for level in levels], *DIMENSIONS, "user_word"
-    ).agg(F.expr(f"{grain} AS grain"), *_merged_measures())
+    ).agg(F.expr(f"{grain} AS grain"), *merged_measures())
     zero_total = events.sparkSession.sql("SELECT 'total' AS grain, 0L AS events")
     return finish(summary.unionByName(zero_total, allowMissingColumns=True), ["grain", *DIMENSIONS])
 
@@ -191,8 +120,19 @@ def purchase_revenue(events: DataFrame) -> DataFrame:
 
 
 def top_products(events: DataFrame, count: int = 10) -> DataFrame:
-    """The products with the most revenue in each category; ties go to the smaller id."""
+    """The products with the most revenue in each category; ties go to the smaller id.
+
+    Counting the users of every product would shuffle about as many rows as the log has. Revenue
+    alone picks the winners, and only their events are rolled up in full.
+    """
+    keys = ["category", "product_id"]
+
+    def best(products: DataFrame) -> DataFrame:
+        priced = products.where("revenue IS NOT NULL")
+        return first_per_group(priced, "category", [F.desc("revenue"), "product_id"], count)
+
     known = events.where("product_id IS NOT NULL")
-    products = rollup(known, ["category", "product_id"], in_cents=True).drop("avg_price")
-    priced = products.where("revenue IS NOT NULL")
-    return first_per_group(priced, "category", [F.desc("revenue"), "product_id"], count)
+    sums = known.groupBy(*keys).agg(*money.money_sums())
+    revenues = sums.select(*keys, money.total_in_cents().alias("revenue"))
+    winners = Lookup(best(revenues).select("product_id"), ["product_id"])
+    return best(rollup(winners.join(known, "left_semi"), keys, in_cents=True).drop("avg_price"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.times import HOUR, from_seconds, to_seconds, valid_time
 from shoptally.jobs.rollup_job import read_rollups, sorted_once, store_rollup
-from shoptally.operators import rollup
+from shoptally.operators import rollup, summary
 from shoptally.operators.corrections import newest_versions
 from shoptally.schemas import DELIVERY_SCHEMA, DIMENSIONS
 from shoptally.sources.versioned import VersionedTable
@@ -21,7 +21,7 @@ class LiveRollups(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The state is the rollup's summary, which grows with the users and not with the events."""
-        return rollup.summarize(rollup.by_dimension(stream), rollup.DIMENSION_KEYS)
+        return summary.summarize(rollup.by_dimension(stream), rollup.DIMENSION_KEYS)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Replace both rollups with those of the summary so far."""
@@ -48,7 +48,7 @@ class HourlyRollup(StreamJob):
         self._patience_hours = patience_hours
         key = "hour bigint, country string"
         self._refused = BatchTable(spark, f"{path}/set_aside", f"{DELIVERY_SCHEMA}, reason string")
-        self._summaries = BatchTable(spark, f"{path}/summaries", f"{key}, {rollup.SUMMARY_SCHEMA}")
+        self._summaries = BatchTable(spark, f"{path}/summaries", f"{key}, {summary.SUMMARY_SCHEMA}")
         self._totals = VersionedTable(spark, f"{path}/hourly", f"{key}, {_MEASURES}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -62,12 +62,13 @@ class HourlyRollup(StreamJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's summary, and recompute the hours it spans from their summaries."""
         self._refused.append(batch.where("reason IS NOT NULL").drop("hour"), batch_id)
-        self._summaries.append(rollup.summarize(batch.where("reason IS NULL"), self.KEYS), batch_id)
+        accepted = batch.where("reason IS NULL")
+        self._summaries.append(summary.summarize(accepted, self.KEYS), batch_id)
         summaries = self._summaries.read()
         newest = summaries.where(F.col("stream_batch") == batch_id)
         first, last = newest.agg(F.min("hour"), F.max("hour")).first()
         spanned = summaries.where(F.col("hour").between(first, last))
-        totals = rollup.finish(rollup.merge(spanned, self.KEYS), self.KEYS)
+        totals = summary.finish(summary.merge(spanned, self.KEYS), self.KEYS)
         self._totals.replace(spanned.select("hour"), totals)
 
     def read(self) -> DataFrame:

@@ -15,7 +15,8 @@ ROUTED = [
     "delivery_row_diff", "event_deduplicate", "event_lateness_profile", "event_upsert",
     "product_groups", "products_carted_together", "reconcile_product_rollups", "run_result_drift",
     "run_double_entries", "run_slowdown_alerts", "stream_abandoned_carts",
-    "stream_corrected_rollup", "stream_distinct_events", "user_sessions",
+    "stream_corrected_rollup", "stream_distinct_events", "top_products_per_category",
+    "user_sessions",
 ]
 
 
