@@ -12,6 +12,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def exact_text(column: str) -> Column:
+    """A value as text that is never null, so that in a join null equals null and nothing else."""
+    return F.expr(f"coalesce(concat('=', {column}), '')")
+
+
 def listed_spelling(text: Column, listed: Sequence[str]) -> Column:
     """The listed value that a text equals but for outer spaces and ASCII case; null if none does.
 

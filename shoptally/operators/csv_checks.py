@@ -61,17 +61,18 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     numbers = {name: F.col(name).try_cast(kind) for name, kind in _INTEGER_TYPES.items()}
     numbers["price"] = parse_price("price")
+    texts = {f"{name}_text": F.col(name) for name in numbers}
+    typed = split.withColumns(numbers | texts)
     bad_number = F.lit(False)
-    for name, number in numbers.items():
-        bad_number |= F.col(name).isNotNull() & (number.isNull() | _is_padded(name))
+    for name, text in zip(numbers, texts):
+        bad_number |= F.col(text).isNotNull() & (F.col(name).isNull() | _is_padded(text))
     outcome = (
         F.when(~F.col("fits"), "bad_header")
         .when(F.col("miscounted").isNotNull(), "field_count")
         .when(bad_number, "bad_number")
         .otherwise("accepted")
     )
-    typed = [numbers.get(name, F.col(name)).alias(name) for name in EVENT_COLUMNS]
-    return split.select("file_id", "line_no", "line_text", outcome.alias("outcome"), *typed)
+    return typed.select("file_id", "line_no", "line_text", outcome.alias("outcome"), *EVENT_COLUMNS)
 
 
 def _is_padded(field: str) -> Column:

@@ -1,4 +1,4 @@
-"""Shoppers' events in time order: visits, the funnel, moves between products, and carts."""
+"""Shoppers' events in time order: visits, moves between products, and carts."""
 
 from collections.abc import Sequence
 
@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.times import DAY, from_seconds, period_of, with_second
 from shoptally.operators.skew import BusyKeys, LookBack, Lookup
-from shoptally.schemas import EVENT_TYPES
 
 # A visit ends after a silence of more than this many seconds.
 VISIT_GAP = 1_800
 
 _IDENTIFIED = "user_id IS NOT NULL AND product_id IS NOT NULL"
-_JOURNEY = ("category", "user_id", "product_id")
-_JOURNEY_ENDS = {
-    "first_view": "min(if(event_type = 'view', second, NULL))",
-    "last_purchase": "max(if(event_type = 'purchase', second, NULL))",
-}
 
 
 def product_events(events: DataFrame) -> DataFrame:
@@ -88,50 +82,6 @@ def _visits(spans: DataFrame) -> DataFrame:
     )
 
 
-def funnel(events: DataFrame) -> DataFrame:
-    """Per category, the journeys that go from view to click, cart and purchase, in time order.
-
-    A journey is one user's events on one product in one category. It is decided by minima and
-    maxima alone: the first click after the first view must not be later than the last cart, or,
-    to reach the purchase, than the last cart before the last purchase.
-    """
-    staged = events.where(_IDENTIFIED).where(F.col("event_type").isin(*EVENT_TYPES))
-    journeys = BusyKeys(staged, _JOURNEY).route(
-        with_second(staged),
-        ordinary=lambda rows: _viewed_journeys(_with_ends_by_window(rows)),
-        busy=lambda rows: _viewed_journeys(_with_ends_by_join(rows)),
-    )
-    stages = journeys.groupBy("category").agg(
-        F.expr("count(*) AS viewed"),
-        F.expr("count(click) AS clicked"),
-        F.expr("count_if(click <= cart) AS carted"),
-        F.expr("count_if(click <= paid_cart) AS purchased"),
-    )
-    return stages.withColumn("conversion_rate", F.expr("purchased / viewed"))
-
-
-def _with_ends_by_window(events: DataFrame) -> DataFrame:
-    journey = Window.partitionBy(*_JOURNEY)
-    ends = {name: F.expr(end).over(journey) for name, end in _JOURNEY_ENDS.items()}
-    return events.withColumns(ends)
-
-
-def _with_ends_by_join(busy_events: DataFrame) -> DataFrame:
-    keyed = busy_events.withColumn("journey", F.struct(*_JOURNEY))
-    ends = [F.expr(end).alias(name) for name, end in _JOURNEY_ENDS.items()]
-    # One row per busy key, of which there are at most MAX_BUSY_KEYS.
-    return keyed.join(F.broadcast(keyed.groupBy("journey").agg(*ends)), "journey")
-
-
-def _viewed_journeys(events: DataFrame) -> DataFrame:
-    cart = "event_type = 'add_to_cart'"
-    return events.where("first_view IS NOT NULL").groupBy(*_JOURNEY).agg(
-        F.expr("min(if(event_type = 'click' AND second >= first_view, second, NULL)) AS click"),
-        F.expr(f"max(if({cart}, second, NULL)) AS cart"),
-        F.expr(f"max(if({cart} AND second <= last_purchase, second, NULL)) AS paid_cart"),
-    )
-
-
 def product_moves(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """One row each time a user goes from product ``source`` straight to another, ``target``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.bitsets import collect_bits
+from shoptally.functions.text import exact_text
 from shoptally.operators.corrections import VALUE_COLUMNS
 from shoptally.operators.skew import Lookup
 from shoptally.schemas import EVENT_COLUMNS
@@ -62,9 +63,8 @@ def _match_facts(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
 def _facts(events: DataFrame, keep: str) -> DataFrame:
     """The facts as non-null texts, and a last one that all rows share and that so counts them."""
     unsigned_zero = events.withColumn("price", F.expr("if(price = 0, 0D, price)"))
-    values = [f"coalesce(concat('=', {name}), '')" for name in VALUE_COLUMNS]
-    facts = ", ".join([*values, f"to_json(struct({', '.join(VALUE_COLUMNS)}))", "''"])
-    return unsigned_zero.selectExpr(keep, "id", f"posexplode(array({facts})) AS (fact, value)")
+    facts = F.array(*map(exact_text, VALUE_COLUMNS), F.to_json(F.struct(*VALUE_COLUMNS)), F.lit(""))
+    return unsigned_zero.select(keep, "id", F.posexplode(facts).alias("fact", "value"))
 
 
 def _describe(matched: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.operators import graph, journeys
 from shoptally.operators.baskets import carted_together
+from shoptally.operators.funnel import funnel
 from shoptally.plans.shared_sql import PRODUCT_EVENTS, USER_EVENTS
 from shoptally.sources.tables import read_table
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the journeys that reach view, click, cart and purchase."""
-    return journeys.funnel(read_table(spark, data_dir, "event_log"))
+    return funnel(read_table(spark, data_dir, "event_log"))
 
 
 CONVERSION_FUNNEL_SQL = f"""

@@ -28,11 +28,12 @@ def parse_price(column: str) -> Column:
     """A finite decimal number, exponent allowed; null for any other text.
 
     The JVM's own parser also takes ``12f``, ``0x1p3`` and ``NaN``, and one NaN would wipe out the
-    revenue of a whole country. These checks cost a fifth of a regular expression.
+    revenue of a whole country. These checks cost a fifth of a regular expression. The remainder by
+    infinity leaves a finite number as it is, and turns an infinite one into NaN.
     """
-    number = f"try_cast({column} AS double)"
+    finite = f"nanvl(try_cast({column} AS double) % double('inf'), NULL)"
     decimal = f"substr({column}, -1) <= '9' AND instr({column}, 'x') + instr({column}, 'X') = 0"
-    return F.expr(f"CASE WHEN {decimal} THEN nanvl({number} + 0D * {number}, NULL) END")
+    return F.expr(f"CASE WHEN {decimal} THEN {finite} END")
 
 
 def read_event_csv(spark: SparkSession, path: str, check_header: bool = False) -> DataFrame:
