@@ -22,7 +22,7 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 MAX_BUSY_KEYS = 10_000
 _PROBES_PER_BUSY_KEY = 100
 
-# What a row takes up in a broadcast hash table, apart from its text.
+# What a row takes up in a broadcast hash table, apart from its texts and lists of numbers.
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 8
 
@@ -101,9 +101,10 @@ class Lookup:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    sizes = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    sizes += [_BYTES_PER_FIELD * F.array_size(name) for name, kind in rows.dtypes if "array" in kind]
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    return sum((F.coalesce(size, F.lit(0)) for size in sizes), fixed)
 
 
 def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
