@@ -1,7 +1,5 @@
 """Column expressions that the corpus operators share."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +17,3 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def text_digest() -> Column:
     """128 bits that stand for a row's text, as 32 hexadecimal digits."""
     return F.substring(F.sha2(text_of(), 256), 1, 32)
-
-
-def ascii_lower(text: Column) -> Column:
-    """A text with A to Z in lower case and every other letter as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A variant of a column name that ``rows`` does not have, in any case."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name

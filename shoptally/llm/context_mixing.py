@@ -69,7 +69,8 @@ class Contexts:
         spaced = np.insert(data, np.repeat(bounds, depth + 1), _BOUNDARY)
         rows = np.arange(len(texts))
         places = ranges(bounds[:-1] + rows * (depth + 1) + 1, np.diff(bounds) + 1)
-        return (eight_bytes(spaced)[places] & LOW_BYTES[depth + 1]).view(np.int64), bounds[:-1] + rows
+        events = eight_bytes(spaced)[places] & LOW_BYTES[depth + 1]
+        return events.view(np.int64), bounds[:-1] + rows
 
     def locate(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The table rows by order, event and half of the byte; and the predicted bytes."""
@@ -104,8 +105,9 @@ class Mixer:
         """Take one AdaGrad step: the weights on the mixed error, the map on the refined one."""
         slots, knots, fractions, mixed, refined = self._predict(odds, symbols)
         error, rest = ((sigmoid(p) - _bits(symbols)) * weights[:, None] for p in (mixed, refined))
-        terms = (slots, error * odds), (knots, rest * (1 - fractions)), (knots + 1, rest * fractions)
-        gradient = sum(np.bincount(at.ravel(), by.ravel(), len(self.parameters)) for at, by in terms)
+        places = np.concatenate([slots, knots, knots + 1], axis=None)
+        terms = np.concatenate([error * odds, rest * (1 - fractions), rest * fractions], axis=None)
+        gradient = np.bincount(places, terms, len(self.parameters))
         self._squares += gradient**2
         self.parameters -= _LEARNING_RATE * gradient / np.sqrt(self._squares)
 
@@ -153,11 +155,12 @@ def score(model: MixingModel, column: str = "text") -> Column:
 
     A to Z count as lower case, and the end counts as a byte, so a null or empty text has one.
     """
-    return map_texts(text_of(column), model.measure, "log10_probability double, bits_per_byte double")
+    figures = "log10_probability double, bits_per_byte double"
+    return map_texts(text_of(column), model.measure, figures)
 
 
 def fit(training: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
-    """Learn from every ``text``; repeated rows count each time. Without rows a byte costs 8 bits."""
+    """Learn from every ``text``, repeats included. Without any rows, a byte costs 8 bits."""
 
     def events(batches):
         return (pa.array(contexts.events(batch["text"])[0]) for batch in sliced(batches))

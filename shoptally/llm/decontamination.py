@@ -39,8 +39,8 @@ class Decontaminator:
     """Compares documents with benchmark items ``(item_id, text)``.
 
     Words are compared in lower case and without outer punctuation. An n-gram is rare if the product
-    of its words' corpus frequencies is at most ``max_chance`` and at most ``max_sharing`` items have
-    it, more being the mark of a template. A document is contaminated if an alignment reaches
+    of its words' corpus frequencies is at most ``max_chance`` and at most ``max_sharing`` items
+    have it, more being the mark of a template. A document is contaminated if an alignment reaches
     ``min_similarity`` of its item's full score, or the score of ``min_words`` equal words.
 
     Null, empty and shorter texts than an n-gram match nothing, on either side. Every row is judged
@@ -92,9 +92,8 @@ class Decontaminator:
         aligned = pairs.mapInArrow(_align_pairs, _ALIGNMENT_SCHEMA).withColumn(
             "similarity", F.col("score") / (MATCH * F.col("item_words"))
         )
-        leaks = aligned.where(
-            (F.col("similarity") >= self.min_similarity) | (F.col("score") >= MATCH * self.min_words)
-        )
+        is_long = F.col("score") >= MATCH * self.min_words
+        leaks = aligned.where(is_long | (F.col("similarity") >= self.min_similarity))
         alignment = F.struct("item_id", "score", "similarity", "start", "end")
         rank = F.struct(-F.col("similarity"), -F.col("score"), "item_id", "start", "end")
         best = leaks.groupBy("digest").agg(F.min_by(alignment, rank).alias("best"))
@@ -195,7 +194,8 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, ngram: int, reach: int)
         first = np.maximum(stretch - 1, 0) * reach
         sizes = np.minimum((stretch + 2) * reach, words.sizes[row]) - first
         passage_words = hashes[ranges(words.bounds[row] + first, sizes)]
-        hits = struct_of(seed=ngrams[hit].view(np.int64), place=places - first[np.cumsum(opens) - 1])
+        places -= first[np.cumsum(opens) - 1]
+        hits = struct_of(seed=ngrams[hit].view(np.int64), place=places)
         return pa.record_batch(
             {
                 "digest": batch["digest"].take(row),

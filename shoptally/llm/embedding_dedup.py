@@ -8,6 +8,7 @@ of different vectors, but each task holds two blocks, and no pair leaves it.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +51,8 @@ def embedding_classes(
            AND exists(embedding, x -> x != 0)"""
     )
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), "embedding")) for seed in (1, 2)))
-    rows = vectors.select(
-        F.col("vec_id").cast("long").alias("id"), F.when(is_usable, digest).alias("digest"), "embedding"
-    )
+    rows = vectors.selectExpr("bigint(vec_id) AS id", "embedding")
+    rows = rows.withColumn("digest", F.when(is_usable, digest))
     nodes = distinct_nodes(rows, "embedding")
 
     def screen(blocks: pa.Table) -> pa.Table:
@@ -67,30 +67,31 @@ def embedding_classes(
     )
     members = suspects.join(nodes.select("node", "copies", "embedding"), "node")
     classes = linked_classes(nodes, members.groupBy(*tile).applyInArrow(recheck, SUMMARY_SCHEMA))
-    return with_classes(rows, classes).withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})
+    return with_classes(rows, classes).toDF("vec_id", "n_links", "component_id", "kept")
 
 
-class Quantised:
+class Quantised(NamedTuple):
     """Unit vectors as ``scale * codes``, each at most ``error`` away from what it stands for."""
 
-    def __init__(self, codes: np.ndarray, scale: np.ndarray, error: np.ndarray) -> None:
-        self.codes, self.scale, self.error = codes, scale, error
+    codes: np.ndarray
+    scale: np.ndarray
+    error: np.ndarray
 
     @classmethod
-    def of(cls, units: np.ndarray) -> "Quantised":
+    def of(cls, units: np.ndarray) -> Self:
         """Round the rows of a matrix, each on its own scale."""
         scale = np.abs(units).max(axis=1) / _LEVELS
         codes = np.rint(units / scale[:, None]).astype(np.int8)
         return cls(codes, scale, np.linalg.norm(units - scale[:, None] * codes, axis=1))
 
-    def pairs_possibly_above(self, other: "Quantised", threshold: float) -> Iterator[np.ndarray]:
+    def pairs_possibly_above(self, other: Self, threshold: float) -> Iterator[np.ndarray]:
         """Batches of index pairs that include every pair whose cosine reaches the threshold.
 
         With errors e and f, the product of two rounded unit vectors is within e + f + ef of their
         cosine. Code products are whole numbers, which the chosen float type holds exactly.
         """
         exact = np.float32 if self.codes.shape[1] * _LEVELS**2 < 2**24 else np.float64
-        codes, scale, error = (part.astype(exact) for part in (other.codes, other.scale, other.error))
+        codes, scale, error = (part.astype(exact) for part in other)
         for start in range(0, len(self.codes), _ROWS_PER_PRODUCT):
             rows = slice(start, start + _ROWS_PER_PRODUCT)
             bound = self.codes[rows].astype(exact) @ codes.T
@@ -138,26 +139,26 @@ def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
     codes = nodes.select("node", "embedding").mapInArrow(_quantise, _CODE_SCHEMA)
     dealt = Lookup(counts, ["dimension"]).join(codes)
     blocks = dealt.groupBy("dimension", "blocks", F.expr("pmod(xxhash64(node), blocks) AS block"))
-    packed = blocks.agg(F.collect_list(F.struct("node", "codes", "scale", "error")).alias("vectors"))
-    return packed.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other").selectExpr(
-        "dimension", "least(block, other) AS left", "greatest(block, other) AS right", "block", "vectors"
-    )
+    packed = blocks.agg(F.collect_list(F.struct("node", *Quantised._fields)).alias("vectors"))
+    paired = packed.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+    tile = "least(block, other) AS left", "greatest(block, other) AS right"
+    return paired.selectExpr("dimension", *tile, "block", "vectors")
 
 
 def _screen_tile(blocks: pa.Table, threshold: float) -> pa.Table:
     """The nodes of a tile's one or two blocks that may have a partner in it."""
     sides = [blocks["vectors"][row].values for row in (0, -1)]
     left, right = (
-        Quantised(_matrix(side.field("codes")), *(side.field(f).to_numpy() for f in ("scale", "error")))
-        for side in sides
+        Quantised(_matrix(codes), scale.to_numpy(), error.to_numpy())
+        for _, codes, scale, error in map(pa.StructArray.flatten, sides)
     )
     nodes = pc.struct_field(pc.list_flatten(blocks["vectors"]), "node")
     suspected = np.zeros(len(nodes), bool)
     for rows, columns in left.pairs_possibly_above(right, threshold):
         columns += len(nodes) - len(sides[1])
         suspected[rows[rows != columns]] = suspected[columns[rows != columns]] = True
-    block_rows = pc.list_parent_indices(blocks["vectors"]).filter(suspected)
-    return blocks.drop_columns("vectors").take(block_rows).append_column("node", nodes.filter(suspected))
+    places = blocks.drop_columns("vectors").take(pc.list_parent_indices(blocks["vectors"]))
+    return places.append_column("node", nodes).filter(suspected)
 
 
 def _recheck_tile(members: pa.Table, threshold: float) -> pa.Table:
@@ -174,5 +175,5 @@ def _recheck_tile(members: pa.Table, threshold: float) -> pa.Table:
         pairs = pairs[:, pairs[0] < pairs[1]]
         parts = 1 + pairs.shape[1] * units.shape[1] // _VALUES_PER_RECHECK
         for part in np.array_split(pairs, parts, axis=1):
-            links.append(part[:, np.einsum("ij,ij->i", units[part[0]], units[part[1]]) >= threshold])
+            links.append(part[:, np.vecdot(*units[part]) >= threshold])
     return summarise_tile(members, *np.concatenate(links, axis=1))

@@ -25,7 +25,7 @@ from shoptally.llm.links import (
     summarise_tile,
     with_classes,
 )
-from shoptally.llm.minhash import Banding, shingles
+from shoptally.llm.minhash import Banding, shingles, text_buckets
 from shoptally.operators.skew import Lookup
 from shoptally.sources.storage import stash
 
@@ -71,10 +71,8 @@ class JaccardJoin:
 
     def _sketches(self, docs: DataFrame) -> DataFrame:
         """Per row: ``id``, ``digest`` and a ``sketch`` of its size and buckets."""
-        banding, ngram = Banding.for_recall(self.threshold, self.recall, self.max_hashes), self.ngram
-        buckets = map_texts(
-            F.col("text"), lambda texts: banding.buckets(shingles(texts, ngram)), "array<long>"
-        )
+        banding = Banding.for_recall(self.threshold, self.recall, self.max_hashes)
+        buckets = text_buckets(F.col("text"), banding, self.ngram)
         sketch = F.struct(F.octet_length("text").alias("size"), buckets.alias("buckets"))
         columns = F.col("doc_id").alias("id"), text_digest().alias("digest"), sketch.alias("sketch")
         return stash(ids_and_texts(docs).select(*columns))
@@ -99,8 +97,8 @@ class JaccardJoin:
 def _candidates(nodes: DataFrame) -> DataFrame:
     """The nodes that share a bucket. Their ``home`` is the least node that they share one with."""
     entries = nodes.select("node", F.explode("sketch.buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("nodes"))
-    shared = Lookup(buckets.where("nodes > 1").drop("nodes"), ["bucket"])
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("n"))
+    shared = Lookup(buckets.where("n > 1").drop("n"), ["bucket"])
     homes = shared.join(entries).groupBy("node").agg(F.min("home").alias("home"))
     return stash(nodes.join(homes, "node").select("*", "sketch.*").drop("sketch"))
 

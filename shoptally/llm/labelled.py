@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.llm.batches import map_texts, sliced, tally
+from shoptally.llm.batches import sliced, tally
 from shoptally.llm.columns import ids_and_texts, text_digest
-from shoptally.llm.minhash import Banding, shingles
+from shoptally.llm.minhash import Banding, text_buckets
 from shoptally.operators.skew import Lookup
 from shoptally.sources.storage import stash
 
@@ -33,9 +33,7 @@ def training_examples(docs: DataFrame, labels: DataFrame, max_documents: int) ->
     )
     drawn = marks.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     labelled = ids_and_texts(docs).join(F.broadcast(drawn), "doc_id")
-    buckets = map_texts(
-        F.col("text"), lambda texts: _COPY_BANDING.buckets(shingles(texts, _COPY_NGRAM)), "array<long>"
-    )
+    buckets = text_buckets(F.col("text"), _COPY_BANDING, _COPY_NGRAM)
     examples = stash(
         labelled.select("label", "text", text_digest().alias("digest"), buckets.alias("buckets"))
         .withColumn("key", F.monotonically_increasing_id())
@@ -57,7 +55,9 @@ def class_counts(examples: DataFrame, features: Features, bits: int) -> np.ndarr
     return tally(examples.select("label", "text"), hits, 2 << bits).reshape(2, -1)
 
 
-def log_count_ratios(counts: np.ndarray, smoothing: float, without: int | None = None) -> np.ndarray:
+def log_count_ratios(
+    counts: np.ndarray, smoothing: float, without: int | None = None
+) -> np.ndarray:
     """For each feature, the log of its frequency in class 1 over that in class 0.
 
     ``smoothing`` counts are shared out in proportion to the classes, so an unseen feature gives 0.

@@ -38,7 +38,8 @@ def summarise_tile(members: pa.Table, left: np.ndarray, right: np.ndarray) -> pa
     while (roots[ends] != roots[partners]).any():
         np.minimum.at(roots, roots[ends], roots[partners])
         roots = roots[roots]
-    return pa.table({"node": nodes, "links": links, "root": nodes[order[roots[rank]]]}).filter(links > 0)
+    summary = pa.table({"node": nodes, "links": links, "root": nodes[order[roots[rank]]]})
+    return summary.filter(links > 0)
 
 
 def linked_classes(nodes: DataFrame, summaries: DataFrame) -> Lookup:
@@ -51,7 +52,7 @@ def linked_classes(nodes: DataFrame, summaries: DataFrame) -> Lookup:
         F.sum("links").alias("links"), F.collect_set("root").alias("roots")
     )
     linked = stash(linked.withColumn("leader", F.array_min("roots")))
-    # Tiles leave stars, so only the roots that one node sees in different tiles remain to be joined.
+    # Tiles leave stars, so only the roots that one node has in several tiles remain to be joined.
     bridges = linked.selectExpr("leader AS a", "explode(roots) AS b").where("a != b").distinct()
     merged = connected_components(bridges).withColumnRenamed("node", "leader")
     labelled = Lookup(merged, ["leader"]).join(linked, "left")

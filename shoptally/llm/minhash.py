@@ -6,8 +6,10 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from shoptally.llm.arrays import bounds_of, lists, mix, ranges
+from shoptally.llm.batches import map_texts
 from shoptally.llm.words import Words, hash_ngrams
 
 
@@ -54,3 +56,8 @@ class Banding:
             least = np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts[:-1])
             buckets[number // self.rows] = mix(buckets[number // self.rows] + least)
         return lists(self.bands * np.arange(len(shingles) + 1), buckets.T.ravel().view(np.int64))
+
+
+def text_buckets(text: Column, banding: Banding, ngram: int) -> Column:
+    """An array with the bucket of a text in each band."""
+    return map_texts(text, lambda texts: banding.buckets(shingles(texts, ngram)), "array<long>")

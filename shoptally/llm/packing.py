@@ -144,7 +144,8 @@ def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Reco
     current = packer = None
     for batch in batches:
         places = np.empty((2, len(batch)), np.int64)
-        for row, (shard, length) in enumerate(zip(batch["shard"].tolist(), batch["length"].tolist())):
+        pieces = zip(batch["shard"].tolist(), batch["length"].tolist())
+        for row, (shard, length) in enumerate(pieces):
             if shard != current:
                 current, packer = shard, BestFit(capacity)
             sequence, offset = packer.place(length)

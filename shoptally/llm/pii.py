@@ -229,8 +229,8 @@ def _replace_spans(text: Column, spans: Column) -> Column:
     def rebuild(blocks, covered):
         def cut(start, end):
             first, last = ((place / _BLOCK_CHARS).cast("int") for place in (start, end))
-            near = F.array_join(F.transform(F.sequence(first, last), lambda i: F.get(blocks, i)), "")
-            return F.substring(near, start % _BLOCK_CHARS + 1, end - start)
+            near = F.transform(F.sequence(first, last), lambda i: F.get(blocks, i))
+            return F.substring(F.array_join(near, ""), start % _BLOCK_CHARS + 1, end - start)
 
         def piece(span, i):
             done = F.coalesce(F.get(covered, i - 1), F.lit(0))

@@ -28,6 +28,19 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+_WORD_SQL = r"'[^\x20\x09-\x0D]+'"
+
+
+def _classes_sql(rows: str, links: str, id_name: str, class_name: str) -> str:
+    """DuckDB SQL for the classes of ``rows (id)`` under ``links (a, b)``, given both ways."""
+    return f"""
+        WITH RECURSIVE items AS ({rows}), links AS MATERIALIZED ({links}),
+        reach AS (SELECT id, id AS other FROM items
+                  UNION SELECT id, b FROM reach JOIN links ON a = other)
+        SELECT id AS {id_name}, (SELECT count(*) FROM links WHERE a = id) AS n_links,
+               min(other) AS {class_name}, min(other) = id AS kept
+        FROM reach GROUP BY id"""
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability by context mixing and by word counts; a tenth is held out."""
@@ -73,6 +86,19 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin().classes(read_corpus_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATE_CLASSES_SQL = _classes_sql(
+    f"""SELECT doc_id AS id,
+               list_distinct([w[i:i + 4] FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingles
+        FROM (SELECT *, regexp_extract_all(lower(coalesce(text, '')), {_WORD_SQL}) AS w
+              FROM documents)""",
+    """WITH parts AS (SELECT id, len(shingles) AS size, unnest(shingles) AS shingle FROM items)
+       SELECT x.id AS a, y.id AS b FROM parts x JOIN parts y USING (shingle) WHERE a <> b
+       GROUP BY a, b, x.size, y.size HAVING count(*) / (x.size + y.size - count(*)) >= 0.8""",
+    "doc_id",
+    "class_id",
+)
+
+
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and if so which and where."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -82,9 +108,8 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_path())
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +118,39 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
+REPEATED_PASSAGES_SQL = f"""
+    WITH split AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD_SQL}) AS w FROM documents),
+    repeats AS (
+        SELECT doc_id, i FROM (SELECT *, unnest(range(1, len(w) - 11)) AS i FROM split)
+        QUALIFY doc_id > min(doc_id) OVER (PARTITION BY array_to_string(w[i:i + 12], ' '))),
+    covered AS (SELECT doc_id, unnest(range(i, i + 13)) AS place FROM repeats),
+    kept AS (
+        SELECT doc_id, count(*) AS words, string_agg(word, ' ' ORDER BY place) AS text
+        FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM split)
+        ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id)
+    SELECT doc_id, len(w) AS n_words, len(w) - coalesce(words, 0) AS n_removed,
+           sha256(coalesce(text, '')) AS kept_sha256
+    FROM split LEFT JOIN kept USING (doc_id)"""
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's component of near copies by cosine, and its number of links."""
     return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+EMBEDDING_DUPLICATES_SQL = _classes_sql(
+    """SELECT vec_id AS id,
+              if(list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+                 AND list_bool_or([x <> 0 FOR x IN embedding]), embedding::DOUBLE[], NULL) AS v
+       FROM embeddings""",
+    """SELECT x.id AS a, y.id AS b FROM items x JOIN items y
+       ON x.id <> y.id AND list_cosine_similarity(x.v, y.v) >= 0.95""",
+    "vec_id",
+    "component_id",
+)
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a checksum of the mandatory kinds."""
 
@@ -119,7 +172,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """One column of the ``labels`` table, in the form that the classifiers take."""
-    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+    return read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", f"{column} AS label")
 
 
 def tokenizer_path() -> str:

@@ -40,7 +40,8 @@ class TextEncoder:
 
     def _by_text(self, texts: pa.Array) -> pa.LargeBinaryArray:
         encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        return pa.array((np.array(one.ids, ID_TYPE).tobytes() for one in encoded), pa.large_binary())
+        ids = [np.array(one.ids, ID_TYPE).tobytes() for one in encoded]
+        return pa.array(ids, pa.large_binary())
 
     def _by_word(self, texts: pa.Array) -> pa.LargeBinaryArray:
         words = Words.split(texts)

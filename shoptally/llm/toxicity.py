@@ -57,7 +57,7 @@ class _Spelling(NamedTuple):
 
 
 class _Windows(NamedTuple):
-    """Texts as ``tokens`` by step and window, -1 being padding; text ``i`` starts at ``bounds[i]``."""
+    """Texts as ``tokens`` by step and window, -1 being padding; ``bounds`` parts the texts."""
 
     spelling: _Spelling
     tokens: np.ndarray
@@ -77,7 +77,7 @@ class ToxicityModel:
         windows = _windows(texts)
         inputs = _word_inputs(windows.spelling, self.leanings, self.vectors)
         calls = np.array_split(windows.tokens, 1 + windows.bounds[-1] // _WINDOWS_PER_CALL, axis=1)
-        odds = [gru.forward(self.network, inputs.take(part, axis=0), part >= 0)[0] for part in calls]
+        odds = [gru.forward(self.network, inputs.take(part, 0), part >= 0)[0] for part in calls]
         return pa.array(sigmoid(_pool(np.concatenate(odds).astype(float), windows.bounds)[0]))
 
 
@@ -142,7 +142,8 @@ def _spell(words: pa.Array) -> _Spelling:
     starts = ranges(np.repeat(bounds[:-1], counts.shape[1]), counts.ravel())
     masks = np.repeat(np.tile(LOW_BYTES[list(_CHARACTER_NGRAMS)], len(words)), counts.ravel())
     ngrams = top_bits(mix(eight_bytes(data)[starts] & masks), _FEATURE_BITS)
-    return _Spelling(top_bits(hash_strings(words), _FEATURE_BITS), ngrams, bounds_of(counts.sum(axis=1)))
+    whole = top_bits(hash_strings(words), _FEATURE_BITS)
+    return _Spelling(whole, ngrams, bounds_of(counts.sum(axis=1)))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,9 +154,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows, tokens = distinct_pairs(owners(words.sizes), tokens)
     counts = np.diff(spelling.bounds)[tokens]
     ngrams = spelling.ngrams[ranges(spelling.bounds[tokens], counts)]
-    return distinct_pairs(
-        np.concatenate([rows, np.repeat(rows, counts)]), np.concatenate([spelling.words[tokens], ngrams])
-    )
+    features = np.concatenate([spelling.words[tokens], ngrams])
+    return distinct_pairs(np.concatenate([rows, np.repeat(rows, counts)]), features)
 
 
 def _windows(texts: pa.Array) -> _Windows:
@@ -208,8 +208,9 @@ def _train(
         pace = min(1.0, 2 * (1 - step / steps))
         gradients = []
         for label in (0, 1):
-            drawn = texts[label].take(random.integers(len(texts[label]), size=_TEXTS_PER_CLASS_AND_STEP))
-            gradients.append(_learn(model, _windows(drawn), label, leanings[label], pace))
+            drawn = random.integers(len(texts[label]), size=_TEXTS_PER_CLASS_AND_STEP)
+            windows = _windows(texts[label].take(drawn))
+            gradients.append(_learn(model, windows, label, leanings[label], pace))
         clean, toxic = gradients
         optimiser.step({name: clean[name] + toxic[name] for name in clean}, pace * _NETWORK_RATE)
 

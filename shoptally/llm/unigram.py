@@ -61,7 +61,8 @@ class UnigramModel:
         results = "n_tokens", "n_known", "log10_probability"
         others = F.struct(*(rows[name] for name in rows.drop("text", *results).columns))
         scanned = rows.select(others.alias("row"), looked_up.alias("found"))
-        scanned = stash(scanned.selectExpr("monotonically_increasing_id() AS key", "row", "found.*"))
+        key = F.monotonically_increasing_id().alias("key")
+        scanned = stash(scanned.select(key, "row", "found.*"))
 
         rare = scanned.selectExpr("key", "explode(rare) AS value").join(self._counts, "value")
         joined = rare.groupBy("key").agg(
@@ -83,7 +84,7 @@ def _lower_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
 
 
 def _score_frequent(texts: pa.Array, frequent: pa.Table, smoothing: float) -> pa.StructArray:
-    """Per text, what its frequent words ``gain`` over unseen ones, and its other, ``rare`` words."""
+    """Per text, what its frequent words ``gain`` over unseen ones, and its ``rare`` words."""
     words = Words.split(pc.ascii_lower(texts))
     places = pc.index_in(words.strings, frequent["value"]).fill_null(-1).to_numpy()
     gains = np.append(np.log10(frequent["count"].to_numpy() / smoothing + 1), 0)

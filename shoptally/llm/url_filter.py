@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptally.llm.columns import ascii_lower, text_of
+from shoptally.functions.text import ascii_lower
+from shoptally.llm.columns import text_of
 from shoptally.operators.skew import Lookup
 from shoptally.sources.storage import stash
 
@@ -97,7 +98,7 @@ def _ngrams(url: Column, order: int) -> Column:
 
 
 def _ngram_ratios(ngrams: DataFrame, order: int) -> DataFrame:
-    """Per ``ngram``, the log ``ratio`` of its last character's probabilities, blocked to allowed."""
+    """Per ``ngram``, the log ``ratio`` of its last character's chances, blocked to allowed."""
     taught = (
         F.count_if(~F.col("is_held_out") & (F.col("ruled") == verdict)).alias(verdict)
         for verdict in (ALLOW, BLOCK)
@@ -133,12 +134,14 @@ def _ngram_ratios(ngrams: DataFrame, order: int) -> DataFrame:
 def _calibrate(scored: DataFrame) -> tuple[float, float]:
     """Slope and intercept of the log odds of blocking, for normal ratios of one common variance."""
     moments = scored.dropna(subset="ruled").groupBy("ruled").agg(
-        F.count("*").alias("urls"), F.avg("log_ratio").alias("mean"), F.var_pop("log_ratio").alias("var")
+        F.expr("count(*) AS urls"),
+        F.expr("avg(log_ratio) AS mean"),
+        F.expr("count(*) * var_pop(log_ratio) AS squares"),
     )
     classes = {row.ruled: row for row in moments.collect()}
     if len(classes) < 2:
         return 0.0, 0.0
     allowed, blocked = classes[ALLOW], classes[BLOCK]
-    variance = (allowed.urls * allowed.var + blocked.urls * blocked.var) / (allowed.urls + blocked.urls)
+    variance = (allowed.squares + blocked.squares) / (allowed.urls + blocked.urls)
     slope = max(blocked.mean - allowed.mean, 0) / max(variance, _LEAST_VARIANCE)
     return slope, math.log(blocked.urls / allowed.urls) - slope * (allowed.mean + blocked.mean) / 2
