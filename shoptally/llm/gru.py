@@ -95,9 +95,10 @@ def _through_time(
 
 
 class Adam:
-    """Updates parameters in place by the rule of Kingma and Ba (2015)."""
+    """Updates parameters in place by the rule of Kingma and Ba (2015), with decoupled ``decay``."""
 
-    def __init__(self, parameters: Parameters) -> None:
+    def __init__(self, parameters: Parameters, decay: float) -> None:
+        self._decay = decay
         self._parameters = parameters
         self._moments = {name: np.zeros((2, *value.shape)) for name, value in parameters.items()}
         self._steps = 0
@@ -110,4 +111,5 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.99**self._steps)) + 1e-8
+            self._parameters[name] *= 1 - rate * self._decay
             self._parameters[name] -= rate * mean / (1 - 0.9**self._steps) / spread

@@ -13,7 +13,7 @@ from shoptally.llm.minhash import Banding, text_buckets
 from shoptally.operators.skew import Lookup
 from shoptally.sources.storage import stash
 
-# From texts, the distinct pairs of a text's row and one of its hashed features, sorted.
+# From texts, each text's row once with each of its hashed features.
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _COPY_BANDING = Banding(bands=6, rows=3)

@@ -39,12 +39,17 @@ from shoptally.llm.words import Words, hash_strings
 
 WINDOW, STRIDE = 64, 48
 
-_CHARACTER_NGRAMS = (3, 5, 7)
-_FEATURE_BITS, _VECTOR_BITS = 20, 16
+_CHARACTER_NGRAMS = (3, 6, 8)
+_FEATURE_BITS, _LEANING_BITS, _VECTOR_BITS = 31, 21, 16
 _VECTOR_SIZE, _HIDDEN = 4, 12
-_SMOOTHING = 16.0
+_SMOOTHING = 6.0
+# Weaker leanings count as none. Leaving an example out shifts them in a way that betrays its label.
+_LEAST_LEANING = 0.7
+_INPUT_NOISE = 0.15
+# The share of labels taken to be wrong, so that the network need not bend to explain them.
+_LABEL_NOISE = 0.03
 _TEXTS_PER_CLASS_AND_STEP = 8
-_NETWORK_RATE, _VECTOR_RATE = 0.02, 0.3
+_NETWORK_RATE, _VECTOR_RATE, _WEIGHT_DECAY = 0.02, 0.05, 0.3
 _WINDOWS_PER_CALL = 512
 
 
@@ -106,7 +111,7 @@ def fit(
     gets the same score: almost 1 if all examples are toxic, and otherwise almost 0.
     """
     examples = training_examples(docs, labels, max_documents)
-    counts = class_counts(examples, _features, _FEATURE_BITS)
+    counts = class_counts(examples, _features, _LEANING_BITS)
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
     wanted = steps * _TEXTS_PER_CLASS_AND_STEP
     texts = [_draw(examples.where(F.col("label") == y), wanted, network_bytes // 2) for y in (0, 1)]
@@ -147,7 +152,7 @@ def _spell(words: pa.Array) -> _Spelling:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's row and one of its words or character n-grams."""
+    """Each text's row with the slots of its different words and character n-grams."""
     words = Words.normalised(texts)
     distinct, tokens = words.distinct()
     spelling = _spell(distinct)
@@ -155,7 +160,18 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(spelling.bounds)[tokens]
     ngrams = spelling.ngrams[ranges(spelling.bounds[tokens], counts)]
     features = np.concatenate([spelling.words[tokens], ngrams])
-    return distinct_pairs(np.concatenate([rows, np.repeat(rows, counts)]), features)
+    rows, features = distinct_pairs(np.concatenate([rows, np.repeat(rows, counts)]), features)
+    return np.tile(rows, 2), np.concatenate(_leaning_slots(features))
+
+
+def _leaning_slots(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two slots per feature, so that sharing one with an insult does no harm."""
+    return features >> _FEATURE_BITS - _LEANING_BITS, features & 2**_LEANING_BITS - 1
+
+
+def _leaning(features: np.ndarray, leanings: np.ndarray) -> np.ndarray:
+    one, other = _leaning_slots(features)
+    return (np.minimum(leanings[one], leanings[other]) - _LEAST_LEANING).clip(0)
 
 
 def _windows(texts: pa.Array) -> _Windows:
@@ -181,8 +197,8 @@ def _word_inputs(spelling: _Spelling, leanings: np.ndarray, vectors: np.ndarray)
     columns = [
         vectors.take(_vector_rows(spelling.words), axis=0),
         np.add.reduceat(vectors.take(_vector_rows(spelling.ngrams), axis=0), starts) / counts,
-        leanings[spelling.words],
-        np.maximum.reduceat(leanings[spelling.ngrams], starts),
+        _leaning(spelling.words, leanings),
+        np.maximum.reduceat(_leaning(spelling.ngrams, leanings), starts),
     ]
     return np.pad(np.column_stack(columns).astype(np.float32), ((0, 1), (0, 0)))
 
@@ -203,27 +219,34 @@ def _train(
 ) -> None:
     """Lower the log loss of whole texts, with both classes weighted alike."""
     leanings = [log_count_ratios(counts, _SMOOTHING, without=label) for label in (0, 1)]
-    optimiser = gru.Adam(model.network)
+    optimiser = gru.Adam(model.network, _WEIGHT_DECAY)
     for step in range(steps):
         pace = min(1.0, 2 * (1 - step / steps))
         gradients = []
         for label in (0, 1):
             drawn = random.integers(len(texts[label]), size=_TEXTS_PER_CLASS_AND_STEP)
             windows = _windows(texts[label].take(drawn))
-            gradients.append(_learn(model, windows, label, leanings[label], pace))
+            gradients.append(_learn(model, windows, label, leanings[label], pace, random))
         clean, toxic = gradients
         optimiser.step({name: clean[name] + toxic[name] for name in clean}, pace * _NETWORK_RATE)
 
 
 def _learn(
-    model: ToxicityModel, windows: _Windows, label: int, leanings: np.ndarray, pace: float
+    model: ToxicityModel,
+    windows: _Windows,
+    label: int,
+    leanings: np.ndarray,
+    pace: float,
+    random: np.random.Generator,
 ) -> gru.Parameters:
     """Move the vectors down the gradient of some texts' loss, and return the network's gradient."""
     spelling, tokens = windows.spelling, windows.tokens
     inputs = _word_inputs(spelling, leanings, model.vectors)
+    inputs += _INPUT_NOISE * random.standard_normal(inputs.shape, np.float32)
     odds, backward = gru.forward(model.network, inputs[tokens], tokens >= 0, remember=True)
     totals, shares = _pool(odds, windows.bounds)
-    errors = np.repeat((sigmoid(totals) - label) / len(totals), np.diff(windows.bounds))
+    belief = sigmoid(totals + (2 * label - 1) * math.log(1 / _LABEL_NOISE - 1))
+    errors = np.repeat((sigmoid(totals) - belief) / len(totals), np.diff(windows.bounds))
     gradients, by_steps = backward((errors * shares).astype(np.float32))
 
     by_inputs = np.zeros_like(inputs)
