@@ -27,6 +27,8 @@ _FREQUENCY_BITS = 16
 _FILTER_BITS = 26
 # Every item keeps this many of its rarest n-grams as seeds, however common they are.
 _LEAST_SEEDS = 3
+# Fewer equal words than this are a coincidence, unless they are a whole item.
+_LEAST_WORDS = 6
 
 _PASSAGE_SCHEMA = (
     "digest string, first_word long, words array<long>, hits array<struct<seed: long, place: long>>"
@@ -92,8 +94,9 @@ class Decontaminator:
         aligned = pairs.mapInArrow(_align_pairs, _ALIGNMENT_SCHEMA).withColumn(
             "similarity", F.col("score") / (MATCH * F.col("item_words"))
         )
-        is_long = F.col("score") >= MATCH * self.min_words
-        leaks = aligned.where(is_long | (F.col("similarity") >= self.min_similarity))
+        share = F.greatest(self.min_similarity * F.col("item_words"), F.lit(_LEAST_WORDS))
+        needed = F.least(share, "item_words", F.lit(self.min_words))
+        leaks = aligned.where(F.col("score") >= MATCH * needed)
         alignment = F.struct("item_id", "score", "similarity", "start", "end")
         rank = F.struct(-F.col("similarity"), -F.col("score"), "item_id", "start", "end")
         best = leaks.groupBy("digest").agg(F.min_by(alignment, rank).alias("best"))

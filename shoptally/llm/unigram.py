@@ -59,8 +59,8 @@ class UnigramModel:
             "words long, known long, gain double, rare array<string>",
         )
         results = "n_tokens", "n_known", "log10_probability"
-        others = F.struct(*(rows[name] for name in rows.drop("text", *results).columns))
-        scanned = rows.select(others.alias("row"), looked_up.alias("found"))
+        others = F.struct("*").withField("text", F.lit(""))
+        scanned = rows.drop(*results).select(others.alias("row"), looked_up.alias("found"))
         key = F.monotonically_increasing_id().alias("key")
         scanned = stash(scanned.select(key, "row", "found.*"))
 
@@ -74,9 +74,8 @@ class UnigramModel:
         known = F.expr("known + coalesce(rare_known, 0)") + int(self._ends > 0)
         tokens = F.col("words") + 1
         values = (tokens, known, tokens * unseen + gain)
-        return scanned.join(joined, "key", "left").select(
-            "row.*", *(value.alias(name) for value, name in zip(values, results))
-        )
+        named = (value.alias(name) for value, name in zip(values, results))
+        return scanned.join(joined, "key", "left").select("row.*", *named).drop("text")
 
 
 def _lower_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
