@@ -5,8 +5,8 @@ rows of busy keys take a second route that spreads them out, while all other row
 plan. Both routes give the same result: which keys count as busy affects only the speed.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,17 +37,19 @@ def busy_rows(spark: SparkSession) -> int:
 class BusyKeys:
     """The keys of a table that have too many rows for one task.
 
-    Key sizes are estimated by a thin probe of the key columns. At most the ``MAX_BUSY_KEYS``
-    largest are named, so a key that is left out holds at most a ten-thousandth of the rows.
+    Key sizes are estimated by a thin probe of the key columns, unless they are ``counted_in`` a
+    column already. At most the ``MAX_BUSY_KEYS`` largest are named, so a key that is left out holds
+    at most a ten-thousandth of the rows.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> None:
         threshold = busy_rows(rows.sparkSession)
-        fraction = min(1.0, _PROBES_PER_BUSY_KEY / threshold)
+        fraction = 1.0 if counted_in else min(1.0, _PROBES_PER_BUSY_KEY / threshold)
         # The casts let the condition also hold in a table whose keys are of another width.
         typed_keys = (f"try_cast({key} AS {dict(rows.dtypes)[key]})" for key in keys)
         fingerprint = f"xxhash64({', '.join(typed_keys)})"
-        sizes = rows.sample(fraction, seed=0).groupBy(F.expr(fingerprint).alias("key")).count()
+        probed = rows.sample(fraction, seed=0).groupBy(F.expr(fingerprint).alias("key"))
+        sizes = probed.agg(F.sum(counted_in or F.lit(1)).alias("count"))
         largest = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
         found = [f"{row.key}L" for row in largest.take(MAX_BUSY_KEYS)]
         self.count = len(found)
@@ -78,13 +80,16 @@ class Lookup:
         self.is_empty = size is None
         self.is_broadcast = self.is_empty or size <= int(limit)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, as the left side, to the table: inner, left, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "inner", busy: BusyKeys | None = None) -> DataFrame:
+        """Join ``rows``, as the left side, to the table: inner, left, left_semi or left_anti.
+
+        If the ``busy`` keys of the rows are known, they are not probed for.
+        """
         if how == "left_semi":
             rows = self._within_key_range(rows)
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self._keys, how)
-        keys = BusyKeys(rows, self._keys)
+        keys = busy or BusyKeys(rows, self._keys)
         busy_partners = F.broadcast(self.table.where(keys.is_busy))
         return keys.route(
             rows,
@@ -102,7 +107,8 @@ class Lookup:
 
 def _row_bytes(rows: DataFrame) -> Column:
     sizes = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
-    sizes += [_BYTES_PER_FIELD * F.array_size(name) for name, kind in rows.dtypes if "array" in kind]
+    lists = [name for name, kind in rows.dtypes if kind.startswith("array")]
+    sizes += [_BYTES_PER_FIELD * F.array_size(name) for name in lists]
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))
     return sum((F.coalesce(size, F.lit(0)) for size in sizes), fixed)
 
@@ -121,7 +127,7 @@ class LookBack:
     """Window ``columns`` that look at most ``depth`` rows back within each key."""
 
     keys: Sequence[str]
-    order: Sequence[str]
+    order: Sequence[Column | str]
     depth: int
     columns: Callable[[WindowSpec], dict[str, Column]]
 
@@ -145,3 +151,52 @@ class LookBack:
         inner = placed.withColumns(self.columns(in_range)).where("NOT opens")
         seams = self.by_key(placed.where("opens OR closes")).where("opens")
         return inner.unionByName(seams).drop("range_no", "opens", "closes")
+
+
+@dataclass(frozen=True)
+class Running:
+    """Named ``sums`` and ``maxima`` over a key's rows up to each one, in an order without ties.
+
+    Keys and summed values must not be null.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    sums: Mapping[str, Column] = field(default_factory=dict)
+    maxima: Mapping[str, Column] = field(default_factory=dict)
+
+    def by_key(self, rows: DataFrame) -> DataFrame:
+        """Add the columns with one window per key."""
+        return self._accumulate(rows, self.keys)
+
+    def by_range(self, rows: DataFrame) -> DataFrame:
+        """Add the columns without gathering a key in one task.
+
+        Each range is accumulated on its own, on top of the totals of the ranges before it.
+        """
+        ranges = [*self.keys, "range_no"]
+        placed = in_ranges(rows, [*self.keys, *self.order])
+        totals = placed.groupBy(*ranges).agg(*(v.alias(n) for n, v in self._totals().items()))
+        earlier = Window.partitionBy(*self.keys).orderBy("range_no")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.select(
+            *ranges,
+            *(F.sum(name).over(earlier).alias(f"carried_{name}") for name in self.sums),
+            *(F.max(name).over(earlier).alias(f"carried_{name}") for name in self.maxima),
+        )
+        both = Lookup(carried, ranges).join(self._accumulate(placed, ranges))
+        return both.selectExpr(
+            *rows.columns,
+            *(f"{name} + coalesce(carried_{name}, 0) AS {name}" for name in self.sums),
+            *(f"greatest({name}, carried_{name}) AS {name}" for name in self.maxima),
+        )
+
+    def _totals(self) -> dict[str, Column]:
+        sums = {name: F.sum(value) for name, value in self.sums.items()}
+        return sums | {name: F.max(value) for name, value in self.maxima.items()}
+
+    def _accumulate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy(*self.order)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = self._totals()
+        return rows.withColumns({name: totals[name].over(so_far) for name in totals})

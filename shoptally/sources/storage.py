@@ -109,6 +109,10 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
+    def address(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._root)
@@ -134,15 +138,19 @@ class Folder:
         finally:
             stream.close()
 
-    def write_draft(self, pieces: Iterable[str]) -> str:
-        """Stream text into a new hidden file and return its name, ready for ``publish``."""
-        name = f".draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._child(name), False)
+    def write_text(self, name: str, pieces: Iterable[str]) -> None:
+        """Stream text into a UTF-8 file, in place of what it held."""
+        stream = self._files.create(self._child(name), True)
         try:
             for batch in batched(pieces, _PIECES_PER_WRITE):
                 stream.write("".join(batch).encode())
         finally:
             stream.close()
+
+    def write_draft(self, pieces: Iterable[str]) -> str:
+        """Stream text into a new hidden file and return its name, ready for ``publish``."""
+        name = f".draft-{uuid.uuid4().hex}"
+        self.write_text(name, pieces)
         return name
 
     def publish(self, draft: str, name: str) -> bool:

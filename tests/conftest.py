@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shoptally.operators.skew import BROADCAST_BYTES_SETTING, BUSY_ROWS_SETTING
+from shoptally.plans.catalog import all_plans
 from shoptally.session import using_settings
 from tests.awkward import ALLOWED_VALUES, awkward_tables
 from tests.support import write_tables
@@ -61,6 +62,17 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), allowed_values=ALLOWED_VALUES)
 
 
+@pytest.fixture
+def query(spark, tmp_path):
+    """Run a query by name over the given rows; the allowed values are the usual ones."""
+
+    def run(name, **tables):
+        data_dir = write_tables(tmp_path, allowed_values=ALLOWED_VALUES, **tables)
+        return all_plans()[name](spark, data_dir)
+
+    return run
+
+
 @pytest.fixture
 def crowded(spark):
     """Make small tables behave like huge ones: a few rows make a key busy, and nothing is small."""
