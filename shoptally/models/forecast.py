@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TREND_WEEKS = 26
+# A week counts half as much for the trend as the week this many later.
+_HALF_LIFE_WEEKS = 13
 
 # Growth is carried forward at this share of its past rate, since it seldom holds in full.
 _TREND_DAMPING = 0.5
@@ -18,12 +19,11 @@ def forecast_days(counts: DataFrame, first: date) -> DataFrame:
     """Add a ``forecast`` to the days from ``first`` on, learned only from the days before it.
 
     ``counts`` has ``events`` for every country and day, zeros included. All countries share one
-    factor per weekday. A country's level is a line through its recent weekly levels. Factors and
-    levels are medians, so sales days and lost loads do not bend them.
+    factor per weekday. A country's level is a line through all its weekly levels, in which recent
+    ones weigh more. Factors and levels are medians, so sales days and lost loads do not bend them.
     """
     week = F.floor(F.datediff("event_day", F.lit(first)) / 7)
-    recent = counts.withColumn("week", week).where(F.col("week") >= -TREND_WEEKS)
-    days = recent.withColumn("known", F.expr("if(week < 0, events, NULL)"))
+    days = counts.withColumn("week", week).withColumn("known", F.expr("if(week < 0, events, NULL)"))
     ahead = _with_trend(_with_weekday_factor(days)).where("week >= 0")
     return ahead.selectExpr(*counts.columns, "greatest(trend * factor, 0D) AS forecast")
 
@@ -42,6 +42,12 @@ def _with_trend(days: DataFrame) -> DataFrame:
     country = Window.partitionBy("country")
     same_week = country.orderBy("week").rangeBetween(0, 0)
     level = F.percentile(F.try_divide("known", "factor"), 0.5).over(same_week)
-    now = F.coalesce(F.regr_intercept("level", "week").over(country), F.avg("level").over(country))
-    growth = F.coalesce(F.regr_slope("level", "week").over(country), F.lit(0.0)) * _TREND_DAMPING
-    return days.withColumn("level", level).withColumn("trend", now + growth * F.col("week"))
+    weight = F.expr(f"nvl2(level, pow(2, week / {_HALF_LIFE_WEEKS}), NULL)")
+    terms = {"x": "week", "y": "level", "xx": "week * week", "xy": "week * level"}
+    means = {
+        name: F.sum(weight * F.expr(term)).over(country) / F.sum(weight).over(country)
+        for name, term in terms.items()
+    }
+    slope = F.expr("if(xx - x * x > 1e-9, (xy - x * y) / (xx - x * x), 0)")
+    trend = F.col("y") + slope * (_TREND_DAMPING * F.col("week") - F.col("x"))
+    return days.withColumn("level", level).withColumns(means).withColumn("trend", trend)

@@ -1,92 +1,87 @@
 """Which products to offer each user next."""
 
 from datetime import datetime
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.journeys import product_events, product_moves
 from shoptally.operators.rollup import first_per_group
-from shoptally.operators.skew import Lookup, in_ranges
-from shoptally.sources.storage import materialize
+from shoptally.operators.skew import BusyKeys, Lookup, Running
+from shoptally.sources.storage import stash
 
 # A product's moves are shared out as if it had this many more, which discounts rare products.
-_SHRINKAGE = 5
-# Smaller shares of a product's moves, and moves that fewer users make, are treated as chance.
-_MIN_AFFINITY = 0.02
-_MIN_USERS = 2
-# The most that popularity adds to a score: below any affinity, so it just fills and breaks ties.
-_POPULARITY_WEIGHT = 0.001
-_BESTSELLERS = 100
-_RANKS_PER_BLOCK = 1_024
+SHRINKAGE = 5
+# What a product that every user has met adds to a score; it mostly fills places and breaks ties.
+POPULARITY_WEIGHT = 0.001
+
+_RANKS_PER_PAGE = 64
+_LISTS_PER_LANE = 256
 
 
 def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
     """For every user, ``count`` products they have not met, learned from events before ``cutoff``.
 
-    Two products have an affinity if shoppers move between them. A product scores the sum of its
-    affinities with those the user has met, and the most popular unmet products fill any places
-    left. Moves join neighbours in time only, so no user's history is paired with itself, and no
-    user is paired with the whole catalogue: the work is linear in the events.
+    Two products have an affinity if shoppers move between them. A product scores its best affinity
+    with one that the user has met, plus a little for its popularity. The result is that of scoring
+    the whole catalogue for everyone. Yet a user reads only the head of each met product's list of
+    neighbours, and of the list by popularity: ``count`` more entries than they have met products.
     """
     past = events.where(F.col("event_time") < cutoff.isoformat(timespec="seconds"))
-    met = materialize(product_events(past).select("user_id", "product_id").distinct())
-    related = Lookup(_affinities(product_moves(past)), ["product_id"]).join(met)
-    offers = related.selectExpr("user_id", "other AS product_id", "affinity AS score")
-    offers = offers.unionByName(_popular_offers(met, count))
+    met = stash(product_events(past).select("user_id", "product_id").distinct())
+    depths = Lookup(met.groupBy("user_id").agg((count + F.count("*")).alias("depth")), ["user_id"])
+    pages = _pages(_scored_lists(product_moves(past), met, depths.table.count()))
+
+    readers = depths.join(met).selectExpr("user_id", "depth", "true AS own", "product_id AS owner")
+    readers = readers.union(depths.table.selectExpr("user_id", "depth", "false", "0L"))
     # A row without a score marks a product that the user has met.
-    rows = offers.unionByName(met, allowMissingColumns=True)
+    rows = _heads(readers, pages).unionByName(met, allowMissingColumns=True)
     scored = rows.groupBy("user_id", "product_id").agg(
-        F.expr("float(sum(score)) AS score"), F.expr("every(score IS NOT NULL) AS unmet")
+        F.expr("max(score) AS score"), F.expr("every(score IS NOT NULL) AS unmet")
     )
-    unmet = scored.where("unmet").selectExpr("user_id", "product_id", "double(score) AS score")
+    unmet = scored.where("unmet").drop("unmet")
     return first_per_group(unmet, "user_id", [F.desc("score"), "product_id"], count)
 
 
-def _affinities(moves: DataFrame) -> DataFrame:
-    """Per product, the share of its moving users that each other product has."""
+def _scored_lists(moves: DataFrame, met: DataFrame, users: int) -> DataFrame:
+    """The entries of each ``owner`` product's ``own`` list, and of the list that all users read."""
+    bonus = (POPULARITY_WEIGHT * F.count("*") / max(users, 1)).alias("bonus")
+    popularity = Lookup(met.groupBy("product_id").agg(bonus), ["product_id"])
     both_ways = moves.selectExpr(
         "user_id",
-        """inline(array(struct(source AS product_id, target AS other),
-                        struct(target AS product_id, source AS other)))""",
+        """inline(array(struct(source AS owner, target AS product_id),
+                        struct(target AS owner, source AS product_id)))""",
     )
-    pairs = materialize(both_ways.distinct().groupBy("product_id", "other").count())
-    totals = Lookup(pairs.groupBy("product_id").agg(F.sum("count").alias("total")), ["product_id"])
-    shares = totals.join(pairs.where(F.col("count") >= _MIN_USERS)).selectExpr(
-        "product_id", "other", f"count / (total + {_SHRINKAGE}) AS affinity"
+    pairs = stash(both_ways.distinct().groupBy("owner", "product_id").count())
+    totals = Lookup(pairs.groupBy("owner").agg(F.sum("count").alias("total")), ["owner"])
+    neighbours = popularity.join(totals.join(pairs)).selectExpr(
+        "true AS own", "owner", "product_id", f"count / (total + {SHRINKAGE}) + bonus AS score"
     )
-    return shares.where(F.col("affinity") >= _MIN_AFFINITY)
+    for_all = popularity.table.selectExpr("false", "0L", "product_id", "bonus")
+    return stash(neighbours.union(for_all))
 
 
-def _popular_offers(met: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the most popular products to include ``count`` unmet ones.
-
-    That is ``count`` more than the bestsellers they have met or, for a user who has met nearly all
-    of those, ``count`` more than all the products they have met.
-    """
-    ranking = Lookup(_popularity_ranks(met), ["rank"])
-    leading = ranking.table.where(F.col("rank") < _BESTSELLERS)
-    bestsellers = [row.product_id for row in leading.collect()]
-    shallow = count + F.count_if(F.col("product_id").isin(bestsellers))
-    depth = F.when(shallow <= _BESTSELLERS, shallow).otherwise(count + F.count("*"))
-    blocks = met.groupBy("user_id").agg(depth.alias("depth")).selectExpr(
-        "*", f"explode(sequence(0, depth - 1, {_RANKS_PER_BLOCK})) AS block"
-    )
-    ranks = blocks.repartition("user_id", "block").selectExpr(
-        "user_id", f"explode(sequence(block, least(depth, block + {_RANKS_PER_BLOCK}) - 1)) AS rank"
-    )
-    return ranking.join(ranks).selectExpr(
-        "user_id", "product_id", f"{_POPULARITY_WEIGHT}D / (1 + rank) AS score"
-    )
+def _pages(entries: DataFrame) -> DataFrame:
+    """Each list in order of falling score, cut into pages of ``entries`` from a ``first_rank``."""
+    keys = ["own", "owner"]
+    ranks = Running(keys, [F.desc("score"), "product_id"], sums={"rank": F.lit(1)})
+    ranked = BusyKeys(entries, keys).route(entries, ranks.by_key, ranks.by_range)
+    first_rank = F.expr(f"rank - (rank - 1) % {_RANKS_PER_PAGE} AS first_rank")
+    page = F.sort_array(F.collect_list(F.struct("rank", "product_id", "score")))
+    return stash(ranked.groupBy(*keys, first_rank).agg(page.alias("entries")))
 
 
-def _popularity_ranks(met: DataFrame) -> DataFrame:
-    """Each product's ``rank`` from 0 by its users, without gathering the products in one task."""
-    order = [F.desc("count"), "product_id"]
-    ranges = in_ranges(met.groupBy("product_id").count(), order)
-    sizes = dict(ranges.groupBy("range_no").count().collect())
-    earlier_sizes = (sizes.get(range_no, 0) for range_no in range(max(sizes, default=0)))
-    start = F.get(F.lit(list(accumulate(earlier_sizes, initial=0))), "range_no")
-    place = F.row_number().over(Window.partitionBy("range_no").orderBy(*order))
-    return ranges.select("product_id", (start.cast("long") + place - 1).alias("rank"))
+def _heads(readers: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each user and list, the products and scores down to the user's ``depth``."""
+    keys = ["own", "owner"]
+    lengths = Lookup(pages.groupBy(*keys).agg(F.max("first_rank").alias("last_page")), keys)
+    wanted = lengths.join(readers).withColumn(
+        "first_rank", F.expr(f"explode(sequence(1, least(depth, last_page), {_RANKS_PER_PAGE}))")
+    )
+    flat_pages = pages.select(*keys, "first_rank", "entries.product_id", "entries.score")
+    # Keeping a user's rows together lets their offers combine before the shuffle.
+    lane = F.expr(f"pmod(xxhash64(owner, first_rank), 1 + depth DIV {_LISTS_PER_LANE})")
+    spread = wanted.repartition("user_id", lane)
+    found = Lookup(flat_pages, [*keys, "first_rank"]).join(spread)
+    head = f"least(depth - first_rank + 1, {_RANKS_PER_PAGE})"
+    return found.selectExpr("user_id", f"inline(slice(arrays_zip(product_id, score), 1, {head}))")

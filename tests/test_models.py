@@ -1,6 +1,9 @@
 """The models, judged on held-out data and on small cases with a known answer."""
 
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptally.models.cart_purchase import score_carts
 from shoptally.models.forecast import forecast_days
-from shoptally.models.recommendations import recommend
+from shoptally.models.recommendations import POPULARITY_WEIGHT, SHRINKAGE, recommend
 from shoptally.models.run_time import predict_latest_runs
 from shoptally.models.segments import ACTIVITY, segment_users
 from shoptally.models.unusual_users import score_users
@@ -114,6 +117,30 @@ class TestRecommendations:
             assert own.product_id.is_unique and set(own.product_id) <= catalogue - known
             assert own.score.is_monotonic_decreasing and np.isfinite(own.score).all()
 
+    def test_offers_equal_scoring_the_whole_catalogue_even_around_a_hub(self, spark, layout):
+        draw = random.Random(0)
+        paths = {user: [0, *draw.sample(range(1, 400), user % 6)] for user in range(2, 500)}
+        paths[1] = [0, *range(1, 400, 3)]
+        log = [
+            event(user_id=user, product_id=product, event_time=at(step))
+            for user, path in paths.items()
+            for step, product in enumerate(path)
+        ]
+        users = Counter(product for path in paths.values() for product in path)
+        moves = Counter(move for path in paths.values() for move in pairwise(path))
+        moves.update([move[::-1] for move in moves.elements()])
+        totals = Counter(source for source, _ in moves.elements())
+
+        def score(path, product):
+            affinity = max(moves[met, product] / (totals[met] + SHRINKAGE) for met in path)
+            return affinity + POPULARITY_WEIGHT * users[product] / len(paths)
+
+        expected = []
+        for user, path in paths.items():
+            best = sorted((-score(path, product), product) for product in users.keys() - path)[:10]
+            expected += [(user, n, product, -value) for n, (value, product) in enumerate(best, 1)]
+        assert_rows(recommend(frame(spark, log), LAST_QUARTER), expected)
+
     def test_a_user_who_has_met_all_popular_products_gets_the_rare_ones(self, spark):
         def browse(user, products):
             return [event(user_id=user, product_id=p, event_time=at(2000 * p)) for p in products]
@@ -148,6 +175,13 @@ class TestForecast:
         days = self.forecast(spark, events_on).toPandas()
         assert np.allclose(days.forecast, days.events, rtol=0.02)
 
+    def test_the_first_month_counts_too(self, spark):
+        def mean_forecast(in_january):
+            days = self.forecast(spark, lambda country, day: in_january if day.month == 1 else 100)
+            return days.agg(F.avg("forecast")).first()[0]
+
+        assert mean_forecast(100) == pytest.approx(100) and 101 < mean_forecast(10) < 115
+
     def test_later_days_do_not_change_it(self, spark):
         calm = self.forecast(spark, lambda country, day: day.day)
         surge = self.forecast(spark, lambda country, day: day.day if day < self.FIRST else 10**6)
