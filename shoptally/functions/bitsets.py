@@ -43,6 +43,12 @@ def has_member(word: str, column: str) -> Column:
     return F.expr(f"getbit({word}, {_place(column)}) <=> 1")
 
 
+def members(number: str, word: str) -> Column:
+    """An array of the ids in the word of this number."""
+    places = f"filter(sequence(0, {WORD_BITS - 1}), place -> getbit({word}, place) = 1)"
+    return F.expr(f"transform({places}, place -> shiftleft({number}, {WORD_SHIFT}) + place)")
+
+
 def count_members(words: str) -> Column:
     """Aggregate: the number of ids in a group that has each word once."""
     return F.expr(f"coalesce(sum(bit_count({words})), 0L)")

@@ -5,13 +5,16 @@ second. A slot is as long as two linked additions may lie apart, so a cell needs
 of its own and the neighbouring slots, never a user's whole history.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.functions.bitsets import collect_bits, members, word_of
 from shoptally.functions.times import period_of
 from shoptally.operators.journeys import product_events
 from shoptally.operators.skew import Lookup, busy_rows
-from shoptally.sources.storage import materialize
+from shoptally.sources.storage import materialize, stash
 
 _PAIR = ("product_a", "product_b")
 _SLOT = ("user_id", "slot")
@@ -20,10 +23,10 @@ _SLOT = ("user_id", "slot")
 def carted_together(events: DataFrame, within: int = 600, min_users: int = 2) -> DataFrame:
     """Product pairs that at least ``min_users`` users added at most ``within`` seconds apart.
 
-    A product with fewer users than that is in no such pair and is left out first. A shared account
-    can still add so much in ten minutes that its pairs outnumber everyone else's. But every
-    reported pair has a user outside any ``min_users - 1`` users, so the densest ones list no pairs:
-    they are only asked about the pairs that the others have found. The counts stay exact.
+    A product with fewer users than that is in no such pair and is left out first. A robot or a
+    shared account can still add so much in ten minutes that its pairs outnumber everyone else's.
+    Such dense users list only the pairs that nobody else need have, and are otherwise just asked
+    about the pairs that ordinary users have listed. The counts stay exact.
     """
     added = product_events(events.where("event_type = 'add_to_cart'"))
     all_cells = materialize(
@@ -31,58 +34,91 @@ def carted_together(events: DataFrame, within: int = 600, min_users: int = 2) ->
             F.expr("min(second) AS first"), F.expr("max(second) AS last")
         )
     )
-    products = all_cells.groupBy("product_id").agg(F.count_distinct("user_id").alias("users"))
-    shared = Lookup(products.where(F.col("users") >= min_users), ["product_id"])
+    shared = _shared_products(all_cells, min_users)
     cells = shared.join(all_cells, "left_semi")
 
-    dense_users = _densest_users(cells, min_users)
-    asked_users, others_are_dense = dense_users[: min_users - 1], len(dense_users) == min_users
-    is_asked = F.col("user_id").isin(asked_users)
-    pairs = _count_users(_listed_links(cells.where(~is_asked), within, others_are_dense))
-    if asked_users:
-        pairs = materialize(pairs)
-        confirmed = _count_users(_confirmed_links(pairs, cells.where(is_asked), within))
+    crowding = _crowding(cells).where(F.col("pairs") >= busy_rows(events.sparkSession))
+    dense = Lookup(crowding.select("user_id"), ["user_id"])
+    ordinary_cells = dense.join(cells, "left_anti")
+    pairs = _count_users(_listed_links(ordinary_cells, within, crowded=False))
+    if not dense.is_empty:
+        pairs, dense_cells = stash(pairs), stash(dense.join(cells, "left_semi"))
+        asked = pairs.select(*_PAIR).union(_pairs_of_dense_users(dense_cells, within, min_users))
+        confirmed = _count_users(_confirmed_links(asked.distinct(), dense_cells, within))
         pairs = pairs.unionByName(confirmed).groupBy(*_PAIR).agg(
             F.sum("pair_users").alias("pair_users")
         )
     return _with_both_ends(pairs.where(F.col("pair_users") >= min_users), shared, "users")
 
 
-def _densest_users(cells: DataFrame, count: int) -> list[int]:
-    """Up to ``count`` users with the most pairs in their slots, if that is many; densest first."""
+def _shared_products(cells: DataFrame, min_users: int) -> Lookup:
+    """The products that at least so many ``users`` have in these cells."""
+    products = cells.groupBy("product_id").agg(F.count_distinct("user_id").alias("users"))
+    return Lookup(products.where(F.col("users") >= min_users), ["product_id"])
+
+
+def _crowding(cells: DataFrame) -> DataFrame:
+    """Per user, the number of ordered ``pairs`` within their slots."""
     slots = cells.groupBy(*_SLOT).count()
-    users = slots.groupBy("user_id").agg(F.expr("sum(count * (count - 1)) AS pairs"))
-    dense = users.where(F.col("pairs") >= busy_rows(cells.sparkSession))
-    return [row.user_id for row in dense.orderBy(F.desc("pairs"), "user_id").take(count)]
+    return slots.groupBy("user_id").agg(F.expr("sum(count * (count - 1)) AS pairs"))
+
+
+def _pairs_of_dense_users(cells: DataFrame, within: int, min_users: int) -> DataFrame:
+    """Pairs that include all those which ``min_users`` dense users link.
+
+    That many of them must have both products. And one of them is not among the ``min_users - 1``
+    densest, so those list nothing.
+    """
+    common = stash(_shared_products(cells, min_users).join(cells, "left_semi"))
+    densest = _crowding(common).orderBy(F.desc("pairs"), "user_id").take(min_users - 1)
+    listing = common.where(~F.col("user_id").isin([row.user_id for row in densest]))
+    return _listed_links(listing, within, crowded=True).select(*_PAIR)
 
 
 def _listed_links(cells: DataFrame, within: int, crowded: bool) -> DataFrame:
     """All links that ``cells`` hold; two cells of one slot meet in one order only."""
     neighbours = _neighbours(cells, [0, 1])
-    meetings = _join_in_lanes(cells, neighbours) if crowded else cells.join(neighbours, [*_SLOT])
+    if crowded:
+        meetings = _join_in_lanes(cells, neighbours, _SLOT, "product_id")
+    else:
+        meetings = cells.join(neighbours, [*_SLOT])
     return _links(meetings.where("product_id < other OR other_first > last"), within)
 
 
-def _join_in_lanes(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Join by slot, dealing the cells of a crowded slot into lanes that each see all neighbours."""
-    lane_cells = busy_rows(cells.sparkSession) ** 0.5
-    lanes = F.ceil(F.count("*") / lane_cells).alias("lanes")
-    crowded = Lookup(cells.groupBy(*_SLOT).agg(lanes).where("lanes > 1"), _SLOT)
-    dealt, copied = (crowded.join(rows, "left").fillna(1, "lanes") for rows in (cells, neighbours))
-    dealt = dealt.withColumn("lane", F.expr("pmod(xxhash64(product_id), lanes)"))
+def _join_in_lanes(rows: DataFrame, others: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Join many to many, dealing a crowded key's rows ``by`` a column into lanes that see all."""
+    lanes = F.ceil(F.count("*") / busy_rows(rows.sparkSession) ** 0.5).alias("lanes")
+    crowded = Lookup(rows.groupBy(*keys).agg(lanes).where("lanes > 1"), keys)
+    dealt, copied = (crowded.join(side, "left").fillna(1, "lanes") for side in (rows, others))
+    dealt = dealt.withColumn("lane", F.pmod(F.xxhash64(by), "lanes"))
     copied = copied.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-    return dealt.join(copied, [*_SLOT, "lanes", "lane"])
+    return dealt.join(copied, [*keys, "lanes", "lane"])
 
 
 def _confirmed_links(pairs: DataFrame, cells: DataFrame, within: int) -> DataFrame:
-    """The links that ``cells`` hold among known pairs, sought from the rarer product of each."""
-    sizes = Lookup(cells.groupBy("product_id").count(), ["product_id"])
+    """The links that ``cells`` hold among known pairs, sought from the rarer product of each.
+
+    A product's slots are held as words of bits. One operation on two words shows the slots in which
+    the other product is near, and only there are the seconds compared.
+    """
+    own = stash(_slot_words(cells, "product_id", "own_bits"))
+    neighbours = _neighbours(cells, [-1, 0, 1])
+    sizes = Lookup(own.groupBy("product_id").count(), ["product_id"])
     probes = _with_both_ends(pairs, sizes, "count").selectExpr(
         "if(count_a <= count_b, product_a, product_b) AS product_id",
         "if(count_a <= count_b, product_b, product_a) AS other",
     )
-    placed = probes.join(cells, "product_id")
-    return _links(placed.join(_neighbours(cells, [-1, 0, 1]), [*_SLOT, "other"]), within)
+    placed = _join_in_lanes(stash(probes), own, ["product_id"], "other")
+    words = placed.join(_slot_words(neighbours, "other", "near_bits"), ["user_id", "word", "other"])
+    close = words.withColumn("bits", F.expr("own_bits & near_bits")).where("bits != 0")
+    slots = close.withColumn("slot", F.explode(members("word", "bits")))
+    meetings = slots.join(cells, [*_SLOT, "product_id"]).join(neighbours, [*_SLOT, "other"])
+    return _links(meetings, within)
+
+
+def _slot_words(cells: DataFrame, product: str, name: str) -> DataFrame:
+    words = cells.groupBy("user_id", product, word_of("slot").alias("word"))
+    return words.agg(collect_bits("slot").alias(name))
 
 
 def _neighbours(cells: DataFrame, offsets: list[int]) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 
 from shoptally.operators.baskets import carted_together
 from shoptally.operators.row_diff import classify_deliveries
-from tests.support import assert_rows, at, event, frame
+from tests.support import assert_rows, at, event, frame, rows_shuffled
 
 
 def many(spark, rows: int, **expressions: str):
@@ -28,6 +28,15 @@ def test_two_robots_that_each_cart_a_whole_catalogue_at_once(spark):
     assert_rows(carted_together(events), [(5, 6, 2, 3, 3), *in_both])
 
 
+def test_dense_accounts_that_share_no_product_cost_in_proportion(spark):
+    def cost(products):
+        robots = many(spark, products, user_id="n % 3", product_id="n")
+        events = robots.union(many(spark, products, user_id="n + 10", product_id="n"))
+        return rows_shuffled(spark, lambda: assert_rows(carted_together(events), []))
+
+    assert cost(12_000) < 4.5 * cost(3_000) < 500_000
+
+
 def test_one_id_with_very_many_versions_in_the_log_and_in_the_deliveries(spark):
     log = many(spark, 60_000, user_id="n", product_id="n")
     product = "CASE n % 3 WHEN 0 THEN n WHEN 1 THEN n - 1 ELSE -n END"
