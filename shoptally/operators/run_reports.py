@@ -152,19 +152,24 @@ def setting_differences(ledger: DataFrame) -> DataFrame:
 def speedup_by_size(ledger: DataFrame) -> DataFrame:
     """How the cluster fares against one machine, per power of ten of the rows read.
 
-    Each directory contributes its two compared runs, if both were timed and read equally many rows.
-    ``typical_ratio`` is the geometric mean of local time over cluster time, in which being twice as
-    fast and being twice as slow cancel out.
+    Every timed local, cluster or yarn run counts among the ``runs``. Those of one directory and one
+    row count make a comparison if both sides are among them, and a side's time is then the
+    geometric mean of all its runs. ``typical_ratio`` is the geometric mean of local time over
+    cluster time, in which being twice as fast and being twice as slow cancel out.
     """
-    sides = latest_sides(ledger, LEDGER_ORDER, ["wall_clock_sec", "total_rows"])
-    pairs = sides.where("left.total_rows = right.total_rows AND left.total_rows > 0").selectExpr(
-        "bigint(rpad('1', length(left.total_rows), '0')) AS rows_from",
-        "left.wall_clock_sec AS local_sec",
-        "right.wall_clock_sec AS cluster_sec",
+    timed = ledger.where("total_rows > 0 AND wall_clock_sec > 0")
+    inputs = timed.where(F.col("run_mode").isin(*KNOWN_MODES)).groupBy("results_dir", "total_rows")
+    sides = inputs.agg(
+        F.expr("count(*) AS runs"),
+        F.expr("exp(avg(ln(wall_clock_sec)) FILTER (WHERE run_mode = 'local')) AS local_sec"),
+        F.expr("exp(avg(ln(wall_clock_sec)) FILTER (WHERE run_mode != 'local')) AS cluster_sec"),
     )
-    return pairs.where("local_sec > 0 AND cluster_sec > 0").groupBy("rows_from").agg(
-        F.expr("count(*) AS comparisons"),
-        F.expr("count_if(cluster_sec < local_sec) AS cluster_wins"),
-        F.expr("exp(avg(ln(local_sec) - ln(cluster_sec))) AS typical_ratio"),
-        F.expr("(1 - sum(cluster_sec) / sum(local_sec)) * 100 AS saved_percent"),
+    rows_from = F.expr("bigint(rpad('1', length(total_rows), '0')) AS rows_from")
+    return sides.withColumn("ratio", F.expr("local_sec / cluster_sec")).groupBy(rows_from).agg(
+        F.expr("sum(runs) AS runs"),
+        F.expr("sum(nvl2(ratio, runs, 0)) AS compared_runs"),
+        F.expr("count(ratio) AS comparisons"),
+        F.expr("count_if(round(ratio, 12) > 1) AS cluster_wins"),
+        F.expr("exp(avg(ln(ratio))) AS typical_ratio"),
+        F.expr("100 * sum(local_sec - cluster_sec) / sum(ratio * cluster_sec) AS saved_percent"),
     )

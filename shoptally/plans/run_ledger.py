@@ -146,20 +146,21 @@ RUN_SLOWDOWN_ALERTS_SQL = """
 
 
 def run_speedup_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From what input size the cluster pays off, over the compared runs of all directories."""
+    """From what input size the cluster pays off, over all timed runs of all directories."""
     return run_reports.speedup_by_size(read_table(spark, data_dir, "run_ledger"))
 
 
-RUN_SPEEDUP_BY_SIZE_SQL = f"""
-    SELECT (10 ** (length(l.total_rows::VARCHAR) - 1))::BIGINT AS rows_from,
-           count(*) AS comparisons,
-           count(*) FILTER (r.wall_clock_sec < l.wall_clock_sec) AS cluster_wins,
-           geomean(l.wall_clock_sec / r.wall_clock_sec) AS typical_ratio,
-           sum(l.wall_clock_sec - r.wall_clock_sec) / sum(l.wall_clock_sec) * 100 AS saved_percent
-    FROM {LEDGER_PAIRS}
-    JOIN run_ledger l ON l.run_id = left_id JOIN run_ledger r ON r.run_id = right_id
-    WHERE l.total_rows = r.total_rows AND l.total_rows > 0
-      AND l.wall_clock_sec > 0 AND r.wall_clock_sec > 0
+RUN_SPEEDUP_BY_SIZE_SQL = """
+    SELECT (10 ** (length(total_rows::VARCHAR) - 1))::BIGINT AS rows_from, sum(n)::BIGINT AS runs,
+           coalesce(sum(n) FILTER (l + r > 0), 0)::BIGINT AS compared_runs,
+           count(l + r) AS comparisons, count(*) FILTER (round(l / r, 12) > 1) AS cluster_wins,
+           geomean(l / r) AS typical_ratio, sum(l - r) / sum(l + 0 * r) * 100 AS saved_percent
+    FROM (SELECT total_rows, count(*) AS n,
+                 geomean(if(run_mode = 'local', wall_clock_sec, NULL)) AS l,
+                 geomean(if(run_mode = 'local', NULL, wall_clock_sec)) AS r
+          FROM run_ledger
+          WHERE total_rows > 0 AND wall_clock_sec > 0 AND run_mode IN ('local', 'cluster', 'yarn')
+          GROUP BY results_dir, total_rows)
     GROUP BY rows_from"""
 
 
