@@ -9,6 +9,8 @@ from shoptally.operators.skew import Lookup, busy_rows
 from shoptally.sources.storage import materialize, stash
 
 _STEPS_PER_CHECKPOINT = 7
+# Rounding errors would keep the ranks from ever meeting a finer one.
+_FINEST_TOLERANCE = 1e-9
 
 
 def journey_rank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -20,6 +22,8 @@ def journey_rank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     between products are all within that share of their limit. That is the test for stopping.
     Any jump gives the same scores, so each block of steps takes the one the ranks are nearest to.
     """
+    if not (tolerance >= _FINEST_TOLERANCE and 0 <= damping < 1):
+        raise ValueError(f"damping lies in [0, 1), and tolerance is at least {_FINEST_TOLERANCE}")
     edges = materialize(moves.groupBy("source", "target").count())
     products = Lookup(_degrees(edges), ["product_id"])
     degrees = products.table.drop("lanes")

@@ -51,3 +51,9 @@ def test_groups_of_a_long_chain_a_star_and_a_pair(spark):
         groups.groupBy("group_id", "group_size").count(),
         [(1000, 401, 401), (-5, 101, 101), (2**61, 2, 2)],
     )
+
+
+@pytest.mark.parametrize("tolerance", [float("nan"), -0.1, 0])
+def test_a_tolerance_that_could_never_be_met_is_refused(spark, tolerance):
+    with pytest.raises(ValueError, match="tolerance"):
+        journey_rank(spark.range(3).selectExpr("id AS source", "id + 1 AS target"), 0.85, tolerance)
