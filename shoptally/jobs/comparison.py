@@ -3,16 +3,21 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptally.jobs.rollup_job import EventReader, RollupJob
 from shoptally.operators import run_reports
-from shoptally.operators.markdown import markdown_pages
+from shoptally.operators.markdown import NO_RECORDS, markdown_pages, notice_page, page_name
 from shoptally.operators.reconcile import REVENUE_TOLERANCE
 from shoptally.schemas import ROLLUP_LISTS
 from shoptally.session import using_settings
 from shoptally.sources.event_csv import read_event_csv
+from shoptally.sources.pages import write_named_files
 from shoptally.sources.run_records import read_run_files, run_records
-from shoptally.sources.storage import materialize, store
+from shoptally.sources.storage import Folder, materialize, store
+
+PAGES_FOLDER = "pages"
+SUMMARY_FILE = "spark_results_table.md"
 
 _TIMING_FIELDS = ("master", "wall_clock_sec", "total_rows")
 
@@ -30,7 +35,9 @@ class ComparisonJob:
         report_dir: str,
         tolerance: float = REVENUE_TOLERANCE,
     ) -> None:
+        self._spark = spark
         self._files = read_run_files(spark, results_path)
+        self._top_dir = Folder(spark, results_path).address().removeprefix("file:")
         self._report_dir = report_dir
         self._tolerance = tolerance
         self._latest: DataFrame | None = None
@@ -53,12 +60,24 @@ class ComparisonJob:
         return store(rows, f"{self._report_dir}/verdicts")
 
     def run(self) -> DataFrame:
-        """All three tables from one parse of the files, and their pages as text in ``markdown``."""
+        """All three tables from one parse of the files, and a Markdown page per directory.
+
+        The pages go to ``pages``, each under its ``page_name``; a directory without records gets a
+        notice. That of ``results_path`` itself also becomes ``spark_results_table.md``. Returns
+        each ``results_dir`` with its ``markdown``.
+        """
         records = run_records(self._files, [*_TIMING_FIELDS, *ROLLUP_LISTS])
         self._latest = materialize(run_reports.latest_per_mode(records))
         tables = self.write_timings(), self.write_comparison(), self.write_verdicts()
-        pages = materialize(markdown_pages(*tables))
-        pages.select("markdown").write.mode("overwrite").text(f"{self._report_dir}/markdown")
+        directories = self._files.select("results_dir").distinct()
+        pages = directories.join(markdown_pages(*tables), "results_dir", "left")
+        pages = materialize(pages.withColumn("markdown", F.coalesce("markdown", notice_page())))
+        files = pages.withColumns({"name": page_name(), "text": F.concat("markdown", F.lit("\n"))})
+        write_named_files(files, f"{self._report_dir}/{PAGES_FOLDER}")
+
+        top = files.where(F.col("results_dir") == self._top_dir).first()
+        summary = top.text if top else f"# Runs in {self._top_dir}\n\n{NO_RECORDS}\n"
+        Folder(self._spark, self._report_dir).write_text(SUMMARY_FILE, [summary])
         return pages
 
     def _records(self, *fields: str) -> DataFrame:

@@ -51,21 +51,24 @@ class GrowingRollup:
 
         One batch or a backlog of many takes the same single pass. A batch counts as applied once
         its rollup is published; a stop before that leaves a summary that the next try replaces.
+        The stored rollups of batches with smaller numbers stay as they are.
         """
-        applied = _batch_numbers(self.history.read())
-        pending = sorted(_batch_numbers(deliveries) - applied)
+        applied = batch_numbers(self.history.read())
+        pending = sorted(batch_numbers(deliveries) - applied)
         if pending:
             self._store_summary(deliveries.where(F.col("batch_no").isin(pending)))
             state = read_parquet(self._spark, self._state, self.STATE_SCHEMA)
-            batches = sorted({*applied, *pending})
-            self.history.overwrite(running_rollups(state, ["country"], batches))
+            rollups = running_rollups(state, ["country"], sorted({*applied, *pending}), pending[0])
+            rollups = materialize(rollups)
+            self.history.replace(rollups.select("batch_no"), rollups)
         return pending
 
     def _store_summary(self, events: DataFrame) -> None:
         replace_folders(summarize(events, ["batch_no", "country"]), self._state, "batch_no")
 
 
-def _batch_numbers(rows: DataFrame) -> set[int]:
+def batch_numbers(rows: DataFrame) -> set[int]:
+    """The values of ``batch_no``, of which there is one per day."""
     return {row.batch_no for row in rows.select("batch_no").distinct().collect()}
 
 
@@ -74,7 +77,7 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{EVENT_SCHEMA}, origin string, batch_no int, arrival_id bigint"
-        self.table = VersionedTable(spark, f"{path}/events", schema)
+        self.table = VersionedTable(spark, f"{path}/events", schema, ordered_by="id")
         self.quarantine_path = f"{path}/quarantine"
 
     def load(self, events: DataFrame) -> None:

@@ -39,13 +39,16 @@ class RollupRun:
 class RollupJob:
     """Replaces ``by_country`` and ``by_category`` in ``output_dir``, and records each run.
 
-    ``mode`` overrides the label that the session's master would give to the records.
+    ``mode`` and ``master`` override the labels that the session would give to the records. ``show``
+    gets the session's settings before any input is read, so that a wrong launch is seen at once.
     """
 
     spark: SparkSession
     output_dir: str
     results_dir: str
     mode: str | None = None
+    master: str | None = None
+    show: Callable[[str], None] = log.info
 
     def run(self, input_path: str, reader: EventReader = read_event_csv) -> RollupRun:
         """Roll up the events under a path, by default a CSV file or a folder of them.
@@ -54,12 +57,14 @@ class RollupJob:
         come from that one result. The record is written last, so it exists only for a run that
         completed, and a stopped run is repaired by running it again.
         """
+        settings = effective_settings(self.spark).items()
+        self.show("\n".join(["settings", *(f"  {name}={value}" for name, value in settings)]))
         started = time.perf_counter()
         rollups = sorted_once(both_rollups(reader(self.spark, input_path)))
         for dimension in DIMENSIONS:
             self.store(rollups, dimension)
         seconds = time.perf_counter() - started
-        return record_run(rollups, input_path, self.results_dir, seconds, mode=self.mode)
+        return record_run(rollups, input_path, self.results_dir, seconds, self.master, self.mode)
 
     def store(self, rollups: DataFrame, dimension: str) -> None:
         """Replace the Parquet folder of one dimension."""

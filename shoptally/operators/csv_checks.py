@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.text import ascii_lower
 from shoptally.operators.skew import Lookup
 from shoptally.schemas import EVENT_COLUMNS
-from shoptally.sources.csv_lines import has_content
+from shoptally.sources.csv_lines import SPACES, SPACES_AND_TABS, has_content
 from shoptally.sources.event_csv import DIALECT, parse_price
 
 _COMMA_AND_FIELD = r',((?:"[^"]*+"?|[^,"]++)*+)'
@@ -20,13 +20,13 @@ def _header_names(header: Column) -> Column:
     return F.transform(fields, lambda field: F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1"))
 
 
-def check_headers(lines: DataFrame) -> DataFrame:
+def check_headers(lines: DataFrame, blanks: str = SPACES_AND_TABS) -> DataFrame:
     """Per file: where its header is, how it fits the schema, and how many lines follow it.
 
     ``status`` is ``ok``, ``reordered`` (the right names in another order), ``missing`` (none of
     the names), ``mismatch`` or ``empty``. Quotes, ASCII case and a byte-order mark are forgiven.
     """
-    content_line = F.when(has_content(), F.col("line_no"))
+    content_line = F.when(has_content(blanks), F.col("line_no"))
     files = lines.withColumn("line_no", content_line).groupBy("file_id").agg(
         _header_names(F.min_by("line_text", "line_no")).alias("names"),
         F.expr("min(line_no) AS header_line_no"),
@@ -46,13 +46,14 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, blanks: str = SPACES) -> DataFrame:
     """Every data line with its typed event columns and the first ``outcome`` that applies.
 
     The outcomes are ``bad_header``, ``field_count``, ``bad_number`` and ``accepted``.
     """
-    headers = check_headers(lines).selectExpr("file_id", "header_line_no", "status = 'ok' AS fits")
-    rows = Lookup(headers, ["file_id"]).join(lines.where(has_content()))
+    checked = check_headers(lines, blanks)
+    headers = checked.selectExpr("file_id", "header_line_no", "status = 'ok' AS fits")
+    rows = Lookup(headers, ["file_id"]).join(lines.where(has_content(blanks)))
     # With every field read as text, the only fault left for the parser to flag is their number.
     as_text = ", ".join(f"{name} string" for name in (*EVENT_COLUMNS, "miscounted"))
     options = {**DIALECT, "columnNameOfCorruptRecord": "miscounted"}

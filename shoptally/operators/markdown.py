@@ -9,7 +9,10 @@ from shoptally.functions.text import count_text, duration_text, fixed_text, mone
 from shoptally.operators.reconcile import COMPARED, SIDES
 from shoptally.schemas import DIMENSIONS
 
+NO_RECORDS = "There are no run records here yet."
+
 _NO_VALUE = "n/a"
+_NULL_KEY = "*null*"
 _TIMING_TITLES = ("mode", "master", "wall clock", "rows", "file")
 _KEY_TITLES = (*(f"{name} {side}" for name in COMPARED for side in ("local", "cluster")), "status")
 
@@ -35,7 +38,7 @@ def markdown_pages(timings: DataFrame, comparison: DataFrame, verdicts: DataFram
         "results_dir",
         F.col("dimension").alias("section"),
         "group_key",
-        _table_row([_escaped("group_key"), *numbers, "status"]),
+        _table_row([F.coalesce(_escaped("group_key"), F.lit(_NULL_KEY)), *numbers, "status"]),
     )
     conclusions = verdicts.select("results_dir", F.lit("verdict").alias("section"), _conclusion())
     lines = timing_rows.unionByName(key_rows, True).unionByName(conclusions, True)
@@ -48,8 +51,44 @@ def markdown_pages(timings: DataFrame, comparison: DataFrame, verdicts: DataFram
     pages = lines.groupBy("results_dir").agg(
         *(_section(name, opening).alias(name) for name, opening in openings.items())
     )
-    title = F.concat(F.lit("# Runs in "), "results_dir")
-    return pages.select("results_dir", F.concat_ws("\n\n", title, *openings).alias("markdown"))
+    return pages.select("results_dir", _page(*openings).alias("markdown"))
+
+
+def notice_page() -> Column:
+    """The page of a ``results_dir`` without records."""
+    return _page(F.lit(NO_RECORDS))
+
+
+def page_name() -> Column:
+    """The file name of a directory's page: the end of ``results_dir``, and its digest."""
+    ending = F.right(F.regexp_replace("results_dir", "[^A-Za-z0-9]+", "-"), F.lit(60))
+    return F.format_string("runs-%s-%.32s.md", ending, F.sha2("results_dir", 256))
+
+
+def page_facts(pages: DataFrame) -> DataFrame:
+    """Replace the ``text`` of stored pages by what a reader would count and find on them."""
+
+    def found(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract("text", f"(?dm){pattern}", 1), F.lit(""))
+
+    def lines_under(title: str) -> Column:
+        table = found(rf"^## {title}\n\n.*\n.*((?:\n.+)*+)")
+        return F.zeroifnull(F.regexp_count(table, F.lit("\n"))).cast("long")
+
+    facts = {
+        "no_data": F.col("text").endswith(f"\n\n{NO_RECORDS}\n"),
+        "timing_rows": lines_under("Latest runs"),
+        "right_mode": F.lower(found("^- (Cluster|Yarn) run: ")),
+        **{f"{name}_rows": lines_under(f"By {name}") for name in DIMENSIONS},
+        "local_rows": F.translate(found(r"^\| local \|.* \| ([0-9,]+) \| .*json \|$"), ",", ""),
+        "matches": F.regexp_count("text", F.lit(r"(?dm) \| match \|$")),
+    }
+    described = pages.withColumns(facts).drop("text")
+    return described.withColumn("local_rows", F.col("local_rows").cast("long"))
+
+
+def _page(*sections: Column | str) -> Column:
+    return F.concat_ws("\n\n", F.concat(F.lit("# Runs in "), _escaped("results_dir")), *sections)
 
 
 def _section(name: str, opening: str) -> Column:
@@ -68,20 +107,21 @@ def _table_row(cells: Sequence[Column | str]) -> Column:
 
 
 def _escaped(column: str) -> Column:
-    """Text from a record, made unable to end a cell or a row."""
-    return F.regexp_replace(F.translate(column, "\r\n", "  "), r"[\\|]", r"\\$0")
+    """Text from a record, made unable to end a cell or a row, or to pass for the null key."""
+    return F.regexp_replace(F.translate(column, "\r\n", "  "), r"[\\|*]", r"\\$0")
 
 
 def _conclusion() -> Column:
     values = {
         "Local run": duration_text(F.col("local_sec")),
-        "Cluster run": duration_text(F.col("cluster_sec")),
+        "%s run": duration_text(F.col("cluster_sec")),
         "Faster": F.col("faster"),
         "Local time over cluster time": fixed_text(F.col("ratio"), 2),
         "Percent of time saved": fixed_text(F.col("saved_percent"), 1),
         "Keys that do not match": count_text(F.col("mismatches")),
     }
-    items = (F.concat(F.lit(f"- {label}: "), _shown(value)) for label, value in values.items())
+    labels = (F.format_string(f"- {label}: ", F.initcap("right_mode")) for label in values)
+    items = (F.concat(label, _shown(value)) for label, value in zip(labels, values.values()))
     return F.concat_ws("\n", *items).alias("line")
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from shoptally.functions import money
 from shoptally.functions.bitsets import collect_bits, count_members, word_of
 
-SUMMARY_SCHEMA = (
-    "user_word bigint, user_bits bigint, events bigint, priced bigint, "
-    "bulk double, cents bigint, dust double"
-)
 _ADDITIVE = ("events", "priced", *money.MONEY_PARTS)
+_ADDITIVE_SCHEMA = "events bigint, priced bigint, bulk double, cents bigint, dust double"
+
+SUMMARY_SCHEMA = f"user_word bigint, user_bits bigint, {_ADDITIVE_SCHEMA}"
+TOTALS_SCHEMA = f"unique_users bigint, {_ADDITIVE_SCHEMA}"
 
 
 def summarize(events: DataFrame, keys: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
@@ -57,6 +57,11 @@ def finish(
     return totals.select(*keys, *_measures(in_cents), *counters)
 
 
+def from_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rollup for one row of ``TOTALS_SCHEMA`` per key."""
+    return totals.select(*keys, *_measures())
+
+
 def _measures(in_cents: bool = False) -> list[Column | str]:
     """The four measures, from a row that holds ``unique_users`` and a summary's sums."""
     revenue = money.total_in_cents() if in_cents else money.total()
@@ -64,8 +69,10 @@ def _measures(in_cents: bool = False) -> list[Column | str]:
     return ["events", "unique_users", revenue.alias("revenue"), average.alias("avg_price")]
 
 
-def running_rollups(summaries: DataFrame, keys: Sequence[str], batches: Sequence[int]) -> DataFrame:
-    """The rollup after each of ``batches``, from summaries per ``batch_no`` and key.
+def running_rollups(
+    summaries: DataFrame, keys: Sequence[str], batches: Sequence[int], first: int
+) -> DataFrame:
+    """The rollup after each of ``batches`` from ``first`` on, from summaries per ``batch_no``.
 
     The null batch number stands for the first load. A user is credited to the first batch that has
     them, which makes the batches additive; only their small totals are then accumulated.
@@ -76,7 +83,7 @@ def running_rollups(summaries: DataFrame, keys: Sequence[str], batches: Sequence
     gains = in_scope.withColumn("seen", seen).groupBy(F.col("batch_no").alias("since"), *keys).agg(
         count_members("user_bits & ~coalesce(seen, 0L)").alias("unique_users"), *sums()
     )
-    spread = gains.withColumn("batch_no", F.explode(F.lit(list(batches))))
+    spread = gains.withColumn("batch_no", F.explode(F.lit([n for n in batches if n >= first])))
     totals = spread.where("since IS NULL OR since <= batch_no").groupBy("batch_no", *keys).agg(
         *sums(["unique_users"]), *sums()
     )

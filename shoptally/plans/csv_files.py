@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shoptally.jobs import loads
 from shoptally.operators.csv_checks import check_headers
-from shoptally.plans.shared_sql import COLUMNS, CSV_CONTENT, CSV_EVENTS, MEASURES, csv_fields, timed
+from shoptally.plans.shared_sql import COLUMNS, MEASURES, csv_content, csv_events, csv_fields, timed
 from shoptally.schemas import EVENT_COLUMNS
-from shoptally.sources.csv_lines import restore_csv_files
+from shoptally.sources.csv_lines import SPACES, SPACES_AND_TABS, restore_csv_files
 from shoptally.sources.event_csv import export_events, read_event_csv, read_export
 from shoptally.sources.storage import scratch_dir
 from shoptally.sources.tables import read_table
@@ -16,11 +16,11 @@ from shoptally.sources.tables import read_table
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived exports, restored as CSV files and read as typed events."""
     path = scratch_dir(spark, "exports")
-    restore_csv_files(read_table(spark, data_dir, "event_csv_lines"), path)
+    restore_csv_files(read_table(spark, data_dir, "event_csv_lines"), path, SPACES_AND_TABS)
     return read_event_csv(spark, path)
 
 
-CSV_TYPED_SCAN_SQL = f"SELECT {COLUMNS} FROM {CSV_EVENTS}"
+CSV_TYPED_SCAN_SQL = f"SELECT {COLUMNS} FROM {csv_events(SPACES_AND_TABS)}"
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,20 +28,24 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_headers(read_table(spark, data_dir, "event_csv_lines")).drop("header_line_no")
 
 
-CSV_HEADER_CHECK_SQL = f"""
-    WITH headers AS (
-        SELECT file_id, {list(EVENT_COLUMNS)} AS expected,
-               {csv_fields("lower(regexp_replace(line_text, '^' || chr(65279), ''))")} AS names
-        FROM {CSV_CONTENT} WHERE is_header)
-    SELECT file_id,
-           CASE WHEN names IS NULL THEN 'empty' WHEN names = expected THEN 'ok'
-                WHEN list_sort(names) = list_sort(expected) THEN 'reordered'
-                WHEN list_has_any(names, expected) THEN 'mismatch' ELSE 'missing' END AS status,
-           [i FOR i IN range(1, 10) IF names[i] IS DISTINCT FROM expected[i]][1]::INT
-               AS first_wrong_field,
-           (SELECT count(*) FROM {CSV_CONTENT} c WHERE c.file_id = f.file_id AND NOT is_header)
-               AS data_lines
-    FROM (SELECT DISTINCT file_id FROM event_csv_lines) f LEFT JOIN headers USING (file_id)"""
+def _headers_sql(blanks: str) -> str:
+    return f"""
+        WITH content AS {csv_content(blanks)}, headers AS (
+            SELECT file_id, {list(EVENT_COLUMNS)} AS expected,
+                   {csv_fields("lower(regexp_replace(line_text, '^' || chr(65279), ''))")} AS names
+            FROM content WHERE is_header)
+        SELECT file_id,
+               CASE WHEN names IS NULL THEN 'empty' WHEN names = expected THEN 'ok'
+                    WHEN list_sort(names) = list_sort(expected) THEN 'reordered'
+                    WHEN list_has_any(names, expected) THEN 'mismatch' ELSE 'missing' END AS status,
+               [i FOR i IN range(1, 10) IF names[i] IS DISTINCT FROM expected[i]][1]::INT
+                   AS first_wrong_field,
+               (SELECT count(*) FROM content c WHERE c.file_id = f.file_id AND NOT is_header)
+                   AS data_lines
+        FROM (SELECT DISTINCT file_id FROM event_csv_lines) f LEFT JOIN headers USING (file_id)"""
+
+
+CSV_HEADER_CHECK_SQL = _headers_sql(SPACES_AND_TABS)
 
 
 def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +67,14 @@ CSV_STRICT_LOAD_SQL = f"""
                          WHEN f[1] <> '' AND id IS NULL OR f[2] <> '' AND user_id IS NULL
                            OR f[4] <> '' AND product_id IS NULL OR f[6] <> '' AND price IS NULL
                          THEN 'bad_number' ELSE 'accepted' END AS outcome
-          FROM {CSV_EVENTS} JOIN ({CSV_HEADER_CHECK_SQL}) USING (file_id))
+          FROM {csv_events(SPACES)} JOIN ({_headers_sql(SPACES)}) USING (file_id))
     GROUP BY ALL"""
 
 
 def csv_to_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the exports to a Parquet table divided by month, and roll that table up by month."""
     work = scratch_dir(spark, "monthly")
-    restore_csv_files(read_table(spark, data_dir, "event_csv_lines"), f"{work}/input")
+    restore_csv_files(read_table(spark, data_dir, "event_csv_lines"), f"{work}/input", SPACES)
     stored = loads.convert_csv_by_month(spark, f"{work}/input", f"{work}/events")
     return stored.groupBy("event_month").agg(
         F.expr("count(*) AS events"),
@@ -84,7 +88,7 @@ def csv_to_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_TO_MONTHLY_TABLE_SQL = f"""
     SELECT date_trunc('month', t)::DATE AS event_month, {MEASURES},
            min(t) AS first_time, max(t) AS last_time
-    FROM {timed(CSV_EVENTS)} GROUP BY ALL"""
+    FROM {timed(csv_events(SPACES))} GROUP BY ALL"""
 
 
 def csv_export_readback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,25 @@
 """The rollup job and the dataset job, run from end to end."""
 
+import sys
 import time
 from contextlib import suppress
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.jobs import dataset
-from shoptally.jobs.comparison import compare_setups
+from shoptally.jobs.comparison import SUMMARY_FILE, compare_setups
 from shoptally.jobs.rollup_job import RollupJob, record_run, sorted_once
-from shoptally.operators import rollup
+from shoptally.jobs.workspace import DATASET, REPORT, RESULTS, Workspace
+from shoptally.operators import markdown, rollup
 from shoptally.operators.reconcile import COMPARED
 from shoptally.operators.run_audits import list_entries
-from shoptally.plans.shared_sql import CSV_EVENTS, both_rollups
+from shoptally.plans.shared_sql import both_rollups, csv_events
 from shoptally.schemas import ROLLUP_LISTS
-from shoptally.sources.csv_lines import restore_csv_files
+from shoptally.sources.csv_lines import SPACES_AND_CONTROLS, restore_csv_files
 from shoptally.sources.event_csv import read_export
+from shoptally.sources.pages import read_named_files
 from shoptally.sources.run_records import read_run_files, run_records
 from shoptally.sources.storage import scratch_dir
 from shoptally.sources.tables import read_allowed_values, read_event_table, read_table, table_path
@@ -27,7 +31,8 @@ def csv_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     That is both rollups, and one row of dimension ``total`` with the run record's row count.
     """
     work = scratch_dir(spark, "csv-rollups")
-    restore_csv_files(read_table(spark, data_dir, "event_csv_lines"), f"{work}/input")
+    lines = read_table(spark, data_dir, "event_csv_lines")
+    restore_csv_files(lines, f"{work}/input", SPACES_AND_CONTROLS)
     job = RollupJob(spark, f"{work}/output", f"{work}/results")
     run = job.run(f"{work}/input")
     total = spark.sql(f"SELECT 'total' AS dimension, {run.total_rows}L AS events")
@@ -35,7 +40,7 @@ def csv_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_ROLLUP_JOB_SQL = f"""
-    WITH events AS {CSV_EVENTS}
+    WITH events AS {csv_events(SPACES_AND_CONTROLS)}
     SELECT * FROM {both_rollups("events")}
     UNION ALL SELECT 'total', NULL, count(*), NULL, NULL, NULL FROM events"""
 
@@ -136,3 +141,35 @@ def generate_csv_to_size(spark: SparkSession, data_dir: str) -> DataFrame:
         "min(id) AS min_id",
         "max(id) AS max_id",
     )
+
+
+def default_workspace_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate, roll up twice and report in an empty workspace, and measure each stored artifact.
+
+    The dataset has as many events as the log has rows, and every artifact must account for all.
+    """
+    space = Workspace(spark, scratch_dir(spark, "workspace"))
+    rows = read_table(spark, data_dir, "event_log").count()
+    space.generate(rows, allowed=read_allowed_values(spark, data_dir))
+    for master in ("local[*]", "spark://spark-master:7077"):
+        job = space.rollup_job(master=master, show=partial(print, file=sys.stderr))
+        job.run(space.locate(DATASET))
+    space.comparison_job().run()
+
+    def measured(stored: DataFrame, name: str, location: str, events: str, entries: str):
+        figures = f"coalesce({events}, 0L) AS events", f"bigint({entries}) AS entries"
+        return stored.selectExpr(f"'{name}' AS artifact", f"'{location}' AS location", *figures)
+
+    events = read_export(spark, space.locate(DATASET))
+    artifacts = [measured(events, "dataset", DATASET, "count(*)", "count(*)")]
+    for name in ROLLUP_LISTS:
+        table = spark.read.parquet(space.locate(f"{RESULTS}/{name}"))
+        artifacts.append(measured(table, name, f"{RESULTS}/{name}", "sum(events)", "count(*)"))
+    records = run_records(read_run_files(spark, space.locate(RESULTS)))
+    for mode in ("local", "cluster"):
+        record = records.where(F.col("file_name").startswith(f"{mode}_"))
+        figures = "total_rows", "size(by_country) + size(by_category)"
+        artifacts.append(measured(record, f"{mode}_record", f"{RESULTS}/{mode}_*.json", *figures))
+    page = markdown.page_facts(read_named_files(spark, space.locate(REPORT), SUMMARY_FILE))
+    artifacts.append(measured(page, "report", f"{REPORT}/{SUMMARY_FILE}", "local_rows", "matches"))
+    return reduce(lambda above, below: above.union(below), artifacts)

@@ -1,11 +1,14 @@
 """Reports over the raw JSON files of the results directories."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptally.jobs.comparison import ComparisonJob
+from shoptally.jobs.comparison import PAGES_FOLDER, ComparisonJob
 from shoptally.jobs.loads import RunArchive
+from shoptally.operators.markdown import page_facts, page_name
 from shoptally.operators.run_reports import newest_by_epoch
 from shoptally.plans.shared_sql import compared_keys, latest_pairs
+from shoptally.sources.pages import read_named_files
 from shoptally.sources.run_records import is_json_file, run_records
 from shoptally.sources.storage import scratch_dir
 from shoptally.sources.tables import read_table, table_path
@@ -86,6 +89,36 @@ def run_report_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir).run()
 
 
+def run_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one Markdown file per results directory, and say from the files what each holds."""
+    files, report_dir = table_path(data_dir, "run_files"), scratch_dir(spark, "report")
+    pages = ComparisonJob(spark, files, report_dir).run()
+    stored = page_facts(read_named_files(spark, f"{report_dir}/{PAGES_FOLDER}", "*.md"))
+    return pages.select("results_dir", page_name().alias("name")).join(stored, "name").select(
+        "results_dir",
+        F.concat_ws("/", F.lit(PAGES_FOLDER), "name").alias("report_path"),
+        *("no_data", "timing_rows", "right_mode", "country_rows", "category_rows"),
+    )
+
+
+RUN_REPORT_FILES_SQL = f"""{_WITH_RECORDS_SQL},
+    compared AS (
+        SELECT p.results_dir, any_value(run_mode) AS right_mode,
+               count(*) FILTER (dimension = 'country') AS countries,
+               count(*) FILTER (dimension = 'category') AS categories
+        FROM pairs p JOIN records ON run_id = right_id
+        LEFT JOIN {compared_keys("records", "pairs")} USING (left_id, right_id) GROUP BY ALL)
+    SELECT results_dir,
+           format('pages/runs-{{}}-{{}}.md',
+                  right(regexp_replace(results_dir, '[^A-Za-z0-9]+', '-', 'g'), 60),
+                  sha256(results_dir)[:32]) AS report_path,
+           modes IS NULL AS no_data, coalesce(modes, 0) AS timing_rows, right_mode,
+           coalesce(countries, 0) AS country_rows, coalesce(categories, 0) AS category_rows
+    FROM (SELECT DISTINCT results_dir FROM run_files) LEFT JOIN compared USING (results_dir)
+    LEFT JOIN (SELECT results_dir, count(DISTINCT run_mode) AS modes FROM records GROUP BY ALL)
+    USING (results_dir)"""
+
+
 def run_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all run files into an archive, and say from its tables what became of each file."""
     files = read_table(spark, data_dir, "run_files")

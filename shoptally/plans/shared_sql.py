@@ -75,24 +75,30 @@ def csv_fields(line: str) -> str:
         FOR field IN regexp_extract_all(',' || {line}, ',((?:"[^"]*"|[^,"])*)', 1)]"""
 
 
-CSV_CONTENT = """(
-    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header
-    FROM event_csv_lines WHERE trim(line_text, ' ' || chr(9)) <> '')"""
+def csv_content(blanks: str) -> str:
+    """The archived lines that hold more than ``blanks``, each file's first being its header."""
+    codes = "".join(f"\\x{ord(blank):02x}" for blank in blanks)
+    return f"""(
+        SELECT *, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header
+        FROM event_csv_lines WHERE regexp_matches(line_text, '[^{codes}]'))"""
 
 
 def _integer(place: int, kind: str) -> str:
     return f"if(regexp_full_match(f[{place}], '[+-]?[0-9]+'), try_cast(f[{place}] AS {kind}), NULL)"
 
 
-CSV_EVENTS = rf"""(
-    SELECT file_id, line_no, f,
-           {_integer(1, "BIGINT")} AS id, {_integer(2, "INTEGER")} AS user_id,
-           nullif(f[3], '') AS event_type, {_integer(4, "INTEGER")} AS product_id,
-           nullif(f[5], '') AS category,
-           if(regexp_full_match(f[6], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-              AND isfinite(try_cast(f[6] AS DOUBLE)), try_cast(f[6] AS DOUBLE), NULL) AS price,
-           nullif(f[7], '') AS country, nullif(f[8], '') AS event_time
-    FROM (SELECT *, {csv_fields("line_text")} AS f FROM {CSV_CONTENT} WHERE NOT is_header))"""
+def csv_events(blanks: str) -> str:
+    """The typed events of the archived data lines, with the raw fields in ``f``."""
+    return rf"""(
+        SELECT file_id, line_no, f,
+               {_integer(1, "BIGINT")} AS id, {_integer(2, "INTEGER")} AS user_id,
+               nullif(f[3], '') AS event_type, {_integer(4, "INTEGER")} AS product_id,
+               nullif(f[5], '') AS category,
+               if(regexp_full_match(f[6], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  AND isfinite(try_cast(f[6] AS DOUBLE)), try_cast(f[6] AS DOUBLE), NULL) AS price,
+               nullif(f[7], '') AS country, nullif(f[8], '') AS event_time
+        FROM (SELECT *, {csv_fields("line_text")} AS f
+              FROM {csv_content(blanks)} WHERE NOT is_header))"""
 
 
 def run_entries(runs: str) -> str:

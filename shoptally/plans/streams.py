@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.plans import shared_sql
-from shoptally.plans.shared_sql import CSV_EVENTS, MEASURES, PRODUCT_EVENTS
+from shoptally.plans.shared_sql import MEASURES, PRODUCT_EVENTS, csv_events
+from shoptally.sources.csv_lines import SPACES
 from shoptally.sources.storage import scratch_dir
 from shoptally.sources.tables import read_table
 from shoptally.streaming.events import AbandonedCarts, DistinctEvents
@@ -17,7 +18,7 @@ def _replayed(
     job_class: type[StreamJob], spark: SparkSession, data_dir: str, table: str
 ) -> DataFrame:
     job = job_class(spark, scratch_dir(spark, "stream"))
-    replay_table(data_dir, table, job)
+    replay_table(read_table(spark, data_dir, table), job)
     return job.read()
 
 
@@ -29,7 +30,7 @@ def stream_csv_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_CSV_ROLLUPS_SQL = f"""
-    WITH events AS {CSV_EVENTS} SELECT * FROM {shared_sql.both_rollups("events")}"""
+    WITH events AS {csv_events(SPACES)} SELECT * FROM {shared_sql.both_rollups("events")}"""
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,33 +8,43 @@ from shoptally.sources.event_csv import HEADER
 
 LINES_PER_FILE = 2_000_000
 
+# What a load may take as blank. The last is the rule of Spark's own CSV reader.
+SPACES = " "
+SPACES_AND_TABS = " \t"
+SPACES_AND_CONTROLS = "".join(map(chr, range(ord(" ") + 1)))
+
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
 
-def has_content() -> Column:
-    """Whether a line holds anything but spaces and tabs."""
-    return F.btrim("line_text", F.lit(" \t")) != ""
+def has_content(blanks: str) -> Column:
+    """Whether a line holds any character but ``blanks``, none of which lies above the space."""
+    return (F.col("line_text") >= "!") | (F.btrim("line_text", F.lit(blanks)) != "")
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, blanks: str) -> DataFrame:
     """The lines that are neither blank nor a file's header, which is its first other line.
 
     That is nearly always line 1, so only the few other files need an entry in the lookup.
     """
-    content = lines.where(has_content())
+    content = lines.where(has_content(blanks))
     headers = content.groupBy("file_id").agg(F.min("line_no").alias("header_line_no"))
     displaced = Lookup(headers.where("header_line_no != 1"), ["file_id"])
     below_header = displaced.join(content, "left").where("line_no > coalesce(header_line_no, 1)")
     return below_header.drop("header_line_no")
 
 
-def restore_csv_files(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Write the archived data lines, unchanged, into a new folder of CSV files with headers.
+def restore_csv_files(
+    lines: DataFrame, path: str, blanks: str, lines_per_file: int = LINES_PER_FILE
+) -> None:
+    """Write the archived data lines into a new folder of CSV files with headers.
 
     Files are cut by length and not by ``file_id``: every task writes the lines it reads, without a
-    shuffle, and an export that holds a third of all lines is no work for a single task.
+    shuffle, and an export that holds a third of all lines is no work for a single task. A data line
+    that the CSV reader would take for blank gets a comma at its end, which changes no field.
     """
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION % lines_per_file == 0
-    text = F.concat(F.when(opens_file, f"{HEADER}\n").otherwise(""), "line_text")
-    data_lines(lines).select(text).write.option("maxRecordsPerFile", lines_per_file).text(path)
+    header = F.when(opens_file, f"{HEADER}\n")
+    comma = F.when(~has_content(SPACES_AND_CONTROLS), ",")
+    texts = data_lines(lines, blanks).select(F.concat_ws("", header, "line_text", comma))
+    texts.write.option("maxRecordsPerFile", lines_per_file).text(path)

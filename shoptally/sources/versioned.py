@@ -16,10 +16,16 @@ class VersionedTable:
     A change rewrites only the files that hold a changed key and then publishes a new list in one
     step. Files are never altered or removed, so a change that stops midway leaves the last version
     readable, and readers of older versions are not disturbed. Use one writer at a time.
+
+    With ``ordered_by``, each file that a change writes holds one range of that column. Changes that
+    lie close together in it then go on touching few files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, ordered_by: str | None = None
+    ) -> None:
         self._spark = spark
+        self._ordered_by = ordered_by
         self._path = path
         self._empty = no_rows(spark, schema)
         self._versions = Folder(spark, f"{path}/versions")
@@ -44,7 +50,7 @@ class VersionedTable:
         """Replace the stored rows that have one of these non-null keys by ``resolve`` of them."""
         version, files = self._newest()
         if not files:
-            self._publish(version + 1, [], resolve(self._empty))
+            self._publish(version + 1, [], self._in_order(resolve(self._empty)))
             return
         changed = Lookup(keys.distinct(), keys.columns)
         located = self._scan(files).selectExpr(*keys.columns, "_metadata.file_name AS data_file")
@@ -53,9 +59,12 @@ class VersionedTable:
         touched = {file for file in files if file.rpartition("/")[2] in names}
         stored = self._scan(sorted(touched))
         resolved = resolve(changed.join(stored, "left_semi")).select(*self._empty.columns)
-        rows = changed.join(stored, "left_anti").unionByName(resolved)
+        rows = self._in_order(changed.join(stored, "left_anti").unionByName(resolved))
         self._publish(version + 1, [file for file in files if file not in touched], rows)
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows if self._ordered_by is None else rows.orderBy(self._ordered_by)
+
     def _newest(self) -> tuple[int, list[str]]:
         names = self._versions.names("*.json")
         if not names:

@@ -3,42 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.times import DAY, from_seconds
+from shoptally.functions.times import DAY, from_seconds, period_of
 from shoptally.operators.journeys import carts, mark_purchased, purchases
-from shoptally.operators.repeats import split_off_singles
 from shoptally.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from shoptally.sources.storage import stash
 from shoptally.sources.versioned import VersionedTable
-from shoptally.streaming.job import BatchTable, StreamJob
+from shoptally.streaming.job import IDS_PER_RANGE, BatchTable, StreamJob
+
+# Ranges beyond this many share shelves, which bounds the list of those that a batch touches.
+_SHELVES = 65_521
 
 
 class DistinctEvents(StreamJob):
     """A table that receives each different event row exactly once, however late a repeat comes.
 
     ``dropDuplicates`` would hold the whole log in its state and send all copies of a row to one
-    task. Here the table itself is the memory. A batch is compared with the stored rows in its range
-    of ids, and only rows whose id is repeated or missing are shuffled.
+    task. Here the table itself is the memory. It is filed on shelves: a row with an id by its range
+    of ``range_ids`` ids, and any other by the month in its time. Equal rows share a shelf, so a
+    batch is compared only with the shelves that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, range_ids: int = IDS_PER_RANGE) -> None:
         super().__init__(spark, path)
-        self._table = BatchTable(spark, f"{path}/events", f"{EVENT_SCHEMA}, numbered boolean")
+        self._range_ids = range_ids
+        self._table = BatchTable(spark, f"{path}/events", f"{EVENT_SCHEMA}, shelf int")
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the rows of a batch that no earlier batch had.
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Add each row's ``shelf``."""
+        by_id = f"pmod(id DIV {self._range_ids}, {_SHELVES})"
+        by_month = f"-1 - pmod(hash(left(event_time, 7)), {_SHELVES})"
+        return stream.selectExpr(*EVENT_COLUMNS, f"int(coalesce({by_id}, {by_month})) AS shelf")
 
-        Rows without id go to files of their own, so that looking for them skips all other files.
-        """
-        least, greatest = batch.agg(F.min("id"), F.max("id")).first()
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the rows of a batch that no earlier batch had."""
+        shelves = [row.shelf for row in batch.select("shelf").distinct().collect()]
         stored = self._table.read().where(F.col("stream_batch") < batch_id)
-        nearby = stored.where(F.col("id").between(least, greatest) | F.col("id").isNull())
-        offered = batch.selectExpr(*EVENT_COLUMNS, "false AS stored")
-        singles, others = split_off_singles(
-            offered.unionByName(nearby.selectExpr(*EVENT_COLUMNS, "true AS stored"))
-        )
-        versions = others.groupBy(*EVENT_COLUMNS).agg(F.bool_or("stored").alias("stored"))
-        new = singles.unionByName(versions).where("NOT stored")
-        filed = new.selectExpr(*EVENT_COLUMNS, "id IS NOT NULL AS numbered")
-        self._table.append(filed, batch_id, folder_by="numbered")
+        both = batch.unionByName(stored.where(F.col("shelf").isin(shelves)), True)
+        rows = both.groupBy(*batch.columns).agg(F.count("stream_batch").alias("stored"))
+        new = rows.where("stored = 0").drop("stored").hint("rebalance", "shelf")
+        self._table.append(new, batch_id, folder_by="shelf")
 
     def read(self) -> DataFrame:
         """Each different row so far."""
@@ -48,17 +51,18 @@ class DistinctEvents(StreamJob):
 class AbandonedCarts(StreamJob):
     """The carts for which no purchase within a day has arrived so far.
 
-    Purchases are kept, because a cart can arrive after the purchase that settles it. Each batch
-    decides afresh only the (user, product) pairs that it mentions.
+    Purchases are kept, because a cart can arrive after the purchase that settles it. Both are
+    stored in time order, and a purchase can settle only carts of its own day and the day before. So
+    a batch rewrites only files of those days, and reads only the purchases of its carts' days.
     """
 
     KEYS = ("user_id", "product_id")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        moment = "user_id bigint, product_id bigint, second bigint"
+        moment = "user_id bigint, product_id bigint, second bigint, day bigint"
         self._purchases = BatchTable(spark, f"{path}/purchases", moment)
-        self._open = VersionedTable(spark, f"{path}/carts", f"{moment}, price double")
+        self.open = VersionedTable(spark, f"{path}/carts", f"{moment}, price double", "second")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep the cart additions and purchases that name a user and a product."""
@@ -67,23 +71,26 @@ class AbandonedCarts(StreamJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch's unbought carts and remove those that its purchases settle.
 
-        Stored carts have been checked against all earlier purchases. Those are therefore read only
-        for the stretch of time that the batch's own carts cover.
+        Stored carts have been checked against all earlier purchases, so only new carts need those.
         """
-        self._purchases.append(purchases(batch), batch_id)
-        new_carts = carts(batch)
-        first, last = new_carts.agg(F.min("second"), F.max("second") + DAY).first()
-        relevant = (F.col("stream_batch") == batch_id) | F.col("second").between(first, last)
-        bought = self._purchases.read().where(relevant)
+        day = period_of("second", DAY)
+        dated = purchases(batch).withColumn("day", day)
+        self._purchases.append(dated.sortWithinPartitions("second"), batch_id)
+        new_carts = stash(carts(batch).withColumn("day", day))
+        days = [row.day for row in new_carts.select("day").distinct().collect()]
+        in_reach = F.col("day").isin([*days, *(number + 1 for number in days)])
+        bought = self._purchases.read().where((F.col("stream_batch") == batch_id) | in_reach)
 
         def still_open(stored: DataFrame) -> DataFrame:
-            known = stored.unionByName(new_carts).groupBy(*self.KEYS, "second")
+            known = stored.unionByName(new_carts).groupBy(*self.KEYS, "second", "day")
             marked = mark_purchased(known.agg(F.max("price").alias("price")), bought)
             return marked.where("NOT purchased")
 
-        self._open.merge(batch.select(*self.KEYS), still_open)
+        new_purchases = self._purchases.read_batch(batch_id)
+        reached = new_purchases.selectExpr("explode(array(day - 1, day)) AS day", *self.KEYS)
+        self.open.merge(reached.union(new_carts.select(*reached.columns)), still_open)
 
     def read(self) -> DataFrame:
         """The abandoned carts."""
         cart_time = from_seconds(F.col("second")).alias("cart_time")
-        return self._open.read().select(*self.KEYS, cart_time, "price")
+        return self.open.read().select(*self.KEYS, cart_time, "price")

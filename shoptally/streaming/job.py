@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.session import using_settings
-from shoptally.sources.storage import Folder, read_parquet, replace_table
+from shoptally.sources.storage import Folder, no_rows, read_parquet, replace_table
+
+# Stored events are grouped by ranges of this many ids, which a batch reads only if it touches them.
+IDS_PER_RANGE = 2**20
 
 # These jobs may forget nothing, so their state is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -64,7 +67,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
         self._path = path
-        self._schema = f"{schema}, stream_batch bigint"
+        self._schema = schema
         Folder(spark, path).create()
 
     def append(self, rows: DataFrame, batch_id: int, folder_by: str | None = None) -> None:
@@ -73,4 +76,10 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """All stored rows, each with the number of its batch in ``stream_batch``."""
-        return read_parquet(self._spark, self._path, self._schema)
+        return read_parquet(self._spark, self._path, f"{self._schema}, stream_batch bigint")
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; none if it is not stored."""
+        if not Folder(self._spark, self._path).has(f"stream_batch={batch_id}"):
+            return no_rows(self._spark, self._schema)
+        return read_parquet(self._spark, f"{self._path}/stream_batch={batch_id}", self._schema)

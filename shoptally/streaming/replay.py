@@ -1,75 +1,47 @@
-"""Running a streaming job over a stored table, as if its rows were arriving now."""
+"""Running a streaming job over a stored table, as if its rows were arriving now.
+
+The table is copied once into a few waves of files. Each wave's folder is then moved into a landing
+folder in one step, and the job resumes from its checkpoint, catches up and stops.
+"""
 
-import math
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoptally.session import using_settings
-from shoptally.sources.csv_lines import LINES_PER_FILE, restore_csv_files
+from shoptally.sources.csv_lines import SPACES, restore_csv_files
 from shoptally.sources.event_csv import stream_event_csv
-from shoptally.sources.storage import Folder, scratch_dir
-from shoptally.sources.tables import read_table, table_path
+from shoptally.sources.storage import Folder, replace_table, scratch_dir
 from shoptally.streaming.job import StreamJob
 
 WAVES = 3
 
-_BYTES_PER_PARTITION = 2**20
-_ROWS_WORTH_A_FILE = 20_000
-
 
-def replay_table(data_dir: str, name: str, job: StreamJob, waves: int = WAVES) -> None:
-    """Feed a table to a new job in several batches.
-
-    A table with enough files is streamed where it lies. Since a batch is made of whole files, any
-    other is first cut into smaller ones.
-    """
-    rows = read_table(job.spark, data_dir, name)
-    reader = job.spark.readStream.schema(rows.schema)
-    files = len(rows.inputFiles())
-    if files >= waves * job.spark.sparkContext.defaultParallelism:
-        in_batches = reader.option("maxFilesPerTrigger", math.ceil(files / waves))
-        job.catch_up(in_batches.parquet(table_path(data_dir, name)))
-    else:
-        work = Folder(job.spark, scratch_dir(job.spark, "replay"))
-        writer = rows.write.option("maxRecordsPerFile", _rows_per_file(rows, waves))
-        writer.parquet(f"{work.path}/staged")
-        _land_in_waves(work, reader.parquet, job, waves)
+def replay_table(rows: DataFrame, job: StreamJob, waves: int = WAVES) -> None:
+    """Feed rows to a new job in waves of about equal size, in their stored order."""
+    placed = rows.withColumn("wave", F.monotonically_increasing_id())
+    borders = placed.approxQuantile("wave", [wave / waves for wave in range(1, waves)], 0.001)
+    wave = sum(((F.col("wave") > border).cast("int") for border in borders), F.lit(0))
+    work = Folder(job.spark, scratch_dir(job.spark, "replay"))
+    replace_table(placed.withColumn("wave", wave), f"{work.path}/staged", folder_by="wave")
+    _land_in_waves(work, job.spark.readStream.schema(rows.schema).parquet, job, waves)
 
 
 def replay_csv_lines(lines: DataFrame, job: StreamJob, waves: int = WAVES) -> None:
-    """Feed archived CSV lines to a new job as event CSV files that land in several waves."""
+    """Feed archived CSV lines to a new job as event CSV files; an export lands in one wave."""
     work = Folder(job.spark, scratch_dir(job.spark, "replay"))
-    lines_per_file = min(_rows_per_file(lines, waves), LINES_PER_FILE)
-    restore_csv_files(lines, f"{work.path}/staged", lines_per_file)
+    for wave in range(waves):
+        exports = lines.where(F.pmod("file_id", waves) == wave)
+        restore_csv_files(exports, f"{work.path}/staged/wave={wave}", SPACES)
     _land_in_waves(work, lambda path: stream_event_csv(job.spark, path), job, waves)
 
 
-def _rows_per_file(rows: DataFrame, waves: int) -> int:
-    """A length that gives every wave a file and, if there are rows enough, one for every core."""
-    wave = max(1, math.ceil(rows.count() / waves))
-    per_core = math.ceil(wave / rows.sparkSession.sparkContext.defaultParallelism)
-    return min(wave, max(per_core, _ROWS_WORTH_A_FILE))
-
-
 def _land_in_waves(
     work: Folder, open_stream: Callable[[str], DataFrame], job: StreamJob, waves: int
 ) -> None:
-    """Move the staged files into a landing folder wave by wave; the job stops after each wave."""
-    staged, landing = (Folder(job.spark, f"{work.path}/{name}") for name in ("staged", "landing"))
-    landing.create()
-    stream = open_stream(landing.path)
-    files = staged.names("part-*")
-    with _shuffle_width_for(job.spark, staged.size()):
-        for wave in range(waves):
-            for name in files[wave * len(files) // waves : (wave + 1) * len(files) // waves]:
-                work.publish(f"staged/{name}", f"landing/{name}")
+    Folder(job.spark, f"{work.path}/landing").create()
+    stream = open_stream(f"{work.path}/landing/*")
+    for wave in range(waves):
+        if work.has(f"staged/wave={wave}"):
+            work.publish(f"staged/wave={wave}", f"landing/{wave}")
             job.catch_up(stream)
-
-
-def _shuffle_width_for(spark: SparkSession, input_bytes: int) -> AbstractContextManager:
-    """A stream's state cannot be coalesced, so narrow a width that the input would not fill."""
-    setting = "spark.sql.shuffle.partitions"
-    filled = 1 + input_bytes // _BYTES_PER_PARTITION
-    return using_settings(spark, {setting: min(filled, int(spark.conf.get(setting)))})

@@ -3,31 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptally.functions import money
 from shoptally.functions.times import HOUR, from_seconds, to_seconds, valid_time
-from shoptally.jobs.rollup_job import read_rollups, sorted_once, store_rollup
+from shoptally.jobs.rollup_job import read_rollups, store_rollup
 from shoptally.operators import rollup, summary
 from shoptally.operators.corrections import newest_versions
 from shoptally.schemas import DELIVERY_SCHEMA, DIMENSIONS
+from shoptally.sources.storage import stash
 from shoptally.sources.versioned import VersionedTable
-from shoptally.streaming.job import BatchTable, StreamJob
+from shoptally.streaming.job import IDS_PER_RANGE, BatchTable, StreamJob
 
 _MEASURES = "events bigint, unique_users bigint, revenue double"
 
 
 class LiveRollups(StreamJob):
-    """``by_country`` and ``by_category`` of all events so far, with exact distinct users."""
+    """``by_country`` and ``by_category`` of all events so far, with exact distinct users.
 
-    output_mode = "complete"
+    The state only remembers when a key first met a user. A batch passes on its own sums and its new
+    users, and these gains are added to the stored totals, so it costs what it holds.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        schema = f"dimension string, group_key string, {summary.TOTALS_SCHEMA}"
+        self._totals = BatchTable(spark, f"{path}/totals", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The state is the rollup's summary, which grows with the users and not with the events."""
-        return summary.summarize(rollup.by_dimension(stream), rollup.DIMENSION_KEYS)
+        """One row per key and event with its ``price``, and one per key and new user."""
+        keys = rollup.DIMENSION_KEYS
+        # In a stream this is the time of the batch, and it is the same if the batch is repeated.
+        rows = rollup.by_dimension(stream).withColumn("arrived", F.current_timestamp())
+        users = rows.dropna(subset="user_id").groupBy(*keys, "user_id").agg(
+            F.expr("min(arrived) = max(arrived) AS is_new_user")
+        )
+        new_users = users.where("is_new_user").drop("user_id")
+        return rows.select(*keys, "price").unionByName(new_users, allowMissingColumns=True)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace both rollups with those of the summary so far."""
-        rollups = sorted_once(rollup.finish_both(batch))
+        """Add a batch's gains to the totals of the batch before, and replace both rollups."""
+        keys = rollup.DIMENSION_KEYS
+        gains = batch.groupBy(*keys).agg(
+            F.expr("count(is_new_user) AS unique_users"),
+            F.expr("count_if(is_new_user IS NULL) AS events"),
+            F.expr("count(price) AS priced"),
+            *money.money_sums(),
+        )
+        both = gains.unionByName(self._totals.read_batch(batch_id - 1))
+        totals = both.groupBy(*keys).agg(*summary.sums(["unique_users"]), *summary.sums())
+        self._totals.append(totals, batch_id)
+        measures = summary.from_totals(self._totals.read_batch(batch_id), keys)
         for dimension in DIMENSIONS:
-            store_rollup(rollups, dimension, self.path)
+            store_rollup(measures.orderBy(*keys), dimension, self.path)
 
     def read(self) -> DataFrame:
         """Both rollups as one table."""
@@ -82,23 +110,38 @@ class HourlyRollup(StreamJob):
 
 
 class CorrectedRollup(StreamJob):
-    """The category rollup over the current version of each delivered event."""
+    """The category rollup over the current version of each delivered event.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Versions are stored in order of their id, with a mergeable summary per ``range_ids`` ids. A
+    batch rewrites and summarizes only the ranges it touches, and the rollup merges the summaries.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, range_ids: int = IDS_PER_RANGE) -> None:
         super().__init__(spark, path)
-        self.current = VersionedTable(spark, f"{path}/current", DELIVERY_SCHEMA)
+        self._range_ids = range_ids
+        versions = f"{DELIVERY_SCHEMA}, id_range bigint"
+        summaries = f"id_range bigint, category string, {summary.SUMMARY_SCHEMA}"
+        self.current = VersionedTable(spark, f"{path}/current", versions, ordered_by="id")
+        self._summaries = VersionedTable(spark, f"{path}/ranges", summaries, ordered_by="id_range")
         self._rollup = VersionedTable(spark, f"{path}/by_category", f"category string, {_MEASURES}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Keep the deliveries that have an id."""
-        return stream.where("id IS NOT NULL")
+        """Keep the deliveries that have an id, and add its ``id_range``."""
+        numbered = stream.where("id IS NOT NULL")
+        return numbered.selectExpr("*", f"id DIV {self._range_ids} AS id_range")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert a batch into the table of current versions and publish that table's rollup."""
-        self.current.merge(
-            batch.select("id"), lambda stored: newest_versions(stored.unionByName(batch))
-        )
-        self._rollup.overwrite(rollup.rollup(self.current.read(), ["category"]))
+        """Upsert a batch into the table of current versions, and publish the rollup."""
+        ranges = batch.select("id_range")
+
+        def resolve(stored: DataFrame) -> DataFrame:
+            versions = stash(newest_versions(stored.unionByName(batch)))
+            self._summaries.replace(ranges, summary.summarize(versions, ["id_range", "category"]))
+            return versions
+
+        self.current.merge(ranges, resolve)
+        merged = summary.merge(self._summaries.read(), ["category"])
+        self._rollup.overwrite(summary.finish(merged, ["category"]))
 
     def read(self) -> DataFrame:
         """The category rollup."""

@@ -48,6 +48,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "event_csv_lines": _csv_lines(rng),
         "run_files": _run_files(rng),
         "run_ledger": _ledger(rng),
+        "app_events": log[::2],
+        "event_restatements": _deliveries(rng, log),
         "allowed_values": [*ALLOWED_VALUES, {"field_name": "country", "allowed_value": "de"}],
     }
 
@@ -95,7 +97,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     integers += ["2147483648", "9" * 20]
     prices = ["", "1e2", "-.5", "5.", "1E-2", '"1,5"', "12f", "3d", "0x1p3"]
     prices += ["NaN", "Infinity", "1e999"]
-    stray_lines = ["", "   ", " \t", HEADER, "# upload stopped", ",,,,,,,"]
+    stray_lines = ["", "   ", " \t", "\x1a", HEADER, "# upload stopped", ",,,,,,,"]
     texts = ["", '""', " RU", '"a, b"', "a\\", '"a\\"', "книги", "None", "#1", "null"]
 
     def line() -> str:
@@ -108,6 +110,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
         return _sometimes(rng, 0.08, stray_lines, usual)
 
     files = [[HEADER], ["", "  "], ["", " ", HEADER, line(), "", line()], [HEADER] + [line()] * 300]
+    files += [["\t", HEADER, line()], ["\x00 ", HEADER, line()]]
     files += [[header, *(line() for _ in range(120))] for header in headers]
     rows = [
         {"file_id": file_id, "line_no": line_no, "line_text": text}

@@ -4,11 +4,13 @@ import json
 
 import pytest
 
-from shoptally.jobs.comparison import ComparisonJob, compare_setups
+from shoptally.jobs.comparison import SUMMARY_FILE, ComparisonJob, compare_setups
+from shoptally.operators.markdown import NO_RECORDS
 from shoptally.operators.reconcile import compare_rollups, verdict
 from shoptally.plans import run_files
 from shoptally.sources.synthetic import synthetic_events
-from tests.support import assert_rows, duck
+from shoptally.sources.tables import table_path
+from tests.support import assert_rows, duck, write_tables
 
 PAGE = r"""# Runs in {directory}
 
@@ -30,7 +32,7 @@ PAGE = r"""# Runs in {directory}
 ## Verdict
 
 - Local run: 4521.50 sec (≈ 75.4 min)
-- Cluster run: 3000.00 sec (≈ 50.0 min)
+- Yarn run: 3000.00 sec (≈ 50.0 min)
 - Faster: cluster
 - Local time over cluster time: 1.51
 - Percent of time saved: 33.7
@@ -69,8 +71,27 @@ def test_the_page_shows_the_latest_runs_and_falls_back_on_yarn(spark, results, t
     [page] = ComparisonJob(spark, str(results.parent), f"{tmp_path}/report").run().collect()
     expected = PAGE.format(directory=results, titles=TITLES)
     assert page.markdown == expected
-    stored = "".join(file.read_text() for file in tmp_path.glob("report/markdown/part-*"))
-    assert stored == expected + "\n"
+    [stored] = tmp_path.glob("report/pages/runs-*-results-team-a-b-*.md")
+    assert stored.read_text(encoding="utf-8") == expected + "\n"
+
+
+def test_a_rerun_replaces_the_pages_and_odd_names_get_files_of_their_own(spark, tmp_path):
+    def publish(*names):
+        files = [{"results_dir": name, "file_name": "notes.txt", "body": ""} for name in names]
+        archive = table_path(write_tables(tmp_path, run_files=files), "run_files")
+        ComparisonJob(spark, archive, f"{tmp_path}/a report 100%").run()
+        return [page.read_text(encoding="utf-8") for page in tmp_path.glob("a report*/pages/*.md")]
+
+    assert len(publish("../../up", "a/b", "a-b", "A-B", "", "é\n## x", "long/" * 200)) == 7
+    assert publish("only") == [f"# Runs in only\n\n{NO_RECORDS}\n"]
+
+
+def test_the_null_key_looks_like_no_other(spark, tmp_path):
+    for name in ("local_1.json", "cluster_1.json"):
+        write_record(tmp_path / "results", name, 1.0, {None: 1.0, "*null*": 1.0, "n/a": 1.0})
+    [page] = ComparisonJob(spark, f"{tmp_path}/results", f"{tmp_path}/report").run().collect()
+    keys = [line.split(" | ")[0] for line in page.markdown.splitlines() if "| match |" in line]
+    assert keys == ["| *null*", r"| \*null\*", "| n/a"]
 
 
 def test_a_rerun_replaces_the_report_and_the_tolerance_can_be_widened(spark, results, tmp_path):
@@ -87,6 +108,7 @@ def test_no_records_give_an_empty_report(spark, tmp_path, folder):
     assert ComparisonJob(spark, f"{tmp_path}/{folder}", f"{tmp_path}/report").run().isEmpty()
     for table in ("comparison", "timings", "verdicts"):
         assert spark.read.parquet(f"{tmp_path}/report/{table}").isEmpty()
+    assert NO_RECORDS in (tmp_path / "report" / SUMMARY_FILE).read_text()
 
 
 def test_every_directory_has_a_page_with_a_line_per_mode_and_key(spark, awkward_dir):

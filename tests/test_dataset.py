@@ -99,3 +99,18 @@ def test_awkward_text_and_extreme_numbers_survive_an_export(spark, tmp_path):
     events += [event(id=2**63 - 1, user_id=-(2**63), price=price) for price in (5e-324, 0.1 + 0.2)]
     export_events(frame(spark, events), str(tmp_path))
     assert_rows(read_export(spark, str(tmp_path)), frame(spark, events))
+
+
+def test_an_empty_workspace_ends_with_a_report_that_accounts_for_every_event(spark, tiny_dir):
+    rows = read_table(spark, tiny_dir, "event_log").count()
+    assert_rows(
+        job_runs.default_workspace_run(spark, tiny_dir),
+        [
+            ("dataset", "data/big_dataset.csv", rows, rows),
+            ("by_country", "results/by_country", rows, 5),
+            ("by_category", "results/by_category", rows, 10),
+            ("local_record", "results/local_*.json", rows, 15),
+            ("cluster_record", "results/cluster_*.json", rows, 15),
+            ("report", "report/spark_results_table.md", rows, 15),
+        ],
+    )

@@ -10,12 +10,22 @@ from shoptally.functions.times import DAY
 from shoptally.plans import streams
 from shoptally.plans.shared_sql import both_rollups
 from shoptally.session import using_settings
-from shoptally.sources.tables import read_table, table_path
+from shoptally.sources.storage import store
+from shoptally.sources.tables import read_table
 from shoptally.streaming.events import AbandonedCarts, DistinctEvents
 from shoptally.streaming.replay import WAVES, replay_table
 from shoptally.streaming.rollups import CorrectedRollup, HourlyRollup, LiveRollups
 from shoptally.streaming.run_monitor import RunMonitor
-from tests.support import NOON, assert_matches_sql, assert_rows, at, delivery, event, frame
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    delivery,
+    event,
+    frame,
+    rows_read,
+)
 
 JOBS = {
     LiveRollups: ("event_log", f"FROM {both_rollups('event_log')}"),
@@ -95,14 +105,64 @@ def test_a_replaced_version_leaves_no_trace_even_if_it_is_read_last(spark, tmp_p
         assert_rows(job.read(), [(shown, 1, 1, 1.5)])
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, shared_dir):
-    files = WAVES * spark.sparkContext.defaultParallelism
-    events = frame(spark, [event(id=number % 70) for number in range(10 * files)])
-    events.repartition(files).write.parquet(table_path(tmp_path, "event_log"))
-    copies_before = set(shared_dir.glob("replay-*"))
+@pytest.mark.parametrize("files", [1, 40])
+def test_a_replay_takes_the_same_waves_however_many_files_a_table_has(spark, tmp_path, files):
+    events = frame(spark, [event(id=number % 70) for number in range(300)])
     job = DistinctEvents(spark, f"{tmp_path}/job")
-    replay_table(str(tmp_path), "event_log", job)
-
+    replay_table(store(events.repartition(files), f"{tmp_path}/log"), job)
     assert_rows(job.read(), events.distinct())
     assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == WAVES
-    assert set(shared_dir.glob("replay-*")) == copies_before
+
+
+class TestABatchCostsWhatItChanges:
+    MANY_FILES = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+    @staticmethod
+    def year(spark, **values):
+        """An event every ten minutes, each with an id and a user of its own."""
+        rows = (delivery(n, id=n, user_id=n, event_time=at(600 * n)) for n in range(50_000))
+        return frame(spark, (row | values for row in rows), "event_deliveries")
+
+    def test_abandoned_carts(self, spark, tmp_path, feed):
+        job = AbandonedCarts(spark, f"{tmp_path}/job")
+        with using_settings(spark, self.MANY_FILES):
+            feed(job, self.year(spark, event_type="add_to_cart"))
+        files = set(job.open.files())
+        feed(job, self.year(spark, event_type="purchase").where("id BETWEEN 9001 AND 9144"))
+        assert len(files) >= 32 and len(files - set(job.open.files())) <= 2
+        assert job.read().count() == 50_000 - 144
+
+    def test_corrected_rollup(self, spark, tmp_path, feed):
+        job = CorrectedRollup(spark, f"{tmp_path}/job", range_ids=500)
+        with using_settings(spark, self.MANY_FILES):
+            feed(job, self.year(spark))
+        files = set(job.current.files())
+        feed(job, self.year(spark, batch_no=2, category="toys").where("id = 3 OR id >= 49900"))
+        assert len(files) >= 32 and len(files - set(job.current.files())) <= 3
+        assert_rows(job.read(), [("books", 49_899, 49_899, 74_848.5), ("toys", 101, 101, 151.5)])
+
+    def test_distinct_events(self, spark, tmp_path, feed):
+        job = DistinctEvents(spark, f"{tmp_path}/job", range_ids=2000)
+        events = self.year(spark).withColumn("id", F.expr("if(id % 10 = 5, NULL, id)"))
+        feed(job, events.where("user_id < 49999"))
+        old_nameless_and_new = events.where("user_id IN (0, 20005, 49999)")
+        assert rows_read(spark, lambda: feed(job, old_nameless_and_new)) < 4500
+        assert job.read().count() == 50_000
+
+    def test_live_rollups(self, spark, tmp_path, feed):
+        emitted = []
+
+        class Counting(LiveRollups):
+            def publish(self, batch, batch_id):
+                emitted.append(batch.count())
+                super().publish(batch, batch_id)
+
+        job = Counting(spark, f"{tmp_path}/job")
+        events = self.year(spark).withColumn("user_id", 64 * F.col("user_id"))
+        feed(job, events)
+        feed(job, events.where("id = 7"))
+        assert emitted[-1] == 2
+        assert_rows(job.read().select("events", "unique_users"), [(50_001, 50_000)] * 2)
