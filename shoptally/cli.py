@@ -1,4 +1,4 @@
-"""The command line: ``python -m shoptally generate | rollup | compare | watch | query``."""
+"""The command line: ``python -m shoptally COMMAND``."""
 
 import argparse
 import inspect
@@ -8,35 +8,32 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from shoptally.jobs import dataset
-from shoptally.jobs.comparison import ComparisonJob
-from shoptally.jobs.rollup_job import RollupJob
+from shoptally.jobs.compaction import DEFAULT_FILE_BYTES, MonthlyEvents
+from shoptally.jobs.comparison import PAGES_FOLDER, SUMMARY_FILE
+from shoptally.jobs.workspace import DATASET, REPORT, RESULTS, Workspace
 from shoptally.operators.reconcile import REVENUE_TOLERANCE
 from shoptally.plans.catalog import all_plans
 from shoptally.session import build_session
 from shoptally.sources.event_csv import read_event_csv, stream_event_csv
-from shoptally.sources.storage import replace_table
+from shoptally.sources.storage import Folder, replace_table
 from shoptally.streaming.rollups import LiveRollups
 
-_PAGES_SHOWN = 3
-
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a synthetic event log as CSV files."""
-    if args.rows is None:
-        size = dataset.write_events_to_size(spark, args.output, args.target_gib, seed=args.seed)
-    else:
-        size = dataset.write_events(spark, args.output, args.rows, seed=args.seed)
-    print(f"{size:,} bytes ({size / dataset.GIB:.2f} GiB) in {args.output}")
+    space = Workspace(spark, args.workspace)
+    size = space.generate(args.rows, args.target_gib, seed=args.seed, output=args.output)
+    print(f"{size:,} bytes ({size / dataset.GIB:.2f} GiB) in {space.locate(DATASET, args.output)}")
 
 
 def rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Roll event CSV files up by country and by category, and record the run."""
-    job = RollupJob(spark, args.output, args.results, args.mode)
-    run = job.run(args.input, partial(read_event_csv, check_header=args.check_header))
+    space = Workspace(spark, args.workspace)
+    show = partial(print, flush=True)
+    job = space.rollup_job(args.output, args.results, mode=args.mode, show=show)
+    reader = partial(read_event_csv, check_header=args.check_header)
+    run = job.run(space.locate(DATASET, args.input), reader)
     print(f"{run.total_rows:,} rows in {run.wall_clock_sec:.2f} sec, recorded in {run.record_path}")
-    print("\nsettings")
-    for name, value in run.settings.items():
-        print(f"  {name}={value}")
     for title, rows in run.previews.items():
         print(f"\n{title}")
         for row in rows:
@@ -45,10 +42,11 @@ def rollup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare the latest local and cluster runs of each results directory."""
-    pages = ComparisonJob(spark, args.results, args.report, args.tolerance).run()
-    shown = [row.markdown for row in pages.orderBy("results_dir").take(_PAGES_SHOWN)]
-    print("\n\n".join(shown) or f"No run records in {args.results}.")
-    print(f"\nThe whole report is in {args.report}")
+    space = Workspace(spark, args.workspace)
+    space.comparison_job(args.results, args.report, args.tolerance).run()
+    report = Folder(spark, space.locate(REPORT, args.report))
+    print(report.read_text(SUMMARY_FILE))
+    print(f"{report.path} has this page as {SUMMARY_FILE}, and all pages in {PAGES_FOLDER}/")
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,6 +58,12 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
         job.start(files, processingTime=args.every).awaitTermination()
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of an event table that has one folder per month."""
+    rewritten = MonthlyEvents(spark, args.table).compact(args.target_bytes)
+    print("\n".join([f"{len(rewritten)} months rewritten", *rewritten]))
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     result = all_plans()[args.name](spark, args.tables)
@@ -74,7 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptally")
     commands = parser.add_subparsers(required=True)
 
-    def add_command(action: Callable, *paths: str) -> argparse.ArgumentParser:
+    def add_command(action: Callable, *paths: str, **usual: str) -> argparse.ArgumentParser:
         command = commands.add_parser(
             action.__name__,
             help=action.__doc__,
@@ -84,26 +88,33 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for path in paths:
             command.add_argument(f"--{path}", required=True, metavar="PATH")
+        if usual:
+            command.add_argument("--workspace", default=".", help="by default the current folder")
+        for path, place in usual.items():
+            command.add_argument(f"--{path}", metavar="PATH", help=f"by default WORKSPACE/{place}")
         command.add_argument("--master", help="leave out under spark-submit")
         command.add_argument("--cores", type=int, help="size shuffles for one machine")
         return command
 
-    command = add_command(generate, "output")
+    command = add_command(generate, output=DATASET)
     size = command.add_mutually_exclusive_group()
     size.add_argument("--rows", type=int)
     size.add_argument("--target-gib", type=float, default=dataset.DEFAULT_TARGET_GIB)
     command.add_argument("--seed", type=int, default=0)
 
-    command = add_command(rollup, "input", "output", "results")
+    command = add_command(rollup, input=DATASET, output=RESULTS, results=RESULTS)
     command.add_argument("--check-header", action="store_true", help="fail on a wrong header")
     command.add_argument("--mode", help="file the run under this mode, whatever the master")
 
-    command = add_command(compare, "results", "report")
+    command = add_command(compare, results=RESULTS, report=REPORT)
     command.add_argument("--tolerance", type=float, default=REVENUE_TOLERANCE)
 
     command = add_command(watch, "input", "output")
     command.add_argument("--every", help="such as '5 minutes'; without it, catch up once and stop")
 
+    command = add_command(compact, "table")
+    command.add_argument("--target-bytes", type=int, default=DEFAULT_FILE_BYTES)
+
     command = add_command(query, "tables")
     plans = all_plans()
     command.add_argument("name", choices=plans, metavar="NAME", help="one of those listed below")

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ EXPLANATION_SCHEMA = (
     "product_id bigint, events_change bigint, revenue_change double, explained_share double, "
     "cumulative_share double, log_share double"
 )
+REMAINDER = "remainder"
 
 # Each measure of change, with the measure of the log that it is set against.
 _CHANGES = {"events_change": "log_events", "revenue_change": "log_revenue"}
@@ -70,7 +72,8 @@ def explain_mismatch(
     each other. A slice fixes the columns named in ``sliced_by``. Slices are chosen greedily, until
     ``goal`` is explained, by how far their share of the difference exceeds their share of the log.
     Both shares weigh events and revenue alike, so no slice wins by its size or its prices. Each row
-    counts only the cells that no earlier slice covers, so the shares add up.
+    counts only the cells that no earlier slice covers, and a last row, sliced by ``remainder``,
+    holds all other cells, so the shares add up to 1.
     """
     changed = _changed_cells(Correction(log, deliveries).changes())
     changes = _shares(changed, _CHANGES)
@@ -79,17 +82,21 @@ def explain_mismatch(
     cells = _beside_log(changed.withColumn("share", _mean(changes)), log, min_share)
     cells = cells.withColumn("log_share", _mean(_shares(cells, map(_CHANGES.get, changes))))
 
-    report, explained = [], 0.0
-    for place, found in enumerate(_best_slices(cells, min_share), 1):
-        totals = found.totals
-        explained += totals.share
-        report.append(
-            (place, ",".join(found.values), *map(found.values.get, SLICE_COLUMNS))
-            + (totals.events_change, totals.revenue_change)
-            + (totals.share, explained, totals.log_share)
-        )
-        if place == most or explained >= goal:
+    slices, rest = [], cells
+    for found in _best_slices(cells, min_share):
+        slices.append(found)
+        rest = rest.where(~found.covers_cell())
+        if len(slices) == most or sum(taken.totals.share for taken in slices) >= goal:
             break
+    slices.append(Slice({}, rest.agg(*sums([*_CHANGES, "share", "log_share"])).fillna(0).first()))
+
+    explained = accumulate(found.totals.share for found in slices)
+    report = [
+        (place, ",".join(found.values) or REMAINDER, *map(found.values.get, SLICE_COLUMNS))
+        + (found.totals.events_change, found.totals.revenue_change)
+        + (found.totals.share, so_far, found.totals.log_share)
+        for place, (found, so_far) in enumerate(zip(slices, explained), 1)
+    ]
     return log.sparkSession.createDataFrame(report, EXPLANATION_SCHEMA).coalesce(1)
 
 

@@ -1,11 +1,15 @@
 """What the daily deliveries do to the log and to the tables derived from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptally.functions import money
+from shoptally.jobs.compaction import MonthlyEvents
 from shoptally.jobs.maintenance import (
     DailyRollupTable,
     EventStore,
     GrowingRollup,
+    batch_numbers,
     reconcile_correction,
 )
 from shoptally.operators.explain import explain_mismatch
@@ -13,7 +17,7 @@ from shoptally.operators.row_diff import classify_deliveries
 from shoptally.plans import shared_sql
 from shoptally.plans.shared_sql import CORRECTED_LOG, MEASURES, NEWEST_DELIVERIES, timed
 from shoptally.schemas import EVENT_COLUMNS
-from shoptally.sources.storage import scratch_dir
+from shoptally.sources.storage import materialize, scratch_dir
 from shoptally.sources.tables import read_table
 
 
@@ -21,12 +25,17 @@ def _log_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "event_log"), read_table(spark, data_dir, "event_deliveries")
 
 
+def _in_turn(deliveries: DataFrame) -> list[DataFrame]:
+    return [deliveries.where(F.col("batch_no") == n) for n in sorted(batch_numbers(deliveries))]
+
+
 def rollup_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored country rollup after each delivered batch has been appended to the log."""
     log, deliveries = _log_and_deliveries(spark, data_dir)
     growing = GrowingRollup(spark, scratch_dir(spark, "growing-rollup"))
     growing.load(log)
-    growing.append(deliveries)
+    for batch in _in_turn(deliveries):
+        growing.append(batch)
     return growing.history.read()
 
 
@@ -55,6 +64,25 @@ EVENT_UPSERT_SQL = f"""
     FROM {NEWEST_DELIVERIES}"""
 
 
+def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log by month, append each batch, merge the small files, and measure each month."""
+    log, deliveries = _log_and_deliveries(spark, data_dir)
+    table = MonthlyEvents(spark, scratch_dir(spark, "monthly-events"))
+    for events in (log, *_in_turn(deliveries)):
+        table.append(events)
+    before = materialize(table.file_sizes().selectExpr("folder", "files AS files_before"))
+    table.compact()
+
+    sizes = table.file_sizes().join(before, "folder")
+    totals = table.read().groupBy(F.col("event_month").alias("month")).agg(
+        F.expr("count(*) AS events"), *money.money_sums()
+    )
+    return sizes.join(totals, F.expr("event_month <=> month")).select(
+        *("event_month", "events", money.total().alias("revenue")),
+        *("files_before", F.col("files").alias("files_after"), "stored_bytes", "largest_bytes"),
+    )
+
+
 def daily_rollup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily rollup, rewrite the days that the deliveries affect, and return it."""
     log, deliveries = _log_and_deliveries(spark, data_dir)
@@ -104,3 +132,9 @@ DELIVERY_ROW_DIFF_SQL = f"""
 def mismatch_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few slices that hold most of what the deliveries change in the rollups."""
     return explain_mismatch(*_log_and_deliveries(spark, data_dir))
+
+
+def restatement_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slices in which the year-end audit changed the log in bulk."""
+    tables = (read_table(spark, data_dir, name) for name in ("event_log", "event_restatements"))
+    return explain_mismatch(*tables)

@@ -57,3 +57,8 @@ def unusual_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_ordinary_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rollups without the robots and shared accounts that the unusual-user scores flag."""
     return both_rollups(without_unusual_users(read_table(spark, data_dir, "event_log")))
+
+
+def unusual_app_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app's users, scored by how unlike its ordinary shoppers they behave."""
+    return score_users(read_table(spark, data_dir, "app_events"))

@@ -6,7 +6,9 @@ from shoptally.schemas import DELIVERY_SCHEMA, EVENT_SCHEMA, LEDGER_SCHEMA
 
 TABLE_SCHEMAS = {
     "event_log": EVENT_SCHEMA,
+    "app_events": EVENT_SCHEMA,
     "event_deliveries": DELIVERY_SCHEMA,
+    "event_restatements": DELIVERY_SCHEMA,
     "event_csv_lines": "file_id bigint, line_no bigint, line_text string",
     "run_files": "results_dir string, file_name string, body string",
     "run_ledger": LEDGER_SCHEMA,

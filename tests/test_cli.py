@@ -1,6 +1,9 @@
 """The commands, chained as a user would run them."""
 
+from hashlib import sha256
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from shoptally import cli
 from shoptally.jobs.rollup_job import read_rollups
@@ -36,6 +39,22 @@ def test_generate_roll_up_twice_compare_and_watch(spark, run, tmp_path):
     assert_rows(*(read_rollups(spark, f"{tmp_path}/{folder}") for folder in ("live", "results")))
 
 
+def test_the_commands_need_no_path_but_the_workspace(run, tmp_path):
+    for command in ("generate --rows 2000", "rollup", "rollup --mode yarn", "compare"):
+        run(f"{command} --workspace {tmp_path}")
+    summary = (tmp_path / "report" / "spark_results_table.md").read_text(encoding="utf-8")
+    assert summary.count("| match |") == 15 and "- Yarn run: " in summary
+    digest = sha256(f"{tmp_path}/results".encode()).hexdigest()[:32]
+    [page] = tmp_path.glob(f"report/pages/runs-*-results-{digest}.md")
+    assert page.read_text(encoding="utf-8") == summary
+
+
+def test_the_settings_are_shown_even_if_the_input_is_missing(run, tmp_path, capsys):
+    with pytest.raises(AnalysisException, match="big_dataset.csv"):
+        run(f"rollup --workspace {tmp_path}")
+    assert capsys.readouterr().out.count("\n  spark.") == 11
+
+
 def test_a_query_is_shown_or_stored(spark, run, awkward_dir, tmp_path):
     assert "unique_users" in run(f"query rollup_country --tables {awkward_dir}")
     run(f"query rollup_country --tables {awkward_dir} --output {tmp_path}")

@@ -6,8 +6,8 @@ from itertools import product
 import pytest
 
 from shoptally.functions.times import DAY
-from shoptally.operators.explain import SLICE_COLUMNS, explain_mismatch
-from shoptally.plans.deliveries import mismatch_explanation
+from shoptally.operators.explain import REMAINDER, SLICE_COLUMNS, explain_mismatch
+from shoptally.plans.deliveries import mismatch_explanation, restatement_explanation
 from shoptally.plans.shared_sql import CORRECTED_LOG, timed
 from tests.support import assert_rows, at, delivery, duck, event, frame
 
@@ -24,7 +24,7 @@ LOG = [
 def slices(spark, sent: list[dict], **options):
     rows = [delivery(number, **row) for number, row in enumerate(sent)]
     found = explain_mismatch(frame(spark, LOG), frame(spark, rows, "event_deliveries"), **options)
-    return found.select("sliced_by", *SLICE_COLUMNS)
+    return found.where(found.sliced_by != REMAINDER).select("sliced_by", *SLICE_COLUMNS)
 
 
 def test_two_planted_causes_are_named_exactly_among_resent_rows(spark):
@@ -64,13 +64,20 @@ def test_each_slice_reports_the_change_that_earlier_ones_leave(spark, small_dir)
     cells = [dict(zip(names, cell)) for cell in duck(small_dir).sql(changes).fetchall()]
 
     report = mismatch_explanation(spark, small_dir).orderBy("place").collect()
-    assert len(report) <= 10 and report[-1].cumulative_share > 0.75
-    assert sum(row.log_share for row in report) < 0.1
+    assert len(report) <= 11 and report[-2].cumulative_share > 0.75
+    assert report[-1].log_share > 0.9 and report[-1].cumulative_share == pytest.approx(1)
     for row in report:
         inside, outside = [], []
+        fixed = [name for name in SLICE_COLUMNS if name in row.sliced_by]
         for cell in cells:
-            covered = all(cell[name] == row[name] for name in row.sliced_by.split(","))
+            covered = all(cell[name] == row[name] for name in fixed)
             (inside if covered else outside).append(cell)
         assert row.events_change == sum(cell["events"] for cell in inside)
         assert row.revenue_change == pytest.approx(sum(cell["revenue"] or 0 for cell in inside))
         cells = outside
+    assert not cells
+
+
+def test_the_audit_s_bulk_changes_lie_in_a_small_part_of_the_log(spark, small_dir):
+    [rest] = restatement_explanation(spark, small_dir).where(f"sliced_by = '{REMAINDER}'").collect()
+    assert rest.explained_share < 0.5 and rest.log_share > 0.8
