@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from shoptally.functions.times import valid_time
 from shoptally.operators.csv_checks import judge_lines
 from shoptally.operators.quality import with_faults
-from shoptally.operators.repeats import deduplicate
-from shoptally.schemas import RUN_SCHEMA
+from shoptally.operators.repeats import flag_repeats, one_row_per_id
+from shoptally.schemas import EVENT_COLUMNS, RUN_SCHEMA
 from shoptally.sources.event_csv import read_event_csv
 from shoptally.sources.run_records import parse_run_files
-from shoptally.sources.storage import materialize, replace_table, store, store_with_quarantine
+from shoptally.sources.storage import materialize, read_parquet, store, store_with_quarantine
 from shoptally.sources.tables import AllowedValues
 from shoptally.sources.versioned import VersionedTable
 
@@ -43,12 +43,19 @@ def validate_events(events: DataFrame, allowed: AllowedValues, output_dir: str)
 
 
 def deduplicate_events(events: DataFrame, output_dir: str) -> DataFrame:
-    """Store one row per id in ``events`` and the rows without id in ``quarantine``.
+    """Store one row per id in ``part=clean`` and the rows without id in ``part=quarantine``.
 
-    Returns the stored events.
+    One write parts the log. It leaves all rows of possibly repeated ids in ``part=repeated``, and
+    only those are read again and shuffled, to add the ones kept. Returns the clean rows.
     """
-    replace_table(events.where("id IS NULL"), f"{output_dir}/quarantine")
-    return store(deduplicate(events), f"{output_dir}/events")
+    part = "CASE WHEN id IS NULL THEN 'quarantine' WHEN repeated THEN 'repeated' ELSE 'clean' END"
+    flagged = flag_repeats(events).selectExpr(
+        *EVENT_COLUMNS, "1L AS copies", "1L AS versions", f"{part} AS part"
+    )
+    repeated = store(flagged, output_dir, folder_by="part").where("part = 'repeated'")
+    kept = one_row_per_id(repeated)
+    kept.write.parquet(f"{output_dir}/part=clean", mode="append")
+    return read_parquet(events.sparkSession, f"{output_dir}/part=clean", kept.schema)
 
 
 class RunArchive:

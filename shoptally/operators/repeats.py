@@ -1,11 +1,16 @@
 """Rows that share an event id: finding them cheaply, and keeping one of each."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.bitsets import has_member, repeated_bits, word_of
+from shoptally.operators.reconcile import compare_rollups
 from shoptally.operators.skew import BusyKeys, Lookup
+from shoptally.operators.summary import finish, merge, summarize
 from shoptally.schemas import EVENT_COLUMNS
+from shoptally.sources.storage import stash
 
 # Of the rows that share an id, the greatest by these columns is kept.
 VERSION_ORDER = (
@@ -13,52 +18,40 @@ VERSION_ORDER = (
 )
 
 
-def split_off_singles(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows whose id is known to occur once, and all other rows. Neither part is shuffled.
+def flag_repeats(events: DataFrame) -> DataFrame:
+    """Add ``repeated``, which is true for every row whose id occurs again, and for few others.
 
-    Nearly every id occurs once, and ids are sequential, so the repeated ones show in a bitset that
-    is far smaller than the log. If even that is too large to broadcast, no row is known to be
-    single.
+    Nearly every id occurs once, and ids are sequential, so one pass over the ids gives a bitset of
+    the repeated ones that is far smaller than the log, and shows which of its words are busy. A
+    second pass joins it to the rows.
     """
     worded = events.withColumn("id_word", word_of("id"))
-    words = worded.groupBy("id_word").agg(repeated_bits("id").alias("repeated"))
-    repeats = Lookup(words.where("repeated != 0"), ["id_word"])
-    if not repeats.is_broadcast:
-        return events.limit(0), events
-    flagged = repeats.join(worded, "left")
-    single = F.col("id").isNotNull() & ~has_member("repeated", "id")
-    return tuple(flagged.where(part).select(*events.columns) for part in (single, ~single))
-
-
-def deduplicate(events: DataFrame) -> DataFrame:
-    """One row per non-null id, with the number of its ``copies`` and different ``versions``.
-
-    Few ids have more than two rows, so combining before the shuffle gains nothing, and one sort by
-    id settles everything. Only busy ids are combined first.
-    """
-    numbered = events.where("id IS NOT NULL").select(*EVENT_COLUMNS)
-    singles, others = split_off_singles(numbered)
-    kept = BusyKeys(numbered, ["id"]).route(others, _keep_by_sorting, _keep_by_combining)
-    return singles.selectExpr("*", "1L AS copies", "1L AS versions").unionByName(kept)
-
-
-def _keep_by_sorting(events: DataFrame) -> DataFrame:
-    """An id's last row in version order knows how many rows and versions there are."""
-    in_order = Window.partitionBy("id").orderBy(*VERSION_ORDER)
-    ranked = events.withColumns(
-        {
-            "copies": F.row_number().over(in_order).cast("long"),
-            "versions": F.dense_rank().over(in_order).cast("long"),
-            "is_last": F.lead("id").over(in_order).isNull(),
-        }
-    )
-    return ranked.where("is_last").drop("is_last")
+    bits = repeated_bits("id").alias("bits")
+    words = worded.groupBy("id_word").agg(bits, F.count("*").alias("size"))
+    repeats = Lookup(words.where("bits != 0 OR id_word IS NULL"), ["id_word"])
+    flagged = repeats.join(worded, "left", BusyKeys(repeats.table, ["id_word"], counted_in="size"))
+    return flagged.select(*events.columns, has_member("bits", "id").alias("repeated"))
 
 
-def _keep_by_combining(events: DataFrame) -> DataFrame:
+def one_row_per_id(events: DataFrame) -> DataFrame:
+    """The greatest row of each id, with the number of its ``copies`` and different ``versions``."""
     ids = events.groupBy(*EVENT_COLUMNS).count().groupBy("id").agg(
         F.max(F.struct(*VERSION_ORDER)).alias("kept"),
         F.expr("sum(count) AS copies"),
         F.expr("count(*) AS versions"),
     )
     return ids.select("*", "kept.*").select(*EVENT_COLUMNS, "copies", "versions")
+
+
+def compare_with_deduplicated(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rollup of all rows beside that of one row per id. Rows without id are on both sides.
+
+    One summary serves both sides: in it, only the rows of repeated ids stay apart.
+    """
+    version = F.when(F.col("repeated"), F.struct(*EVENT_COLUMNS))
+    versioned = flag_repeats(events).withColumn("version", version)
+    summary = stash(summarize(versioned, [*keys, "version"]))
+    kept = one_row_per_id(summary.where("version IS NOT NULL").select("version.*"))
+    after = summary.where("version IS NULL").drop("version").unionByName(summarize(kept, keys))
+    left, right = (finish(merge(side, keys), keys, in_cents=True) for side in (summary, after))
+    return compare_rollups(left, right, keys)

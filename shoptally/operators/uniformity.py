@@ -10,14 +10,17 @@ from shoptally.sources.synthetic import DRAWN_RANGES
 from shoptally.sources.tables import AllowedValues
 
 _TENTHS = [f"{tenth}/10" for tenth in range(1, 11)]
+# The buckets that come before a column's own, and that a uniform draw leaves empty.
+_STRAYS = ["missing", "outside"]
 
 
 def uniformity(events: DataFrame, allowed: AllowedValues) -> DataFrame:
     """The ``events`` in each listed value and each tenth of a drawn range, against an even share.
 
-    ``deviations`` is the distance from ``expected_events`` in standard deviations of a uniform
-    draw. Values outside a column's list or range count nowhere. On synthetic events this checks the
-    generator; on real ones it shows which skew a benchmark on synthetic events leaves out.
+    Nulls count as ``missing`` and all other values as ``outside``, so each column adds up to the
+    row count, and ``expected_events`` shares all rows out. ``deviations`` is the distance from that
+    in standard deviations of a uniform draw; it is null where such a draw does not vary. On
+    synthetic events this checks the generator; on real ones it shows what a benchmark leaves out.
     """
     numbers = {
         "user_id": F.col("user_id"),
@@ -25,18 +28,29 @@ def uniformity(events: DataFrame, allowed: AllowedValues) -> DataFrame:
         "price": F.when(F.col("price").between(*PRICE_RANGE), money_parts()["cents"]),
         "event_time": to_seconds(valid_time()),
     }
-    buckets = {**allowed, **dict.fromkeys(numbers, _TENTHS)}
-    tenths = {name: _tenth(name, *DRAWN_RANGES[name]) for name in numbers}
-    labelled = events.withColumns(numbers).withColumns(tenths)
-    seen = labelled.unpivot([], list(buckets), "column_name", "bucket")
-    listed = events.sparkSession.range(1, numPartitions=1).select(F.inline(_all_buckets(buckets)))
-    rows = seen.unionByName(listed.withColumn("listed", F.lit(True)), allowMissingColumns=True)
-    counts = rows.groupBy("column_name", "bucket").agg(
-        F.expr("count_if(listed IS NULL) AS events"), F.expr("any(listed) AS listed")
+    labels = {**allowed, **dict.fromkeys(numbers, _TENTHS)}
+    places = {name: F.array_position(_texts(allowed[name]), F.col(name)) for name in allowed}
+    places |= {name: _tenth(f"{name}_number", *DRAWN_RANGES[name]) for name in numbers}
+    numbered = events.withColumns({f"{name}_number": value for name, value in numbers.items()})
+    placed = numbered.withColumns(
+        {name: F.nvl2(name, F.zeroifnull(place) + 1, F.lit(0)) for name, place in places.items()}
     )
+    seen = placed.unpivot([], list(labels), "column_name", "place")
+    rows = seen.unionByName(_all_buckets(events, labels), allowMissingColumns=True)
+    counts = rows.groupBy("column_name", "place").agg(
+        F.expr("count_if(listed IS NULL) AS events"), F.expr(f"place >= {len(_STRAYS)} AS drawn")
+    )
+
     column = Window.partitionBy("column_name")
-    shares = counts.where("listed").withColumns(
-        {"expected_events": F.avg("events").over(column), "chance": 1 / F.count("*").over(column)}
+    chance = F.when(F.col("drawn"), 1 / F.count_if("drawn").over(column)).otherwise(0.0)
+    lists = F.array(*(_texts(_STRAYS + own) for own in labels.values()))
+    names = F.map_from_arrays(F.lit(list(labels)), lists)
+    shares = counts.withColumns(
+        {
+            "bucket": names[F.col("column_name")][F.col("place")],
+            "chance": chance,
+            "expected_events": chance * F.sum("events").over(column),
+        }
     )
     return shares.selectExpr(
         "column_name",
@@ -47,17 +61,20 @@ def uniformity(events: DataFrame, allowed: AllowedValues) -> DataFrame:
     )
 
 
+def _texts(values: list[str]) -> Column:
+    return F.lit(values).cast("array<string>")
+
+
 def _tenth(number: str, low: int, high: int) -> Column:
-    index = F.expr(f"int(({number} - {low}L) * 10 DIV {high - low + 1})")
-    return F.when(F.col(number).between(low, high), F.get(F.lit(_TENTHS), index))
+    """The tenth of a range, from 1, that a number lies in; null outside it."""
+    tenth = F.expr(f"({number} - {low}L) * 10 DIV {high - low + 1} + 1")
+    return F.when(F.col(number).between(low, high), tenth)
 
 
-def _all_buckets(buckets: dict[str, list[str]]) -> Column:
-    lists = (
-        F.arrays_zip(
-            F.array_repeat(F.lit(name), len(labels)).alias("column_name"),
-            F.lit(labels).cast("array<string>").alias("bucket"),
-        )
-        for name, labels in buckets.items()
+def _all_buckets(events: DataFrame, labels: dict[str, list[str]]) -> DataFrame:
+    """One ``listed`` row per column and ``place``, so that empty buckets are reported too."""
+    last_places = (F.lit(len(_STRAYS + own) - 1).alias(name) for name, own in labels.items())
+    one_row = events.sparkSession.range(1, numPartitions=1).select(*last_places)
+    return one_row.unpivot([], list(labels), "column_name", "last").selectExpr(
+        "column_name", "explode(sequence(0L, last)) AS place", "true AS listed"
     )
-    return F.concat(*lists)

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.jobs import loads
-from shoptally.operators import quality, sequence
-from shoptally.operators.reconcile import compare_rollups
-from shoptally.operators.repeats import deduplicate
-from shoptally.operators.rollup import rollup
+from shoptally.operators import history, quality, sequence
+from shoptally.operators.repeats import compare_with_deduplicated
 from shoptally.operators.uniformity import uniformity
 from shoptally.plans.shared_sql import COLUMNS, USER_EVENTS, compared_rollups, timed
 from shoptally.schemas import DIMENSIONS, EVENT_COLUMNS
-from shoptally.sources.storage import scratch_dir
+from shoptally.sources.storage import scratch_dir, store
 from shoptally.sources.tables import LISTED_FIELDS, read_allowed_values, read_table
 
 
@@ -79,20 +77,60 @@ EVENT_DEDUPLICATE_SQL = f"""
 def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup per country and category before (left) and after (right) deduplication.
 
-    It shows which totals resent and amended rows inflate, and by how much.
+    It shows which totals resent and amended rows inflate, and by how much. Rows without id cannot
+    be told to be repeats, and count on both sides.
     """
-    events = read_table(spark, data_dir, "event_log").where("id IS NOT NULL")
-    before, after = (
-        rollup(rows, DIMENSIONS, in_cents=True) for rows in (events, deduplicate(events))
-    )
-    return compare_rollups(before, after, DIMENSIONS)
+    return compare_with_deduplicated(read_table(spark, data_dir, "event_log"), DIMENSIONS)
 
 
 DUPLICATE_IMPACT_SQL = compared_rollups(
-    "(SELECT * FROM event_log WHERE id IS NOT NULL)", f"({EVENT_DEDUPLICATE_SQL})", DIMENSIONS
+    "event_log",
+    f"(SELECT {COLUMNS} FROM ({EVENT_DEDUPLICATE_SQL}) UNION ALL FROM event_log WHERE id IS NULL)",
+    DIMENSIONS,
 )
 
 
+def event_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the log with null categories, prices and countries filled from its past."""
+    filled = history.fill_missing(read_table(spark, data_dir, "event_log"))
+    return store(filled, scratch_dir(spark, "filled"))
+
+
+_FILLED_SQL = {
+    name: f"""(SELECT max((d.t, d.{name}))[2] FROM events d
+               WHERE e.{name} IS NULL AND d.{key} = e.{key} AND d.t <= e.t
+                 AND d.{name} IS NOT NULL) AS new_{name}"""
+    for name, key in [("category", "product_id"), ("price", "product_id"), ("country", "user_id")]
+}
+EVENT_FILL_MISSING_SQL = f"""
+    WITH events AS MATERIALIZED {timed("event_log")}
+    SELECT id, user_id, event_type, product_id,
+           {", ".join(f"coalesce({name}, new_{name}) AS {name}" for name in _FILLED_SQL)},
+           event_time,
+           concat_ws(',', {", ".join(f"if(new_{n} IS NULL, NULL, '{n}')" for n in _FILLED_SQL)})
+               AS filled_columns
+    FROM (SELECT *, {", ".join(_FILLED_SQL.values())} FROM events e)"""
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return, for each product, which price it showed from when until when."""
+    periods = history.price_periods(read_table(spark, data_dir, "event_log"))
+    return store(periods, scratch_dir(spark, "prices"))
+
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+    WITH moments AS (
+        SELECT product_id, t, max(price) AS price, count(*) AS n FROM {timed("event_log")}
+        WHERE product_id IS NOT NULL AND price IS NOT NULL AND t IS NOT NULL GROUP BY ALL),
+    changes AS (
+        SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY t) AS previous_price,
+               sum(n) OVER (PARTITION BY product_id ORDER BY t DESC) AS from_here
+        FROM moments QUALIFY price IS DISTINCT FROM previous_price)
+    SELECT product_id, t AS valid_from, lead(t) OVER own AS valid_to, price, previous_price,
+           (from_here - lead(from_here, 1, 0) OVER own)::BIGINT AS events
+    FROM changes WINDOW own AS (PARTITION BY product_id ORDER BY t)"""
+
+
 def event_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of ids that are missing from the log."""
     return sequence.id_gaps(read_table(spark, data_dir, "event_log"))
@@ -127,28 +165,42 @@ def event_uniformity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return uniformity(events, read_allowed_values(spark, data_dir))
 
 
+def _tenth_sql(column: str, in_range: str, number: str, size: int) -> str:
+    return f"""CASE WHEN {column} IS NULL THEN 'missing'
+                    WHEN {in_range} THEN ({number}) * 10 // {size} + 1 || '/10'
+                    ELSE 'outside' END AS {column}"""
+
+
+_LISTED_BUCKETS_SQL = ", ".join(
+    f"""CASE WHEN {name} IS NULL THEN 'missing' WHEN {_VALID_SQL[name]} THEN {name}
+             ELSE 'outside' END AS {name}"""
+    for name in LISTED_FIELDS
+)
 EVENT_UNIFORMITY_CHECK_SQL = f"""
     WITH labelled AS (
-        SELECT event_type, category, country,
-               if(user_id > 0, (user_id - 1) // 100000 + 1, NULL) || '/10' AS user_id,
-               if(product_id > 0, (product_id - 1) // 10000 + 1, NULL) || '/10' AS product_id,
-               if(price BETWEEN 0.01 AND 1000, (round(price * 100)::BIGINT - 1) // 10000 + 1, NULL)
-                   || '/10' AS price,
-               if(t >= '2024-01-01', (epoch(t)::BIGINT - 1704067200) * 10 // 31536001 + 1, NULL)
-                   || '/10' AS event_time
-        FROM {timed("event_log")}),
-    buckets AS (
+        SELECT {_LISTED_BUCKETS_SQL},
+            {_tenth_sql("user_id", "user_id BETWEEN 1 AND 1000000", "user_id - 1", 10**6)},
+            {_tenth_sql("product_id", "product_id BETWEEN 1 AND 100000", "product_id - 1", 10**5)},
+            {_tenth_sql("price", _VALID_SQL["price"], "round(price * 100)::BIGINT - 1", 10**5)},
+            {_tenth_sql("event_time", _VALID_SQL["event_time"], "seconds", 31_536_001)}
+        FROM (SELECT *, epoch(t)::BIGINT - 1704067200 AS seconds FROM {timed("event_log")})),
+    drawn AS (
         SELECT field_name AS column_name, allowed_value AS bucket FROM allowed_values
         WHERE field_name IN {LISTED_FIELDS}
         UNION SELECT unnest(['user_id', 'product_id', 'price', 'event_time']), range || '/10'
         FROM range(1, 11)),
+    buckets AS (
+        SELECT *, 1 / count(*) OVER (PARTITION BY column_name) AS chance FROM drawn
+        UNION SELECT unnest({list(EVENT_COLUMNS[1:])}), stray, 0
+        FROM (VALUES ('missing'), ('outside')) strays(stray)),
     counts AS (
-        SELECT column_name, bucket, count(seen) AS events
+        SELECT column_name, bucket, chance, count(seen) AS events
         FROM buckets LEFT JOIN (
             SELECT *, true AS seen
             FROM (UNPIVOT labelled ON COLUMNS(*) INTO NAME column_name VALUE bucket))
         USING (column_name, bucket) GROUP BY ALL)
-    SELECT *, avg(events) OVER own AS expected_events,
-           (events - expected_events)
-               / nullif(sqrt(expected_events * (1 - 1 / count(*) OVER own)), 0) AS deviations
-    FROM counts WINDOW own AS (PARTITION BY column_name)"""
+    SELECT column_name, bucket, events,
+           chance * (SELECT count(*) FROM event_log) AS expected_events,
+           (events - expected_events) / nullif(sqrt(expected_events * (1 - chance)), 0)
+               AS deviations
+    FROM counts"""

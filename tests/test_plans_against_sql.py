@@ -16,8 +16,11 @@ ROUTED = [
     "product_groups", "products_carted_together", "reconcile_product_rollups", "run_result_drift",
     "run_double_entries", "run_slowdown_alerts", "stream_abandoned_carts",
     "stream_corrected_rollup", "stream_distinct_events", "top_products_per_category",
-    "user_sessions",
+    "user_sessions", "duplicate_impact", "event_fill_missing", "product_price_history",
 ]
+ROWS_WITHOUT_DATA = {
+    "daily_events_forecast": 5 * 28, "default_workspace_run": 6, "generate_csv_to_size": 1,
+}
 
 
 def check(spark, name, data_dir):
@@ -51,5 +54,4 @@ def test_on_empty_tables(spark, empty_dir, name):
     if name in WITH_SQL:
         check(spark, name, empty_dir)
     else:
-        rows_without_data = {"generate_csv_to_size": 1, "daily_events_forecast": 5 * 28}
-        assert len(PLANS[name](spark, empty_dir).collect()) == rows_without_data.get(name, 0)
+        assert len(PLANS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)

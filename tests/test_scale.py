@@ -5,15 +5,22 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoptally.operators.repeats import split_off_singles
+from shoptally.operators.repeats import flag_repeats
 from shoptally.operators.rollup import both_rollups
-from shoptally.operators.skew import BROADCAST_BYTES_SETTING, BusyKeys, LookBack, Lookup, in_ranges
-from shoptally.plans import rollups
+from shoptally.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    BusyKeys,
+    LookBack,
+    Lookup,
+    Running,
+    in_ranges,
+)
+from shoptally.plans import quality, rollups
 from shoptally.plans.catalog import all_plans
 from shoptally.session import using_settings
 from shoptally.sources.event_csv import HEADER, read_event_csv
 from shoptally.sources.tables import read_table
-from tests.support import assert_rows, event, frame, physical_plan
+from tests.support import assert_rows, event, frame, physical_plan, rows_read
 
 LAZY_PLANS = [
     *(name for name, plan in all_plans().items() if plan.__module__ == rollups.__name__),
@@ -95,11 +102,23 @@ def test_a_search_for_ids_pushes_their_range_into_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(id,70), LessThanOrEqual(id,90)" in plan
 
 
-def test_single_ids_are_split_off_without_a_shuffle_and_no_repeat_is_missed(spark):
+def test_repeats_are_flagged_without_a_shuffle_and_none_is_missed(spark):
     repeats = [-1, 5, 63, 70, 70, 130, 130, 130]
     ids = [*range(-64, 256), *repeats, None]
-    singles, others = split_off_singles(frame(spark, [event(id=number) for number in ids]))
-    certain = [number for number in [*range(-64, 64), *range(192, 256)] if number not in repeats]
-    assert_rows(singles.select("id"), [(number,) for number in certain])
-    assert others.count() == len(ids) - len(certain)
-    assert "hashpartitioning" not in physical_plan(singles)
+    flagged = flag_repeats(frame(spark, [event(id=number) for number in ids]))
+    expected = [(number, number in repeats or number in range(64, 192)) for number in ids]
+    assert_rows(flagged.select("id", "repeated"), expected)
+    assert "hashpartitioning" not in physical_plan(flagged)
+
+
+@pytest.mark.parametrize("plan", [quality.event_deduplicate, quality.duplicate_impact])
+def test_deduplication_scans_the_log_twice(spark, large_dir, plan):
+    rows = read_table(spark, large_dir, "event_log").count()
+    assert 2 * rows <= rows_read(spark, lambda: plan(spark, large_dir)) < 2.3 * rows
+
+
+def test_running_totals_across_ranges_equal_one_window_per_key(spark, crowded):
+    rows = spark.range(200).selectExpr("id", "if(id % 9 = 0, id % 2, 5) AS key")
+    rare = F.expr("if(id % 40 = 7, id * 37 % 101, NULL)")
+    totals = Running(["key"], [F.desc("id")], sums={"total": F.col("id")}, maxima={"top": rare})
+    assert_rows(totals.by_range(rows), totals.by_key(rows))
