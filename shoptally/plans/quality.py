@@ -200,7 +200,7 @@ EVENT_UNIFORMITY_CHECK_SQL = f"""
             FROM (UNPIVOT labelled ON COLUMNS(*) INTO NAME column_name VALUE bucket))
         USING (column_name, bucket) GROUP BY ALL)
     SELECT column_name, bucket, events,
-           chance * (SELECT count(*) FROM event_log) AS expected_events,
+           chance * total AS expected_events,
            (events - expected_events) / nullif(sqrt(expected_events * (1 - chance)), 0)
                AS deviations
-    FROM counts"""
+    FROM counts, (SELECT count(*) AS total FROM event_log)"""
