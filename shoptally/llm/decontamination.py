@@ -192,13 +192,12 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, ngram: int, reach: int)
         hit = np.flatnonzero(bitmap[bit >> 3] >> (bit & 7) & 1)
         rows, places = rows[hit], starts[hit] - words.bounds[rows[hit]]
 
-        opens = opens_run(rows, places // reach)
-        row, stretch = rows[opens], places[opens] // reach
-        first = np.maximum(stretch - 1, 0) * reach
-        sizes = np.minimum((stretch + 2) * reach, words.sizes[row]) - first
+        firsts = np.maximum(places // reach - 1, 0) * reach
+        opens = opens_run(rows, firsts)
+        row, first = rows[opens], firsts[opens]
+        sizes = np.minimum(3 * reach, words.sizes[row] - first)
         passage_words = hashes[ranges(words.bounds[row] + first, sizes)]
-        places -= first[np.cumsum(opens) - 1]
-        hits = struct_of(seed=ngrams[hit].view(np.int64), place=places)
+        hits = struct_of(seed=ngrams[hit].view(np.int64), place=places - firsts)
         return pa.record_batch(
             {
                 "digest": batch["digest"].take(row),

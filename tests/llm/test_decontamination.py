@@ -57,6 +57,14 @@ def test_copies_are_found_however_they_were_edited_and_wherever_they_lie(spark,
     assert_rows(found, expected)
 
 
+def test_a_stray_seed_elsewhere_does_not_hide_a_copy(spark):
+    stray = " ".join(ITEMS[1][1].split()[:8])
+    places = range(0, 420, 20)
+    docs = documents(spark, ((n, f"{stray} {hidden(ITEMS[0][1], n)} {stray}") for n in places))
+    found = Decontaminator(max_chance=1).matches(docs, benchmark(spark, ITEMS))
+    assert_rows(found.select("doc_id", "score", "start"), [(n, 80, n + 8) for n in places])
+
+
 def test_an_item_in_most_documents_and_one_of_common_words_are_still_found(spark):
     items = [ITEMS[0], (1, "ka lo mi ka lo nu ka")]
     texts = [f"{prose(n, 10)} {ITEMS[0][1]}" for n in range(200)] + [f"x {items[1][1]} y"]
