@@ -1,10 +1,10 @@
 """How unlike an ordinary shopper each user behaves, to find robots and shared accounts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptally.functions.times import HOUR, to_seconds, valid_time
-from shoptally.operators.skew import Lookup
+from shoptally.functions.times import HOUR, to_seconds, valid_time, with_second
+from shoptally.operators.skew import BusyKeys, LookBack, Lookup
 from shoptally.sources.storage import materialize
 
 # Each signal with its expression and the least spread that is taken as normal for it. Shares are
@@ -15,6 +15,8 @@ SIGNALS = {
     "always_on": ("ln(1 + active_hours)", 0.5),
     "many_countries": ("events_abroad / (events + 10)", 0.1),
     "one_action": ("main_action_events / (events + 10)", 0.1),
+    "fixed_pace": ("steady_steps / (events + 10)", 0.05),
+    "bulk_buying": ("purchases / (events + 10)", 0.07),
 }
 
 # Users who score higher than this are unusual.
@@ -38,13 +40,32 @@ def user_behaviour(events: DataFrame) -> DataFrame:
     def largest(facet: str) -> str:
         return f"max(if({facet} IS NULL, 0, size))"
 
-    return cells.groupBy("user_id").agg(
+    users = cells.groupBy("user_id").agg(
         F.expr("sum(if(by_hour, size, 0)) AS events"),
         F.expr("count(hour) AS active_hours"),
         F.expr(f"{largest('hour')} AS peak_hour_events"),
         F.expr(f"sum(if(country IS NULL, 0, size)) - {largest('country')} AS events_abroad"),
         F.expr(f"{largest('event_type')} AS main_action_events"),
+        F.expr("sum(if(event_type = 'purchase', size, 0)) AS purchases"),
     )
+    return users.join(_steady_steps(known), "user_id", "left").fillna(0, "steady_steps")
+
+
+def _steady_steps(events: DataFrame) -> DataFrame:
+    """Per user, how often a pause is as long as the one before it, within a second and 2%."""
+
+    def pauses(timeline: WindowSpec) -> dict[str, Column]:
+        last, before_last = (F.lag("second", steps).over(timeline) for steps in (1, 2))
+        return {"pause": F.col("second") - last, "last_pause": last - before_last}
+
+    window = LookBack(["user_id"], ["second"], 2, pauses)
+    steps = BusyKeys(events, ["user_id"]).route(
+        with_second(events).select("user_id", "second"),
+        ordinary=lambda rows: window.by_key(rows.repartition("user_id").distinct()),
+        busy=lambda rows: window.by_range(rows.distinct()),
+    )
+    steady = steps.where("abs(pause - last_pause) <= 1 + 0.02 * pause")
+    return steady.groupBy("user_id").agg(F.count("*").alias("steady_steps"))
 
 
 def score_users(events: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -243,6 +243,19 @@ class TestUnusualUsers:
         flagged = scores.where("unusual").select("user_id", "reason")
         assert_rows(flagged, [(2, "burst"), (3, "many_countries")])
 
+    def test_a_slow_poller_and_a_bulk_buyer_stand_out_without_being_busy(self, spark, layout):
+        draw, kinds = random.Random(0), ["view", "view", "click", "click", "add_to_cart"] * 2
+
+        def shopping(user, events, event_types=(*kinds, "purchase")):
+            moments = zip(draw.sample(range(10**7), events), draw.choices(event_types, k=events))
+            return [event(user_id=user, event_time=at(s), event_type=kind) for s, kind in moments]
+
+        log = [row for user in range(10, 210) for row in shopping(user, 3 + user % 40)]
+        poller = [row | {"event_time": at(900 * n)} for n, row in enumerate(shopping(2, 20))]
+        log += [*poller, *shopping(2, 8), *shopping(3, 20, ["purchase"]), *shopping(3, 8)]
+        flagged = score_users(frame(spark, log)).where("unusual").select("user_id", "reason")
+        assert_rows(flagged, [(2, "fixed_pace"), (3, "bulk_buying")])
+
     def test_the_guest_account_leads_and_few_are_flagged(self, spark, small_dir):
         users = models.unusual_user_scores(spark, small_dir).toPandas().set_index("user_id")
         assert users.score.idxmax() == 1 and users.unusual[1]
