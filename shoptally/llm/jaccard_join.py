@@ -90,7 +90,7 @@ class JaccardJoin:
         sets = map_texts(F.col("text"), lambda texts: shingles(texts, ngram), "array<long>")
         members = candidates.join(texts.drop("doc_id").dropDuplicates(["digest"]), "digest")
         members = members.select("block", "node", "copies", "buckets", sets.alias("shingles"))
-        tiles = members.join(_tiles(candidates), "block").groupBy("left", "right")
+        tiles = members.join(_tiles(candidates), "node").groupBy("left", "right")
         return linked_classes(nodes, tiles.applyInArrow(verify, SUMMARY_SCHEMA))
 
 
@@ -112,12 +112,17 @@ def _in_blocks(candidates: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _tiles(candidates: DataFrame) -> DataFrame:
-    """For each ``block``, the tiles ``(left, right)`` that it is a side of."""
-    entries = candidates.select("block", F.explode("buckets").alias("bucket"))
-    meetings = entries.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    rows = meetings.select("blocks").distinct().selectExpr("blocks", "explode(blocks) AS left")
-    tiles = rows.selectExpr("left", "explode(filter(blocks, block -> block >= left)) AS right")
-    return tiles.distinct().selectExpr("*", "explode(array_distinct(array(left, right))) AS block")
+    """For each ``node``, the tiles ``(left, right)`` in which it has a candidate to meet."""
+    entries = candidates.select("node", "block", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(
+        F.collect_set("block").alias("blocks"), F.count("*").alias("n")
+    )
+    shared = Lookup(buckets.where("n > 1").drop("n"), ["bucket"])
+    others = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("others")
+    met = shared.join(entries).groupBy("node", "block").agg(others)
+    return met.selectExpr("node", "block", "explode(others) AS other").selectExpr(
+        "node", "least(block, other) AS left", "greatest(block, other) AS right"
+    )
 
 
 def _verify_tile(members: pa.Table, is_diagonal: bool, threshold: float) -> pa.Table:
