@@ -60,6 +60,12 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binaries(bounds: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
+    """Runs of an array's bytes as an Arrow binary column."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings without nulls, and the bounds of each string in them."""
     strings = strings.cast(pa.large_binary())

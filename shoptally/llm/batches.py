@@ -17,17 +17,17 @@ _PENDING_BYTES = 32 * 2**20
 ENTRY_SCHEMA = "slot int, amount double"
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole texts; a run ends with the text that fills it."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(opens_run(starts // SLICE_BYTES)).tolist()
+    cuts = np.flatnonzero(opens_run(starts // size)).tolist()
     return (slice(*ends) for ends in pairwise([*cuts, len(texts)]))
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches with a ``text`` column, cut as by ``text_slices``."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
+        for rows in text_slices(batch["text"], size):
             yield batch[rows]
 
 

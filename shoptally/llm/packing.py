@@ -16,13 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.llm.arrays import bounds_of, owners, ranges, utf8_bytes
+from shoptally.llm.arrays import binaries, bounds_of, owners, ranges, utf8_bytes
 from shoptally.llm.batches import sliced
 from shoptally.llm.columns import ids_and_texts
 from shoptally.llm.tokenization import ID_TYPE, TextEncoder
 
-# A tokenising task needs this much text for its memory of words to pay off.
+# The encoder's memory of words pays off only over much text, taken in large slices.
 _TEXT_BYTES_PER_TASK = 128 * 2**20
+_TEXT_BYTES_PER_SLICE = 12 * 2**20
 _SHARD_SHIFT = 32
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -51,7 +52,7 @@ def pack_documents(
 
     def cut(batches):
         encoder = TextEncoder(definition)
-        for batch in sliced(batches):
+        for batch in sliced(batches, _TEXT_BYTES_PER_SLICE):
             yield _pieces(batch["doc_id"], encoder.encode(batch["text"]), capacity, end_id)
 
     shard = F.pmod(F.xxhash64("doc_id", "start", "ids"), 1 + size // shard_bytes)
@@ -127,14 +128,13 @@ def _pieces(doc_ids: pa.Array, ids: pa.Array, capacity: int, end_id: int) -> pa.
     counts = -(-tokens // capacity)
     rows, starts = owners(counts), capacity * ranges(0, counts)
     lengths = np.minimum(tokens[rows] - starts, capacity)
-    buffers = [None, pa.py_buffer(bounds_of(lengths * ID_TYPE.itemsize)), pa.py_buffer(data)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(rows),
             "start": starts,
             "length": lengths,
             "doc_tokens": tokens[rows],
-            "ids": pa.Array.from_buffers(ids.type, len(rows), buffers).cast(pa.binary()),
+            "ids": binaries(bounds_of(lengths * ID_TYPE.itemsize), data).cast(pa.binary()),
         }
     )
 

@@ -1,35 +1,36 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit numbers."""
 
-from itertools import batched
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shoptally.llm.arrays import bounds_of, lists
+from shoptally.llm.arrays import binaries, bounds_of, lists, utf8_bytes
 from shoptally.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 64
+_MEMORY_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 200
-_PROBE = "One word,  then\tanother .\n\nIt 's 1 2 déjà vu !\r\n"
+_MARKS = ".,;:!?"
+_PROBE = "One word,  then\tanother: so!\n\nIt's 1 2 déjà vu; no?! Well... it's.\r\n"
 
 
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` definition, without special tokens, padding or cuts.
 
-    If the tokenizer drops white space, the ids of a text are those of its words in a row. Each
-    different word is then encoded once and remembered, which is several times faster.
+    If the tokenizer drops white space and parts letters from punctuation, the ids of a text are
+    those of its words and marks in a row. Each different word is then encoded once, and remembered
+    while there is room, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._cache: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probes = pa.array([_PROBE, *added])
         self.is_wordwise = self._by_word(probes).equals(self._by_text(probes))
@@ -44,22 +45,29 @@ class TextEncoder:
         return pa.array(ids, pa.large_binary())
 
     def _by_word(self, texts: pa.Array) -> pa.LargeBinaryArray:
-        words = Words.split(texts)
-        distinct, indices = words.distinct()
-        names = distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self._cache.get, names))
-        for places in batched([i for i, known in enumerate(ids) if known is None], _WORDS_PER_CALL):
-            new_words = [names[place] for place in places]
-            for place, word, encoded in zip(places, new_words, self._encode_words(new_words)):
-                ids[place] = encoded
-                if len(self._cache) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-                    self._cache[word] = encoded
-        in_texts = lists(words.bounds, pa.array(ids, pa.large_binary()).take(indices))
+        words, known = Words.split(_with_marks_apart(texts)), len(self._words)
+        # A dictionary lists values as they first occur, so the known words keep their places.
+        numbered = pa.concat_arrays([self._words, words.strings]).dictionary_encode()
+        starts = range(known, len(numbered.dictionary), _WORDS_PER_CALL)
+        new = (numbered.dictionary.slice(start, _WORDS_PER_CALL) for start in starts)
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
+        if numbered.dictionary.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self._words, self._ids = numbered.dictionary, ids
+        in_texts = lists(words.bounds, ids.take(numbered.indices[known:]))
         return pc.binary_join(in_texts, pa.scalar(b"", pa.large_binary()))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoded.ids, ID_TYPE).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.LargeBinaryArray:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoded = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        bounds = bounds_of(sizes * ID_TYPE.itemsize).tolist()
-        return [data[start:end] for start, end in zip(bounds, bounds[1:])]
+        return binaries(bounds_of(sizes * ID_TYPE.itemsize), np.array(encoded.ids, ID_TYPE))
+
+
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """Texts with a space between each ASCII letter and a punctuation mark after it."""
+    is_letter, is_mark = (np.isin(range(256), list(s.encode())) for s in (ascii_letters, _MARKS))
+    data, bounds = utf8_bytes(texts)
+    marks = np.flatnonzero(is_mark[data])
+    cuts = marks[is_letter[data[marks - 1]]]
+    spaced = np.insert(data, cuts, ord(" "))
+    return binaries(bounds + np.searchsorted(cuts, bounds), spaced).cast(pa.string())
