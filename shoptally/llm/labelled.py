@@ -31,7 +31,10 @@ def training_examples(docs: DataFrame, labels: DataFrame, max_documents: int) ->
     marks = usable.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(F.col("label").cast("int")).alias("label")
     )
-    drawn = marks.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    # Thinning comes first, or the limit would gather that many ids from every partition.
+    thinning = max(marks.count() // (2 * max_documents), 1)
+    thinned = marks.where(F.pmod(F.xxhash64("doc_id"), thinning) == 0)
+    drawn = thinned.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     labelled = ids_and_texts(docs).join(F.broadcast(drawn), "doc_id")
     buckets = text_buckets(F.col("text"), _COPY_BANDING, _COPY_NGRAM)
     examples = stash(

@@ -5,7 +5,7 @@ n-grams, and how strongly the word and its most telling n-gram lean to toxic exa
 those leanings, which spares the network from finding rare words by gradient alone.
 
 A text's odds are the sum of its windows' odds over the square root of their number. One toxic
-passage therefore marks a long text, while mere length does not.
+passage therefore marks a long text, while mere length counts for little.
 """
 
 import math
