@@ -23,6 +23,8 @@ _CHARS_BEFORE, _CHARS_AFTER = 40, 20
 _CONTEXT_WEIGHT = 0.35
 # Words that make a number nearby less likely to be personal.
 _DOUBTS = ("example", "invoice", "isbn", "order", "sample", "serial", "sku", "tracking", "version")
+_CARD_WORDS = ("amex", "card", "credit", "mastercard", "visa")
+_PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel")
 _BLOCK_CHARS = 1024
 
 
@@ -106,11 +108,21 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "card", r"[0-9](?:[ -]?[0-9]){11,}+",
-        0.65, ("amex", "card", "credit", "mastercard", "visa"), is_card_number, mandatory=True,
+        0.65, _CARD_WORDS, is_card_number, mandatory=True,
     ),
     Recognizer(
         "phone", r"\+[0-9][ ().0-9-]+[0-9]",
-        0.65, ("call", "fax", "mobile", "phone", "tel"), _is_phone_number, mandatory=True,
+        0.65, _PHONE_WORDS, _is_phone_number, mandatory=True,
+    ),
+    # These two find a number that the patterns above run together with further digits.
+    Recognizer(
+        "card_number",
+        r"(?:4[0-9]|5[1-5]|3[47]|6[05])(?<!\w..)[0-9]{2}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3})\b",
+        0.5, _CARD_WORDS, is_card_number,
+    ),
+    Recognizer(
+        "phone_number", r"\+[0-9]{1,3} ?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-][0-9]{4}\b",
+        0.5, _PHONE_WORDS,
     ),
     Recognizer(
         "iban", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -127,7 +139,7 @@ RECOGNIZERS = (
     Recognizer(
         "local_phone",
         r"[(2-9](?<![\w+.-].)(?<![0-9] .)(?:[0-9]{3}\) ?|[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
-        0.4, ("call", "fax", "mobile", "phone", "tel"),
+        0.4, _PHONE_WORDS,
     ),
     Recognizer(
         "ipv6", r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?::\p{XDigit}{0,4}+){3,7}+(?![\w:])",
@@ -148,11 +160,22 @@ def personal_spans(
 ) -> Column:
     """An array of ``(kind, start, end, score)``, by start and then in the recognizers' order.
 
-    Positions count code points from 0, and ends are exclusive. Spans of two kinds may overlap.
+    Positions count code points from 0, and ends are exclusive. Spans of two kinds may overlap, but
+    one that only repeats the span before it is left out unless it is mandatory.
     """
+    mandatory = [recognizer.kind for recognizer in recognizers if recognizer.mandatory]
+
+    def without_repeats(spans):
+        def is_news(span, i):
+            last = F.get(spans, i - 1)
+            differs = (i == 0) | (last["start"] < span["start"]) | (last["end"] < span["end"])
+            return differs | span["kind"].isin(mandatory)
+
+        return F.filter(spans, is_news)
+
     found = [_spans_of(text, one, rank, min_score) for rank, one in enumerate(recognizers)]
     return F.transform(
-        F.sort_array(F.concat(*found)),
+        bind(F.sort_array(F.concat(*found)), without_repeats),
         lambda span: F.struct(*(span[key].alias(key) for key in ("kind", "start", "end", "score"))),
     )
 

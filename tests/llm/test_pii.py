@@ -79,6 +79,8 @@ def test_checksums_confirm_and_context_words_move_the_score(spark):
         f"api_token = {'0a' * 10}": [("secret", 12, 32, 0.55)],
         f"commit {'0a' * 10}": [],
         f"Visa {CARD}": [("card", 5, 24, 1.0)],
+        f"{CARD} 12 2031": [("card_number", 0, 19, 0.5)],
+        f"+1 (202) 555-0143 {CARD}": [("phone_number", 0, 17, 0.5), ("card_number", 18, 37, 0.5)],
         f"{CARD} (sample)": [("card", 0, 19, 0.3)],
     }
     assert dict(zip(cases, spans_of(spark, cases))) == cases
