@@ -6,6 +6,7 @@ pass puts every piece into the tightest open sequence (Ding et al., "Fewer trunc
 language modeling", 2024). A shard wastes about one sequence more than a single packer would.
 """
 
+import os
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -51,6 +52,8 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches):
+        # A task has one core, so the tokenizer need not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = TextEncoder(definition)
         for batch in sliced(batches, _TEXT_BYTES_PER_SLICE):
             yield _pieces(batch["doc_id"], encoder.encode(batch["text"]), capacity, end_id)

@@ -1,5 +1,6 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit numbers."""
 
+from itertools import batched
 from string import ascii_letters
 
 import numpy as np
@@ -31,6 +32,11 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probes = pa.array([_PROBE, *added])
         self.is_wordwise = self._by_word(probes).equals(self._by_text(probes))
@@ -48,17 +54,33 @@ class TextEncoder:
         words, known = Words.split(_with_marks_apart(texts)), len(self._words)
         # A dictionary lists values as they first occur, so the known words keep their places.
         numbered = pa.concat_arrays([self._words, words.strings]).dictionary_encode()
-        starts = range(known, len(numbered.dictionary), _WORDS_PER_CALL)
-        new = (numbered.dictionary.slice(start, _WORDS_PER_CALL) for start in starts)
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
+        ids = pa.concat_arrays([self._ids, self._encode_words(numbered.dictionary[known:])])
         if numbered.dictionary.nbytes + ids.nbytes <= _MEMORY_BYTES:
             self._words, self._ids = numbered.dictionary, ids
         in_texts = lists(words.bounds, ids.take(numbered.indices[known:]))
         return pc.binary_join(in_texts, pa.scalar(b"", pa.large_binary()))
 
     def _encode_words(self, words: pa.Array) -> pa.LargeBinaryArray:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        names = words.to_numpy(zero_copy_only=False)
+        parts = [
+            *map(self._encode_apart, batched(names[~plain], _WORDS_PER_CALL)),
+            *map(self._encode_as_one_text, batched(names[plain], _WORDS_PER_CALL)),
+        ]
+        places = np.argsort(np.argsort(plain, kind="stable"))
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks().take(places)
+
+    def _encode_as_one_text(self, words: tuple[str, ...]) -> pa.LargeBinaryArray:
+        """The faster way for words of letters only, if the vocabulary marks where each one ends."""
+        [encoded] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return binaries(np.append(0, ends) * ID_TYPE.itemsize, ids)
+
+    def _encode_apart(self, words: tuple[str, ...]) -> pa.LargeBinaryArray:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         return binaries(bounds_of(sizes * ID_TYPE.itemsize), np.array(encoded.ids, ID_TYPE))
 
