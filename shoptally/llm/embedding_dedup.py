@@ -176,4 +176,4 @@ def _recheck_tile(members: pa.Table, threshold: float) -> pa.Table:
         parts = 1 + pairs.shape[1] * units.shape[1] // _VALUES_PER_RECHECK
         for part in np.array_split(pairs, parts, axis=1):
             links.append(part[:, np.vecdot(*units[part]) >= threshold])
-    return summarise_tile(members, *np.concatenate(links, axis=1))
+    return summarise_tile(members, links)

@@ -2,9 +2,9 @@
 
 Each different text gets a signature cut into bands, and texts that agree in a band share a bucket.
 Buckets are not expanded into pairs. Their members are gathered into bounded blocks, every two
-blocks that share a bucket make a tile, and a tile checks its candidates on their full n-gram sets.
-A pair therefore is checked once, however many bands propose it, and a crowded bucket is spread over
-many tasks.
+blocks that share a bucket make a tile, and a tile compares the candidates of its two sides on their
+full n-gram sets by one matrix product. A pair therefore is checked once, however many bands propose
+it, and a crowded bucket is spread over many tasks.
 """
 
 from dataclasses import dataclass
@@ -20,6 +20,7 @@ from shoptally.llm.batches import map_texts
 from shoptally.llm.columns import ids_and_texts, text_digest
 from shoptally.llm.links import (
     SUMMARY_SCHEMA,
+    block_count,
     distinct_nodes,
     linked_classes,
     summarise_tile,
@@ -30,6 +31,7 @@ from shoptally.operators.skew import Lookup
 from shoptally.sources.storage import stash
 
 _BLOCK_BYTES = 2 * 2**20
+_LEAST_BLOCK_ROWS = 128
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -37,17 +39,17 @@ _SHINGLES_PER_PRODUCT = 4096
 class JaccardJoin:
     """Links texts whose sets of ``ngram`` words have a similarity of at least ``threshold``.
 
-    No pair below the threshold is linked. A pair just at it is found with probability ``recall``,
-    and more similar ones nearly always. Words lie between white space and are compared in lower
-    case. A text shorter than an n-gram is its own single n-gram, so null, empty and blank texts
-    are copies of each other. Repeated rows link with each other; a row without an id never links.
+    No pair below the threshold is linked. A pair just at it is found with a probability of at least
+    ``recall``, and more similar ones nearly always. Words lie between white space and are compared
+    in lower case. A text shorter than an n-gram is its own single n-gram, so null, empty and blank
+    texts are copies of each other. Repeated rows link; a row without an id never does.
     """
 
     ngram: int = 5
     threshold: float = 0.8
-    recall: float = 0.999
-    max_hashes: int = 160
-    block_rows: int = 512
+    recall: float = 0.9999
+    max_hashes: int = 192
+    block_rows: int = 1024
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_links`` to other rows, ``class_id`` and ``kept``.
@@ -89,7 +91,7 @@ class JaccardJoin:
         texts = wanted.join(ids_and_texts(docs).withColumn("digest", text_digest()), "left_semi")
         sets = map_texts(F.col("text"), lambda texts: shingles(texts, ngram), "array<long>")
         members = candidates.join(texts.drop("doc_id").dropDuplicates(["digest"]), "digest")
-        members = members.select("block", "node", "copies", "buckets", sets.alias("shingles"))
+        members = members.select("block", "node", "copies", sets.alias("shingles"))
         tiles = members.join(_tiles(candidates), "node").groupBy("left", "right")
         return linked_classes(nodes, tiles.applyInArrow(verify, SUMMARY_SCHEMA))
 
@@ -105,7 +107,8 @@ def _candidates(nodes: DataFrame) -> DataFrame:
 
 def _in_blocks(candidates: DataFrame, block_rows: int) -> DataFrame:
     """Add a ``block``: the nodes of one home, or an even share of them if they are too many."""
-    parts = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_BYTES))
+    to_fit = F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_BYTES)
+    parts = block_count(candidates.sparkSession, to_fit, _LEAST_BLOCK_ROWS)
     homes = Lookup(candidates.groupBy("home").agg(parts.alias("parts")), ["home"])
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
     return homes.join(candidates).withColumn("block", block)
@@ -126,20 +129,14 @@ def _tiles(candidates: DataFrame) -> DataFrame:
 
 
 def _verify_tile(members: pa.Table, is_diagonal: bool, threshold: float) -> pa.Table:
-    """Link the pairs of a tile that share a bucket and reach the threshold."""
+    """Link the pairs across a tile that reach the threshold."""
     left, right = (
         np.flatnonzero(pc.equal(members["block"], members[side])) for side in ("left", "right")
     )
-    proposed = np.zeros((len(left), len(right)), bool)
-    for band in pc.list_flatten(members["buckets"]).to_numpy().reshape(len(members), -1).T:
-        proposed |= band[left, None] == band[right]
-    if is_diagonal:
-        proposed = np.triu(proposed, 1)
-
     sizes, common = _overlaps(members["shingles"].combine_chunks(), left, right)
-    similarity = common / (sizes[left, None] + sizes[right] - common)
-    rows, columns = np.nonzero(proposed & (similarity >= threshold))
-    return summarise_tile(members, left[rows], right[columns])
+    similar = common / (sizes[left, None] + sizes[right] - common) >= threshold
+    rows, columns = np.nonzero(np.triu(similar, 1) if is_diagonal else similar)
+    return summarise_tile(members, [(left[rows], right[columns])])
 
 
 def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:

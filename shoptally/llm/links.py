@@ -5,9 +5,11 @@ only each node's number of links and the ``root`` of its component there. The pa
 leave the task, so a group of a million near copies yields no million squared rows.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.operators.graph import connected_components
@@ -26,22 +28,40 @@ def distinct_nodes(rows: DataFrame, content: str) -> DataFrame:
     return stash(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def summarise_tile(members: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Rows of ``SUMMARY_SCHEMA`` for linked pairs, given once each as places in ``members``."""
-    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
-    ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
-    links = np.bincount(ends, copies[partners], len(nodes)).astype(np.int64)
+def block_count(spark: SparkSession, to_fit: Column, least_rows: int) -> Column:
+    """Aggregate: into how many blocks to deal a group of nodes.
+
+    Each further block means a further copy of them all. So there are as many as it takes ``to_fit``
+    them into tasks, and more only as far as needed to give every task a tile.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    to_spread = F.least(F.count("*") / least_rows, F.lit((2 * partitions) ** 0.5))
+    return F.ceil(F.greatest(to_fit, to_spread))
+
 
+def summarise_tile(members: pa.Table, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Rows of ``SUMMARY_SCHEMA`` for batches of distinct pairs of places in ``members``."""
+    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
     order = np.argsort(nodes)
     rank = np.argsort(order)
-    ends, partners, roots = rank[ends], rank[partners], np.arange(len(nodes))
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, roots[ends], roots[partners])
-        roots = roots[roots]
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right in pairs:
+        ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
+        np.add.at(links, ends, copies[partners])
+        roots = _united(roots, rank[ends], rank[partners])
     summary = pa.table({"node": nodes, "links": links, "root": nodes[order[roots[rank]]]})
     return summary.filter(links > 0)
 
 
+def _united(roots: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """The least member of each one's component, after more links that are given both ways."""
+    while (roots[ends] != roots[partners]).any():
+        np.minimum.at(roots, roots[ends], roots[partners])
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def linked_classes(nodes: DataFrame, summaries: DataFrame) -> Lookup:
     """By ``digest``, for each node with a copy or a link: ``n_links`` per row, and ``class_id``.
 
