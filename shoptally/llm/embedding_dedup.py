@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptally.llm.links import (
     SUMMARY_SCHEMA,
+    block_count,
     distinct_nodes,
     linked_classes,
     summarise_tile,
@@ -28,14 +29,14 @@ from shoptally.operators.skew import Lookup
 _LEVELS = 127
 # Covers the rounding of the bound itself, which is computed in single precision.
 _BOUND_SLACK = 1e-5
-_ROWS_PER_PRODUCT = 256
-_VALUES_PER_RECHECK = 2**20
+_VALUES_PER_STEP = 2**20
+_LEAST_BLOCK_ROWS = 256
 
 _CODE_SCHEMA = "node long, dimension int, codes array<tinyint>, scale double, error double"
 
 
 def embedding_classes(
-    vectors: DataFrame, threshold: float = 0.95, block_rows: int = 2048
+    vectors: DataFrame, threshold: float = 0.95, block_bytes: int = 4 * 2**20
 ) -> DataFrame:
     """Link the rows whose ``embedding`` has a cosine of at least ``threshold``.
 
@@ -62,7 +63,7 @@ def embedding_classes(
         return _recheck_tile(members, threshold)
 
     tile = "dimension", "left", "right"
-    suspects = _tiles(nodes, block_rows).groupBy(*tile).applyInArrow(
+    suspects = _tiles(nodes, block_bytes).groupBy(*tile).applyInArrow(
         screen, "dimension int, left long, right long, block long, node long"
     )
     members = suspects.join(nodes.select("node", "copies", "embedding"), "node")
@@ -92,8 +93,9 @@ class Quantised(NamedTuple):
         """
         exact = np.float32 if self.codes.shape[1] * _LEVELS**2 < 2**24 else np.float64
         codes, scale, error = (part.astype(exact) for part in other)
-        for start in range(0, len(self.codes), _ROWS_PER_PRODUCT):
-            rows = slice(start, start + _ROWS_PER_PRODUCT)
+        step = 1 + _VALUES_PER_STEP // len(codes)
+        for start in range(0, len(self.codes), step):
+            rows = slice(start, start + step)
             bound = self.codes[rows].astype(exact) @ codes.T
             bound *= self.scale[rows, None].astype(exact)
             bound *= scale
@@ -131,10 +133,11 @@ def _quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
+def _tiles(nodes: DataFrame, block_bytes: int) -> DataFrame:
     """Each ``block`` of codes as one row, once for every tile ``(left, right)`` that needs it."""
+    to_fit = F.sum(F.size("embedding")) / block_bytes
     counts = nodes.groupBy(F.size("embedding").alias("dimension")).agg(
-        F.ceil(F.count("*") / block_rows).alias("blocks")
+        block_count(nodes.sparkSession, to_fit, _LEAST_BLOCK_ROWS).alias("blocks")
     )
     codes = nodes.select("node", "embedding").mapInArrow(_quantise, _CODE_SCHEMA)
     dealt = Lookup(counts, ["dimension"]).join(codes)
@@ -168,12 +171,14 @@ def _recheck_tile(members: pa.Table, threshold: float) -> pa.Table:
     left, right = (
         np.flatnonzero(pc.equal(members["block"], members[side])) for side in ("left", "right")
     )
-    links = []
     screened = Quantised.of(units[left]).pairs_possibly_above(Quantised.of(units[right]), threshold)
-    for rows, columns in screened:
-        pairs = np.stack([left[rows], right[columns]]).astype(np.int32)
-        pairs = pairs[:, pairs[0] < pairs[1]]
-        parts = 1 + pairs.shape[1] * units.shape[1] // _VALUES_PER_RECHECK
-        for part in np.array_split(pairs, parts, axis=1):
-            links.append(part[:, np.vecdot(*units[part]) >= threshold])
-    return summarise_tile(members, links)
+
+    def links():
+        for rows, columns in screened:
+            pairs = np.stack([left[rows], right[columns]])
+            pairs = pairs[:, pairs[0] < pairs[1]]
+            parts = 1 + pairs.shape[1] * units.shape[1] // _VALUES_PER_STEP
+            for part in np.array_split(pairs, parts, axis=1):
+                yield part[:, np.vecdot(*units[part]) >= threshold]
+
+    return summarise_tile(members, links())
