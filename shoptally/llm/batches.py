@@ -75,6 +75,21 @@ def tally(
     return sum_entries(rows.mapInArrow(count, ENTRY_SCHEMA), size)
 
 
+def mean_over_shards(
+    rows: DataFrame, key: str, shards: int, learn: Callable[[pa.Table], np.ndarray], size: int
+) -> np.ndarray:
+    """Deal rows into shards by a unique key, ``learn`` ``size`` numbers from each, and average.
+
+    Each shard has a task of its own and comes sorted, so the rows' partitioning has no effect.
+    """
+
+    def run(shard: pa.Table) -> pa.Table:
+        return pa.table(table_entries(learn(shard.sort_by(key)) / shards))
+
+    dealt = rows.withColumn("shard", F.pmod(F.hash(key), shards)).repartitionById(shards, "shard")
+    return sum_entries(dealt.groupBy("shard").applyInArrow(run, ENTRY_SCHEMA), size)
+
+
 def count_values(
     rows: DataFrame,
     values: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Array]],

@@ -6,7 +6,6 @@ linear model with hinge loss is fitted by dual coordinate descent (Hsieh et al.,
 the examples into shards, solves each in a task, and averages the weights.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.arrays import distinct_pairs, mix, owners, sigmoid, top_bits, utf8_bytes
-from shoptally.llm.batches import ENTRY_SCHEMA, map_texts, sliced, sum_entries, table_entries
+from shoptally.llm.batches import map_texts, mean_over_shards, sliced
 from shoptally.llm.columns import text_of
 from shoptally.llm.labelled import class_counts, log_count_ratios, training_examples
 from shoptally.llm.words import Words, hash_ngrams, hash_strings
@@ -24,7 +23,8 @@ from shoptally.llm.words import Words, hash_ngrams, hash_strings
 _FEATURE_BITS = 20
 _WORD_NGRAMS, _SHAPE_NGRAMS = (1, 2), (1, 2, 3)
 _SMOOTHING = 8.0
-_EXAMPLES_PER_SHARD = 4000
+_SHARD_BYTES = 8 * 2**20
+_BYTES_PER_EXAMPLE = 100
 # Turns a margin into log odds, so that a text right on the margin scores 0.95.
 _MARGIN_SCALE = 3.0
 
@@ -58,13 +58,13 @@ def fit(
     """
     examples = training_examples(docs, labels, max_documents)
     counts = class_counts(examples, ngram_indicators, _FEATURE_BITS)
-    shards = max(math.ceil(examples.count() / _EXAMPLES_PER_SHARD), 1)
+    size = examples.agg(F.sum(F.octet_length("text") + _BYTES_PER_EXAMPLE)).first()[0] or 0
+    shards = 1 + size // _SHARD_BYTES
 
-    def solve(shard: pa.Table) -> pa.Table:
-        return pa.table(table_entries(_solve_shard(shard.sort_by("digest"), counts, cost) / shards))
+    def solve(shard: pa.Table) -> np.ndarray:
+        return _solve_shard(shard, counts, cost)
 
-    dealt = examples.withColumn("shard", F.pmod(F.xxhash64("digest"), shards)).groupBy("shard")
-    weights = sum_entries(dealt.applyInArrow(solve, ENTRY_SCHEMA), 2**_FEATURE_BITS + 1)
+    weights = mean_over_shards(examples, "digest", shards, solve, 2**_FEATURE_BITS + 1)
     return QualityModel(log_count_ratios(counts, _SMOOTHING), weights)
 
 
