@@ -18,17 +18,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from shoptally.llm.arrays import LOW_BYTES, eight_bytes, mix, ranges, sigmoid, top_bits, utf8_bytes
+from shoptally.llm.arrays import (
+    LOW_BYTES,
+    bounds_of,
+    eight_bytes,
+    mix,
+    ranges,
+    sigmoid,
+    top_bits,
+    utf8_bytes,
+)
 from shoptally.llm.batches import (
-    ENTRY_SCHEMA,
     count_values,
     map_texts,
+    mean_over_shards,
     sliced,
     struct_of,
-    sum_entries,
-    table_entries,
     tally,
 )
 from shoptally.llm.columns import text_of
@@ -45,6 +51,7 @@ _KNOTS = 2 * _MAP_REACH + 2
 _LEARNING_RATE = 0.05
 _STEPS_PER_SHARD = 500
 _EVENTS_PER_SHARD = 200_000
+_EVENTS_PER_RUN = 3 * 2**20
 _EVENTS_PER_CALL = 4096
 
 
@@ -62,15 +69,18 @@ class Contexts:
         if not self.orders or not all(0 <= order <= _MAX_ORDER for order in self.orders):
             raise ValueError(f"orders lie between 0 and {_MAX_ORDER}")
 
-    def events(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each byte and each text's end with the bytes before it, and where each text starts."""
-        depth = max(self.orders)
+    def events(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Each byte and each text's end with the bytes before it, a bounded number at a time.
+
+        With each run of events comes how many of them belong to each text.
+        """
+        depth, rows = max(self.orders), np.arange(len(texts) + 1)
         data, bounds = utf8_bytes(pc.ascii_lower(texts))
-        spaced = np.insert(data, np.repeat(bounds, depth + 1), _BOUNDARY)
-        rows = np.arange(len(texts))
-        places = ranges(bounds[:-1] + rows * (depth + 1) + 1, np.diff(bounds) + 1)
-        events = eight_bytes(spaced)[places] & LOW_BYTES[depth + 1]
-        return events.view(np.int64), bounds[:-1] + rows
+        windows = eight_bytes(np.insert(data, np.repeat(bounds, depth + 1), _BOUNDARY))
+        for start in range(0, len(data) + len(texts), _EVENTS_PER_RUN):
+            cuts = np.clip(bounds + rows, start, start + _EVENTS_PER_RUN)
+            places = ranges((cuts + depth * rows + 1)[:-1], np.diff(cuts))
+            yield pa.array((windows[places] & LOW_BYTES[depth + 1]).view(np.int64)), np.diff(cuts)
 
     def locate(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The table rows by order, event and half of the byte; and the predicted bytes."""
@@ -137,16 +147,17 @@ class MixingModel:
         return self.mixer.cost(odds.reshape(len(rows), -1, 8), symbols)
 
     def measure(self, texts: pa.Array) -> pa.StructArray:
-        """The figures of ``score``. Each different event of a batch is predicted once."""
-        events, starts = self.contexts.events(texts)
-        encoded = pa.array(events).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        calls = np.array_split(distinct, 1 + len(distinct) // _EVENTS_PER_CALL)
-        costs = np.concatenate([self.costs(part) for part in calls])
-        totals = np.add.reduceat(costs[encoded.indices.to_numpy()], starts)
+        """The figures of ``score``. Each different event of a run is predicted once."""
+        totals = np.zeros(len(texts))
+        for events, sizes in self.contexts.events(texts):
+            encoded = events.dictionary_encode()
+            distinct = encoded.dictionary.to_numpy()
+            calls = np.array_split(distinct, 1 + len(distinct) // _EVENTS_PER_CALL)
+            costs = np.concatenate([self.costs(part) for part in calls])[encoded.indices.to_numpy()]
+            totals[sizes > 0] += np.add.reduceat(costs, bounds_of(sizes[sizes > 0])[:-1])
         return struct_of(
             log10_probability=-totals / math.log(10),
-            bits_per_byte=totals / math.log(2) / np.diff(starts, append=len(events)),
+            bits_per_byte=totals / math.log(2) / (pc.binary_length(texts).to_numpy() + 1),
         )
 
 
@@ -163,7 +174,7 @@ def fit(training: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
     """Learn from every ``text``, repeats included. Without any rows, a byte costs 8 bits."""
 
     def events(batches):
-        return (pa.array(contexts.events(batch["text"])[0]) for batch in sliced(batches))
+        return (run for batch in sliced(batches) for run, _ in contexts.events(batch["text"]))
 
     def hits(batches):
         for batch in batches:
@@ -183,16 +194,15 @@ def _fit_mixer(counted: DataFrame, contexts: Contexts, counts: np.ndarray) -> Mi
     if not shards:
         return Mixer(inputs)
 
-    def learn(shard: pa.Table) -> pa.Table:
+    def learn(shard: pa.Table) -> np.ndarray:
         mixer = Mixer(inputs)
-        for events, weights in _stream(shard.sort_by("value")):
+        for events, weights in _stream(shard):
             rows, symbols = contexts.locate(events)
             mixer.learn(_odds_without_self(counts[rows], symbols), symbols, weights)
-        return pa.table(table_entries(mixer.parameters / shards))
+        return mixer.parameters
 
-    dealt = counted.withColumn("shard", F.pmod(F.xxhash64("value"), shards)).groupBy("shard")
     size = len(Mixer(inputs).parameters)
-    return Mixer(inputs, sum_entries(dealt.applyInArrow(learn, ENTRY_SCHEMA), size))
+    return Mixer(inputs, mean_over_shards(counted, "value", shards, learn, size))
 
 
 def _stream(counted: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -66,6 +66,12 @@ def test_a_text_costs_the_sum_of_its_bytes_and_its_end(model):
         assert figures["bits_per_byte"] == pytest.approx(cost / math.log(2) / len(events))
 
 
+def test_a_text_of_many_megabytes_is_scored_to_its_end(model):
+    texts = pa.array(["kalo ", "kalo " * 10**6, "", "kalo " * 2])
+    once, million, _, twice = model.measure(texts).field("log10_probability").to_pylist()
+    assert million == pytest.approx(once + (10**6 - 1) * (twice - once), rel=1e-9)
+
+
 def test_learned_mixing_beats_even_weights_and_a_single_context_on_new_text(spark, model):
     even = MixingModel(model.contexts, model.odds, Mixer(len(SMALL_TABLE.orders)))
     single = context_mixing.fit(documents(spark, TRAINING), Contexts((1,), table_bits=14))
