@@ -64,12 +64,17 @@ class JaccardJoin:
 
         Should several rows have that id, the least by its other values stays.
         """
+        sketches = self._sketches(docs)
+        classes = self._link(docs, sketches)
         keyed = docs.select(F.struct("*").alias("doc"), text_digest().alias("digest"))
-        labelled = self._link(docs, self._sketches(docs)).join(keyed, "left")
-        unlinked = labelled.where("class_id IS NULL OR doc.doc_id IS NULL").select("doc")
-        firsts = labelled.where("doc.doc_id = class_id").groupBy("component")
-        chosen = firsts.agg(F.min_by("doc", F.to_json("doc")).alias("doc")).select("doc")
-        return unlinked.union(chosen).select("doc.*")
+        labelled = classes.join(keyed, "left").withColumn("leads", F.expr("doc.doc_id = class_id"))
+        leaders = classes.join(sketches).where("id = class_id").groupBy("component").count()
+        if leaders.where("count > 1").isEmpty():
+            return labelled.where("leads IS NOT false").select("doc.*")
+        # Choosing among rows with one id takes a second pass over the texts.
+        tied = labelled.where("leads").groupBy("component")
+        chosen = tied.agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+        return labelled.where("leads IS NULL").select("doc.*").union(chosen.select("doc.*"))
 
     def _sketches(self, docs: DataFrame) -> DataFrame:
         """Per row: ``id``, ``digest`` and a ``sketch`` of its size and buckets."""

@@ -8,8 +8,9 @@ import pytest
 
 from shoptally.llm.jaccard_join import JaccardJoin
 from shoptally.llm.minhash import Banding, shingles
+from shoptally.sources.storage import store
 from tests.llm.corpus import ODD_TEXTS, classes_by_brute_force, documents, edited, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 @cache
@@ -51,6 +52,13 @@ def test_one_whole_row_of_each_class_stays(spark, rows, layout):
     assert_rows(JaccardJoin().keep_one_per_class(documents(spark, rows)), documents(spark, kept))
 
 
+def test_with_unique_ids_the_texts_are_filtered_in_one_pass(spark, tmp_path):
+    rows = [(3, "a b"), (1, "A b"), (2, None), (None, "a b"), (4, "")]
+    kept = JaccardJoin().keep_one_per_class(store(documents(spark, rows), str(tmp_path)))
+    assert physical_plan(kept).count("FileScan") == 1
+    assert_rows(kept, documents(spark, rows[1:4]))
+
+
 def test_the_banding_meets_its_target_with_the_most_rows():
     banding = Banding.for_recall(0.8, 0.999, 160)
     assert banding == Banding(bands=23, rows=6)
