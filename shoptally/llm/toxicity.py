@@ -1,8 +1,8 @@
 """A toxicity classifier: a bidirectional GRU with attention over overlapping windows of words.
 
 Each word enters as a learned vector of the word, the mean of learned vectors of its character
-n-grams, and how strongly the word and its most telling n-gram lean to toxic examples. Spark counts
-those leanings, which spares the network from finding rare words by gradient alone.
+n-grams, and how strongly the word and those n-grams lean to toxic examples. Spark counts those
+leanings, which spares the network from finding rare words by gradient alone.
 
 A text's odds are the sum of its windows' odds over the square root of their number. One toxic
 passage therefore marks a long text, while mere length counts for little.
@@ -45,12 +45,14 @@ _VECTOR_SIZE, _HIDDEN = 4, 12
 _SMOOTHING = 6.0
 # Weaker leanings count as none. Leaving an example out shifts them in a way that betrays its label.
 _LEAST_LEANING = 0.7
-_INPUT_NOISE = 0.15
+_INPUT_NOISE = 0.05
 # The share of labels taken to be wrong, so that the network need not bend to explain them.
 _LABEL_NOISE = 0.03
-_TEXTS_PER_CLASS_AND_STEP = 8
-_NETWORK_RATE, _VECTOR_RATE, _WEIGHT_DECAY = 0.02, 0.05, 0.3
+# Clean and toxic texts per step. The clean ones that are hard to tell are rare, so more are drawn.
+_TEXTS_PER_STEP = (24, 8)
+_NETWORK_RATE, _VECTOR_RATE, _WEIGHT_DECAY = 0.02, 0.2, 0.1
 _WINDOWS_PER_CALL = 512
+_PASSAGE_CHARS, _PASSAGES_PER_EXAMPLE = 1000, 16
 
 
 class _Spelling(NamedTuple):
@@ -100,29 +102,31 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 50_000,
-    network_bytes: int = 16 * 2**20,
+    network_bytes: int = 32 * 2**20,
     steps: int = 300,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_documents`` ids of ``labels`` (``doc_id, label``).
 
     All of these give the leanings. The network takes ``steps`` gradient steps on the submitting
-    machine, over whole texts of at most ``network_bytes`` in all, drawn evenly from both classes.
+    machine, over texts of at most ``network_bytes`` in all, half of that per class.
     ``training_examples`` says how odd labels count. Unless both classes have an example, every text
     gets the same score: almost 1 if all examples are toxic, and otherwise almost 0.
     """
     examples = training_examples(docs, labels, max_documents)
     counts = class_counts(examples, _features, _LEANING_BITS)
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
-    wanted = steps * _TEXTS_PER_CLASS_AND_STEP
-    texts = [_draw(examples.where(F.col("label") == y), wanted, network_bytes // 2) for y in (0, 1)]
+    texts = [
+        _draw(examples.where(F.col("label") == label), steps * per_step, network_bytes // 2)
+        for label, per_step in enumerate(_TEXTS_PER_STEP)
+    ]
 
     random = np.random.default_rng(0)
     vectors = np.zeros((2**_VECTOR_BITS, _VECTOR_SIZE), np.float32)
-    network = gru.initial_parameters(2 * _VECTOR_SIZE + 2, _HIDDEN, random)
+    network = gru.initial_parameters(2 * _VECTOR_SIZE + 3, _HIDDEN, random)
     model = ToxicityModel(log_count_ratios(counts, _SMOOTHING), vectors, network)
     if all(map(len, texts)):
         _train(model, texts, counts, steps, random)
-        network["bias"] += math.log(sizes[1] / sizes[0])
+        network["bias"] += math.log(sizes[1] / sizes[0] * _TEXTS_PER_STEP[0] / _TEXTS_PER_STEP[1])
     else:
         network["heads"][:] = 0
         network["bias"][:] = 10 if sizes[1] and not sizes[0] else -10
@@ -194,11 +198,13 @@ def _vector_rows(features: np.ndarray) -> np.ndarray:
 def _word_inputs(spelling: _Spelling, leanings: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """One row of network inputs per word, and a last row of zeros for padding."""
     starts, counts = spelling.bounds[:-1], np.diff(spelling.bounds)[:, None]
+    of_ngrams = _leaning(spelling.ngrams, leanings)
     columns = [
         vectors.take(_vector_rows(spelling.words), axis=0),
         np.add.reduceat(vectors.take(_vector_rows(spelling.ngrams), axis=0), starts) / counts,
         _leaning(spelling.words, leanings),
-        np.maximum.reduceat(_leaning(spelling.ngrams, leanings), starts),
+        np.maximum.reduceat(of_ngrams, starts),
+        np.log1p(np.add.reduceat(of_ngrams, starts)),
     ]
     return np.pad(np.column_stack(columns).astype(np.float32), ((0, 1), (0, 0)))
 
@@ -217,20 +223,35 @@ def _train(
     steps: int,
     random: np.random.Generator,
 ) -> None:
-    """Lower the log loss of whole texts, with both classes weighted alike."""
+    """Lower the log loss of texts, drawn in the proportion of ``_TEXTS_PER_STEP``."""
     leanings = [log_count_ratios(counts, _SMOOTHING, without=label) for label in (0, 1)]
+    texts = [
+        pa.array([_most_telling(text, leanings[label]) for text in texts[label].to_pylist()])
+        for label in (0, 1)
+    ]
     optimiser = gru.Adam(model.network, _WEIGHT_DECAY)
     for step in range(steps):
         pace = min(1.0, 2 * (1 - step / steps))
         gradients = []
         for label in (0, 1):
-            drawn = random.integers(len(texts[label]), size=_TEXTS_PER_CLASS_AND_STEP)
+            drawn = random.integers(len(texts[label]), size=_TEXTS_PER_STEP[label])
             windows = _windows(texts[label].take(drawn))
             gradients.append(_learn(model, windows, label, leanings[label], pace, random))
         clean, toxic = gradients
         optimiser.step({name: clean[name] + toxic[name] for name in clean}, pace * _NETWORK_RATE)
 
 
+def _most_telling(text: str, leanings: np.ndarray) -> str:
+    """A long example as those of its passages that lean most, so that a step's size is bounded."""
+    if len(text) <= _PASSAGE_CHARS * _PASSAGES_PER_EXAMPLE:
+        return text
+    passages = [text[at : at + _PASSAGE_CHARS] for at in range(0, len(text), _PASSAGE_CHARS)]
+    words = Words.normalised(pa.array(passages))
+    of_words = _leaning(top_bits(words.hashes(), _FEATURE_BITS), leanings)
+    order = np.argsort(-np.bincount(owners(words.sizes), of_words**2, len(passages)), kind="stable")
+    return " ".join(passages[place] for place in order[:_PASSAGES_PER_EXAMPLE])
+
+
 def _learn(
     model: ToxicityModel,
     windows: _Windows,
@@ -246,7 +267,7 @@ def _learn(
     odds, backward = gru.forward(model.network, inputs[tokens], tokens >= 0, remember=True)
     totals, shares = _pool(odds, windows.bounds)
     belief = sigmoid(totals + (2 * label - 1) * math.log(1 / _LABEL_NOISE - 1))
-    errors = np.repeat((sigmoid(totals) - belief) / len(totals), np.diff(windows.bounds))
+    errors = np.repeat((sigmoid(totals) - belief) / _TEXTS_PER_STEP[1], np.diff(windows.bounds))
     gradients, by_steps = backward((errors * shares).astype(np.float32))
 
     by_inputs = np.zeros_like(inputs)

@@ -118,6 +118,14 @@ def test_one_toxic_passage_anywhere_marks_a_long_text(toxicity_model, place):
     assert scores(toxicity_model, [" ".join(words)])[0] > 0.3
 
 
+def test_toxicity_is_learned_from_the_ends_of_very_long_texts(spark):
+    texts = [(n, f"{prose(n, 15_000)} {(prose if n % 4 else rude)(n, 200)}") for n in range(40)]
+    marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(40)])
+    model = toxicity.fit(documents(spark, texts), marks, steps=60)
+    clean, toxic = scores(model, [prose(99, 200), rude(99, 200)])
+    assert toxic > 2 * clean
+
+
 @pytest.mark.parametrize("classifier", [quality, toxicity])
 def test_odd_texts_score_the_same_alone_and_among_others(spark, request, classifier):
     model = request.getfixturevalue(f"{classifier.__name__.rpartition('.')[2]}_model")
