@@ -130,7 +130,8 @@ def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+    # A long session forgets skipped stages at once; they have done nothing.
+    return list(map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)))
 
 
 def statement_of(plan: Callable) -> str | None:
