@@ -21,7 +21,10 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole texts; a run ends with the text that fills it."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(opens_run(starts // size)).tolist()
-    return (slice(*ends) for ends in pairwise([*cuts, len(texts)]))
+    for ends in pairwise([*cuts, len(texts)]):
+        yield slice(*ends)
+        # Arrow keeps freed memory for itself, where NumPy and the worker's later tasks lack it.
+        pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,8 @@ Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _COPY_BANDING = Banding(bands=6, rows=3)
 _COPY_NGRAM = 5
+# A text has several features per byte, so they are counted in small slices.
+_SLICE_BYTES = 2**19
 
 
 def training_examples(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
@@ -51,7 +53,7 @@ def class_counts(examples: DataFrame, features: Features, bits: int) -> np.ndarr
     """By label and by feature below ``2 ** bits``, how many examples have that feature."""
 
     def hits(batches):
-        for batch in sliced(batches):
+        for batch in sliced(batches, _SLICE_BYTES):
             rows, found = features(batch["text"])
             yield batch["label"].to_numpy().astype(np.int64)[rows] << bits | found, 1.0
 

@@ -24,7 +24,7 @@ from shoptally.llm.tokenization import ID_TYPE, TextEncoder
 
 # The encoder's memory of words pays off only over much text, taken in large slices.
 _TEXT_BYTES_PER_TASK = 128 * 2**20
-_TEXT_BYTES_PER_SLICE = 12 * 2**20
+_TEXT_BYTES_PER_SLICE = 9 * 2**20
 _SHARD_SHIFT = 32
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
