@@ -1,18 +1,17 @@
-"""The corpus tables, kept as ``<name>.parquet`` in one folder."""
+"""The corpus tables, kept as ``<name>.parquet`` in one folder. Each may have further columns.
+
+* ``documents``: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+* ``labels``: ``doc_id``, with ``quality`` and ``toxic`` as 0 or 1, for some of the documents.
+* ``benchmark``: ``item_id`` and ``text`` of the test items that must not be trained on.
+* ``pages``: ``page_id`` and ``url``.
+* ``embeddings``: ``vec_id`` and ``embedding``, a list of floats or of doubles.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.sources.tables import table_path
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table under its fixed schema."""
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One table, with the columns and types that it was stored with."""
+    return spark.read.parquet(table_path(data_dir, name))

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptally.llm.tables import CORPUS_SCHEMAS
 from shoptally.sources.tables import table_path
 
+CORPUS_SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+}
+
 SYLLABLES = "ka lo mi nu pe ra si tu vé wo".split()
 
 # Deliberately odd texts, made up for the tests.
@@ -69,7 +76,8 @@ def labels(spark: SparkSession, rows: Iterable[tuple[int | None, int | None]]) -
 def write_corpus(folder, **tables: Iterable[Sequence]) -> str:
     """Write all corpus tables; those not given are empty, and short rows end in nulls."""
     for name, schema in CORPUS_SCHEMAS.items():
-        pq.write_table(_arrow_table(tables.get(name, []), schema), table_path(folder, name))
+        rows = _arrow_table(tables.get(name, []), f"{schema}, held_out string, score string")
+        pq.write_table(rows, table_path(folder, name))
     return str(folder)
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shoptally.llm import queries
-from shoptally.llm.tables import CORPUS_SCHEMAS, read_corpus_table
+from shoptally.llm.tables import read_corpus_table
 from shoptally.sources.storage import store
 from shoptally.sources.tables import table_path
-from tests.llm.corpus import ODD_TEXTS, edited, prose, table, write_corpus
+from tests.llm.corpus import CORPUS_SCHEMAS, ODD_TEXTS, edited, prose, table, write_corpus
 from tests.llm.test_classifiers import rude
 from tests.support import assert_rows, statement_of, tuples
 
@@ -39,6 +39,14 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert not query(spark, write_corpus(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("query", QUERIES)
+def test_tables_of_nothing_but_nulls_give_one_row_each(spark, tmp_path, query):
+    rows = [(1,), (2,), (None,)]
+    tables = dict.fromkeys(CORPUS_SCHEMAS, rows) | {"labels": [(1, 0, 0), (2, 1, 1), (None,)]}
+    result = query(spark, write_corpus(tmp_path, **tables))
+    assert_rows([row[:1] for row in tuples(result)], rows)
+
+
 @pytest.mark.parametrize(
     ("query", "label", "rare_class"),
     [(queries.quality_scores, "quality", 0), (queries.toxicity_scores, "toxic", 1)],
