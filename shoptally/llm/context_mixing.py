@@ -11,8 +11,9 @@ depends neither on the other texts scored nor on how the data is partitioned.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,9 @@ from shoptally.sources.storage import stash
 
 # Ends a text and fills the context before its start. It never occurs in UTF-8.
 _BOUNDARY = 0xFF
+# Marks an unused slot of a memo. It is no byte of UTF-8 either, so no event equals it.
+_NO_EVENT = 0xFE
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _MAX_ORDER = 7
 _PSEUDO_COUNT = 0.3
 
@@ -131,6 +135,33 @@ class Mixer:
         return slots, knots, fractions, mixed, mixed + shift
 
 
+class CostMemo:
+    """The costs of recent events, one in each of ``2 ** bits`` slots; the others are predicted."""
+
+    def __init__(self, bits: int = 20) -> None:
+        self._bits = bits
+        self._events = np.full(2**bits, _NO_EVENT)
+        self._costs = np.zeros(2**bits)
+
+    def costs(self, events: np.ndarray, predict: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """What ``predict(events)`` gives, asking it once for each event that is not remembered."""
+        slots = self._slots(events)
+        is_new = self._events[slots] != events
+        costs = self._costs[slots]
+        if is_new.any():
+            encoded = pa.array(events[is_new]).dictionary_encode()
+            new = encoded.dictionary.to_numpy()
+            calls = np.array_split(new, 1 + len(new) // _EVENTS_PER_CALL)
+            predicted = np.concatenate([predict(part) for part in calls])
+            costs[is_new] = predicted[encoded.indices.to_numpy()]
+            taken, winners = np.unique(self._slots(new), return_index=True)
+            self._events[taken], self._costs[taken] = new[winners], predicted[winners]
+        return costs
+
+    def _slots(self, events: np.ndarray) -> np.ndarray:
+        return top_bits(events.view(np.uint64) * _GOLDEN_RATIO, self._bits)
+
+
 @dataclass(frozen=True)
 class MixingModel:
     """A fitted model: per table row, the log odds at each node of a half byte's binary tree."""
@@ -147,19 +178,21 @@ class MixingModel:
         return self.mixer.cost(odds.reshape(len(rows), -1, 8), symbols)
 
     def measure(self, texts: pa.Array) -> pa.StructArray:
-        """The figures of ``score``. Each different event of a run is predicted once."""
+        """The figures of ``score``."""
         totals = np.zeros(len(texts))
         for events, sizes in self.contexts.events(texts):
-            encoded = events.dictionary_encode()
-            distinct = encoded.dictionary.to_numpy()
-            calls = np.array_split(distinct, 1 + len(distinct) // _EVENTS_PER_CALL)
-            costs = np.concatenate([self.costs(part) for part in calls])[encoded.indices.to_numpy()]
+            costs = self._memo.costs(events.to_numpy(), self.costs)
             totals[sizes > 0] += np.add.reduceat(costs, bounds_of(sizes[sizes > 0])[:-1])
         return struct_of(
             log10_probability=-totals / math.log(10),
             bits_per_byte=totals / math.log(2) / (pc.binary_length(texts).to_numpy() + 1),
         )
 
+    @cached_property
+    def _memo(self) -> CostMemo:
+        """Made on first use, so that each task fills its own and none is sent with the model."""
+        return CostMemo()
+
 
 def score(model: MixingModel, column: str = "text") -> Column:
     """A struct of a whole text's ``log10_probability`` and its ``bits_per_byte``.

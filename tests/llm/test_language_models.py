@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from shoptally.llm import context_mixing
-from shoptally.llm.context_mixing import Contexts, Mixer, MixingModel
+from shoptally.llm.context_mixing import Contexts, CostMemo, Mixer, MixingModel
 from shoptally.llm.unigram import UnigramModel
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, tuples
@@ -72,6 +72,27 @@ def test_a_text_of_many_megabytes_is_scored_to_its_end(model):
     assert million == pytest.approx(once + (10**6 - 1) * (twice - once), rel=1e-9)
 
 
+@pytest.mark.parametrize("bits", [1, 6, 20])
+def test_remembered_costs_equal_predicted_ones_however_crowded_the_memo(model, bits):
+    memo = CostMemo(bits)
+    for text in [*UNSEEN.to_pylist()[:4], "", "\x00" * 9] * 2:
+        [(events, _)] = model.contexts.events(pa.array([text]))
+        events = events.to_numpy()
+        assert np.array_equal(memo.costs(events, model.costs), model.costs(events))
+
+
+def test_a_remembered_event_is_not_predicted_again():
+    memo, asked = CostMemo(), []
+
+    def predict(events):
+        asked.extend(events.tolist())
+        return events / 2
+
+    for events in ([0, 7, 7, -1], [7, 9, 0], [-1, 9]):
+        assert memo.costs(np.array(events), predict).tolist() == [event / 2 for event in events]
+    assert asked == [0, 7, -1, 9]
+
+
 def test_learned_mixing_beats_even_weights_and_a_single_context_on_new_text(spark, model):
     even = MixingModel(model.contexts, model.odds, Mixer(len(SMALL_TABLE.orders)))
     single = context_mixing.fit(documents(spark, TRAINING), Contexts((1,), table_bits=14))
