@@ -41,9 +41,11 @@ class Decontaminator:
     """Compares documents with benchmark items ``(item_id, text)``.
 
     Words are compared in lower case and without outer punctuation. An n-gram is rare if the product
-    of its words' corpus frequencies is at most ``max_chance`` and at most ``max_sharing`` items
-    have it, more being the mark of a template. A document is contaminated if an alignment reaches
-    ``min_similarity`` of its item's full score, or the score of ``min_words`` equal words.
+    of its words' corpus frequencies is at most ``max_chance``, however many items have it. A
+    document is contaminated if an alignment reaches ``min_similarity`` of its item's full score, or
+    the score of ``min_words`` equal words with more than a template. A template is a stretch whose
+    n-grams more than ``max_sharing`` items have, and that is less than ``min_similarity`` of the
+    item. A longer one, such as a reading passage with many questions, counts like any other text.
 
     Null, empty and shorter texts than an n-gram match nothing, on either side. Every row is judged
     by its own text, whatever its id. Of equally good items, the smallest id is named.
@@ -81,7 +83,8 @@ class Decontaminator:
         """By ``digest`` of each contaminated text, its best alignment."""
         texts = docs.select(text_digest().alias("digest"), text_of().alias("text"))
         items = _hashed_items(items, _word_frequencies(texts.select("text")), self.ngram)
-        seeds = Lookup(self._rare_seeds(items), ["seed"])
+        ngrams = _ngrams_with_sharing(items)
+        seeds = Lookup(self._rare_seeds(ngrams), ["seed"])
         longest = items.agg(F.max(F.size("item_words"))).first()[0] or 1
         passages = _seeded_passages(texts, seeds.table, self.ngram, _reach(longest))
 
@@ -90,26 +93,71 @@ class Decontaminator:
             F.min("place").alias("first_hit"), F.max("place").alias("last_hit")
         )
         pairs = pairs.join(passages.drop("hits"), ["digest", "first_word"])
-        pairs = Lookup(items.drop("ngrams"), ["item"]).join(pairs)
-        aligned = pairs.mapInArrow(_align_pairs, _ALIGNMENT_SCHEMA).withColumn(
+        shared = F.collect_list(F.when(F.col("sharing") > self.max_sharing, F.col("seed")))
+        marked = items.join(ngrams.groupBy("item").agg(shared.alias("shared")), "item")
+        pairs = Lookup(marked.drop("ngrams"), ["item"]).join(pairs)
+        leaks = pairs.mapInArrow(self._align_pairs, _ALIGNMENT_SCHEMA).withColumn(
             "similarity", F.col("score") / (MATCH * F.col("item_words"))
         )
-        share = F.greatest(self.min_similarity * F.col("item_words"), F.lit(_LEAST_WORDS))
-        needed = F.least(share, "item_words", F.lit(self.min_words))
-        leaks = aligned.where(F.col("score") >= MATCH * needed)
         alignment = F.struct("item_id", "score", "similarity", "start", "end")
         rank = F.struct(-F.col("similarity"), -F.col("score"), "item_id", "start", "end")
         best = leaks.groupBy("digest").agg(F.min_by(alignment, rank).alias("best"))
         return Lookup(best.select("digest", "best.*"), ["digest"])
 
-    def _rare_seeds(self, items: DataFrame) -> DataFrame:
-        ngrams = items.selectExpr("item", "inline(array_distinct(ngrams))")
-        sharing = Lookup(ngrams.groupBy("seed").agg(F.count("*").alias("sharing")), ["seed"])
+    def _rare_seeds(self, ngrams: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("item").orderBy("sharing", "chance", "seed"))
-        is_rare = (F.col("chance") <= self.max_chance) & (F.col("sharing") <= self.max_sharing)
-        judged = sharing.join(ngrams).withColumn("is_seed", is_rare | (rank <= _LEAST_SEEDS))
+        is_rare = F.col("chance") <= self.max_chance
+        judged = ngrams.withColumn("is_seed", is_rare | (rank <= _LEAST_SEEDS))
         return judged.where("is_seed").select("seed", "item")
 
+    def _align_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The leaks in the parts of the passages that an alignment through a hit can reach."""
+        for batch in batches:
+            found = np.empty((3, len(batch)), np.int64)
+            places = (batch[name].tolist() for name in ("first_word", "first_hit", "last_hit"))
+            for row, (first_word, first_hit, last_hit) in enumerate(zip(*places)):
+                item, shared, passage = (
+                    batch[name][row].values.to_numpy() for name in ("item_words", "shared", "words")
+                )
+                skipped = max(first_hit - _reach(len(item)), 0)
+                reachable = passage[skipped : last_hit + _reach(len(item))]
+                found[:, row] = self._best_leak(item, shared, reachable)
+                found[1:, row] += first_word + skipped
+            names = {"digest": batch["digest"], "item_id": batch["item_id"]}
+            sizes = {"item_words": batch["item_words"].value_lengths()}
+            figures = dict(zip(("score", "start", "end"), found))
+            yield pa.record_batch(names | sizes | figures).filter(found[0] > 0)
+
+    def _best_leak(
+        self, item: np.ndarray, shared: np.ndarray, passage: np.ndarray
+    ) -> tuple[int, int, int]:
+        """The score, start and end of the best alignment that contaminates, or zeros.
+
+        A template can outscore a leak beside it, so the words on its two sides are aligned anew.
+        """
+        share = min(max(self.min_similarity * len(item), _LEAST_WORDS), len(item))
+        leaks, parts = [(0, 0, 0)], [(0, len(passage))]
+        while parts:
+            low, high = parts.pop()
+            score, start, end = smith_waterman(item, passage[low:high])
+            if not score or score < MATCH * min(share, self.min_words):
+                continue
+            start, end = low + start, low + end
+            if score < MATCH * share and self._is_template(item, shared, passage[start:end]):
+                parts += [(low, start), (end, high)]
+            else:
+                leaks.append((score, start, end))
+        return max(leaks, key=lambda leak: (leak[0], -leak[1]))
+
+    def _is_template(self, item: np.ndarray, shared: np.ndarray, span: np.ndarray) -> bool:
+        """Whether a span has n-grams of the item's templates, and no other n-gram of the item."""
+        ngrams = _ngrams_of(item, self.ngram)
+        is_shared = np.isin(ngrams, shared)
+        runs = np.cumsum(opens_run(is_shared))
+        is_minor = np.bincount(runs)[runs] + self.ngram - 1 < self.min_similarity * len(item)
+        is_held = np.isin(ngrams, _ngrams_of(span, self.ngram))
+        return is_held.any() and (is_shared & is_minor)[is_held].all()
+
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best local alignment of two sequences: its score, and its start and end in the passage.
@@ -137,6 +185,11 @@ def _reach(item_words: int) -> int:
     return item_words * (1 + MATCH // -GAP)
 
 
+def _ngrams_of(words: np.ndarray, ngram: int) -> np.ndarray:
+    starts = np.arange(len(words) - ngram + 1)
+    return hash_ngrams(words.view(np.uint64), starts, ngram).view(np.int64)
+
+
 def _word_frequencies(texts: DataFrame) -> np.ndarray:
     """Each word's share of the corpus, by hash; words that share a slot look more frequent."""
 
@@ -174,6 +227,12 @@ def _hashed_items(items: DataFrame, frequencies: np.ndarray, ngram: int) -> Data
     return stash(keyed.select("item", "item_id", "parts.*"))
 
 
+def _ngrams_with_sharing(items: DataFrame) -> DataFrame:
+    """The different n-grams of each item, with the number of items ``sharing`` each."""
+    ngrams = items.selectExpr("item", "inline(array_distinct(ngrams))")
+    return Lookup(ngrams.groupBy("seed").agg(F.count("*").alias("sharing")), ["seed"]).join(ngrams)
+
+
 def _seeded_passages(texts: DataFrame, seeds: DataFrame, ngram: int, reach: int) -> DataFrame:
     """Stretches of ``reach`` words that may hold a seed, with as many words on either side.
 
@@ -209,18 +268,3 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, ngram: int, reach: int)
 
     passages = texts.mapInArrow(lambda batches: map(cut, sliced(batches)), _PASSAGE_SCHEMA)
     return stash(passages.dropDuplicates(["digest", "first_word"]))
-
-
-def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align each item with the part of its passage that an alignment through a hit can reach."""
-    for batch in batches:
-        found = np.empty((3, len(batch)), np.int64)
-        places = zip(*(batch[name].tolist() for name in ("first_word", "first_hit", "last_hit")))
-        for row, (first_word, first_hit, last_hit) in enumerate(places):
-            item, passage = (batch[name][row].values.to_numpy() for name in ("item_words", "words"))
-            skipped = max(first_hit - _reach(len(item)), 0)
-            found[:, row] = smith_waterman(item, passage[skipped : last_hit + _reach(len(item))])
-            found[1:, row] += first_word + skipped
-        names = {"digest": batch["digest"], "item_id": batch["item_id"]}
-        figures = dict(zip(("score", "start", "end"), found))
-        yield pa.record_batch(names | {"item_words": batch["item_words"].value_lengths()} | figures)

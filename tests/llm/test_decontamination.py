@@ -87,6 +87,31 @@ def test_a_template_that_many_items_share_does_not_contaminate(spark):
     assert_rows(found.select("doc_id", "item_id"), [(1, None), (2, 20)])
 
 
+def test_a_passage_that_many_items_share_contaminates(spark):
+    passages = {17: prose(8, 50), 60: prose(9, 50)}
+    items = [
+        (100 * count + n, f"{passage} " + " ".join(f"q{count}n{n}w{place}" for place in range(5)))
+        for count, passage in passages.items()
+        for n in range(count)
+    ]
+    texts = [*passages.values(), edited(passages[17], 5, start=2)]
+    texts += [" ".join(passages[60].split()[20:33]), items[9][1]]
+    docs = documents(spark, enumerate(map(hidden, texts)))
+    found = Decontaminator(max_chance=1).matches(docs, benchmark(spark, items))
+    expected = [(0, 1700, 100), (1, 6000, 100), (2, 1700, 70), (3, 6000, 26), (4, 1709, 110)]
+    assert_rows(found.select("doc_id", "item_id", "score"), expected)
+
+
+def test_a_template_neither_hides_an_excerpt_nor_makes_a_leak_of_a_stray_seed(spark):
+    template = prose(7, 15)
+    items = [(n, f"{template} {prose(200 + n, 40)}") for n in range(30)]
+    words = items[20][1].split()
+    texts = [(size, f"{' '.join(words[30 : 30 + size])} {hidden(template)}") for size in (3, 13)]
+    found = Decontaminator(max_chance=1).matches(documents(spark, texts), benchmark(spark, items))
+    expected = [(3, None, None, None), (13, 20, 0, 13)]
+    assert_rows(found.select("doc_id", "item_id", "start", "end"), expected)
+
+
 def test_odd_rows_on_both_sides_and_dropping(spark):
     odd_items = [(9, ITEMS[0][1]), ITEMS[0], (None, ITEMS[1][1]), (2, None), (3, "one")]
     items = benchmark(spark, odd_items)
