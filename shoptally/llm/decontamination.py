@@ -2,8 +2,9 @@
 
 Word n-grams of the items that are unlikely to occur by chance serve as seeds. The corpus is scanned
 for them, the passages around the hits are joined to the items on the seed, and each such pair gets
-a Smith-Waterman score over its words. Rarity is judged from the frequencies of an n-gram's words
-and not from its own, so an item that has leaked into a million documents still has seeds.
+a Smith-Waterman score over its words. Rarity is judged from the frequencies of an n-gram's words in
+the different texts. The rarest n-gram of every few consecutive words is a seed in any case, so an
+item that has leaked into a million documents still has seeds from end to end.
 """
 
 from collections.abc import Iterator
@@ -82,9 +83,10 @@ class Decontaminator:
     def _leaks(self, docs: DataFrame, items: DataFrame) -> Lookup:
         """By ``digest`` of each contaminated text, its best alignment."""
         texts = docs.select(text_digest().alias("digest"), text_of().alias("text"))
-        items = _hashed_items(items, _word_frequencies(texts.select("text")), self.ngram)
+        items = _hashed_items(items, _word_frequencies(texts), self.ngram)
         ngrams = _ngrams_with_sharing(items)
-        seeds = Lookup(self._rare_seeds(ngrams), ["seed"])
+        seeds = self._rare_seeds(ngrams).union(self._covering_seeds(items))
+        seeds = Lookup(seeds.distinct(), ["seed"])
         longest = items.agg(F.max(F.size("item_words"))).first()[0] or 1
         passages = _seeded_passages(texts, seeds.table, self.ngram, _reach(longest))
 
@@ -110,6 +112,15 @@ class Decontaminator:
         judged = ngrams.withColumn("is_seed", is_rare | (rank <= _LEAST_SEEDS))
         return judged.where("is_seed").select("seed", "item")
 
+    def _covering_seeds(self, items: DataFrame) -> DataFrame:
+        """The rarest n-gram of every stretch of an item that is long enough to be a leak."""
+        width = max(min(_LEAST_WORDS, self.min_words) - self.ngram + 1, 1)
+        placed = items.selectExpr("item", "posexplode(ngrams) AS (place, ngram)")
+        stretch = Window.partitionBy("item").orderBy("place").rowsBetween(1 - width, 0)
+        rarest = F.min(F.struct("ngram.chance", "ngram.seed")).over(stretch)
+        whole = placed.withColumn("rarest", rarest).where(F.col("place") >= width - 1)
+        return whole.select("rarest.seed", "item")
+
     def _align_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The leaks in the parts of the passages that an alignment through a hit can reach."""
         for batch in batches:
@@ -191,13 +202,20 @@ def _ngrams_of(words: np.ndarray, ngram: int) -> np.ndarray:
 
 
 def _word_frequencies(texts: DataFrame) -> np.ndarray:
-    """Each word's share of the corpus, by hash; words that share a slot look more frequent."""
+    """Each word's share of the different texts, by hash; words that share a slot add up.
+
+    The copies of a text split one vote between them, so only digests are shuffled to find them.
+    """
 
     def hits(batches):
         for batch in sliced(batches):
-            yield top_bits(Words.normalised(batch["text"]).hashes(), _FREQUENCY_BITS), 1.0
+            words = Words.normalised(batch["text"])
+            votes = np.repeat(1 / batch["copies"].to_numpy(), words.sizes)
+            yield top_bits(words.hashes(), _FREQUENCY_BITS), votes
 
-    counts = tally(texts, hits, 2**_FREQUENCY_BITS).astype(float) + 1
+    repeated = Lookup(texts.groupBy("digest").count().where("count > 1"), ["digest"])
+    counted = repeated.join(texts, "left").selectExpr("text", "coalesce(count, 1) AS copies")
+    counts = tally(counted, hits, 2**_FREQUENCY_BITS).astype(float).round() + 1
     return counts / counts.sum()
 
 

@@ -4,6 +4,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shoptally.llm import decontamination
+from shoptally.llm.columns import text_digest
 from shoptally.llm.decontamination import GAP, MATCH, MISMATCH, Decontaminator, smith_waterman
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
 from tests.support import assert_rows, tuples
@@ -72,6 +74,27 @@ def test_an_item_in_most_documents_and_one_of_common_words_are_still_found(spark
     assert_rows(found.groupBy("item_id").count(), [(0, 200), (1, 1)])
 
 
+def test_every_shortest_excerpt_of_much_copied_items_is_found(spark):
+    items = [ITEMS[0], (1, prose(300, 60)), (2, prose(301, 12))]
+    copies = [f"{prose(n, 10)} {items[n % 3][1]}" for n in range(150)]
+    excerpts = [
+        (number, " ".join(text.split()[start : start + size]))
+        for (number, text), size in zip(items, (13, 13, 6))
+        for start in range(len(text.split()) - size + 1)
+    ]
+    docs = documents(spark, [*excerpts, *((None, text) for text in copies)])
+    found = Decontaminator().matches(docs, benchmark(spark, items)).where("doc_id IS NOT NULL")
+    assert_rows(found.groupBy("item_id").count(), [(0, 28), (1, 48), (2, 7)])
+
+
+def test_copies_of_a_text_do_not_make_its_words_common(spark, layout):
+    def frequencies(rows):
+        texts = documents(spark, rows).select(text_digest().alias("digest"), "text")
+        return decontamination._word_frequencies(texts)
+
+    assert np.array_equal(frequencies(ITEMS + ITEMS[:2] * 48), frequencies(ITEMS))
+
+
 def test_half_of_a_short_item_is_not_enough(spark):
     items = benchmark(spark, [(1, "what is the tallest tower called")])
     docs = documents(spark, [(1, "what is the time"), (2, "What is the tallest tower called?")])
