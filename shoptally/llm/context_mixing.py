@@ -11,8 +11,9 @@ depends neither on the other texts scored nor on how the data is partitioned.
 """
 
 import math
+import warnings
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -31,12 +32,13 @@ from shoptally.llm.arrays import (
     utf8_bytes,
 )
 from shoptally.llm.batches import (
+    ENTRY_SCHEMA,
     count_values,
     map_texts,
     mean_over_shards,
     sliced,
     struct_of,
-    tally,
+    sum_entries,
 )
 from shoptally.llm.columns import text_of
 from shoptally.sources.storage import stash
@@ -61,18 +63,27 @@ _EVENTS_PER_CALL = 4096
 
 @dataclass(frozen=True)
 class Contexts:
-    """Which numbers of preceding bytes predict, and the size of their shared hash table.
+    """Which numbers of preceding bytes predict, and where their table keeps each context.
 
-    A row of the table counts the 16 values of one half of a byte after one context.
+    A row of the table counts the 16 values of one half of a byte after one context. ``fit`` gives
+    every context that it meets a row of its own: ``known`` has their sorted hashes, and a last one
+    whose empty row serves all others. The table goes to every task, so it has at most
+    ``2 ** table_bits`` rows. If that is too few, ``fit`` warns and contexts share rows by hash.
     """
 
     orders: Sequence[int] = (0, 1, 2, 3, 4)
-    table_bits: int = 19
+    table_bits: int = 22
+    known: np.ndarray | None = field(default=None, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not self.orders or not all(0 <= order <= _MAX_ORDER for order in self.orders):
             raise ValueError(f"orders lie between 0 and {_MAX_ORDER}")
 
+    @property
+    def table_rows(self) -> int:
+        """The size of the table."""
+        return 2**self.table_bits if self.known is None else len(self.known)
+
     def events(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """Each byte and each text's end with the bytes before it, a bounded number at a time.
 
@@ -86,16 +97,24 @@ class Contexts:
             places = ranges((cuts + depth * rows + 1)[:-1], np.diff(cuts))
             yield pa.array((windows[places] & LOW_BYTES[depth + 1]).view(np.int64)), np.diff(cuts)
 
-    def locate(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The table rows by order, event and half of the byte; and the predicted bytes."""
+    def hashes(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One-to-one context hashes by order, event and half of the byte; and predicted bytes."""
         depth, events = max(self.orders), events.view(np.uint64)
         symbols = events >> 8 * depth
         halves = np.stack([np.zeros_like(symbols), 1 + (symbols >> 4)], axis=1)
-        rows = []
+        hashes = []
         for order in self.orders:
             context = events >> 8 * (depth - order) & LOW_BYTES[order]
-            rows.append(top_bits(mix(context[:, None] << 8 | halves << 3 | order), self.table_bits))
-        return np.stack(rows), symbols.view(np.int64)
+            hashes.append(mix(context[:, None] << 8 | halves << 3 | order))
+        return np.stack(hashes), symbols.view(np.int64)
+
+    def locate(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The table rows by order, event and half of the byte; and the predicted bytes."""
+        hashes, symbols = self.hashes(events)
+        if self.known is None:
+            return top_bits(hashes, self.table_bits), symbols
+        rows = np.searchsorted(self.known, hashes)
+        return np.where(self.known[rows] == hashes, rows, len(self.known) - 1), symbols
 
 
 class Mixer:
@@ -209,19 +228,44 @@ def fit(training: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
     def events(batches):
         return (run for batch in sliced(batches) for run, _ in contexts.events(batch["text"]))
 
-    def hits(batches):
-        for batch in batches:
-            rows, symbols = contexts.locate(batch["value"].to_numpy())
-            slots = 16 * rows + _halves(symbols)
-            amounts = batch["count"].to_numpy().astype(float)[:, None]
-            yield slots.ravel(), np.broadcast_to(amounts, slots.shape).ravel()
-
     counted = stash(count_values(training.select(text_of().alias("text")), events, "long"))
-    counts = tally(counted, hits, 16 << contexts.table_bits).reshape(-1, 16)
+    contexts = replace(contexts, known=_known_contexts(counted, contexts))
+    counts = _count_table(counted, contexts)
     odds = np.concatenate([_node_odds(part) for part in np.array_split(counts, 64)])
     return MixingModel(contexts, odds, _fit_mixer(counted, contexts, counts))
 
 
+def _known_contexts(counted: DataFrame, contexts: Contexts) -> np.ndarray | None:
+    """The sorted hashes of the events' contexts and the greatest hash, if all fit the table."""
+
+    def hashes(batches):
+        for batch in batches:
+            found, _ = contexts.hashes(batch["value"].to_numpy())
+            yield pa.array(found.ravel().view(np.int64))
+
+    distinct = stash(count_values(counted, hashes, "long").select("value"))
+    size, rows = distinct.count(), 2**contexts.table_bits
+    if size >= rows:
+        warnings.warn(f"{size} contexts share {rows} rows; raise table_bits", stacklevel=3)
+        return None
+    return np.sort(np.append(distinct.toArrow()["value"].to_numpy(), -1).view(np.uint64))
+
+
+def _count_table(counted: DataFrame, contexts: Contexts) -> np.ndarray:
+    """The counts by row and value. Tasks hand on entries, so that none fills a whole table."""
+
+    def entries(batches):
+        for batch in batches:
+            rows, symbols = contexts.locate(batch["value"].to_numpy())
+            slots, places = np.unique((16 * rows + _halves(symbols)).ravel(), return_inverse=True)
+            amounts = np.broadcast_to(batch["count"].to_numpy()[:, None], rows.shape).ravel()
+            sums = np.bincount(places, amounts)
+            yield pa.record_batch({"slot": slots.astype(np.int32), "amount": sums})
+
+    found = counted.mapInArrow(entries, ENTRY_SCHEMA)
+    return sum_entries(found, 16 * contexts.table_rows).reshape(-1, 16)
+
+
 def _fit_mixer(counted: DataFrame, contexts: Contexts, counts: np.ndarray) -> Mixer:
     inputs, shards = len(contexts.orders), math.ceil(counted.count() / _EVENTS_PER_SHARD)
     if not shards:

@@ -101,6 +101,32 @@ def test_learned_mixing_beats_even_weights_and_a_single_context_on_new_text(spar
     assert mean_bits(model, UNSEEN) < 1.8 and mean_bits(model, backwards) > 5
 
 
+def test_each_context_has_its_own_row_and_an_unseen_one_has_no_opinion(spark):
+    draw = np.random.default_rng(0)
+    text, unseen = ("".join(draw.choice(list(signs), 20_000)) for signs in ("abcdefghijkl", "0123"))
+    data = b"\xff" * 4 + text.encode() + b"\xff"
+    different = {
+        (data[at - order : at], half)
+        for at in range(4, len(data))
+        for order in range(5)
+        for half in (None, data[at] >> 4)
+    }
+    fitted = context_mixing.fit(documents(spark, [(1, text)]))
+
+    def rows_of(text):
+        [(events, _)] = fitted.contexts.events(pa.array([text]))
+        return fitted.contexts.locate(events.to_numpy())[0]
+
+    assert len(np.unique(rows_of(text))) == len(different) == len(fitted.odds) - 1
+    assert not fitted.odds[rows_of(unseen)[1:, 1:]].any()
+
+
+def test_too_small_a_table_is_shared_with_a_warning(spark):
+    with pytest.warns(UserWarning, match="share 1024 rows"):
+        crowded = context_mixing.fit(documents(spark, TRAINING), Contexts(table_bits=10))
+    assert len(crowded.odds) == 1024 and mean_bits(crowded, UNSEEN) < 3
+
+
 def test_scores_do_not_depend_on_the_partitioning(spark, model):
     again = context_mixing.fit(documents(spark, TRAINING[::-1]).repartition(7), SMALL_TABLE)
     assert again.measure(UNSEEN) == model.measure(UNSEEN)
