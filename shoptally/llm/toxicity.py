@@ -36,6 +36,7 @@ from shoptally.llm.batches import map_texts
 from shoptally.llm.columns import text_of
 from shoptally.llm.labelled import class_counts, log_count_ratios, training_examples
 from shoptally.llm.words import Words, hash_strings
+from shoptally.sources.storage import stash
 
 WINDOW, STRIDE = 64, 48
 
@@ -52,7 +53,7 @@ _LABEL_NOISE = 0.03
 _TEXTS_PER_STEP = (24, 8)
 _NETWORK_RATE, _VECTOR_RATE, _WEIGHT_DECAY = 0.02, 0.2, 0.1
 _WINDOWS_PER_CALL = 512
-_PASSAGE_CHARS, _PASSAGES_PER_EXAMPLE = 1000, 16
+_PASSAGE_CHARS = 1000
 
 
 class _Spelling(NamedTuple):
@@ -104,28 +105,33 @@ def fit(
     max_documents: int = 50_000,
     network_bytes: int = 32 * 2**20,
     steps: int = 300,
+    example_chars: int = 16_000,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_documents`` ids of ``labels`` (``doc_id, label``).
 
     All of these give the leanings. The network takes ``steps`` gradient steps on the submitting
-    machine, over texts of at most ``network_bytes`` in all, half of that per class.
+    machine, over texts of at most ``network_bytes`` in all, half of that per class. A text of more
+    than ``example_chars`` characters enters as those of its passages that lean most, up to that
+    length, and only they count towards ``network_bytes``.
+
     ``training_examples`` says how odd labels count. Unless both classes have an example, every text
     gets the same score: almost 1 if all examples are toxic, and otherwise almost 0.
     """
     examples = training_examples(docs, labels, max_documents)
     counts = class_counts(examples, _features, _LEANING_BITS)
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
-    texts = [
-        _draw(examples.where(F.col("label") == label), steps * per_step, network_bytes // 2)
-        for label, per_step in enumerate(_TEXTS_PER_STEP)
-    ]
+    leanings = [log_count_ratios(counts, _SMOOTHING, without=label) for label in (0, 1)]
+    texts = []
+    for label, per_step in enumerate(_TEXTS_PER_STEP):
+        kept = _shortened(examples.where(F.col("label") == label), leanings[label], example_chars)
+        texts.append(_draw(kept, steps * per_step, network_bytes // 2))
 
     random = np.random.default_rng(0)
     vectors = np.zeros((2**_VECTOR_BITS, _VECTOR_SIZE), np.float32)
     network = gru.initial_parameters(2 * _VECTOR_SIZE + 3, _HIDDEN, random)
     model = ToxicityModel(log_count_ratios(counts, _SMOOTHING), vectors, network)
     if all(map(len, texts)):
-        _train(model, texts, counts, steps, random)
+        _train(model, texts, leanings, steps, random)
         network["bias"] += math.log(sizes[1] / sizes[0] * _TEXTS_PER_STEP[0] / _TEXTS_PER_STEP[1])
     else:
         network["heads"][:] = 0
@@ -133,6 +139,18 @@ def fit(
     return model
 
 
+def _shortened(examples: DataFrame, leanings: np.ndarray, max_chars: int) -> DataFrame:
+    """Each example's ``digest``, and the part of its ``text`` that the network learns from."""
+
+    def telling(texts):
+        parts = [_most_telling(text, leanings, max_chars) for text in texts.to_pylist()]
+        return pa.array(parts, pa.string())
+
+    texts, is_long = examples.select("digest", "text"), F.length("text") > max_chars
+    long = texts.where(is_long).withColumn("text", map_texts(F.col("text"), telling, "string"))
+    return texts.where(~is_long).union(stash(long))
+
+
 def _draw(examples: DataFrame, max_texts: int, max_bytes: int) -> pa.Array:
     """The first texts in order of their digests, as far as both limits allow."""
     fitting = examples.select("digest", F.octet_length("text").alias("size"))
@@ -219,16 +237,11 @@ def _pool(odds: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _train(
     model: ToxicityModel,
     texts: list[pa.Array],
-    counts: np.ndarray,
+    leanings: list[np.ndarray],
     steps: int,
     random: np.random.Generator,
 ) -> None:
     """Lower the log loss of texts, drawn in the proportion of ``_TEXTS_PER_STEP``."""
-    leanings = [log_count_ratios(counts, _SMOOTHING, without=label) for label in (0, 1)]
-    texts = [
-        pa.array([_most_telling(text, leanings[label]) for text in texts[label].to_pylist()])
-        for label in (0, 1)
-    ]
     optimiser = gru.Adam(model.network, _WEIGHT_DECAY)
     for step in range(steps):
         pace = min(1.0, 2 * (1 - step / steps))
@@ -241,15 +254,14 @@ def _train(
         optimiser.step({name: clean[name] + toxic[name] for name in clean}, pace * _NETWORK_RATE)
 
 
-def _most_telling(text: str, leanings: np.ndarray) -> str:
+def _most_telling(text: str, leanings: np.ndarray, max_chars: int) -> str:
     """A long example as those of its passages that lean most, so that a step's size is bounded."""
-    if len(text) <= _PASSAGE_CHARS * _PASSAGES_PER_EXAMPLE:
-        return text
-    passages = [text[at : at + _PASSAGE_CHARS] for at in range(0, len(text), _PASSAGE_CHARS)]
+    size = min(_PASSAGE_CHARS, max_chars)
+    passages = [text[at : at + size] for at in range(0, len(text), size)]
     words = Words.normalised(pa.array(passages))
     of_words = _leaning(top_bits(words.hashes(), _FEATURE_BITS), leanings)
     order = np.argsort(-np.bincount(owners(words.sizes), of_words**2, len(passages)), kind="stable")
-    return " ".join(passages[place] for place in order[:_PASSAGES_PER_EXAMPLE])
+    return " ".join(passages[place] for place in order[: max_chars // size])
 
 
 def _learn(

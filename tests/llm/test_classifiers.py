@@ -126,6 +126,20 @@ def test_toxicity_is_learned_from_the_ends_of_very_long_texts(spark):
     assert toxic > 2 * clean
 
 
+@pytest.mark.parametrize(
+    "settings", [{"network_bytes": 250_000}, {"network_bytes": 30_000, "example_chars": 2_000}]
+)
+def test_long_texts_are_charged_only_for_the_passages_that_are_kept(spark, monkeypatch, settings):
+    drawn = []
+    monkeypatch.setattr(toxicity, "_train", lambda model, texts, *rest: drawn.extend(texts))
+    texts = [(n, f"{prose(n, 15_000)} {(rude if n % 2 else prose)(n, 200)}") for n in range(12)]
+    marks = labels(spark, [(n, n % 2) for n in range(12)])
+    toxicity.fit(documents(spark, texts), marks, **settings)
+    assert [len(of_class) for of_class in drawn] == [6, 6]
+    for of_class in drawn:
+        assert len("".join(of_class.to_pylist()).encode()) <= settings["network_bytes"] // 2
+
+
 @pytest.mark.parametrize("classifier", [quality, toxicity])
 def test_odd_texts_score_the_same_alone_and_among_others(spark, request, classifier):
     model = request.getfixturevalue(f"{classifier.__name__.rpartition('.')[2]}_model")
