@@ -1,5 +1,6 @@
 """Which products to offer each user next."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shoptally.operators.journeys import product_events, product_moves
 from shoptally.operators.rollup import first_per_group
-from shoptally.operators.skew import BusyKeys, Lookup, Running
+from shoptally.operators.sizing import task_count, tasks_sized_for
+from shoptally.operators.skew import BusyKeys, Lookup, Running, busy_rows
 from shoptally.sources.storage import stash
 
 # A product's moves are shared out as if it had this many more, which discounts rare products.
@@ -16,7 +18,6 @@ SHRINKAGE = 5
 POPULARITY_WEIGHT = 0.001
 
 _RANKS_PER_PAGE = 64
-_LISTS_PER_LANE = 256
 
 
 def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
@@ -28,19 +29,19 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame
     neighbours, and of the list by popularity: ``count`` more entries than they have met products.
     """
     past = events.where(F.col("event_time") < cutoff.isoformat(timespec="seconds"))
-    met = stash(product_events(past).select("user_id", "product_id").distinct())
-    depths = Lookup(met.groupBy("user_id").agg((count + F.count("*")).alias("depth")), ["user_id"])
-    pages = _pages(_scored_lists(product_moves(past), met, depths.table.count()))
+    with tasks_sized_for(events):
+        met = stash(product_events(past).select("user_id", "product_id").distinct())
+        depth = (count + F.count("*")).alias("depth")
+        depths = Lookup(met.groupBy("user_id").agg(depth), ["user_id"])
+        pages = _pages(_scored_lists(product_moves(past), met, depths.table.count()))
 
-    readers = depths.join(met).selectExpr("user_id", "depth", "true AS own", "product_id AS owner")
+    known = depths.join(met)
+    readers = known.selectExpr("user_id", "depth", "true AS own", "product_id AS owner")
     readers = readers.union(depths.table.selectExpr("user_id", "depth", "false", "0L"))
-    # A row without a score marks a product that the user has met.
-    rows = _heads(readers, pages).unionByName(met, allowMissingColumns=True)
-    scored = rows.groupBy("user_id", "product_id").agg(
-        F.expr("max(score) AS score"), F.expr("every(score IS NOT NULL) AS unmet")
-    )
-    unmet = scored.where("unmet").drop("unmet")
-    return first_per_group(unmet, "user_id", [F.desc("score"), "product_id"], count)
+    reads = _with_last_rank(readers, pages)
+    # An entry without a score marks a product that the user has met.
+    marks = known.selectExpr("user_id", "depth", "array(product_id)", "array(double(NULL))")
+    return _best_unmet(_heads(reads, pages).union(marks), reads, count)
 
 
 def _scored_lists(moves: DataFrame, met: DataFrame, users: int) -> DataFrame:
@@ -71,17 +72,46 @@ def _pages(entries: DataFrame) -> DataFrame:
     return stash(ranked.groupBy(*keys, first_rank).agg(page.alias("entries")))
 
 
-def _heads(readers: DataFrame, pages: DataFrame) -> DataFrame:
-    """For each user and list, the products and scores down to the user's ``depth``."""
+def _with_last_rank(readers: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the ``last_rank`` that a user reads of a list: their ``depth``, or the list's end."""
     keys = ["own", "owner"]
-    lengths = Lookup(pages.groupBy(*keys).agg(F.max("first_rank").alias("last_page")), keys)
-    wanted = lengths.join(readers).withColumn(
-        "first_rank", F.expr(f"explode(sequence(1, least(depth, last_page), {_RANKS_PER_PAGE}))")
-    )
-    flat_pages = pages.select(*keys, "first_rank", "entries.product_id", "entries.score")
-    # Keeping a user's rows together lets their offers combine before the shuffle.
-    lane = F.expr(f"pmod(xxhash64(owner, first_rank), 1 + depth DIV {_LISTS_PER_LANE})")
-    spread = wanted.repartition("user_id", lane)
-    found = Lookup(flat_pages, [*keys, "first_rank"]).join(spread)
-    head = f"least(depth - first_rank + 1, {_RANKS_PER_PAGE})"
-    return found.selectExpr("user_id", f"inline(slice(arrays_zip(product_id, score), 1, {head}))")
+    lengths = pages.groupBy(*keys).agg(F.expr("sum(size(entries.rank)) AS length"))
+    return Lookup(lengths, keys).join(readers).withColumn("last_rank", F.least("depth", "length"))
+
+
+def _heads(reads: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each user and page that they read, its products and scores down to the ``last_rank``."""
+    keys = ["own", "owner", "first_rank"]
+    first_ranks = F.expr(f"explode(sequence(1, last_rank, {_RANKS_PER_PAGE}))")
+    flat_pages = pages.select(*keys, "entries.product_id", "entries.score")
+    found = Lookup(flat_pages, keys).join(reads.withColumn("first_rank", first_ranks))
+    head = f"least(last_rank - first_rank + 1, {_RANKS_PER_PAGE})"
+    lists = (f"slice({name}, 1, {head}) AS {name}" for name in ("product_id", "score"))
+    return found.selectExpr("user_id", "depth", *lists)
+
+
+def _best_unmet(heads: DataFrame, reads: DataFrame, count: int) -> DataFrame:
+    """Each user's ``count`` best unmet products, in as many tasks as the entries read call for.
+
+    A user reads at most ``depth`` entries of fewer than ``depth`` lists. Where that is few, the
+    heads travel whole to the user's task and need no other shuffle. The entries of all other users
+    are spread out by product.
+    """
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("user_id", "inline(arrays_zip(product_id, score))")
+
+    def best(rows: DataFrame) -> DataFrame:
+        scored = rows.groupBy("user_id", "product_id").agg(
+            F.expr("max(score) AS score"), F.expr("every(score IS NOT NULL) AS unmet")
+        )
+        unmet = scored.where("unmet").drop("unmet")
+        return first_per_group(unmet, "user_id", [F.desc("score"), "product_id"], count)
+
+    spark = heads.sparkSession
+    is_busy = F.col("depth") > math.isqrt(busy_rows(spark))
+    sizes = (F.sum(F.when(route, F.col("last_rank") + 1)) for route in (~is_busy, is_busy))
+    tasks, busy_tasks = (task_count(spark, size or 0) for size in reads.agg(*sizes).first())
+    together = entries(heads.where(~is_busy).repartition(tasks, "user_id"))
+    spread = entries(heads.where(is_busy)).repartition(busy_tasks, "user_id", "product_id")
+    return best(together).union(best(spread))

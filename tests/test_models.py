@@ -20,6 +20,7 @@ from shoptally.plans import models
 from shoptally.plans.models import LAST_QUARTER
 from shoptally.plans.shared_sql import PRODUCT_EVENTS, both_rollups, timed
 from shoptally.schemas import PARALLELISM_SETTING
+from shoptally.session import using_settings
 from shoptally.sources.tables import read_table
 from tests.support import NOON, assert_matches_sql, assert_rows, at, duck, event, frame, tuples
 
@@ -141,6 +142,17 @@ class TestRecommendations:
             expected += [(user, n, product, -value) for n, (value, product) in enumerate(best, 1)]
         assert_rows(recommend(frame(spark, log), LAST_QUARTER), expected)
 
+    def test_users_are_scored_in_as_many_tasks_as_their_entries_call_for(self, spark):
+        log = [
+            event(user_id=user, product_id=(user + step) % 50, event_time=at(step))
+            for user in range(400)
+            for step in range(2)
+        ]
+        with using_settings(spark, {"spark.shoptally.taskRows": 400}):
+            offers = recommend(frame(spark, log), LAST_QUARTER)
+            tasks = Counter(tuples(offers.selectExpr("spark_partition_id()")))
+        assert tasks.total() == 4000 and max(tasks.values()) <= 400
+
     def test_a_user_who_has_met_all_popular_products_gets_the_rare_ones(self, spark):
         def browse(user, products):
             return [event(user_id=user, product_id=p, event_time=at(2000 * p)) for p in products]
