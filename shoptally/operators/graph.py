@@ -34,9 +34,9 @@ def journey_rank(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     links = _weighted_links(edges, products, damping)
     jump = 1 - damping
     ranks = products.table.withColumn("rank", F.col("moves_in") * (damping / mean_moves) + jump)
-    while True:
+    for steps in count(_STEPS_PER_CHECKPOINT, _STEPS_PER_CHECKPOINT):
         for _ in range(_STEPS_PER_CHECKPOINT):
-            ranks = _step(links, ranks, jump, products.is_broadcast)
+            ranks = _step(links, ranks, jump, products.fits_broadcast(steps))
         ranks = stash(ranks.withColumn("implied_jump", F.expr("previous - rank") + jump))
         least, greatest, jump, total = ranks.selectExpr(
             "min(implied_jump)", "max(implied_jump)", "avg(implied_jump)", "sum(previous)"
@@ -80,8 +80,9 @@ def _weighted_links(edges: DataFrame, products: Lookup, damping: float) -> DataF
 def _step(links: DataFrame, ranks: DataFrame, jump: float, broadcast: bool) -> DataFrame:
     """The next ranks, with the ``previous`` ones beside them.
 
-    Ranks have one row per product, so they can be broadcast if the products can. Otherwise each is
-    sent to the lanes of its links, which are shuffled once for all the steps of a query.
+    Each ``broadcast`` takes a row per product through the driver, so all steps share one broadcast
+    limit. Beyond it each rank is sent to the lanes of its links, which are shuffled once for all
+    the steps of a query.
     """
     if broadcast:
         flows = links.join(F.broadcast(ranks), "product_id")

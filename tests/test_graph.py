@@ -1,11 +1,16 @@
 """Journey rank against the exact solution, and groups on graphs of awkward shapes."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shoptally.operators.graph import journey_rank, linked_groups
+from shoptally.operators.skew import BROADCAST_BYTES_SETTING
 from shoptally.plans.behaviour import PRODUCT_MOVES_SQL, product_journey_rank
+from shoptally.session import using_settings
 from tests.support import assert_rows, duck
 
 
@@ -43,6 +48,17 @@ def test_rank_with_a_busy_hub_dead_ends_and_a_closed_cycle(spark, crowded):
     assert_ranks(journey_rank(moves_frame(spark, moves)), moves)
 
 
+def test_all_steps_together_broadcast_no_more_than_the_limit(spark):
+    moves = [(number % 20, (number * number + number // 20 + 1) % 20) for number in range(70)]
+    one_table = 20 * 80
+    with (
+        using_settings(spark, {BROADCAST_BYTES_SETTING: 8 * one_table}),
+        patch.object(F, "broadcast", wraps=F.broadcast) as broadcast,
+    ):
+        assert_ranks(journey_rank(moves_frame(spark, moves), tolerance=1e-4), moves)
+    assert sum("rank" in call.args[0].columns for call in broadcast.call_args_list) == 7
+
+
 def test_groups_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(number + 1, number) for number in range(1000, 1400)]
     star = [(999, leaf) for leaf in range(-5, 95)]
