@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.times import time_literal, valid_time
+from shoptally.operators.sizing import in_small_partitions, tasks_sized_for
 from shoptally.schemas import EVENT_COLUMNS, PRICE_RANGE, TIME_RANGE
+from shoptally.sources.storage import materialize
 from shoptally.sources.tables import AllowedValues
 
 
@@ -31,8 +33,14 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, exact cardinality, the largest value's share and text length, for every column.
 
     One scan counts all (column, value) pairs. Values are not turned into text for that: each type
-    has a slot, and a value fills the slot of its own type.
+    has a slot, and a value fills the slot of its own type. Columns such as ids hardly combine, so
+    the profile is computed at once, in tasks of a bounded number of rows.
     """
+    with tasks_sized_for(rows):
+        return materialize(_profile(in_small_partitions(rows)).repartition(1))
+
+
+def _profile(rows: DataFrame) -> DataFrame:
     kinds = dict.fromkeys(["string", *(kind for _, kind in rows.dtypes)])
     slots = {kind: f"slot_{number}" for number, kind in enumerate(kinds)}
 

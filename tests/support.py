@@ -122,6 +122,20 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def most_rows_held(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that one sorting or grouping task of an action reads from or into a shuffle."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    most = 0
+    for stage in _stages_of(spark, action):
+        if stage.peakExecutionMemory():
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            for number in range(tasks.size()):
+                metrics = tasks.apply(number).taskMetrics().get()
+                read, written = metrics.shuffleReadMetrics(), metrics.shuffleWriteMetrics()
+                most = max(most, read.recordsRead(), written.recordsWritten())
+    return most
+
+
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()
