@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptally.schemas import EVENT_COLUMNS
 from shoptally.sources.event_csv import DIALECT, export_events
 from shoptally.sources.storage import Folder
-from shoptally.sources.synthetic import DOCUMENTED_VALUES, synthetic_events
+from shoptally.sources.synthetic import DOCUMENTED_VALUES, LARGEST_PART, synthetic_events
 from shoptally.sources.tables import AllowedValues
 
 GIB = 1024**3
@@ -26,7 +26,7 @@ def write_events(
     seed: int = 0,
 ) -> int:
     """Replace a folder with CSV files of the events 1 to ``rows``. Returns their size in bytes."""
-    export_events(synthetic_events(spark, rows, allowed, seed), output_path)
+    export_events(synthetic_events(spark, rows, allowed, seed), output_path, LARGEST_PART)
     return Folder(spark, output_path).size()
 
 

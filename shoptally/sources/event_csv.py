@@ -23,6 +23,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# About 35 MB of usual events.
+ROWS_PER_FILE = 500_000
+
 
 def parse_price(column: str) -> Column:
     """A finite decimal number, exponent allowed; null for any other text.
@@ -57,16 +60,20 @@ def _typed_events(reader: DataFrameReader | DataStreamReader, path: str) -> Data
     return rows.withColumn("price", parse_price("price"))
 
 
-def export_events(events: DataFrame, path: str) -> None:
-    """Replace a folder with uncompressed CSV files, one per partition and each with the header."""
+def export_events(events: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace a folder with uncompressed CSV files, each with the header.
+
+    A reader cannot split such a file, so a partition starts a new one every ``rows_per_file`` rows.
+    """
     options = {"header": True, "emptyValue": "", "lineSep": "\n", "compression": "none", **DIALECT}
-    events.select(*EVENT_COLUMNS).write.options(**options).csv(path, mode="overwrite")
+    writer = events.select(*EVENT_COLUMNS).write.option("maxRecordsPerFile", rows_per_file)
+    writer.options(**options).csv(path, mode="overwrite")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``export_events`` wrote, with 64-bit ids and every header checked.
 
-    Values may hold line breaks, so each file is read by one task, just as one task wrote it.
+    Values may hold line breaks, so each file is read whole by one task.
     """
     options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "lineSep": "\n"}
     return spark.read.schema(EVENT_SCHEMA).options(multiLine=True, **options, **DIALECT).csv(path)

@@ -23,7 +23,7 @@ DOCUMENTED_VALUES: AllowedValues = {
 }
 
 _SMALLEST_PART = 10_000
-_LARGEST_PART = 2_000_000
+LARGEST_PART = 2_000_000
 
 
 def part_count(rows: int) -> int:
@@ -31,7 +31,7 @@ def part_count(rows: int) -> int:
 
     Parts grow in number and in length together, until each holds about 128 MB of CSV.
     """
-    return max(1, math.ceil(math.sqrt(rows / _SMALLEST_PART)), math.ceil(rows / _LARGEST_PART))
+    return max(1, math.ceil(math.sqrt(rows / _SMALLEST_PART)), math.ceil(rows / LARGEST_PART))
 
 
 def synthetic_events(

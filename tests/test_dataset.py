@@ -101,6 +101,15 @@ def test_awkward_text_and_extreme_numbers_survive_an_export(spark, tmp_path):
     assert_rows(read_export(spark, str(tmp_path)), frame(spark, events))
 
 
+def test_a_long_partition_is_exported_as_several_files_with_a_header_each(spark, tmp_path):
+    one = frame(spark, [event(category="two\nlines")]).drop("id")
+    events = one.selectExpr("explode(sequence(1L, 500001L)) AS id", "*")
+    export_events(events, str(tmp_path))
+    first, last = sorted(tmp_path.glob("part-*"))
+    assert first.read_bytes().count(b"\n") == 1 + 2 * 500_000
+    assert_rows(read_export(spark, str(last)), events.where("id = 500001"))
+
+
 def test_an_empty_workspace_ends_with_a_report_that_accounts_for_every_event(spark, tiny_dir):
     rows = read_table(spark, tiny_dir, "event_log").count()
     assert_rows(
