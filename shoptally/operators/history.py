@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.times import from_seconds, to_seconds, valid_time, with_second
-from shoptally.operators.skew import BusyKeys, LookBack, Lookup, Running
+from shoptally.operators.sizing import task_count, tasks_sized_for
+from shoptally.operators.skew import BusyKeys, LookBack, Lookup, Running, Step
 from shoptally.schemas import EVENT_COLUMNS
 
 # The columns that can be filled, under the column whose history they are filled from.
@@ -42,14 +43,12 @@ def price_periods(events: DataFrame) -> DataFrame:
         )
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        together = moments(rows.repartition(*key))
-        return following.by_key(periods(starts.by_key(previous.by_key(together))))
+        return following.by_key(periods(starts.by_key(previous.by_key(moments(rows)))))
 
     def busy(rows: DataFrame) -> DataFrame:
         return following.by_range(periods(starts.by_range(previous.by_range(moments(rows)))))
 
-    sightings = with_second(priced).select(*key, "second", "price")
-    return BusyKeys(priced, key).route(sightings, ordinary, busy).select(
+    return _route_timelines(priced, "product_id", ["price"], ordinary, busy).select(
         *key,
         from_seconds(F.col("start")).alias("valid_from"),
         from_seconds(F.col("end")).alias("valid_to"),
@@ -87,15 +86,36 @@ def _latest_values(events: DataFrame, key: str, columns: Sequence[str]) -> DataF
         wanted = F.bool_or(_lacks(columns)).alias("wanted")
         return rows.groupBy(key, "second").agg(*greatest, wanted)
 
-    known = events.dropna(subset=key)
-    timelines = BusyKeys(known, [key]).route(
-        with_second(known).select(key, "second", *columns),
-        ordinary=lambda rows: latest.by_key(moments(rows.repartition(key))),
+    timelines = _route_timelines(
+        events.dropna(subset=key),
+        key,
+        columns,
+        ordinary=lambda rows: latest.by_key(moments(rows)),
         busy=lambda rows: latest.by_range(moments(rows)),
     )
     values = (f"latest_{name}.{name} AS latest_{name}" for name in columns)
     return timelines.where("wanted").selectExpr(key, "second", *values)
 
 
+def _route_timelines(
+    events: DataFrame, key: str, columns: Sequence[str], ordinary: Step, busy: Step
+) -> DataFrame:
+    """Put the key, ``second`` and columns of timed events through a step, in tasks of bounded size.
+
+    The ``ordinary`` step finds all rows of a key in one partition.
+    """
+    tasks = task_count(events.sparkSession, events.count())
+
+    def in_sized_ranges(rows: DataFrame) -> DataFrame:
+        with tasks_sized_for(rows):
+            return busy(rows)
+
+    return BusyKeys(events, [key]).route(
+        with_second(events).select(key, "second", *columns),
+        ordinary=lambda rows: ordinary(rows.repartition(tasks, key)),
+        busy=in_sized_ranges,
+    )
+
+
 def _lacks(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
